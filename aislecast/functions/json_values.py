@@ -4,20 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, otherwise null.
-
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    first element of an array. The second element is the text's own hash, which the parser finds
-    in that place only if nothing trails the object.
-    """
-    mark = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
-    parsed = F.try_parse_json(F.when(text.rlike(r"\A[ \t\r\n]*\{"), wrapped))
-    whole = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == mark)
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
-
-
 def json_type(value: Column) -> Column:
     """One of ``object``, ``array``, ``string``, ``number``, ``boolean`` and ``null``."""
     kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))

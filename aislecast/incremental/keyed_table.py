@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from aislecast.incremental.ledger import Ledger, Step
 from aislecast.operators.joins import join_null_safe
 from aislecast.operators.measuring import Measured, measure
+from aislecast.operators.ordering import aggregate_sorted
 
 
 class KeyedTable:
@@ -72,11 +73,12 @@ class KeyedTable:
         folded = [fold(name).alias(name) for name, fold in folds.items()]
         stored = self.read()
         if self._n_parts() > 0:
-            fresh = measure(rows.groupBy(*self._keys).agg(*folded))
+            fresh = measure(aggregate_sorted(rows, self._keys, *folded))
             rows, stored = fresh.rows, self.rows_of(fresh, self._keys)
         stored = stored.withColumn("before", F.struct(*self._values))
-        both = rows.unionByName(stored, allowMissingColumns=True).groupBy(*self._keys)
-        return self.upsert(step, both.agg(*folded, F.any_value("before", True).alias("before")))
+        both = rows.unionByName(stored, allowMissingColumns=True)
+        before = F.any_value("before", ignoreNulls=True).alias("before")
+        return self.upsert(step, aggregate_sorted(both, self._keys, *folded, before))
 
     def add(self, step: Step, differences: DataFrame) -> DataFrame:
         """``merge`` for a table of sums."""
@@ -87,7 +89,7 @@ class KeyedTable:
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._values, "revision"), "revision").alias("newest")
-        return stored.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
+        return aggregate_sorted(stored, self._keys, newest).select(*self._keys, "newest.*")
 
     def _live(self, stored: DataFrame) -> DataFrame:
         return stored.where(self._is_live).drop("revision")

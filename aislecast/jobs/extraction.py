@@ -12,16 +12,10 @@ from aislecast.functions.dates import utc_day
 from aislecast.operators import documents, snapshots
 from aislecast.operators.conversion import rate_features
 from aislecast.operators.items import LOG_ORDER, fold_items
-from aislecast.operators.read_logs import (
-    STANDARD_LAYOUT,
-    LogLayout,
-    parse_lines,
-    rejected_lines,
-    valid_reads,
-)
+from aislecast.operators.read_logs import STANDARD_LAYOUT, LogLayout
 from aislecast.session import preferred_settings
 from aislecast.sources.folders import Paths
-from aislecast.sources.log_files import read_log_files
+from aislecast.sources.log_files import TextLogs, scan_log_files
 from aislecast.sources.snapshots import SnapshotSource
 from aislecast.sources.tables import read_parquet, write_parquet
 from aislecast.sources.text_export import write_text
@@ -46,11 +40,11 @@ def extract_conversion_features(
     Writes ``quarantine``, the bad lines with their reasons, and ``features``, which is returned.
     With ``strict``, any bad line stops the job once the quarantine has been written.
     """
-    parsed = parse_lines(read_log_files(spark, logs), layout)
-    quarantine = write_parquet(rejected_lines(parsed), f"{output}/quarantine")
+    files = TextLogs(scan_log_files(spark, logs), layout)
+    quarantine = write_parquet(files.rejects(), f"{output}/quarantine")
     if strict:
         fail_on_any(quarantine, f"the logs have bad lines, listed in {output}/quarantine")
-    features = rate_features(fold_items(valid_reads(parsed), LOG_ORDER))
+    features = rate_features(fold_items(files.reads(), LOG_ORDER))
     return write_parquet(features, f"{output}/features", single_file)
 
 

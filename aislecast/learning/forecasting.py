@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.learning.models import LinearModel, add_weights
-from aislecast.learning.vocabulary import FEATURE, measure_fields, numbered, unseen_features
+from aislecast.learning.vocabulary import (
+    FEATURE,
+    FeatureLookup,
+    measure_fields,
+    numbered,
+    unseen_features,
+)
 from aislecast.operators.conversion import SERIES
 from aislecast.operators.joins import lookup
 from aislecast.operators.requests import ALL, OK, with_requested_days
@@ -31,18 +37,20 @@ def forecast(requests: DataFrame, model: LinearModel) -> DataFrame:
     """
     series = _requested_series(requests.where(F.col("verdict") == OK), model)
     series = series.withColumn("prediction", F.lit(model.intercept).cast("double"))
-    days = with_requested_days(add_weights(series, model.weights, SERIES))
+    weights = FeatureLookup(model.weights, "weight")
+    days = with_requested_days(add_weights(series, weights, SERIES))
     row_no = F.col("series_no") * F.col("n_days") + F.datediff("day", "start_day") + 1
     days = days.select("request_id", row_no.alias("row_no"), *CONVERSION_FIELDS, "prediction")
-    return add_weights(days, model.weights, CALENDAR_FIELDS)
+    return add_weights(days, weights, CALENDAR_FIELDS)
 
 
 def request_problems(requests: DataFrame, model: LinearModel) -> DataFrame:
     """What keeps requests from a full answer: their verdict, or each value without a weight."""
     is_ok = F.col("verdict") == OK
+    names = unseen_features(requests.where(is_ok), model.weights, SERIES, ["request_id"])
     days = with_requested_days(requests.where(is_ok))
-    unseen = unseen_features(days, model.weights, CONVERSION_FIELDS, ["request_id"])
-    unseen = unseen.where(F.col("value") != ALL).distinct()
+    dates = unseen_features(days, model.weights, CALENDAR_FIELDS, ["request_id"])
+    unseen = names.where(F.col("value") != ALL).union(dates.distinct())
     refused = requests.where(~is_ok).select("request_id", F.col("verdict").alias("problem"))
     return unseen.select("request_id", F.lit(UNSEEN_VALUE).alias("problem"), *FEATURE).unionByName(
         refused, allowMissingColumns=True

@@ -15,7 +15,7 @@ from aislecast.functions.label_scale import PLAIN, LabelScale
 from aislecast.functions.numeric import finite_or_null
 from aislecast.learning.kernels import INTERCEPT
 from aislecast.learning.moments import is_intercept
-from aislecast.learning.vocabulary import FEATURE, attach, numbered
+from aislecast.learning.vocabulary import FEATURE, FeatureLookup, numbered
 from aislecast.operators.joins import lookup
 from aislecast.operators.measuring import Measured, measure
 from aislecast.schemas import CALENDAR_FIELDS, CONVERSION_FIELDS
@@ -28,18 +28,15 @@ ZONE_MODEL = "zone_z"
 
 def add_weights(
     rows: DataFrame,
-    weights: Measured,
+    weights: FeatureLookup,
     fields: Sequence[str],
-    by: Sequence[str] = (),
     unseen_weight: float | None = None,
 ) -> DataFrame:
     """Add the weights of each row's values of ``fields`` to its ``prediction`` column."""
-    scored = rows
-    for name in fields:
-        scored = attach(scored, weights, name, F.col("weight").alias(f"_{name}_weight"), by)
-    unseen = F.lit(unseen_weight).cast("double")
-    total = sum((F.coalesce(f"_{name}_weight", unseen) for name in fields), F.col("prediction"))
-    return scored.withColumn("prediction", total).select(*rows.columns)
+    scored, terms = weights.attach(rows, fields)
+    if unseen_weight is not None:
+        terms = [F.coalesce(term, F.lit(unseen_weight)) for term in terms]
+    return scored.withColumn("prediction", sum(terms, F.col("prediction"))).select(*rows.columns)
 
 
 class FittedModels:
@@ -56,7 +53,8 @@ class FittedModels:
             "model", "iterations", F.col("weight").alias("prediction")
         )
         rows = lookup(rows, self.table.narrowed_to(intercepts), ["model"], "inner")
-        return add_weights(rows, self.table, self.fields, ["model"], unseen_weight)
+        weights = FeatureLookup(self.table, "weight", per_model=True)
+        return add_weights(rows, weights, self.fields, unseen_weight)
 
     def save(self, folder: str, scale: LabelScale = PLAIN) -> None:
         """Write a new model folder. It appears with both its tables or not at all."""
@@ -91,7 +89,7 @@ class LinearModel:
     def predict(self, rows: DataFrame, unseen_weight: float | None = None) -> DataFrame:
         """Add ``prediction`` in model units, unclipped. By default an unseen value gives null."""
         rows = rows.withColumn("prediction", F.lit(self.intercept).cast("double"))
-        return add_weights(rows, self.weights, self.fields, unseen_weight=unseen_weight)
+        return add_weights(rows, FeatureLookup(self.weights, "weight"), self.fields, unseen_weight)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Predict, and add ``actual`` (the label) beside ``predicted``, both in label units."""
@@ -117,16 +115,17 @@ class LinearModel:
             .agg(
                 self.scale.undo(weight_sum + self.intercept).alias("predicted"),
                 *[
-                    F.max(F.when(F.col("field") == name, F.col("position"))).alias(name)
+                    F.expr(f"max(position) FILTER (WHERE field = '{name}') AS {name}_position")
                     for name in self.fields
                 ],
             )
         )
-        values = self.weights.narrowed_to(self.weights.rows.select("position", "value"))
         for name in self.fields:
-            value = F.col("value").cast("int" if name in CALENDAR_FIELDS else "string")
-            found = lookup(decoded.withColumnRenamed(name, "position"), values, ["position"])
-            decoded = found.withColumn(name, value).drop("position", "value")
+            value = F.col("value").try_cast("int" if name in CALENDAR_FIELDS else "string")
+            values = self.weights.rows.where(F.col("field") == name).select(
+                F.col("position").alias(f"{name}_position"), value.alias(name)
+            )
+            decoded = lookup(decoded, self.weights.narrowed_to(values), [f"{name}_position"])
         return decoded.select("point_id", *self.fields, "actual", "predicted")
 
     def weight_table(self, with_intercept: bool = False) -> DataFrame:

@@ -20,11 +20,13 @@ from aislecast.learning.kernels import INTERCEPT
 from aislecast.learning.vocabulary import FEATURE, every_month, features_of_row
 from aislecast.operators.joins import lookup
 from aislecast.operators.measuring import Measured, measure
+from aislecast.schemas import CALENDAR_FIELDS
 from aislecast.session import shuffle_partitions, task_limit
 
 cloudpickle.register_pickle_by_value(kernels)
 
 OTHER_FEATURE = ("other_field", "other_value")
+_PAIR = (*FEATURE, *OTHER_FEATURE)
 _SUMS = ("n", "label_sum", "square_sum")
 _FITTED = "field string, value string, weight double, iterations int, curve array<array<double>>"
 
@@ -62,20 +64,17 @@ class Moments:
             F.sum(value).alias("label_sum"),
             F.sum(value * value).alias("square_sum"),
         )
-        # Each cell becomes a few dozen rows, which adaptive execution cannot foresee.
-        cells = cells.repartition(shuffle_partitions(examples.sparkSession), "model", *fields)
-        pairs = (
-            cells.withColumn(INTERCEPT, F.lit(None))
-            .select("model", *_SUMS, features_of_row([*fields, INTERCEPT]).alias("features"))
-            .select("*", F.posexplode("features").alias("place", "own"))
-            .selectExpr(
-                "model",
-                *_SUMS,
-                "own.*",
-                "inline(slice(features, place + 1, size(features))) AS (other_field, other_value)",
-            )
-        )
-        summed = measure(_summed(pairs))
+        # Pairs among calendar fields depend on the date alone, so they come from one row per date.
+        calendar = [name for name in fields if name in CALENDAR_FIELDS]
+        others = [name for name in fields if name not in CALENDAR_FIELDS]
+        pairs = _pairs(_summed(cells, calendar), [*calendar, INTERCEPT], [])
+        if others:
+            # Cells are about to multiply, which adaptive execution cannot foresee. Ranges spread
+            # a large model over many tasks, yet keep a small one together, to be summed in place.
+            tasks = shuffle_partitions(examples.sparkSession)
+            spread = cells.repartitionByRange(tasks, "model", *fields).sortWithinPartitions("model")
+            pairs = pairs.union(_pairs(spread, others, [*calendar, INTERCEPT]))
+        summed = measure(_summed(pairs, _PAIR))
         return cls(summed.rows, tuple(fields), summed.n_rows)
 
     def totals(self) -> DataFrame:
@@ -92,7 +91,7 @@ class Moments:
 
     def pooled_into(self, models: Column) -> "Moments":
         """Add each model's rows to every new model that the array ``models`` names for it."""
-        return replace(self, rows=_summed(self.rows.withColumn("model", F.explode(models))))
+        return replace(self, rows=_summed(self.rows.withColumn("model", F.explode(models)), _PAIR))
 
     def with_cold_start(self, intercept: float) -> "Moments":
         """Add the weights that a new model starts from: the intercept, and 0 for every month."""
@@ -138,6 +137,21 @@ class Moments:
         return replace(self, rows=rows, max_rows=self.max_rows + max_rows)
 
 
-def _summed(pairs: DataFrame) -> DataFrame:
-    grouped = pairs.groupBy("model", *FEATURE, *OTHER_FEATURE)
-    return grouped.agg(*[F.sum(name).alias(name) for name in _SUMS])
+def _pairs(cells: DataFrame, fields: Sequence[str], later_fields: Sequence[str]) -> DataFrame:
+    """Pair each of a cell's ``fields`` with itself and with every field after it."""
+    features = features_of_row([*fields, *later_fields]).alias("features")
+    return (
+        cells.withColumn(INTERCEPT, F.lit(None))
+        .select("model", *_SUMS, features)
+        .select("*", F.posexplode(F.slice("features", 1, len(fields))).alias("place", "own"))
+        .selectExpr(
+            "model",
+            *_SUMS,
+            "own.*",
+            "inline(slice(features, place + 1, size(features))) AS (other_field, other_value)",
+        )
+    )
+
+
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy("model", *keys).agg(*[F.sum(name).alias(name) for name in _SUMS])

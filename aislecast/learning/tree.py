@@ -13,7 +13,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislecast.learning.vocabulary import FEATURE, attach, features_of_row
+from aislecast.learning.vocabulary import FEATURE, FeatureLookup, features_of_row
 from aislecast.operators.measuring import Measured, checkpoint, measure
 from aislecast.schemas import CALENDAR_FIELDS, CONVERSION_FIELDS
 from aislecast.session import shuffle_partitions
@@ -114,14 +114,11 @@ def _zone_means(vocabulary: Measured) -> Column:
 
 def _coded(rows: DataFrame, vocabulary: Measured) -> DataFrame:
     named = vocabulary.narrowed_to(vocabulary.rows.where(~F.col("is_pool")))
-    for name in _CODED_FIELDS:
-        code = f"{name}_code"
-        levels = max(vocabulary.statistics[f"{name}_codes"], 2)
-        rows = (
-            attach(rows, named, name, F.col("code").alias(code))
-            .fillna({code: vocabulary.statistics[f"{name}_other"]})
-            .withMetadata(code, {"ml_attr": {"type": "nominal", "num_vals": levels}})
-        )
+    rows, codes = FeatureLookup(named, "code").attach(rows, _CODED_FIELDS)
+    for name, code in zip(_CODED_FIELDS, codes):
+        code = F.coalesce(code, F.lit(vocabulary.statistics[f"{name}_other"]))
+        unordered = {"type": "nominal", "num_vals": max(vocabulary.statistics[f"{name}_codes"], 2)}
+        rows = rows.select("*", code.alias(f"{name}_code", metadata={"ml_attr": unordered}))
     return rows.withColumns(
         {f"zone_bit_{bit}": F.bit_get("zone_code", F.lit(bit)) for bit in range(MAX_DEPTH)}
     )

@@ -4,7 +4,10 @@ Values are text, with numbers in plain decimal; null and empty text are values o
 A vocabulary grows with the number of zones, so it is kept as a table and never as a dictionary.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from aislecast.sources.tables import one_row
 
 FEATURE = ("field", "value")
 
+_MAX_LITERALS = 1000
+
 
 def features_of_row(fields: Sequence[str]) -> Column:
     """The features that a row has, one per field, as an array of structs."""
@@ -51,7 +56,7 @@ def measure_fields(entries: DataFrame, fields: Sequence[str]) -> Measured:
 
 def build_vocabulary(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The features of the rows, with ``idx`` within the field and ``position`` in the vector."""
-    entries = rows.select(F.inline(features_of_row(fields)))
+    entries = rows.select(*fields).distinct().select(F.inline(features_of_row(fields)))
     if "month" in fields:
         entries = entries.union(one_row(rows.sparkSession).select(F.inline(every_month())))
     entries = measure_fields(entries.distinct(), fields)
@@ -61,24 +66,64 @@ def build_vocabulary(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return numbered(entries, fields, "field", "idx").withColumn("position", start + F.col("idx"))
 
 
-def attach(
-    rows: DataFrame, table: Measured, field: str, entry: Column, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``entry`` from the table's row for each row's value of ``field``; null if it has none."""
-    value = F.col("value").try_cast(rows.schema[field].dataType).alias(field)
-    entries = table.rows.where(F.col("field") == field).select(*by, value, entry)
-    return lookup(rows, table.narrowed_to(entries), [*by, field])
+class FeatureLookup:
+    """Finds one ``column`` of a table of features, such as the weight, for the values of a row.
+
+    With ``per_model``, the table holds several models and a row's ``model`` chooses among them.
+    """
+
+    def __init__(self, table: Measured, column: str, per_model: bool = False):
+        self._table = table
+        self._column = column
+        self._by = ["model"] if per_model else []
+
+    def attach(self, rows: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+        """The rows with helper columns, and on them each field's entry, null if it has none."""
+        entries = []
+        for field in fields:
+            if field in CALENDAR_FIELDS and field in self._calendar:
+                entries.append(self._calendar[field])
+                continue
+            name = f"_{field}_{self._column}"
+            value = F.col("value").try_cast(rows.schema[field].dataType).alias(field)
+            own = self._table.rows.where(F.col("field") == field)
+            own = own.select(*self._by, value, F.col(self._column).alias(name))
+            rows = lookup(rows, self._table.narrowed_to(own), [*self._by, field])
+            entries.append(F.col(name))
+        return rows, entries
+
+    @cached_property
+    def _calendar(self) -> dict[str, Column]:
+        """The calendar entries as literal arrays, which spare five joins, if there are few."""
+        table = self._table.rows
+        entries = table.where(F.col("field").isin(*CALENDAR_FIELDS)).select(
+            "model" if self._by else F.lit(None), *FEATURE, self._column
+        )
+        entries = entries.take(_MAX_LITERALS + 1)
+        if len(entries) > _MAX_LITERALS:
+            return {}
+        numbers = defaultdict(dict)
+        for model, field, value, entry in entries:
+            numbers[field, model][int(value)] = entry
+        choices = defaultdict(list)
+        for (field, model), by_value in numbers.items():
+            found = _picked(by_value, field, table.schema[self._column].dataType.simpleString())
+            choices[field].append(F.when(F.col("model") == model, found) if self._by else found)
+        return {field: F.coalesce(*options) for field, options in choices.items()}
+
+
+def _picked(numbers: dict[int, float], field: str, kind: str) -> Column:
+    values = range(min(numbers), max(numbers) + 1)
+    items = ", ".join(f"'{numbers[value]!r}'" if value in numbers else "NULL" for value in values)
+    return F.expr(f"get(CAST(array({items}) AS array<{kind}>), {field} - {values.start})")
 
 
 def one_hot_encode(rows: DataFrame, vocabulary: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add each row's sparse vector: its ``width`` and the ascending ``positions`` of its ones."""
     table = measure(vocabulary)
-    encoded = rows
-    for name in fields:
-        encoded = attach(encoded, table, name, F.col("position").alias(f"_{name}_position"))
-    positions = F.array(*[f"_{name}_position" for name in fields])
+    encoded, positions = FeatureLookup(table, "position").attach(rows, fields)
     return encoded.select(
-        *rows.columns, F.lit(table.n_rows).alias("width"), positions.alias("positions")
+        *rows.columns, F.lit(table.n_rows).alias("width"), F.array(positions).alias("positions")
     )
 
 
@@ -86,5 +131,8 @@ def unseen_features(
     rows: DataFrame, vocabulary: Measured, fields: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     """The ``keep`` columns with every feature of a row that the vocabulary lacks."""
-    known = vocabulary.narrowed_to(vocabulary.rows.select(*FEATURE))
-    return lookup(rows.select(*keep, F.inline(features_of_row(fields))), known, FEATURE, "anti")
+    found, positions = FeatureLookup(vocabulary, "position").attach(rows, fields)
+    incomplete = found.where(reduce(or_, [position.isNull() for position in positions]))
+    is_missing = F.array([position.isNull() for position in positions])
+    missing = F.filter(features_of_row(fields), lambda _, place: is_missing[place])
+    return incomplete.select(*keep, F.inline(missing))

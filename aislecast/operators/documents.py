@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislecast.functions.json_values import json_int, json_object, json_string, json_type
+from aislecast.functions.json_values import json_int, json_string, json_type
 from aislecast.functions.parsing import evaluated_once, iso_instant
 from aislecast.operators.measuring import measure
 
@@ -35,8 +35,7 @@ def check_documents(docs: DataFrame) -> DataFrame:
 
     A leaf that is missing or of the wrong type is null and does not condemn the document.
     """
-    parsed = F.try_variant_get(json_object(F.col("doc")), "$", _DOCUMENT)
-    timed = docs.withColumn("parsed", evaluated_once(parsed)).withColumn(
+    timed = _with_parsed_object(docs, _DOCUMENT).withColumn(
         "ts", evaluated_once(iso_instant(json_string(F.col("parsed.time"))))
     )
     judged = timed.withColumn(
@@ -68,9 +67,9 @@ def profile_fields(docs: DataFrame) -> DataFrame:
     Documents with the same members and types have the same shape. They are counted per shape
     first, and only one example of each shape is walked.
     """
-    objects = docs.select(evaluated_once(json_object(F.col("doc"))).alias("object")).dropna()
-    counted = objects.groupBy(F.schema_of_variant("object")).agg(
-        F.count("*").alias("n_docs"), F.any_value("object").alias("example")
+    objects = _with_parsed_object(docs, "variant").select("parsed").dropna()
+    counted = objects.groupBy(F.schema_of_variant("parsed")).agg(
+        F.count("*").alias("n_docs"), F.any_value("parsed").alias("example")
     )
     shapes = measure(
         counted.select(F.monotonically_increasing_id().alias("shape_id"), "n_docs", "example"),
@@ -81,3 +80,19 @@ def profile_fields(docs: DataFrame) -> DataFrame:
     typed = members.withColumn("json_type", json_type(F.col("member"))).drop("member").distinct()
     profile = typed.groupBy("path", "json_type").agg(F.sum("n_docs").alias("n_docs"))
     return profile.withColumn("share", F.col("n_docs") / F.lit(shapes.statistics["total"]))
+
+
+def _with_parsed_object(docs: DataFrame, as_type: str) -> DataFrame:
+    """Add ``parsed``, which is null unless the text is exactly one JSON object.
+
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
+    first element of an array. The second element is the text's own hash, which the parser finds
+    in that place only if nothing trails the object.
+    """
+    text, mark = F.col("doc"), F.xxhash64("doc")
+    wrapped = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
+    pair = F.try_parse_json(F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), wrapped))
+    is_whole = F.try_variant_get("pair", "$[1]", "long") == mark
+    parsed = F.when(is_whole, F.try_variant_get("pair", "$[0]", as_type))
+    paired = docs.withColumn("pair", evaluated_once(pair))
+    return paired.select(*docs.columns, evaluated_once(parsed).alias("parsed"))

@@ -15,6 +15,7 @@ from aislecast.functions.dates import store_day
 from aislecast.functions.parsing import sold_flag
 from aislecast.operators.joins import lookup
 from aislecast.operators.measuring import measure
+from aislecast.operators.ordering import aggregate_sorted
 
 # How the sightings of one item are ordered. Log lines have no id, so there a sale wins a tie.
 FEED_ORDER = ("ts", "read_id")
@@ -58,9 +59,8 @@ def fold_items(
 ) -> DataFrame:
     """One row per serial, and per value of ``by``. Nulls are not filled from other sightings."""
     first, last = sighting_ends(order, attributes)
-    ends = sightings.groupBy("serial", *by).agg(
-        F.min(first).alias("first"), F.max(last).alias("last"), F.count("*").alias("n_reads")
-    )
+    folds = F.min(first).alias("first"), F.max(last).alias("last"), F.count("*").alias("n_reads")
+    ends = aggregate_sorted(sightings, ["serial", *by], *folds)
     return unpack_ends(ends, attributes, by)
 
 

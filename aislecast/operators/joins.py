@@ -9,6 +9,7 @@ from aislecast.operators.measuring import (
     SAMPLES_PER_PORTION,
     Measured,
     checkpoint,
+    measure,
     planning_sample,
 )
 
@@ -16,35 +17,29 @@ from aislecast.operators.measuring import (
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named keys, with null matching null. The left keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has each key once; ``how`` may also be inner, semi or anti.
 
-    A table that measured small is broadcast. A larger one is joined by a shuffle in which the
-    rows of each busy key are spread over as many tasks as their share of all rows calls for.
+    A table that measured small is broadcast. Of a larger one, only the entries of the busy keys
+    are, and a sample of fixed size bounds their number. Their rows stay where they are, and just
+    the long tail of quiet keys is shuffled, which spreads evenly.
     """
     if table.fits_broadcast:
         return join_null_safe(rows, F.broadcast(table.rows), keys, how)
 
-    busy = F.broadcast(_busy_keys(rows, keys))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    # With the partition in the hash, even exact copies of a row are spread.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = join_null_safe(rows, busy, keys, "left").select(
-        *rows.columns, F.pmod(scatter, n_salts).alias("_salt")
-    )
-    repeated = join_null_safe(table.rows, busy, keys, "left").select(
-        *table.rows.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
-    )
-    return join_null_safe(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill more than one task. The bounded sample bounds their number."""
-    sampled = planning_sample(rows.select(*keys)).groupBy(*keys)
-    salts = sampled.agg(F.ceil(F.count("*") / SAMPLES_PER_PORTION).alias("_n_salts"))
-    # Both sides of the join must see the same answer, so it is computed once.
-    return checkpoint(salts.where(F.col("_n_salts") > 1))
+    sampled = planning_sample(rows.select(*keys)).groupBy(*keys).count()
+    busy = measure(sampled.where(F.col("count") >= SAMPLES_PER_PORTION / 4).select(*keys))
+    if busy.n_rows == 0:
+        return join_null_safe(rows, table.rows.hint("merge"), keys, how)
+
+    def part(frame: DataFrame, side: str) -> DataFrame:
+        return join_null_safe(frame, F.broadcast(busy.rows), keys, side)
+
+    in_place = join_null_safe(part(rows, "semi"), F.broadcast(part(table.rows, "semi")), keys, how)
+    tail = join_null_safe(part(rows, "anti"), table.rows.hint("merge"), keys, how)
+    # Without the checkpoint, each lookup in a chain would double the scans of the rows.
+    return in_place.union(checkpoint(tail))

@@ -67,13 +67,15 @@ def presence_where_last_seen(reads: DataFrame) -> DataFrame:
     """Daily stock per zone, by where items were last seen and by where they were first seen.
 
     Reads are first reduced to one row per item and day, which bounds every item's window by the
-    calendar.
+    calendar. The serial's hash leads the keys because it is faster to sort by.
     """
     seen = F.struct(*FEED_ORDER, "zone")
-    days = reads.groupBy("serial", store_day("ts").alias("first_day")).agg(
+    item = ["serial_hash", "serial"]
+    hashed = reads.withColumn("serial_hash", F.xxhash64("serial"))
+    days = hashed.groupBy(*item, store_day("ts").alias("first_day")).agg(
         F.min(seen)["zone"].alias("opening"), F.max(seen)["zone"].alias("closing")
     )
-    by_day = Window.partitionBy("serial").orderBy("first_day")
+    by_day = Window.partitionBy(*item).orderBy("first_day")
     until_next = F.coalesce(F.date_sub(F.lead("first_day").over(by_day), 1), "first_day")
     spans = days.withColumns({"last_day": until_next, "home": F.first("opening").over(by_day)})
     counted = spans.selectExpr(

@@ -1,17 +1,18 @@
-"""Ordered work per key (next row, running total, row number) that survives a very busy key."""
+"""Work that needs rows in order (next row, running total, top rows), safe from a very busy key."""
 
 import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from aislecast.operators.joins import join_null_safe
 from aislecast.operators.measuring import SAMPLES_PER_PORTION, planning_sample
 from aislecast.session import task_limit
 
 _SLICE = "_slice"
+_SLICE_HASH = "_slice_hash"
 _FULL_PRECISION = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -27,7 +28,7 @@ class SlicedWindow:
     of slices, so the summary can be broadcast. Quiet keys stay whole and need no summary.
 
     ``max_rows`` is a known bound on the rows of any key. If one task can take that many, no
-    sample is drawn. The methods return ``rows`` with one helper column; select from the result.
+    sample is drawn. The methods return ``rows`` with helper columns; select from the result.
     """
 
     def __init__(
@@ -38,8 +39,10 @@ class SlicedWindow:
         places = rows.select(key, *order)
         is_small = max_rows is not None and max_rows <= task_limit(rows.sparkSession)
         self._cuts = [] if is_small else _cut_points(places)
-        self.rows = rows.withColumn(_SLICE, _slice_number(places, self._cuts))
-        self._in_slice = Window.partitionBy(key, _SLICE).orderBy(*order)
+        sliced = _with_slices(rows, places.schema, self._cuts)
+        # Sorting is fastest when the leading column already tells most rows apart.
+        self.rows = sliced.withColumn(_SLICE_HASH, F.xxhash64(key, _SLICE))
+        self._in_slice = Window.partitionBy(_SLICE_HASH, key, _SLICE).orderBy(*order)
         self._across_slices = Window.partitionBy(key).orderBy(_SLICE)
 
     def with_next(self, *columns: str) -> DataFrame:
@@ -96,6 +99,16 @@ class SlicedWindow:
         return rows.withColumn(name, combined).drop("_carried")
 
 
+def aggregate_sorted(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy`` and ``agg``, for the aggregates on text and structs that Spark finds by sorting.
+
+    The sort goes by the first eight bytes of the leading key. Tags share long prefixes, so a hash
+    of the keys is put first, which spares most full comparisons.
+    """
+    grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return grouped.agg(*aggregates).drop("_hash")
+
+
 def rows_at(rows: DataFrame, order: Sequence[Column | str], positions: Sequence[int]) -> DataFrame:
     """The rows at a few early positions of an order, with ``row_no`` counted from 0.
 
@@ -134,17 +147,16 @@ def _is_cut_key(key: str, cuts: list[str]) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
-def _slice_number(places: DataFrame, cuts: list[str]) -> Column:
-    """How many cut points a row has passed, found by bisection; 0 for a key without cuts."""
+def _with_slices(rows: DataFrame, place: StructType, cuts: list[str]) -> DataFrame:
+    """Add how many cut points each row has passed, found by bisection; 0 for an uncut key."""
+    sliced = rows.withColumn(_SLICE, F.lit(0))
     if not cuts:
-        return F.lit(0)
-    points = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema), _FULL_PRECISION)
-    place = F.struct(*places.columns)
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(points, passed + stride - 1) <= place
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    is_cut = _is_cut_key(places.columns[0], cuts)
-    return F.when(is_cut, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        return sliced
+    points = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(place), _FULL_PRECISION)
+    is_cut = _is_cut_key(place.names[0], cuts)
+    sliced = sliced.withColumn("_place", F.when(is_cut, F.struct(*place.names)))
+    passed = F.col(_SLICE)
+    for power in reversed(range(len(cuts).bit_length())):
+        reached = F.col("_place") >= F.get(points, passed + (2**power - 1))
+        sliced = sliced.withColumn(_SLICE, F.when(reached, passed + 2**power).otherwise(passed))
+    return sliced.drop("_place")

@@ -1,7 +1,7 @@
 """Turn the lines of exported read logs into reads, rejects and a per-file audit.
 
 A line is split at every comma; quotes mean nothing. A file's first line is its header, whatever
-it holds, and so is every line of that file that equals it.
+it holds, and so is every line of that file that equals it. Every other line is a read or a reject.
 """
 
 from dataclasses import astuple, dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aislecast.errors import fail_on_any
 from aislecast.functions.parsing import evaluated_once, log_time, sold_flag
 from aislecast.operators.joins import lookup
-from aislecast.operators.measuring import checkpoint, measure
+from aislecast.operators.measuring import Measured, checkpoint, measure
 
 
 @dataclass(frozen=True)
@@ -36,16 +36,8 @@ class LogLayout:
 STANDARD_LAYOUT = LogLayout()
 
 
-def mark_headers(lines: DataFrame) -> DataFrame:
-    """Add ``is_header`` to archived lines: ``file_id``, ``line_no`` and ``line``."""
-    headers = lines.groupBy("file_id").agg(F.min_by("line", "line_no").alias("header"))
-    return lookup(lines, measure(headers), ["file_id"]).select(
-        *lines.columns, (F.col("line") == F.col("header")).alias("is_header")
-    )
-
-
 def parse_lines(lines: DataFrame, layout: LogLayout = STANDARD_LAYOUT) -> DataFrame:
-    """Add the values of a read to each line, and the ``reason`` if it cannot be one."""
+    """Add the values of a read to each ``line``, and the ``reason`` if it cannot be one."""
     # Splitting stops after the last field in use, so long remarks are not taken apart.
     split = lines.withColumn("fields", evaluated_once(F.split("line", ",", layout.width + 1)))
     timed = split.withColumn("ts", evaluated_once(log_time(F.get("fields", layout.time))))
@@ -63,53 +55,70 @@ def parse_lines(lines: DataFrame, layout: LogLayout = STANDARD_LAYOUT) -> DataFr
     )
 
 
-def valid_reads(parsed: DataFrame, strict: bool = False) -> DataFrame:
-    """The reads among parsed lines, repeats included. ``strict`` fails on any bad line."""
-    if strict:
-        fail_on_any(rejected_lines(parsed), "the logs have bad lines")
-    return parsed.where(_is_read()).select(
-        "file_id", "serial", "ts", "sold", "zone", "item_group", "brand", "department"
-    )
-
+class ReadLogs:
+    """Any number of log files, given as one table of ``file_id``, ``line_no`` and ``line``."""
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that are neither a header nor a read, with their place and the reason."""
-    n_fields = F.size(F.split("line", ",")).alias("n_fields")
-    return parsed.where(_is_bad()).select("file_id", "line_no", "line", n_fields, "reason")
+    def __init__(self, lines: DataFrame, layout: LogLayout = STANDARD_LAYOUT):
+        self._lines = lines
+        self._layout = layout
+        self._headers = self._find_headers()
 
+    def reads(self, strict: bool = False) -> DataFrame:
+        """The typed reads, repeats included. ``strict`` fails if any line is rejected."""
+        if strict:
+            fail_on_any(self.rejects(), "the logs have bad lines")
+        # A proper header fails to parse anyway. Only files that begin with a read need the join.
+        lookalikes = self._parsed(self._headers.rows, valid=True).select("file_id", "line")
+        lines = self._without(self._lines, self._headers.narrowed_to(lookalikes))
+        return self._parsed(lines, valid=True).select(
+            "file_id", "serial", "ts", "sold", "zone", "item_group", "brand", "department"
+        )
 
-def audit_files(parsed: DataFrame) -> DataFrame:
-    """Per file: its kinds of lines, repeats, overlap with other files and the time covered."""
-    reads = parsed.withColumns(
-        {name: F.when(_is_read(), F.col(name)) for name in ("line", "ts")} | {"is_bad": _is_bad()}
-    )
-    distinct = checkpoint(reads.groupBy("file_id", "line", "ts", "is_header", "is_bad").count())
-    is_read = F.col("line").isNotNull()
-    holders = distinct.where(is_read).groupBy("line").agg(F.count("*").alias("n_files"))
-    shared = measure(holders.where(F.col("n_files") > 1))
-
-    def lines_that(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    return (
-        lookup(distinct, shared, ["line"])
-        .groupBy("file_id")
-        .agg(
+    def rejects(self) -> DataFrame:
+        """The lines that are neither a header nor a read, with their place and the reason."""
+        unparsed = self._parsed(self._lines, valid=False).select(*self._lines.columns, "reason")
+        rejects = self._numbered(self._without(checkpoint(unparsed), self._headers))
+        n_fields = F.size(F.split("line", ",")).alias("n_fields")
+        return rejects.select("file_id", "line_no", "line", n_fields, "reason")
+
+    def audit(self) -> DataFrame:
+        """Per file: its kinds of lines, repeats, overlap with other files and the time covered."""
+        # Equal lines are counted together first, so that each text is parsed once per file.
+        distinct = checkpoint(self._lines.groupBy("file_id", "line").count())
+        holders = distinct.groupBy("line").agg(F.count("*").alias("n_files"))
+        lines = lookup(distinct, measure(holders.where(F.col("n_files") > 1)), ["line"])
+        marks = self._headers.narrowed_to(self._headers.rows.withColumn("header", F.lit(True)))
+        parsed = parse_lines(lookup(lines, marks, ["file_id", "line"]), self._layout)
+
+        is_header = F.col("header").isNotNull()
+        is_read = ~is_header & F.col("reason").isNull()
+
+        def lines_that(condition: Column) -> Column:
+            return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+        return parsed.groupBy("file_id").agg(
             F.sum("count").alias("n_lines"),
-            lines_that(F.col("is_header")).alias("n_header"),
-            lines_that(F.col("is_bad")).alias("n_bad"),
+            lines_that(is_header).alias("n_header"),
+            lines_that(~is_header & ~is_read).alias("n_bad"),
             lines_that(is_read).alias("n_reads"),
-            (lines_that(is_read) - F.count("line")).alias("n_repeated"),
-            F.count("n_files").alias("n_shared"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            (lines_that(is_read) - F.count_if(is_read)).alias("n_repeated"),
+            F.count_if(is_read & (F.col("n_files") > 1)).alias("n_shared"),
+            F.min(F.when(is_read, F.col("ts"))).alias("first_ts"),
+            F.max(F.when(is_read, F.col("ts"))).alias("last_ts"),
         )
-    )
 
+    def _find_headers(self) -> Measured:
+        """Each file's first ``line``."""
+        first = F.min_by("line", "line_no").alias("line")
+        return measure(self._lines.groupBy("file_id").agg(first))
 
-def _is_read() -> Column:
-    return ~F.col("is_header") & F.col("reason").isNull()
+    def _numbered(self, lines: DataFrame) -> DataFrame:
+        """Some of the lines with their ``line_no``."""
+        return lines
 
+    def _parsed(self, lines: DataFrame, valid: bool) -> DataFrame:
+        return parse_lines(lines, self._layout).where(F.col("reason").isNull() == valid)
 
-def _is_bad() -> Column:
-    return ~F.col("is_header") & F.col("reason").isNotNull()
+    @staticmethod
+    def _without(lines: DataFrame, headers: Measured) -> DataFrame:
+        return lookup(lines, headers, ["file_id", "line"], "anti")

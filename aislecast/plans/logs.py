@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislecast.operators import read_logs
+from aislecast.operators.read_logs import ReadLogs
 from aislecast.sources.folders import scratch_folder
 from aislecast.sources.tables import read_table, write_parquet
 
@@ -29,14 +29,13 @@ WITH_LOG_LINES = r"""
 """
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "read_log_lines")
-    return read_logs.parse_lines(read_logs.mark_headers(lines))
+def _archive(spark: SparkSession, data_dir: str) -> ReadLogs:
+    return ReadLogs(read_table(spark, data_dir, "read_log_lines"))
 
 
 def parse_read_log(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The logs of all periods as one typed table of reads; ``strict`` fails on a bad line."""
-    return read_logs.valid_reads(_parsed(spark, data_dir), strict)
+    return _archive(spark, data_dir).reads(strict)
 
 
 PARSE_READ_LOG_SQL = f"{WITH_LOG_LINES} FROM reads"
@@ -44,7 +43,7 @@ PARSE_READ_LOG_SQL = f"{WITH_LOG_LINES} FROM reads"
 
 def read_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine each line that cannot be parsed, with its place and the reason."""
-    rejects = read_logs.rejected_lines(_parsed(spark, data_dir))
+    rejects = _archive(spark, data_dir).rejects()
     return write_parquet(rejects, f"{scratch_folder(spark)}/quarantine")
 
 
@@ -57,7 +56,7 @@ READ_LOG_REJECTS_SQL = f"""{WITH_LOG_LINES}
 
 def read_log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log file's headers, bad lines, repeats, overlap with other files and time covered."""
-    return read_logs.audit_files(_parsed(spark, data_dir))
+    return _archive(spark, data_dir).audit()
 
 
 READ_LOG_FILE_AUDIT_SQL = f"""{WITH_LOG_LINES},

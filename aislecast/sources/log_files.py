@@ -1,54 +1,56 @@
-"""Text logs as a table of numbered lines, with large files split over many tasks."""
+"""Read logs that are text files. A large file is split into blocks and read by many tasks."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislecast.operators.joins import lookup
-from aislecast.operators.measuring import measure
+from aislecast.operators.measuring import Measured, measure
+from aislecast.operators.read_logs import STANDARD_LAYOUT, LogLayout, ReadLogs
 from aislecast.sources.folders import Paths, as_list
 
 _BLOCK = ("file_id", "block_start")
 
 
-def read_log_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines of log files, folders or patterns, in the form that ``number_lines`` gives."""
-    return number_lines(_with_blocks(spark.read.text(as_list(paths), recursiveFileLookup=True)))
+def scan_log_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The lines of log files, folders or patterns, as ``TextLogs`` takes them."""
+    return _with_blocks(spark.read.text(as_list(paths), recursiveFileLookup=True))
 
 
 def stream_log_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The log files that arrive in a folder. Pass each micro-batch to ``number_lines``."""
+    """The log files that arrive in a folder. Each micro-batch is a scan of whole files."""
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _with_blocks(reader.text(folder))
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give ``file_id`` (the path), ``line_no``, ``line`` and ``is_header`` for a text scan.
+class TextLogs(ReadLogs):
+    """The logs of a text scan, in which ``file_id`` is the path and lines have no numbers.
 
-    A task reads a block of a file in order, so its row ids count the block's lines. One pass
-    sums up each block; the summaries tell how many lines precede it and how its file begins.
+    A task reads a block in order, so its row ids count the block's lines. One pass sums up each
+    block, which tells how each file begins and how many lines precede each block.
     """
-    scanned = scanned.withColumn("row_id", F.monotonically_increasing_id())
-    blocks = scanned.groupBy(*_BLOCK).agg(
-        F.count("*").alias("n_lines"),
-        F.max("row_id").alias("last_id"),
-        F.min_by(F.when(F.col("block_start") == 0, F.col("line")), "row_id").alias("opening"),
-    )
-    so_far = Window.partitionBy("file_id").orderBy("block_start")
-    blocks = blocks.select(
-        *_BLOCK,
-        (F.sum("n_lines").over(so_far) - F.col("last_id")).alias("shift"),
-        F.first("opening").over(so_far).alias("header"),
-    )
-    return lookup(scanned, measure(blocks), _BLOCK).select(
-        "file_id",
-        (F.col("row_id") + F.col("shift")).alias("line_no"),
-        "line",
-        (F.col("line") == F.col("header")).alias("is_header"),
-    )
+
+    def __init__(self, scanned: DataFrame, layout: LogLayout = STANDARD_LAYOUT):
+        lines = scanned.withColumn("row_id", F.monotonically_increasing_id())
+        opening = F.min_by(F.when(F.col("block_start") == 0, F.col("line")), "row_id")
+        blocks = lines.groupBy(*_BLOCK).agg(
+            F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"), opening.alias("line")
+        )
+        self._blocks = measure(blocks)
+        super().__init__(lines, layout)
+
+    def _find_headers(self) -> Measured:
+        first_blocks = self._blocks.rows.where(F.col("block_start") == 0)
+        return self._blocks.narrowed_to(first_blocks.select("file_id", "line"))
+
+    def _numbered(self, lines: DataFrame) -> DataFrame:
+        so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block_start"))
+        shifts = self._blocks.rows.select(*_BLOCK, (so_far - F.col("last_id")).alias("shift"))
+        shifted = lookup(lines, self._blocks.narrowed_to(shifts), _BLOCK)
+        return shifted.withColumn("line_no", F.col("row_id") + F.col("shift"))
 
 
 def _with_blocks(text: DataFrame) -> DataFrame:

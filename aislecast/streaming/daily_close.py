@@ -25,6 +25,7 @@ from aislecast.incremental.ledger import Step
 from aislecast.operators.conversion import conversion_rates
 from aislecast.operators.items import FEED_ORDER, sighting_ends, with_sold_flag
 from aislecast.operators.measuring import checkpoint
+from aislecast.operators.ordering import aggregate_sorted
 from aislecast.streaming.base import StreamJob
 from aislecast.streaming.clock import advance_clock
 
@@ -119,6 +120,5 @@ class DailyClose(StreamJob):
 
 
 def _merged(visits: DataFrame) -> DataFrame:
-    return visits.groupBy("serial", "day").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    )
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    return aggregate_sorted(visits, ["serial", "day"], *ends)

@@ -5,14 +5,8 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.dates import store_day
 from aislecast.incremental.ledger import Step
-from aislecast.operators.read_logs import (
-    STANDARD_LAYOUT,
-    LogLayout,
-    parse_lines,
-    rejected_lines,
-    valid_reads,
-)
-from aislecast.sources.log_files import number_lines
+from aislecast.operators.read_logs import STANDARD_LAYOUT, LogLayout
+from aislecast.sources.log_files import TextLogs
 from aislecast.streaming.base import StreamJob
 
 _READS = (
@@ -33,9 +27,9 @@ class LogIngest(StreamJob):
         self._layout = layout
 
     def update(self, step: Step, batch: DataFrame) -> None:
-        parsed = parse_lines(number_lines(batch), self._layout)
-        step.append("reads", valid_reads(parsed))
-        step.append("quarantine", rejected_lines(parsed))
+        files = TextLogs(batch, self._layout)
+        step.append("reads", files.reads())
+        step.append("quarantine", files.rejects())
 
     def reads(self) -> DataFrame:
         """The typed reads so far."""

@@ -10,6 +10,7 @@ from aislecast.incremental.keyed_table import KeyedTable
 from aislecast.incremental.ledger import Step
 from aislecast.operators.items import FEED_ORDER, with_sold_flag
 from aislecast.operators.measuring import measure
+from aislecast.operators.ordering import aggregate_sorted
 from aislecast.streaming.base import StreamJob
 from aislecast.streaming.clock import advance_clock
 
@@ -81,6 +82,5 @@ class SilentItems(StreamJob):
 
 
 def _merged(periods: DataFrame) -> DataFrame:
-    return periods.groupBy("serial", "period").agg(
-        F.min("first_ts").alias("first_ts"), F.max("last").alias("last")
-    )
+    ends = F.min("first_ts").alias("first_ts"), F.max("last").alias("last")
+    return aggregate_sorted(periods, ["serial", "period"], *ends)
