@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 from aislecast import schemas
 from aislecast.errors import BadInputError
+from aislecast.incremental.conversion_table import ConversionTable
+from aislecast.incremental.item_table import ItemLifecycles
+from aislecast.incremental.ledger import Ledger
 from aislecast.jobs import chains, conversion_training, extraction, forecasting, zone_training
 from aislecast.learning.models import CONVERSION_MODEL, load_model
 from aislecast.operators.cleaning import CleaningRules
+from aislecast.plans.catalog import PLANS
 from aislecast.session import build_session
 from aislecast.sources.log_files import stream_log_files
-from aislecast.sources.snapshots import SnapshotSource
+from aislecast.sources.snapshots import SnapshotSource, read_dump_files
 from aislecast.sources.tables import read_parquet, stream_parquet
 from aislecast.streaming.daily_close import DailyClose
 from aislecast.streaming.log_ingest import LogIngest
@@ -41,7 +45,10 @@ _OPTIONS = {
     "--snapshots": dict(nargs="+", required=True, help="snapshot files or folders"),
     "--format": dict(help="the snapshots' file format (default: parquet)"),
     "--features": dict(nargs="+", required=True, help="saved feature folders"),
-    "--docs": dict(required=True, help="a table of doc_id and JSON text"),
+    "--docs": dict(nargs="+", required=True, help="text files with one JSON document per line"),
+    "--reads": dict(nargs="+", required=True, help="Parquet files of the typed feed"),
+    "--delivery": dict(required=True, help="a name for these reads; a name counts only once"),
+    "--data-dir": dict(required=True, help="a folder of named tables"),
     "--inbox": dict(required=True, help="the folder in which files arrive"),
     "--output": dict(required=True, help="a new folder for the results"),
     "--text-output": dict(help="a new folder for the results as text"),
@@ -70,6 +77,7 @@ _OPTIONS = {
     "--every": dict(help="keep running at this interval, such as '5 minutes'"),
     "--files-per-batch": dict(type=int, help="the most files to take in one micro-batch"),
     "name": dict(choices=_STREAMS),
+    "plan": dict(choices=PLANS, metavar="plan", help=f"one of {', '.join(PLANS)}"),
 }
 _SNAPSHOTS = "--snapshots --format --start --end --group-id"
 _RULES = "--min-rows --denied-zones --max-z"
@@ -77,9 +85,26 @@ _FORECAST = "--model-folder --model-name --output --text-output --strict"
 _STREAM = "--inbox --work-folder --every --files-per-batch"
 
 
-def _load_dump(spark: SparkSession, docs: str, output: str) -> None:
+def _load_dump(spark: SparkSession, docs: list[str], output: str) -> None:
     """Load a JSON dump of snapshots into a table, and set broken documents aside."""
-    extraction.load_snapshot_dump(read_parquet(spark, docs, schemas.SNAPSHOT_DOCS), output)
+    extraction.load_snapshot_dump(read_dump_files(spark, docs), output)
+
+
+def _merge_items(spark: SparkSession, reads: list[str], delivery: str, work_folder: str) -> None:
+    """Merge a delivery of reads into the stored item table."""
+    delivered = read_parquet(spark, reads, schemas.TAG_READS)
+    ItemLifecycles(spark, work_folder).merge_delivery(delivery, delivered)
+
+
+def _refresh_rates(spark: SparkSession, reads: list[str], delivery: str, work_folder: str) -> None:
+    """Bring the stored conversion rates up to date with a delivery of reads."""
+    delivered = read_parquet(spark, reads, schemas.TAG_READS)
+    ConversionTable(Ledger(spark, work_folder)).refresh(delivery, delivered)
+
+
+def _run_plan(spark: SparkSession, plan: str, data_dir: str, output: str) -> None:
+    """Run a named plan on a data folder and save its result."""
+    PLANS[plan](spark, data_dir).write.parquet(output)
 
 
 def _forecast_one(spark: SparkSession, request: list[str], **options) -> None:
@@ -156,6 +181,9 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
         chains.snapshots_to_zone_report,
         f"{_SNAPSHOTS} --work-folder {_RULES}",
     ),
+    "merge-items": (_merge_items, "--reads --delivery --work-folder"),
+    "refresh-rates": (_refresh_rates, "--reads --delivery --work-folder"),
+    "run": (_run_plan, "plan --data-dir --output"),
     "stream": (_stream, f"name {_STREAM}"),
     "stream-forecasts": (_stream_forecasts, f"--model-folder {_STREAM}"),
 }

@@ -46,9 +46,11 @@ def store_day(ts: Column | str) -> Column:
     return F.to_date(ts)
 
 
-def store_micros(ts: Column | str) -> Column:
+def store_micros(ts: str) -> Column:
     """A store time as microseconds since 1970, for exact arithmetic on durations."""
-    return F.timestamp_diff("MICROSECOND", store_time(_EPOCH.date()), ts)
+    # Unlike timestamp_diff, subtraction does not move a time that daylight saving skips.
+    elapsed = F.col(ts) - store_time(_EPOCH.date())
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))
 
 
 def utc_day(instant: Column | str) -> Column:

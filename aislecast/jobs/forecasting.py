@@ -27,6 +27,7 @@ def answer_requests(
     requests: DataFrame | Sequence[str],
     *,
     model_name: str | int = CONVERSION_MODEL,
+    unseen_weight: float | None = None,
     strict: bool = False,
     output: str | None = None,
     text_output: str | None = None,
@@ -47,7 +48,7 @@ def answer_requests(
     problems = delivered(request_problems(requests, model), "problems")
     if strict:
         fail_on_any(problems, "some requests cannot be answered in full")
-    rows = delivered(forecast(requests, model), "forecast")
+    rows = delivered(forecast(requests, model, unseen_weight), "forecast")
     if text_output is not None:
         write_text(rows, text_output, order_by=FORECAST_ORDER)
     return Answers(rows, problems)

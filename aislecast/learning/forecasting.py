@@ -29,19 +29,21 @@ UNSEEN_VALUE = "unseen_value"
 _SERIES_PER_BLOCK = 32
 
 
-def forecast(requests: DataFrame, model: LinearModel) -> DataFrame:
+def forecast(
+    requests: DataFrame, model: LinearModel, unseen_weight: float | None = None
+) -> DataFrame:
     """One row per request, group, zone and day, numbered in that order from 1.
 
-    ``all`` stands for every value that the model has, null included. The prediction is null if
-    the model has no weight for one of the row's values. Bad requests have no rows.
+    ``all`` stands for every value that the model has, null included. A value without a weight
+    makes the prediction null, unless ``unseen_weight`` is given. Bad requests have no rows.
     """
     series = _requested_series(requests.where(F.col("verdict") == OK), model)
     series = series.withColumn("prediction", F.lit(model.intercept).cast("double"))
     weights = FeatureLookup(model.weights, "weight")
-    days = with_requested_days(add_weights(series, weights, SERIES))
+    days = with_requested_days(add_weights(series, weights, SERIES, unseen_weight))
     row_no = F.col("series_no") * F.col("n_days") + F.datediff("day", "start_day") + 1
     days = days.select("request_id", row_no.alias("row_no"), *CONVERSION_FIELDS, "prediction")
-    return add_weights(days, weights, CALENDAR_FIELDS)
+    return add_weights(days, weights, CALENDAR_FIELDS, unseen_weight)
 
 
 def request_problems(requests: DataFrame, model: LinearModel) -> DataFrame:

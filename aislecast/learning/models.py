@@ -59,12 +59,13 @@ class FittedModels:
     def save(self, folder: str, scale: LabelScale = PLAIN) -> None:
         """Write a new model folder. It appears with both its tables or not at all."""
         rows = self.table.rows.withColumn("model", F.col("model").cast("string"))
-        models = rows.groupBy("model").agg(
+        models = rows.where(is_intercept()).select(
+            "model",
             F.lit(scale.kind).alias("label_scale"),
-            F.sum(F.when(is_intercept(), F.col("weight")).otherwise(0.0)).alias("intercept"),
+            F.col("weight").alias("intercept"),
             F.lit(float(scale.mean)).alias("label_mean"),
             F.lit(float(scale.std)).alias("label_std"),
-            F.max("iterations").alias("iterations"),
+            "iterations",
         )
         entries = self.table.narrowed_to(rows.where(~is_intercept()))
         weights = numbered(entries, self.fields, "model", "position")
@@ -137,8 +138,9 @@ class LinearModel:
         return weights.withColumn("iterations", F.lit(self.iterations).cast("int"))
 
     def as_start(self, with_intercept: bool = True) -> Measured:
-        """The weights in the form from which a descent can go on."""
-        start = self.weight_table(with_intercept).withColumn("model", F.lit(self.name))
+        """The weights in the form from which a descent can go on, with the intercept or with 0."""
+        model = self if with_intercept else replace(self, intercept=0.0)
+        start = model.weight_table(with_intercept=True).withColumn("model", F.lit(self.name))
         return replace(self.weights, rows=start, n_rows=self.weights.n_rows + 1)
 
 

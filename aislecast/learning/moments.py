@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(kernels)
 OTHER_FEATURE = ("other_field", "other_value")
 _PAIR = (*FEATURE, *OTHER_FEATURE)
 _SUMS = ("n", "label_sum", "square_sum")
+# Fewer rows than this are not worth starting another Python worker for.
+_ROWS_PER_TASK = 50_000
 _FITTED = "field string, value string, weight double, iterations int, curve array<array<double>>"
 
 
@@ -116,7 +118,8 @@ class Moments:
         model_type = self.rows.schema["model"].dataType
 
         def side_by_side(rows: DataFrame) -> DataFrame:
-            spread = rows.repartition(shuffle_partitions(rows.sparkSession), "model")
+            tasks = min(shuffle_partitions(rows.sparkSession), self.max_rows // _ROWS_PER_TASK + 1)
+            spread = rows.repartition(tasks, "model")
             schema = f"model {model_type.simpleString()}, {_FITTED}"
             return spread.groupBy("model").applyInArrow(lambda table: in_one_task(table), schema)
 

@@ -70,6 +70,9 @@ def fit_tree(examples: DataFrame) -> TreeModel | None:
     vocabulary = _measured(_rank_values(cells.rows, cells.statistics["total"]))
     coded = _coded(cells.rows, vocabulary)
     coded = checkpoint(coded.withColumn("zone_mean", _zone_means(vocabulary)[F.col("zone_code")]))
+    if cells.n_rows == 1:
+        # MLlib wants at least two rows; a second copy changes no mean.
+        coded = coded.union(coded)
 
     stages = _grow(coded, [*CALENDAR_FIELDS, *[f"{name}_code" for name in _CODED_FIELDS]])
     errors = [F.expr(f"sum(n * pow(label - {guess}, 2))") for guess in ("prediction", "zone_mean")]

@@ -3,6 +3,7 @@
 The mean and deviation are those of all rows with a finite label, before anything is dropped.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ class CleaningRules:
     """
 
     min_rows: int = 20
-    denied_zones: tuple[str, ...] = ()
+    denied_zones: Sequence[str] = ()
     max_z: float = 0.25
 
 
@@ -42,11 +43,13 @@ class ZoneCleaning:
     def __init__(self, features: DataFrame, rules: CleaningRules = DEFAULT_RULES):
         self._features = labelled(features)
         self._rules = rules
+        # Merging partial results can leave equal labels with a deviation just above 0.
+        varies = F.min("label") < F.max("label")
         totals = self._features.rollup("zone").agg(
             (F.grouping("zone") == 1).alias("is_overall"),
             F.count("*").alias("n_rows"),
             F.avg("label").alias("mean"),
-            F.stddev_pop("label").alias("std"),
+            F.when(varies, F.stddev_pop("label")).alias("std"),
         )
         overall = {
             name: F.coalesce(F.max(F.when(F.col("is_overall"), F.col(name))), F.lit(0.0))

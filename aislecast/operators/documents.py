@@ -1,4 +1,4 @@
-"""Check and profile a JSON dump of snapshots, given as ``doc_id`` and the text ``doc``."""
+"""Check and profile a JSON dump of snapshots, given as rows with the text ``doc``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -45,23 +45,32 @@ def usable_errors(scored: DataFrame) -> DataFrame:
 
 def monthly_summary(scored: DataFrame) -> DataFrame:
     """Mean squared, absolute and squared logarithmic error per month and for period ``all``."""
-    summary = (
-        with_errors(scored)
-        .groupingSets([["year", "month"], []], "year", "month")
+    sums = {
+        "n_rows": F.count("*"),
+        "n_scored": F.count("residual"),
+        "squared": F.sum("squared_error"),
+        "absolute": F.sum("absolute_error"),
+        "n_log": F.count("squared_log_error"),
+        "squared_log": F.sum("squared_log_error"),
+    }
+    months = with_errors(scored).groupBy("year", "month")
+    monthly = months.agg(*[total.alias(name) for name, total in sums.items()])
+    periods = monthly.withColumn("period", F.explode(F.array(period_key(), F.lit("all"))))
+    # The overall row is there even for an empty table.
+    overall = one_row(scored.sparkSession).select(F.lit("all").alias("period"))
+    periods = periods.unionByName(overall, allowMissingColumns=True)
+    return (
+        periods.fillna(0, ["n_rows", "n_scored", "n_log"])
+        .groupBy("period")
         .agg(
-            F.when(F.grouping_id() == 0, period_key()).otherwise("all").alias("period"),
-            F.count("*").alias("n_rows"),
-            F.count("residual").alias("n_scored"),
-            F.avg("squared_error").alias("mse"),
-            F.avg("absolute_error").alias("mae"),
-            F.count("squared_log_error").alias("n_log"),
-            F.avg("squared_log_error").alias("msle"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_scored").alias("n_scored"),
+            F.try_divide(F.sum("squared"), F.sum("n_scored")).alias("mse"),
+            F.try_divide(F.sum("absolute"), F.sum("n_scored")).alias("mae"),
+            F.sum("n_log").alias("n_log"),
+            F.try_divide(F.sum("squared_log"), F.sum("n_log")).alias("msle"),
         )
-        .drop("year", "month")
     )
-    # Grouping sets give no total for an empty table.
-    overall = one_row(scored.sparkSession).select(F.lit("all").alias("period"))
-    return summary.join(overall, "period", "full").fillna(0, ["n_rows", "n_scored", "n_log"])
 
 
 def relative_summary(scored: DataFrame, gross_miss: float = 2.0) -> DataFrame:

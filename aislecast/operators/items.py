@@ -1,9 +1,9 @@
 """Fold the sightings of tagged items into one row per item.
 
 A sighting is a read or a snapshot: ``serial``, ``ts``, ``zone``, ``sold`` and further attributes.
-An item keeps the zone of its first sighting, because that is where it was on offer, and takes
-everything else from its last. Both are plain minima and maxima, which Spark combines before the
-shuffle, so a tag that is read all day long costs no more than any other rows.
+An item keeps the zone of its first sighting, so that a sale is not credited to the till or exit,
+and takes everything else from its last. Both are plain minima and maxima, which Spark combines
+before the shuffle, so a tag that is read all day long costs no more than any other rows.
 """
 
 from collections.abc import Sequence

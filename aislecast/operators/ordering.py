@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from aislecast.functions.parsing import evaluated_once
 from aislecast.operators.joins import join_null_safe
 from aislecast.operators.measuring import SAMPLES_PER_PORTION, planning_sample
 from aislecast.session import task_limit
@@ -158,5 +159,7 @@ def _with_slices(rows: DataFrame, place: StructType, cuts: list[str]) -> DataFra
     passed = F.col(_SLICE)
     for power in reversed(range(len(cuts).bit_length())):
         reached = F.col("_place") >= F.get(points, passed + (2**power - 1))
-        sliced = sliced.withColumn(_SLICE, F.when(reached, passed + 2**power).otherwise(passed))
+        # Each step uses the one before three times, so the optimizer must not inline them.
+        advanced = evaluated_once(F.when(reached, passed + 2**power).otherwise(passed))
+        sliced = sliced.withColumn(_SLICE, advanced)
     return sliced.drop("_place")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislecast.functions.dates import period_key, store_day
+from aislecast.functions.dates import period_key, store_day, store_micros
 from aislecast.operators.items import sold_items
 
 # Counts up to 2^13 distinct values exactly, and larger ones to about one percent.
@@ -51,7 +51,7 @@ def quantiles(rows: DataFrame, key: str, column: str, levels: Sequence[float]) -
 
 def time_to_sale_quantiles(items: DataFrame, levels: Sequence[float]) -> DataFrame:
     """Quantiles of the seconds from first read to sale, per product group."""
-    seconds = F.timestamp_diff("MICROSECOND", "first_ts", "last_ts") / 1_000_000
+    seconds = (store_micros("last_ts") - store_micros("first_ts")) / 1_000_000
     sales = sold_items(items).withColumn("seconds_to_sale", seconds)
     estimates = quantiles(sales, "item_group", "seconds_to_sale", levels)
     return estimates.withColumnRenamed("n_rows", "n_items")

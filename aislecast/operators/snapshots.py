@@ -106,9 +106,11 @@ def stage_counts(group_sales: DataFrame, variants: Sequence[str]) -> DataFrame:
         F.count_distinct(F.struct("day", "zone")).alias("zone_days"),
         F.count("*").alias("zone_group_days"),
     )
+    # A variant without any snapshot still gets its stages, at 0.
     listed = one_row(counts.sparkSession).select(F.explode(F.lit(list(variants))).alias("variant"))
-    stages = listed.join(counts, "variant", "left").fillna(0)
-    return stages.unpivot("variant", list(_STAGES), "stage", "n_rows")
+    padded = counts.unionByName(listed, allowMissingColumns=True).fillna(0)
+    stages = padded.unpivot("variant", list(_STAGES), "stage", "n_rows")
+    return stages.groupBy("variant", "stage").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def reconcile_sales(flat: DataFrame) -> DataFrame:

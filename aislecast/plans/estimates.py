@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.operators import sketches
 from aislecast.operators.evaluation import usable_errors
-from aislecast.plans.feed import feed_items
+from aislecast.plans.inputs import feed_items
 from aislecast.sources.tables import read_table
 
 

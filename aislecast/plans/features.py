@@ -5,21 +5,16 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.dates import period_key
 from aislecast.incremental.monthly_features import MonthlyFeatures
-from aislecast.jobs.zone_training import clean_zone_features
 from aislecast.learning.validation import random_side
 from aislecast.learning.vocabulary import build_vocabulary, one_hot_encode
-from aislecast.operators.cleaning import CleaningRules, ZoneCleaning, labelled
 from aislecast.operators.histograms import histogram
 from aislecast.operators.ordering import rows_at
+from aislecast.plans.inputs import SEED, conversion_examples, zone_cleaning
 from aislecast.schemas import CONVERSION_FIELDS, ZONE_FIELDS
 from aislecast.sources.folders import scratch_folder
-from aislecast.sources.tables import read_table, table_path
+from aislecast.sources.tables import read_table
 from aislecast.sources.text_export import read_text, write_text
 
-# Sales are booked at this gate rather than made there, so it is no zone to learn from.
-CHAIN_RULES = CleaningRules(denied_zones=("Exit Gate 2",))
-SEED = 42
-
 ZONE_COLUMNS = ", ".join(ZONE_FIELDS)
 
 _WITH_CLEANING = """
@@ -60,16 +55,6 @@ _WITH_VOCABULARY = f"""{WITH_FEATURE_VALUES},
 """
 
 
-def zone_cleaning(spark: SparkSession, data_dir: str) -> ZoneCleaning:
-    """The saved zone features under the chain's cleaning rules."""
-    return clean_zone_features(spark, table_path(data_dir, "zone_history"), CHAIN_RULES)
-
-
-def conversion_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved conversion features that have a usable label."""
-    return labelled(read_table(spark, data_dir, "conversion_history"))
-
-
 def monthly_feature_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save zone features by month, save the latest month again, and load all months."""
     features = read_table(spark, data_dir, "zone_history")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.operators import conversion, items, stock
+from aislecast.plans.inputs import feed_items
 from aislecast.sources.tables import read_table
 
 CALENDAR_OF_DAY = """
@@ -42,11 +43,6 @@ RATES_OF_ITEMS = """
 WITH_FEED = f"WITH reads AS (FROM tag_reads), {ITEMS_OF_READS}, {RATES_OF_ITEMS}"
 
 
-def feed_items(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    """The feed's items with the given attributes of their last read."""
-    return items.items_from_feed(read_table(spark, data_dir, "tag_reads"), attributes)
-
-
 def _spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.life_spans(feed_items(spark, data_dir, "item_group"))
 

@@ -7,14 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from aislecast.jobs.extraction import extract_zone_features, load_snapshot_dump
 from aislecast.operators import documents, snapshots
 from aislecast.operators.items import reconcile_items
-from aislecast.plans.feed import CALENDAR_OF_DAY, WITH_FEED, feed_items
+from aislecast.plans.feed import CALENDAR_OF_DAY, WITH_FEED
+from aislecast.plans.inputs import FIRST_TWO_DAYS, QUARTER, feed_items, snapshot_source
 from aislecast.sources.folders import scratch_folder
-from aislecast.sources.snapshots import SnapshotSource
-from aislecast.sources.tables import read_table, table_path
-
-# Reporting ranges in UTC; the end is not included.
-QUARTER = {"start": date(2016, 1, 1), "end": date(2016, 4, 1)}
-FIRST_TWO_DAYS = {"start": date(2016, 1, 1), "end": date(2016, 1, 3)}
+from aislecast.sources.tables import read_table
 
 _FLAT = """
     SELECT snapshot_id, value.serialnumber AS serial, make_timestamp(epoch_us(time)) AS ts,
@@ -36,11 +32,6 @@ def states_where(condition: str) -> str:
     )"""
 
 
-def snapshot_source(data_dir: str) -> SnapshotSource:
-    """The snapshots of a data folder, as the jobs take them."""
-    return SnapshotSource(table_path(data_dir, "tag_snapshots"))
-
-
 def _merchandise(spark: SparkSession, data_dir: str, **bounds: date) -> DataFrame:
     return snapshots.flatten(snapshot_source(data_dir).read(spark), **bounds)
 

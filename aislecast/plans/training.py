@@ -6,8 +6,14 @@ from aislecast.jobs import conversion_training, zone_training
 from aislecast.jobs.chains import snapshots_to_zone_report
 from aislecast.learning import validation
 from aislecast.learning.solvers import DEPLOYED, FULL, HOLDOUT
-from aislecast.plans.features import CHAIN_RULES, SEED, conversion_examples, zone_cleaning
-from aislecast.plans.snapshots import QUARTER, snapshot_source
+from aislecast.plans.inputs import (
+    CHAIN_RULES,
+    QUARTER,
+    SEED,
+    conversion_examples,
+    snapshot_source,
+    zone_cleaning,
+)
 from aislecast.schemas import CONVERSION_FIELDS, ZONE_FIELDS
 from aislecast.sources.folders import scratch_folder
 from aislecast.sources.tables import table_path

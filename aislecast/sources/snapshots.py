@@ -25,3 +25,8 @@ class SnapshotSource:
     def create_view(self, spark: SparkSession, name: str) -> None:
         """Make the documents available to SQL under ``name``."""
         self.read(spark).createOrReplaceTempView(name)
+
+
+def read_dump_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """A JSON dump with one document per line, unchecked, as ``file`` and ``doc``."""
+    return spark.read.text(as_list(paths)).selectExpr("_metadata.file_path AS file", "value AS doc")

@@ -1,7 +1,5 @@
 """The conversion model in service: answering requests, and learning from each new month."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ from aislecast.operators.requests import OK, normalize
 from aislecast.sources.tables import empty_table
 from aislecast.streaming.base import StreamJob
 
-_log = logging.getLogger(__name__)
-
 
 class ForecastService(StreamJob):
     """Appends the forecast for each arriving request, and records every request's verdict."""
@@ -56,7 +52,7 @@ class MonthlyLearning(StreamJob):
 
     A month must arrive whole, in one file or in a folder that is moved into place. The model
     after each month is saved as a step of its own, named after the month, so a resumed run
-    neither skips a month nor learns it twice.
+    neither skips a month nor learns it twice. Rows that arrive after their month are set aside.
     """
 
     def __init__(self, spark: SparkSession, folder: str, descent: Descent = DEPLOYED):
@@ -67,7 +63,11 @@ class MonthlyLearning(StreamJob):
     @property
     def learned_months(self) -> list[str]:
         """The months learned so far, in order, such as ``2015-01``."""
-        return self._months.steps
+        return [name.partition(".")[0] for name in self._months.steps]
+
+    def late_rows(self) -> DataFrame:
+        """The rows whose month had already been learned when they arrived."""
+        return self.ledger.read("late_rows", schemas.CONVERSION_FEATURES)
 
     def model(self) -> LinearModel | None:
         """The model as saved after the latest month, if there is one."""
@@ -75,16 +75,20 @@ class MonthlyLearning(StreamJob):
         return load_model(self.ledger.spark, saved[0], CONVERSION_MODEL) if saved else None
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return labelled(arriving).select(*schemas.CONVERSION_FIELDS, "label")
+        return labelled(arriving)
 
     def update(self, step: Step, batch: DataFrame) -> None:
         monthly = Moments.of(batch, schemas.CONVERSION_FIELDS, month_number())
         saved = self.model()
         start, done = (saved.as_start(), saved.iterations) if saved else (None, 0)
+        late_months = []
         for month in months_of(monthly):
-            name = "{:04d}-{:02d}".format(*divmod(month, 100))
-            if self._months.has(name):
-                _log.warning("skipping rows of %s, which has already been learned", name)
+            period = "{:04d}-{:02d}".format(*divmod(month, 100))
+            name = f"{period}.batch-{step.number}"
+            if period in self.learned_months:
+                # Either this very batch learned it before a stop, or these rows are late.
+                if not self._months.has(name):
+                    late_months.append(month)
                 continue
             fitted = self._descent.fit(monthly.only(month).named(CONVERSION_MODEL), start)
             fitted = fitted.withColumn("iterations", F.col("iterations") + done)
@@ -92,6 +96,8 @@ class MonthlyLearning(StreamJob):
             with self._months.step(name) as month_step:
                 models.save(f"{month_step.folder}/model")
             start, done = models.table, models.most_iterations
+        if late_months:
+            step.append("late_rows", batch.where(month_number().isin(late_months)))
 
     def result(self) -> DataFrame:
         """The latest weights, with the iterations of all months together."""

@@ -1,4 +1,7 @@
-"""Running totals for dashboards: reader traffic and prediction errors. No row is too late."""
+"""Running totals for dashboards: reader traffic and prediction errors.
+
+No row is too late, so there is no watermark and Spark's state store keeps every key.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +15,7 @@ from aislecast.streaming.base import StreamJob
 
 
 class HourlyZoneReads(StreamJob):
-    """Reads and sale reads per clock hour and zone, counting each ``read_id`` once.
-
-    Copies may arrive any time apart, so the state store remembers every id.
-    """
+    """Reads and sale reads per clock hour and zone, counting each ``read_id`` once."""
 
     output_mode = "update"
 
@@ -29,16 +29,20 @@ class HourlyZoneReads(StreamJob):
         )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return (
-            with_sold_flag(arriving)
-            .select("read_id", "ts", "zone", "sold")
-            .dropDuplicates(["read_id"])
-            .groupBy(F.window("ts", "1 hour")["start"].alias("hour_start"), "zone")
-            .agg(F.count("*").alias("n_reads"), F.sum("sold").alias("n_sold_reads"))
-        )
+        # dropDuplicates would send a flood of copies to one task. An aggregation merges them
+        # before the shuffle. A read is new if this micro-batch is the only one that has had it.
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        stamped = with_sold_flag(arriving).withColumn("batch_time", F.current_timestamp())
+        return stamped.groupBy("read_id", "ts", "zone", "sold").agg(is_new).where("is_new")
 
     def update(self, step: Step, batch: DataFrame) -> None:
-        self._counts.upsert(step, batch)
+        differences = batch.select(
+            F.window("ts", "1 hour")["start"].alias("hour_start"),
+            "zone",
+            F.lit(1).alias("n_reads"),
+            F.col("sold").alias("n_sold_reads"),
+        )
+        self._counts.add(step, differences)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -47,37 +51,38 @@ class HourlyZoneReads(StreamJob):
 class ErrorMonitor(StreamJob):
     """Each zone's errors over windows of ``days`` dates, one starting on every date.
 
-    Rows are summed per day first, and only those sums are repeated into their windows.
+    The state is one sum per day and zone. Only those sums are repeated into their windows,
+    where a sliding window would repeat every row.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, days: int = 7):
         super().__init__(spark, folder)
         self._days = days
         self._sums = KeyedTable(
             self.ledger,
-            "window_errors",
-            keys="window_start date, zone string",
-            values="n_rows bigint, absolute_sum double, squared_sum double",
+            "daily_errors",
+            keys="day date, zone string",
+            values="n bigint, absolute_sum double, squared_sum double",
         )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        errors = usable_errors(arriving).withColumn("day", calendar_date())
-        return errors.select("day", "zone", "absolute_error", "squared_error")
-
-    def update(self, step: Step, batch: DataFrame) -> None:
-        daily = batch.groupBy("day", "zone").agg(
-            F.count("*").alias("n_rows"),
+        daily = usable_errors(arriving).groupBy(calendar_date().alias("day"), "zone")
+        return daily.agg(
+            F.count("*").alias("n"),
             F.sum("absolute_error").alias("absolute_sum"),
             F.sum("squared_error").alias("squared_sum"),
         )
-        starts = F.sequence(F.date_sub("day", self._days - 1), "day")
-        self._sums.add(step, daily.withColumn("window_start", F.explode(starts)))
+
+    def update(self, step: Step, batch: DataFrame) -> None:
+        self._sums.upsert(step, batch)
 
     def result(self) -> DataFrame:
-        return self._sums.read().select(
-            "window_start",
-            "zone",
-            "n_rows",
-            (F.col("absolute_sum") / F.col("n_rows")).alias("mae"),
-            F.sqrt(F.col("squared_sum") / F.col("n_rows")).alias("rmse"),
+        starts = F.sequence(F.date_sub("day", self._days - 1), "day")
+        windows = self._sums.read().withColumn("window_start", F.explode(starts))
+        return windows.groupBy("window_start", "zone").agg(
+            F.sum("n").alias("n_rows"),
+            (F.sum("absolute_sum") / F.sum("n")).alias("mae"),
+            F.sqrt(F.sum("squared_sum") / F.sum("n")).alias("rmse"),
         )

@@ -255,9 +255,9 @@ def _points(rng: random.Random) -> list[dict]:
 
 
 def _requests() -> list[dict]:
-    days = ["2016,2,x,29,,TV,G1", "2016,03,1,013,6,all,all,more", "2016,1,1,1,1,,", "16,1,1,1,1,TV,7"]
+    days = ["2016,2,x,29,,TV,G1", "2016,03,1,013,6,all,all,more", "2016,1,1,1,1,,"]
     days += ["2015,2,1,29,1,TV,G1", "2016,1,1,1,1,TV", "2016, 1,1,1,1,TV,G1", "0,1,1,1,1,TV,G1"]
-    days += ["02016,1,1,1,1,TV,G1", "2016,1,1,1,1,ALL, G1", "", None]
+    days += ["02016,1,1,1,1,TV,G1", "2016,1,1,1,1,ALL, G1", "16,1,1,1,1,TV,7", "", None]
     ranges = [
         ["28/02/16", "1/3/16", "all", "G1"],
         ["28/02/16", "1/3/16", "all", "G1"],

@@ -17,7 +17,8 @@ def run(spark):
 def test_extract_train_and_forecast(spark, run, tmp_path, capsys):
     write_logs(tmp_path / "logs", **TWO_LOGS)
     assert run(f"extract-conversion --logs {tmp_path}/logs --output {tmp_path}/x") == 0
-    assert run(f"train --features {tmp_path}/x/features --model-folder {tmp_path}/m --iterations 1") == 0
+    features = f"--features {tmp_path}/x/features"
+    assert run(f"train {features} --model-folder {tmp_path}/m --iterations 1") == 0
 
     forecast = f"forecast --model-folder {tmp_path}/m --strict --request"
     assert run(f"{forecast} 06/01/16 06/01/16 all G1 --output {tmp_path}/f") == 0
@@ -29,9 +30,10 @@ def test_extract_train_and_forecast(spark, run, tmp_path, capsys):
 
 
 def test_snapshot_and_cleaning_options_reach_the_job(spark, run, awkward_dir, tmp_path):
-    source = f"--snapshots {table_path(awkward_dir, 'tag_snapshots')} --start 2016-02-01"
+    source = f"--snapshots {table_path(awkward_dir, 'tag_snapshots')}"
+    february = "--start 2016-02-01 --end 2016-03-01"
     rules = "--min-rows 5 --denied-zones TV Audio --max-z 3"
-    assert run(f"snapshots-to-report {source} --end 2016-03-01 {rules} --work-folder {tmp_path}") == 0
+    assert run(f"snapshots-to-report {source} {february} {rules} --work-folder {tmp_path}") == 0
     report = spark.read.parquet(f"{tmp_path}/report/predictions")
     assert_rows(report.select("month").distinct(), [(2,)])
     assert report.where("zone IN ('TV', 'Audio')").isEmpty()
@@ -39,6 +41,7 @@ def test_snapshot_and_cleaning_options_reach_the_job(spark, run, awkward_dir, tm
 
 def test_a_stream_catches_up(spark, run, tmp_path):
     write_logs(tmp_path / "in", **TWO_LOGS)
-    assert run(f"stream logs --inbox {tmp_path}/in --work-folder {tmp_path}/w --files-per-batch 1") == 0
+    folders = f"--inbox {tmp_path}/in --work-folder {tmp_path}/w"
+    assert run(f"stream logs {folders} --files-per-batch 1") == 0
     job = LogIngest(spark, f"{tmp_path}/w")
     assert (job.reads().count(), job.ledger.steps) == (7, ["batch-0", "batch-1"])

@@ -11,7 +11,7 @@ from aislecast.learning.models import FittedModels, load_model
 from aislecast.learning.moments import Moments
 from aislecast.learning.solvers import DEPLOYED, FULL, HOLDOUT, Descent, LeastSquares, loss_curves
 from aislecast.learning.vocabulary import one_hot_encode
-from aislecast.plans import features, training
+from aislecast.plans import features, inputs, training
 from aislecast.schemas import CONVERSION_FIELDS
 from aislecast.session import TASK_ROWS, preferred_settings
 from aislecast.sources.tables import table_path
@@ -81,7 +81,7 @@ def test_saved_vocabulary_decodes_what_it_encodes(spark, awkward_dir, tmp_path):
     model = conversion_training.train_conversion_model(spark, history, f"{tmp_path}/model")
     points = features.one_hot_training_table(spark, awkward_dir)
     decoded = model.score_encoded(points.withColumnRenamed("feature_id", "point_id"))
-    scored = model.score(features.conversion_examples(spark, awkward_dir))
+    scored = model.score(inputs.conversion_examples(spark, awkward_dir))
     expected = scored.select("feature_id", *CONVERSION_FIELDS, "actual", "predicted")
     assert_rows(decoded, expected)
 
@@ -97,9 +97,9 @@ def test_converged_fit(spark, awkward_dir, examples):
 
 def test_loss_curves(spark, awkward_dir, examples):
     expected = [
-        (name, iteration, *point)
+        (name, t, *point)
         for name, descent in {"deployed": DEPLOYED, "full": FULL, "holdout": HOLDOUT}.items()
-        for iteration, point in enumerate(brute.descend(examples, CONVERSION_FIELDS, descent).curve, 1)
+        for t, point in enumerate(brute.descend(examples, CONVERSION_FIELDS, descent).curve, 1)
     ]
     assert_rows(training.descent_loss_curves(spark, awkward_dir), expected)
 

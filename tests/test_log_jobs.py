@@ -47,7 +47,11 @@ def test_bad_lines_are_quarantined_and_stop_a_strict_run(spark, tmp_path):
     assert not (tmp_path / "strict" / "features").exists()
     assert_rows(
         spark.read.parquet(f"{tmp_path}/strict/quarantine").drop("file_id"),
-        [(2, cut, 2, "too_few_fields"), (3, HEADER, 14, "bad_time"), (4, impossible, 14, "bad_time")],
+        [
+            (2, cut, 2, "too_few_fields"),
+            (3, HEADER, 14, "bad_time"),
+            (4, impossible, 14, "bad_time"),
+        ],
     )
 
 
@@ -64,7 +68,7 @@ def test_another_field_layout(spark, tmp_path):
 
 
 @pytest.mark.parametrize("limits", [[], ["nothing_broadcast"]])
-def test_files_split_into_blocks_keep_their_headers_and_line_numbers(spark, tmp_path, request, limits):
+def test_split_files_keep_their_headers_and_line_numbers(spark, tmp_path, request, limits):
     for limit in limits:
         request.getfixturevalue(limit)
     opening = log_line("opening", "1/1/16 0:00")
@@ -109,5 +113,8 @@ def test_chain_resumes_after_a_stop_in_the_middle_of_a_stage(spark, tmp_path, mo
     ]
     predictions = brute.descend(examples, CONVERSION_FIELDS, DEPLOYED).predict(grid).tolist()
     # April is an unseen month and weighs 0, but the model cannot score the 4th or a Monday.
-    expected = [(*row.values(), p if row["day_of_week"] else None) for row, p in zip(grid, predictions)]
+    expected = [
+        (*row.values(), prediction if row["day_of_week"] else None)
+        for row, prediction in zip(grid, predictions)
+    ]
     assert_rows(forecast, expected)

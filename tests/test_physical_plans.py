@@ -5,7 +5,7 @@ import re
 import pytest
 
 from aislecast.operators.snapshots import flatten
-from aislecast.plans import accuracy, features, feed, journeys, logs, scoring, snapshots
+from aislecast.plans import accuracy, features, feed, inputs, journeys, logs, scoring, snapshots
 
 
 @pytest.fixture
@@ -22,8 +22,8 @@ def n_shuffles(plan: str) -> int:
 
 
 def test_snapshot_filters_reach_the_scan(spark, sample_dir, explain):
-    source = snapshots.snapshot_source(sample_dir).read(spark)
-    plan = explain(flatten(source, sold_only=True, **snapshots.QUARTER).select("serial"))
+    source = inputs.snapshot_source(sample_dir).read(spark)
+    plan = explain(flatten(source, sold_only=True, **inputs.QUARTER).select("serial"))
     pushed, read = (re.search(rf"{name}: .*", plan)[0] for name in ("PushedFilters", "ReadSchema"))
     for condition in ("value.groupId,3", "status.value,Sold", "OrEqual(time", "LessThan(time"):
         assert condition in pushed
@@ -55,6 +55,7 @@ def test_lines_are_split_only_once(spark, sample_dir, explain):
         (features.one_hot_training_table, 0),
         (scoring.zone_prediction_report, 0),
         (scoring.decoded_prediction_report, 1),
+        (accuracy.error_summary, 2),
         (feed.rolling_week_conversion, 3),
         (snapshots.gap_filled_zone_features, 3),
         (journeys.presence_by_current_zone, 4),

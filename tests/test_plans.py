@@ -1,67 +1,54 @@
-"""Every plan against its SQL: on sample data, on awkward rows, on no rows and on the large paths."""
+"""Every plan that has SQL against it, on sample data and on awkward rows; then the extremes."""
 
-import inspect
-import pkgutil
-from importlib import import_module
+import sys
 
 import pytest
 
-from aislecast import plans
+from aislecast.plans.catalog import PLANS
 from tests.comparing import assert_matches_sql
 
-MODULES = [
-    import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "aislecast.plans.")
-]
-WITH_SQL = {
-    name.removesuffix("_SQL").lower(): (getattr(module, name.removesuffix("_SQL").lower()), sql)
-    for module in MODULES
-    for name, sql in vars(module).items()
-    if name.endswith("_SQL")
+SQL = {
+    name: sql
+    for name, plan in PLANS.items()
+    if (sql := getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None))
 }
-WITHOUT_SQL = {
-    name: plan
-    for module in MODULES
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__
-    and list(inspect.signature(plan).parameters)[:2] == ["spark", "data_dir"]
-    and inspect.signature(plan).return_annotation.__name__ == "DataFrame"
-    and not name.startswith("_")
-    and name not in WITH_SQL
-}
-WITH_LOOKUPS = [
-    "clean_zone_features_job",
-    "decoded_prediction_report",
-    "forecast_job",
-    "read_log_file_audit",
-    "reads_with_final_group",
-    "refresh_conversion_rates",
-    "unseen_feature_values",
-]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_plan_matches_its_sql(spark, request, data, name):
-    plan, sql = WITH_SQL[name]
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(plan(spark, data_dir), data_dir, sql)
+def check(spark, data_dir: str, name: str) -> None:
+    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, SQL[name])
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", SQL)
+def test_plan_matches_its_sql(spark, request, name, data):
+    check(spark, request.getfixturevalue(data), name)
 
 
-@pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_plan_matches_its_sql_when_nothing_can_be_broadcast(
-    spark, awkward_dir, nothing_broadcast, name
-):
-    plan, sql = WITH_SQL[name]
-    assert_matches_sql(plan(spark, awkward_dir), awkward_dir, sql)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_zone_features_job",
+        "decoded_prediction_report",
+        "forecast_job",
+        "read_log_file_audit",
+        "reads_with_final_group",
+        "refresh_conversion_rates",
+        "unseen_feature_values",
+    ],
+)
+def test_when_nothing_can_be_broadcast(spark, awkward_dir, nothing_broadcast, name):
+    check(spark, awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", ["feature_vocabulary", "forecast_job"])
-def test_plan_matches_its_sql_when_a_vocabulary_exceeds_a_task(spark, sample_dir, small_tasks, name):
-    plan, sql = WITH_SQL[name]
-    assert_matches_sql(plan(spark, sample_dir), sample_dir, sql)
+def test_when_a_vocabulary_exceeds_a_task(spark, sample_dir, small_tasks, name):
+    check(spark, sample_dir, name)
 
 
-@pytest.mark.parametrize("name", sorted(set(WITHOUT_SQL) - {"warm_start_retrain"}))
-def test_no_rows_in_give_no_rows_out(spark, empty_dir, name):
-    summary_rows = 1 if name == "zone_training_error" else 0
-    assert WITHOUT_SQL[name](spark, empty_dir).count() == summary_rows
+@pytest.mark.parametrize("name", sorted(set(PLANS) - {"warm_start_retrain"}))
+def test_without_any_rows(spark, empty_dir, name):
+    if name in SQL:
+        check(spark, empty_dir, name)
+    else:
+        summary_rows = 1 if name == "zone_training_error" else 0
+        assert PLANS[name](spark, empty_dir).count() == summary_rows

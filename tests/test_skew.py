@@ -22,8 +22,8 @@ def largest_share(rows) -> float:
 def skewed(spark):
     rng = random.Random(3)
     rows = [
-        (rng.choice(["busy", None, str(rng.randrange(500))]), rng.choice([None, 1, 1, 2]), id_, id_ % 7)
-        for id_ in rng.sample(range(10**6), 6000)
+        (rng.choice(["busy", None, str(n % 500)]), rng.choice([None, 1, 1, 2]), n, n % 7)
+        for n in rng.sample(range(10**6), 6000)
     ]
     return frame(spark, rows, "key string, ts int, id bigint, amount int")
 

@@ -8,7 +8,7 @@ import pytest
 
 from aislecast.jobs.extraction import extract_zone_features, load_snapshot_dump
 from aislecast.operators.documents import check_documents, profile_fields
-from aislecast.plans.snapshots import snapshot_source
+from aislecast.plans.inputs import snapshot_source
 from aislecast.schemas import SNAPSHOT_DOCS
 from aislecast.sources.snapshots import SnapshotSource
 from aislecast.sources.text_export import read_text
@@ -94,6 +94,7 @@ def test_documents_are_read_to_their_end_and_full_depth(spark):
     deep = '{"a":' * 12 + "true" + "}" * 12
     long = f'{{"note": "{note}", "time": "2016-01-01T00:00:00Z", "value": {{"groupId": 3}}}}'
     docs = frame(spark, [(1, deep), (2, long)], SNAPSHOT_DOCS)
-    assert_rows(check_documents(docs).select("verdict", "group_id"), [("bad_time", None), ("ok", 3)])
+    verdicts = check_documents(docs).select("verdict", "group_id")
+    assert_rows(verdicts, [("bad_time", None), ("ok", 3)])
     booleans = profile_fields(docs).where("json_type = 'boolean'")
     assert_rows(booleans, [(".".join("a" * 12), "boolean", 1, 0.5)])

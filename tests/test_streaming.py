@@ -156,8 +156,11 @@ def test_each_month_is_learned_once(spark, awkward, awkward_dir, tmp_path, monke
     inbox, folder = Inbox(spark, tmp_path / "in", "conversion_history"), f"{tmp_path}/job"
     inbox.deliver(months[0])
     inbox.deliver([row for rows in months[1:] for row in rows])
-    for step, published in (("2014-12", True), ("2015-02", False)):
-        stop_at_publishing(monkeypatch, MonthlyLearning(spark, folder), inbox.stream, step, published)
+    inbox.deliver(months[0][:1])
+    for step, published in (("2014-12.batch-1", True), ("2015-02.batch-1", False)):
+        job = MonthlyLearning(spark, folder)
+        stop_at_publishing(monkeypatch, job, inbox.stream, step, published)
     job = MonthlyLearning(spark, folder)
     assert_rows(job.catch_up(inbox.stream), expected)
     assert job.learned_months == ["2014-11", "2014-12", "2015-01", "2015-02"]
+    assert_rows(job.late_rows().select("feature_id"), [(months[0][0]["feature_id"],)])

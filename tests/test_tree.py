@@ -15,8 +15,8 @@ from tests.building import calendar, write_tables
 def predictions(spark, folder, rows: list[dict]) -> dict[int, float]:
     scored = tree_conversion_model(spark, write_tables(folder, conversion_history=rows)).collect()
     latest = max(map(brute.month_of, rows))
-    sides = {row["feature_id"]: "test" if brute.month_of(row) == latest else "train" for row in rows}
-    assert {row.feature_id: row.side for row in scored} == sides
+    is_test = {row["feature_id"]: brute.month_of(row) == latest for row in rows}
+    assert {row.feature_id: row.side == "test" for row in scored} == is_test
     return {row.feature_id: row.prediction for row in scored}
 
 
@@ -74,3 +74,11 @@ def test_zone_means_are_matched_even_where_greedy_splits_run_out_of_depth(spark,
 def test_a_single_month_leaves_nothing_to_train_on(spark, tmp_path):
     rows = [row for row in history(50, 2, lambda day, zone: 0.5) if row["month"] == 1]
     assert tree_conversion_model(spark, write_tables(tmp_path, conversion_history=rows)).isEmpty()
+
+
+def test_a_single_training_row_predicts_everything(spark, tmp_path):
+    rows = [
+        {"feature_id": month, **calendar(date(2015, month, 1)), "zone": zone, "label": month / 4}
+        for month, zone in ((1, "TV"), (2, "Unseen"))
+    ]
+    assert predictions(spark, tmp_path, rows) == {1: 0.25, 2: 0.25}

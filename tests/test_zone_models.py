@@ -12,6 +12,7 @@ from aislecast.learning.models import load_model
 from aislecast.learning.solvers import FULL, HOLDOUT
 from aislecast.learning.validation import random_side
 from aislecast.plans import features, snapshots, training
+from aislecast.plans.inputs import CHAIN_RULES, SEED
 from aislecast.schemas import ZONE_FIELDS
 from aislecast.sources.tables import table_path
 from tests import brute_force as brute
@@ -28,7 +29,7 @@ def validation(spark, awkward_dir, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("validation"))
     history = table_path(awkward_dir, "zone_history")
     result = zone_training.validate_zone_model(
-        spark, history, output, seed=features.SEED, rules=features.CHAIN_RULES
+        spark, history, output, seed=SEED, rules=CHAIN_RULES
     )
     return result, output
 
@@ -63,7 +64,7 @@ def test_training_saves_weights_and_scale_and_reports_its_error(
 ):
     rows, mean, std = brute.cleaned(awkward["zone_history"])
     history = table_path(awkward_dir, "zone_history")
-    result = zone_training.train_zone_model(spark, history, str(tmp_path), rules=features.CHAIN_RULES)
+    result = zone_training.train_zone_model(spark, history, str(tmp_path), rules=CHAIN_RULES)
 
     model = load_model(spark, f"{tmp_path}/model", "zone_z")
     assert (model.scale.mean, model.scale.std) == pytest.approx((mean, std))
@@ -148,7 +149,8 @@ def test_penalty_search(spark, awkward_dir, kept):
 
 def test_split_is_fair_within_every_zone(spark, sample_dir):
     sides = features.train_test_split(spark, sample_dir)
-    for _, n, train in sides.rollup("zone").agg(F.count("*"), F.expr("count_if(side = 'train')")).collect():
+    counts = sides.rollup("zone").agg(F.count("*"), F.count_if(F.col("side") == "train"))
+    for _, n, train in counts.collect():
         assert n < 100 or abs(train - 0.7 * n) < 4 * math.sqrt(0.21 * n)
 
 
