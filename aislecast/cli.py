@@ -165,6 +165,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
         conversion_training.retrain_conversion_model,
         "--features --old-folder --new-folder",
     ),
+    "clean-zones": (zone_training.clean_zone_features, f"--features --output {_RULES}"),
     "train-zones": (zone_training.train_zone_model, f"--features --output {_RULES}"),
     "report-zones": (zone_training.report_zone_errors, f"--features --output {_RULES}"),
     "validate-zones": (

@@ -1,9 +1,11 @@
 """Jobs run one after another, handing over through the subfolders of one work folder.
 
 A stage's folder appears only when the stage is complete. Running a chain again on the same work
-folder reuses those stages and does the rest. For other input or settings, use a new work folder.
+folder reuses those stages and does the rest. A stage made with other arguments is refused. New
+data in the same input location is not noticed, so it needs a new work folder.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable
 from datetime import date, datetime
@@ -18,7 +20,7 @@ from aislecast.jobs.zone_training import report_zone_errors
 from aislecast.operators.cleaning import DEFAULT_RULES, CleaningRules
 from aislecast.operators.requests import ALL
 from aislecast.operators.snapshots import MERCHANDISE
-from aislecast.sources.folders import Paths, exists, publishing
+from aislecast.sources.folders import Paths, as_list, create_marker, exists, publishing
 from aislecast.sources.snapshots import SnapshotSource
 from aislecast.sources.tables import read_parquet
 
@@ -35,22 +37,25 @@ def logs_to_forecast(
     strict: bool = False,
 ) -> DataFrame:
     """Extract features from text logs, train on them, and forecast every zone and group."""
-    if not 2000 <= first_day.year <= last_day.year <= 2099:
-        raise ValueError("a forecast range must lie in the years 2000 to 2099")
+    if not date(2000, 1, 1) <= first_day <= last_day <= date(2099, 12, 31):
+        raise ValueError("a forecast range must run forwards, within the years 2000 to 2099")
     extracted = _stage(
         spark,
         f"{work_folder}/extracted",
+        [as_list(logs), strict],
         lambda output: extract_conversion_features(spark, logs, output, strict=strict),
     )
     model = _stage(
         spark,
         f"{work_folder}/model",
+        [],
         lambda output: train_conversion_model(spark, f"{extracted}/features", output),
     )
     request = [f"{first_day:%d/%m/%y}", f"{last_day:%d/%m/%y}", ALL, ALL]
     answers = _stage(
         spark,
         f"{work_folder}/answers",
+        request,
         lambda output: answer_requests(spark, model, request, output=output),
     )
     return read_parquet(spark, f"{answers}/forecast", schemas.FORECAST).drop("request_id", "row_no")
@@ -70,6 +75,7 @@ def snapshots_to_zone_report(
     extracted = _stage(
         spark,
         f"{work_folder}/extracted",
+        [source, start, end, group_id],
         lambda output: extract_zone_features(
             spark, source, output, start=start, end=end, group_id=group_id
         ),
@@ -77,16 +83,23 @@ def snapshots_to_zone_report(
     report = _stage(
         spark,
         f"{work_folder}/report",
+        [rules],
         lambda output: report_zone_errors(spark, f"{extracted}/features", output, rules=rules),
     )
     schema = f"{schemas.CALENDAR}, zone string, actual double, predicted double"
     return read_parquet(spark, f"{report}/predictions", schema)
 
 
-def _stage(spark: SparkSession, folder: str, write_into: Callable[[str], object]) -> str:
-    if exists(spark, folder):
+def _stage(
+    spark: SparkSession, folder: str, arguments: list, write_into: Callable[[str], object]
+) -> str:
+    marker = f"_arguments-{hashlib.sha256(repr(arguments).encode()).hexdigest()}"
+    if exists(spark, f"{folder}/{marker}"):
         _log.info("reusing the finished stage %s", folder)
+    elif exists(spark, folder):
+        raise FileExistsError(f"{folder} was made with other arguments; use a new work folder")
     else:
         with publishing(spark, folder) as draft:
             write_into(draft)
+            create_marker(spark, f"{draft}/{marker}")
     return folder

@@ -37,13 +37,13 @@ def train_conversion_model(
     iterations: int = DEPLOYED.iterations,
     step: float = DEPLOYED.step,
 ) -> LinearModel:
-    """Fit the model that goes into service, by gradient descent without an intercept."""
+    """Fit the conversion model that goes into service, by gradient descent."""
     descent = replace(DEPLOYED, iterations=iterations, step=step)
     return _saved(descent.fit(_moments(spark, features)), model_folder)
 
 
 def train_converged_model(spark: SparkSession, features: Paths, model_folder: str) -> LinearModel:
-    """Fit the same model to the least squared error, where the descent stops well short of it."""
+    """Fit the conversion model all the way to the least squared error."""
     return _saved(LeastSquares().fit(_moments(spark, features)), model_folder)
 
 
@@ -55,9 +55,10 @@ def retrain_conversion_model(
     *,
     descent: Descent = DEPLOYED,
 ) -> DataFrame:
-    """Go on from a saved model with new rows, and list each weight beside its old one.
+    """Update a saved conversion model with new rows.
 
-    New zones and groups join the vocabulary at weight 0. The old folder is only read.
+    New zones and groups join the vocabulary at weight 0. The old folder is only read. Returns
+    each weight beside its old one.
     """
     old = load_model(spark, old_folder, CONVERSION_MODEL)
     fitted = descent.fit(_moments(spark, features), old.as_start(descent.intercept))
@@ -70,15 +71,18 @@ def retrain_conversion_model(
 def train_store_models(
     spark: SparkSession, features: Paths, model_folder: str, *, descent: Descent = DEPLOYED
 ) -> DataFrame:
-    """Fit one model per store, all in one pass. ``load_model`` finds each by its store id."""
-    moments = Moments.of(read_examples(spark, features), CONVERSION_FIELDS, F.col("store_id"))
-    FittedModels(descent.fit(moments), CONVERSION_FIELDS).save(model_folder)
+    """Fit one conversion model per store, each saved under its store id."""
+    fitted = descent.fit_each(read_examples(spark, features), CONVERSION_FIELDS, F.col("store_id"))
+    FittedModels(fitted, CONVERSION_FIELDS).save(model_folder)
     store_id = F.col("model").cast("long").alias("store_id")
     return read_all_weights(spark, model_folder).select(store_id, *FEATURE, "weight", "iterations")
 
 
 def train_tree_model(spark: SparkSession, features: Paths, model_folder: str) -> DataFrame:
-    """Fit a tree on all but the latest month; return every row with its side and prediction."""
+    """Fit a regression tree to the conversion rates of all but the latest month.
+
+    Returns every row with its side and prediction. With no earlier month, nothing is saved.
+    """
     sides = side_by_latest_month(read_examples(spark, features))
     tree = fit_tree(sides.where(F.col("side") == TRAIN))
     if tree is None:

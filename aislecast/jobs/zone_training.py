@@ -15,19 +15,31 @@ from aislecast.operators.evaluation import errors_by_scope, relative_summary
 from aislecast.operators.histograms import histogram
 from aislecast.schemas import ZONE_FEATURES, ZONE_FIELDS
 from aislecast.sources.folders import Paths
-from aislecast.sources.tables import read_parquet, write_parquet
+from aislecast.sources.tables import one_row, read_parquet, write_parquet
 
 _log = logging.getLogger(__name__)
 
 
-def clean_zone_features(
+def cleaning_of(
     spark: SparkSession, features: Paths, rules: CleaningRules = DEFAULT_RULES
 ) -> ZoneCleaning:
-    """Clean the saved features of any number of months as one table.
+    """The saved features of any number of months, as one table under the cleaning rules."""
+    return ZoneCleaning(read_parquet(spark, features, ZONE_FEATURES), rules)
+
+
+def clean_zone_features(
+    spark: SparkSession, features: Paths, output: str, *, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Standardize zone sales and remove thin zones, denied zones and high outliers.
 
-    The result gives the kept rows and the ``scale`` that turns predictions back into sales.
+    Writes ``cleaned``, which is returned, and ``label_scale``: the mean and deviation that turn
+    a z-score back into sales.
     """
-    return ZoneCleaning(read_parquet(spark, features, ZONE_FEATURES), rules)
+    cleaning = cleaning_of(spark, features, rules)
+    scale = {"label_mean": F.lit(cleaning.scale.mean), "label_std": F.lit(cleaning.scale.std)}
+    one_row(spark).withColumns(scale).write.parquet(f"{output}/label_scale")
+    kept = cleaning.kept_rows().select("feature_id", *ZONE_FIELDS, "z")
+    return write_parquet(kept, f"{output}/cleaned")
 
 
 @dataclass(frozen=True)
@@ -47,8 +59,11 @@ def train_zone_model(
     rules: CleaningRules = DEFAULT_RULES,
     descent: Descent = FULL,
 ) -> ZoneTraining:
-    """Fit on all cleaned rows. Writes ``model`` and ``training_error``, one row in label units."""
-    model, predictions = _fit(clean_zone_features(spark, features, rules), descent, output)
+    """Clean zone sales and fit the zone model on all remaining rows.
+
+    Writes ``model`` and ``training_error``, one row of relative errors in label units.
+    """
+    model, predictions = _fit(cleaning_of(spark, features, rules), descent, output)
     errors = write_parquet(relative_summary(predictions), f"{output}/training_error")
     if _log.isEnabledFor(logging.INFO):
         summary = errors.first()
@@ -64,8 +79,11 @@ def report_zone_errors(
     rules: CleaningRules = DEFAULT_RULES,
     descent: Descent = FULL,
 ) -> ZoneTraining:
-    """Fit and score. Writes ``model``, ``predictions`` and ``errors`` overall, by zone and day."""
-    model, predictions = _fit(clean_zone_features(spark, features, rules), descent, output)
+    """Fit the zone model and report its errors overall, by zone and by day.
+
+    Writes ``model``, ``predictions`` and ``errors``.
+    """
+    model, predictions = _fit(cleaning_of(spark, features, rules), descent, output)
     predictions = write_parquet(predictions, f"{output}/predictions")
     errors = write_parquet(errors_by_scope(predictions), f"{output}/errors")
     return ZoneTraining(model, predictions, errors)
@@ -91,11 +109,11 @@ def validate_zone_model(
     rules: CleaningRules = DEFAULT_RULES,
     descent: Descent = HOLDOUT,
 ) -> ZoneValidation:
-    """Fit and test on repeated random 70/30 splits.
+    """Fit and test the zone model on repeated random 70/30 splits.
 
     Writes ``models``, named by their split's number, ``test_errors`` and ``error_histogram``.
     """
-    cleaning = clean_zone_features(spark, features, rules)
+    cleaning = cleaning_of(spark, features, rules)
     holdout = RepeatedHoldout(cleaning.kept_rows(), ZONE_FIELDS, "z", seed, repeats, descent)
     holdout.models.save(f"{output}/models", cleaning.scale)
     errors = write_parquet(holdout.test_errors(), f"{output}/test_errors")

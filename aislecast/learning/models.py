@@ -68,7 +68,8 @@ class FittedModels:
             "iterations",
         )
         entries = self.table.narrowed_to(rows.where(~is_intercept()))
-        weights = numbered(entries, self.fields, "model", "position")
+        # In sorted files, loading one model of many skips the row groups of the others.
+        weights = numbered(entries, self.fields, "model", "position").sortWithinPartitions("model")
         with publishing(rows.sparkSession, folder) as draft:
             models.write.parquet(table_path(draft, "saved_models"))
             weights.select("model", *FEATURE, "position", "weight").write.parquet(

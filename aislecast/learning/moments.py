@@ -7,30 +7,22 @@ reads the rows again. Their size follows the vocabulary, not the number of rows.
 Every table here has a ``model`` column, so many models are fitted in the same pass as one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import combinations
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislecast.learning import kernels
 from aislecast.learning.kernels import INTERCEPT
 from aislecast.learning.vocabulary import FEATURE, every_month, features_of_row
-from aislecast.operators.joins import lookup
 from aislecast.operators.measuring import Measured, measure
 from aislecast.schemas import CALENDAR_FIELDS
-from aislecast.session import shuffle_partitions, task_limit
-
-cloudpickle.register_pickle_by_value(kernels)
+from aislecast.session import shuffle_partitions
 
 OTHER_FEATURE = ("other_field", "other_value")
 _PAIR = (*FEATURE, *OTHER_FEATURE)
 _SUMS = ("n", "label_sum", "square_sum")
-# Fewer rows than this are not worth starting another Python worker for.
-_ROWS_PER_TASK = 50_000
-_FITTED = "field string, value string, weight double, iterations int, curve array<array<double>>"
 
 
 def is_intercept() -> Column:
@@ -66,17 +58,18 @@ class Moments:
             F.sum(value).alias("label_sum"),
             F.sum(value * value).alias("square_sum"),
         )
-        # Pairs among calendar fields depend on the date alone, so they come from one row per date.
         calendar = [name for name in fields if name in CALENDAR_FIELDS]
-        others = [name for name in fields if name not in CALENDAR_FIELDS]
-        pairs = _pairs(_summed(cells, calendar), [*calendar, INTERCEPT], [])
-        if others:
+        subsets = [subset for size in range(3) for subset in combinations(fields, size)]
+        dated = [subset for subset in subsets if set(subset) <= set(calendar)]
+        # Most pairs depend on the date alone, so they are summed from one row per date.
+        pairs = _pair_sums(_summed(cells, calendar), calendar, dated)
+        if others := [subset for subset in subsets if subset not in dated]:
             # Cells are about to multiply, which adaptive execution cannot foresee. Ranges spread
             # a large model over many tasks, yet keep a small one together, to be summed in place.
             tasks = shuffle_partitions(examples.sparkSession)
             spread = cells.repartitionByRange(tasks, "model", *fields).sortWithinPartitions("model")
-            pairs = pairs.union(_pairs(spread, others, [*calendar, INTERCEPT]))
-        summed = measure(_summed(pairs, _PAIR))
+            pairs = pairs.union(_pair_sums(spread, fields, others))
+        summed = measure(pairs)
         return cls(summed.rows, tuple(fields), summed.n_rows)
 
     def totals(self) -> DataFrame:
@@ -103,36 +96,12 @@ class Moments:
         if "month" in self.fields:
             months = models.select("model", F.inline(every_month()), F.lit(0.0).alias("weight"))
             start = start.unionByName(months)
-        return self._with_weights(start, 13)
+        return self._with_weights(start, max_rows=12 + 1)
 
     def with_warm_start(self, weights: Measured) -> "Moments":
         """Add weights to start from: ``model``, ``field``, ``value`` and ``weight``."""
         return self._with_weights(weights.rows, weights.n_rows)
 
-    def solve(
-        self,
-        in_one_task: Callable[[pa.Table], pa.Table],
-        across_cluster: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Fit every model. Those that fit into a task run side by side, the others in turn."""
-        model_type = self.rows.schema["model"].dataType
-
-        def side_by_side(rows: DataFrame) -> DataFrame:
-            tasks = min(shuffle_partitions(rows.sparkSession), self.max_rows // _ROWS_PER_TASK + 1)
-            spread = rows.repartition(tasks, "model")
-            schema = f"model {model_type.simpleString()}, {_FITTED}"
-            return spread.groupBy("model").applyInArrow(lambda table: in_one_task(table), schema)
-
-        limit = task_limit(self.rows.sparkSession)
-        if self.max_rows <= limit:
-            return side_by_side(self.rows)
-        large = measure(self.rows.groupBy("model").count().where(F.col("count") > limit))
-        fitted = side_by_side(lookup(self.rows, large, ["model"], "anti"))
-        for model, _ in large.rows.toLocalIterator():
-            solved = across_cluster(self.only(model).rows)
-            fitted = fitted.unionByName(solved.withColumn("model", F.lit(model).cast(model_type)))
-        return fitted
-
     def _with_weights(self, weights: DataFrame, max_rows: int) -> "Moments":
         other = [F.col(own).alias(name) for own, name in zip(FEATURE, OTHER_FEATURE)]
         diagonal = weights.select("model", *FEATURE, *other, "weight")
@@ -140,20 +109,30 @@ class Moments:
         return replace(self, rows=rows, max_rows=self.max_rows + max_rows)
 
 
-def _pairs(cells: DataFrame, fields: Sequence[str], later_fields: Sequence[str]) -> DataFrame:
-    """Pair each of a cell's ``fields`` with itself and with every field after it."""
-    features = features_of_row([*fields, *later_fields]).alias("features")
-    return (
-        cells.withColumn(INTERCEPT, F.lit(None))
-        .select("model", *_SUMS, features)
-        .select("*", F.posexplode(F.slice("features", 1, len(fields))).alias("place", "own"))
-        .selectExpr(
-            "model",
-            *_SUMS,
-            "own.*",
-            "inline(slice(features, place + 1, size(features))) AS (other_field, other_value)",
+def _pair_sums(
+    cells: DataFrame, fields: Sequence[str], subsets: Sequence[Sequence[str]]
+) -> DataFrame:
+    """Sum cells by subsets of up to two fields, and name the pairs that each sum stands for.
+
+    The sum by one field serves for its features paired with themselves and with the intercept,
+    and the sum by no field for the intercept paired with itself.
+    """
+    grouped = cells.groupingSets([["model", *subset] for subset in subsets], "model", *fields)
+    sums = grouped.agg(F.grouping_id().alias("subset"), *[F.sum(c).alias(c) for c in _SUMS])
+    cases = []
+    for subset in subsets:
+        # The grouping id has one bit per field, which is set if the field is summed over.
+        grouping_id = int("0" + "".join("0" if name in subset else "1" for name in fields), 2)
+        own, *later = [*subset, INTERCEPT]
+        others = later[:1] if len(subset) == 2 else [own, *later]
+        pairs = ", ".join(
+            f"struct('{own}' AS field, string({own}) AS value,"
+            f" '{other}' AS other_field, string({other}) AS other_value)"
+            for other in others
         )
-    )
+        cases.append(f"WHEN {grouping_id} THEN array({pairs})")
+    named_pairs = f"inline(CASE subset {' '.join(cases)} END)"
+    return sums.withColumn(INTERCEPT, F.lit(None)).selectExpr("model", named_pairs, *_SUMS)
 
 
 def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

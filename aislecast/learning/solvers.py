@@ -1,18 +1,28 @@
-"""Fit linear models from their moments, by a fixed recipe of descent steps or to convergence.
+"""Fit linear models, by a fixed recipe of descent steps or to convergence.
 
 A fit is a table of ``model``, ``field``, ``value``, ``weight`` and ``iterations``. The intercept
-is one of its rows, with weight 0 if the model has none.
+is one of its rows, with weight 0 if the model has none, and carries the loss ``curve``.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.learning import kernels, large_models
 from aislecast.learning.moments import Moments
-from aislecast.operators.measuring import Measured
+from aislecast.operators.joins import lookup
+from aislecast.operators.measuring import Measured, measure
+from aislecast.session import shuffle_partitions, task_limit
+
+cloudpickle.register_pickle_by_value(kernels)
+
+_FITTED = "field string, value string, weight double, iterations int, curve array<array<double>>"
+# Fewer rows than this are not worth starting another Python worker for.
+_ROWS_PER_WORKER = 50_000
 
 
 @dataclass(frozen=True)
@@ -35,11 +45,37 @@ class Descent:
             moments = moments.with_cold_start(intercept=float(self.intercept))
         else:
             moments = moments.with_warm_start(start)
-        return moments.solve(
-            partial(kernels.gradient_descent, **asdict(self)),
-            partial(large_models.gradient_descent, **asdict(self)),
+        settings = asdict(self)
+        return _solve(
+            moments,
+            lambda table: kernels.gradient_descent(kernels.from_moments(table), **settings),
+            lambda rows: large_models.gradient_descent(rows, **settings),
         )
 
+    def fit_each(
+        self, examples: DataFrame, fields: Sequence[str], model: Column, few_rows: int = 10_000
+    ) -> DataFrame:
+        """Fit a model per value of ``model``, where there are very many and most are small.
+
+        Up to ``few_rows``, a model's moments would be no smaller than its rows, so a task takes
+        the rows themselves. Only the larger models are reduced to moments first.
+        """
+        rows = examples.select(model.alias("model"), *fields, "label")
+        sizes = measure(rows.groupBy("model").count(), total=F.sum("count"), most=F.max("count"))
+        settings, start = asdict(self), float(self.intercept)
+
+        def fit_small(small: DataFrame) -> DataFrame:
+            def fit_one(table: pa.Table) -> pa.Table:
+                return kernels.gradient_descent(kernels.from_rows(table, fields, start), **settings)
+
+            return _one_task_each(small, sizes.statistics["total"] or 0, fit_one)
+
+        if (sizes.statistics["most"] or 0) <= few_rows:
+            return fit_small(rows)
+        large = sizes.narrowed_to(sizes.rows.where(F.col("count") > few_rows))
+        moments = Moments.of(lookup(rows, large, ["model"], "semi"), fields, F.col("model"))
+        return fit_small(lookup(rows, large, ["model"], "anti")).unionByName(self.fit(moments))
+
 
 @dataclass(frozen=True)
 class LeastSquares:
@@ -56,9 +92,11 @@ class LeastSquares:
 
     def fit(self, moments: Moments) -> DataFrame:
         """Fit every model of the moments by conjugate gradients."""
-        return moments.with_cold_start(intercept=0.0).solve(
-            partial(kernels.conjugate_gradient, **asdict(self)),
-            partial(large_models.conjugate_gradient, **asdict(self)),
+        settings = asdict(self)
+        return _solve(
+            moments.with_cold_start(intercept=0.0),
+            lambda table: kernels.conjugate_gradient(kernels.from_moments(table), **settings),
+            lambda rows: large_models.conjugate_gradient(rows, **settings),
         )
 
 
@@ -74,3 +112,27 @@ def loss_curves(fitted: DataFrame) -> DataFrame:
     return points.selectExpr(
         "model", "done + 1 AS iteration", "point[0] AS rmse", "point[1] AS change_norm"
     )
+
+
+def _solve(
+    moments: Moments,
+    in_one_task: Callable[[pa.Table], pa.Table],
+    across_cluster: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Fit every model. Those that fit into a task run side by side, the others in turn."""
+    rows, limit = moments.rows, task_limit(moments.rows.sparkSession)
+    if moments.max_rows <= limit:
+        return _one_task_each(rows, moments.max_rows, in_one_task)
+    large = measure(rows.groupBy("model").count().where(F.col("count") > limit))
+    fitted = _one_task_each(lookup(rows, large, ["model"], "anti"), moments.max_rows, in_one_task)
+    for model, _ in large.rows.toLocalIterator():
+        name = F.lit(model).cast(rows.schema["model"].dataType)
+        solved = across_cluster(moments.only(model).rows)
+        fitted = fitted.unionByName(solved.withColumn("model", name))
+    return fitted
+
+
+def _one_task_each(rows: DataFrame, n_rows: int, fit: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    tasks = min(shuffle_partitions(rows.sparkSession), n_rows // _ROWS_PER_WORKER + 1)
+    schema = f"model {rows.schema['model'].dataType.simpleString()}, {_FITTED}"
+    return rows.repartition(tasks, "model").groupBy("model").applyInArrow(fit, schema)

@@ -20,7 +20,7 @@ from aislecast.sources.tables import one_row
 
 FEATURE = ("field", "value")
 
-_MAX_LITERALS = 1000
+_MAX_LITERALS = 5000
 
 
 def features_of_row(fields: Sequence[str]) -> Column:
@@ -96,26 +96,26 @@ class FeatureLookup:
     def _calendar(self) -> dict[str, Column]:
         """The calendar entries as literal arrays, which spare five joins, if there are few."""
         table = self._table.rows
-        entries = table.where(F.col("field").isin(*CALENDAR_FIELDS)).select(
-            "model" if self._by else F.lit(None), *FEATURE, self._column
-        )
-        entries = entries.take(_MAX_LITERALS + 1)
+        model = F.col("model") if self._by else F.lit(0)
+        calendar = table.where(F.col("field").isin(*CALENDAR_FIELDS))
+        entries = calendar.select(model, *FEATURE, self._column).take(_MAX_LITERALS + 1)
         if len(entries) > _MAX_LITERALS:
             return {}
-        numbers = defaultdict(dict)
-        for model, field, value, entry in entries:
-            numbers[field, model][int(value)] = entry
-        choices = defaultdict(list)
-        for (field, model), by_value in numbers.items():
-            found = _picked(by_value, field, table.schema[self._column].dataType.simpleString())
-            choices[field].append(F.when(F.col("model") == model, found) if self._by else found)
-        return {field: F.coalesce(*options) for field, options in choices.items()}
-
-
-def _picked(numbers: dict[int, float], field: str, kind: str) -> Column:
-    values = range(min(numbers), max(numbers) + 1)
-    items = ", ".join(f"'{numbers[value]!r}'" if value in numbers else "NULL" for value in values)
-    return F.expr(f"get(CAST(array({items}) AS array<{kind}>), {field} - {values.start})")
+        literals = defaultdict(dict)
+        for name, field, value, entry in entries:
+            literals[field][name, int(value)] = f"'{entry!r}'"
+
+        names = sorted({name for name, *_ in entries})
+        slot = F.array_position(F.lit(names), model).cast("int") - 1
+        kind = table.schema[self._column].dataType.simpleString()
+        found = {}
+        for field, own in literals.items():
+            values = range(min(value for _, value in own), max(value for _, value in own) + 1)
+            grid = [[own.get((name, value), "NULL") for value in values] for name in names]
+            arrays = ", ".join(f"CAST(array({', '.join(row)}) AS array<{kind}>)" for row in grid)
+            of_model = F.get(F.expr(f"array({arrays})"), slot)
+            found[field] = F.get(of_model, F.col(field) - values.start)
+        return found
 
 
 def one_hot_encode(rows: DataFrame, vocabulary: DataFrame, fields: Sequence[str]) -> DataFrame:

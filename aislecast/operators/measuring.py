@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -43,17 +43,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def measure(rows: DataFrame, **statistics: Column) -> Measured:
-    """Checkpoint rows, and in the same pass take their size and any further aggregates."""
-    seen = Observation()
-    stored = checkpoint(
-        rows.observe(
-            seen,
-            F.count("*").alias("n_rows"),
-            F.expr(f"coalesce(sum({_size_expression(rows.schema)}), 0)").alias("n_bytes"),
-            *[value.alias(name) for name, value in statistics.items()],
-        )
+    """Checkpoint rows, then take their size and any further aggregates from the checkpoint."""
+    stored = checkpoint(rows)
+    summary = stored.agg(
+        F.count("*").alias("n_rows"),
+        F.expr(f"coalesce(sum({_size_expression(rows.schema)}), 0) AS n_bytes"),
+        *[value.alias(name) for name, value in statistics.items()],
     )
-    found = dict(seen.get)
+    found = summary.first().asDict()
     return Measured(stored, found.pop("n_rows"), found.pop("n_bytes"), found)
 
 

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.dates import period_key
 from aislecast.incremental.monthly_features import MonthlyFeatures
+from aislecast.jobs.zone_training import clean_zone_features
 from aislecast.learning.validation import random_side
 from aislecast.learning.vocabulary import build_vocabulary, one_hot_encode
 from aislecast.operators.histograms import histogram
 from aislecast.operators.ordering import rows_at
-from aislecast.plans.inputs import SEED, conversion_examples, zone_cleaning
+from aislecast.plans.inputs import CHAIN_RULES, SEED, conversion_examples, zone_cleaning
 from aislecast.schemas import CONVERSION_FIELDS, ZONE_FIELDS
 from aislecast.sources.folders import scratch_folder
-from aislecast.sources.tables import read_table
+from aislecast.sources.tables import read_table, table_path
 from aislecast.sources.text_export import read_text, write_text
 
 ZONE_COLUMNS = ", ".join(ZONE_FIELDS)
@@ -105,7 +106,8 @@ def train_test_split(
 
 def clean_zone_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardize zone sales and remove thin zones, denied zones and high outliers."""
-    return zone_cleaning(spark, data_dir).kept_rows().select("feature_id", *ZONE_FIELDS, "z")
+    history = table_path(data_dir, "zone_history")
+    return clean_zone_features(spark, history, scratch_folder(spark), rules=CHAIN_RULES)
 
 
 CLEAN_ZONE_FEATURES_JOB_SQL = f"{_WITH_CLEANING} SELECT feature_id, {ZONE_COLUMNS}, z FROM trimmed"

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.jobs.conversion_training import read_examples
-from aislecast.jobs.zone_training import clean_zone_features
+from aislecast.jobs.zone_training import cleaning_of
 from aislecast.operators.cleaning import CleaningRules, ZoneCleaning
 from aislecast.operators.items import items_from_feed
 from aislecast.sources.snapshots import SnapshotSource
@@ -31,7 +31,7 @@ def snapshot_source(data_dir: str) -> SnapshotSource:
 
 def zone_cleaning(spark: SparkSession, data_dir: str) -> ZoneCleaning:
     """The saved zone features under the chain's cleaning rules."""
-    return clean_zone_features(spark, table_path(data_dir, "zone_history"), CHAIN_RULES)
+    return cleaning_of(spark, table_path(data_dir, "zone_history"), CHAIN_RULES)
 
 
 def conversion_examples(spark: SparkSession, data_dir: str) -> DataFrame:

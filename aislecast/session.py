@@ -1,28 +1,22 @@
-"""Session settings: the size limits that choose between plans, and defaults for new sessions."""
+"""The session, and its settings for the size limits that choose between plans."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.aislecast.broadcastBytes"
 TASK_ROWS = "spark.aislecast.taskRows"
 
-_NEW_SESSION_DEFAULTS = {
-    "spark.app.name": "aislecast",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-}
-
 
 def build_session() -> SparkSession:
-    """The running session, or a new one. Settings given to ``spark-submit`` take precedence."""
-    conf = SparkConf()
-    for key, value in _NEW_SESSION_DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.getActiveSession() or SparkSession.builder.config(conf=conf).getOrCreate()
+    """The command line's session. Spark drops its checkpoints once nothing refers to them."""
+    return (
+        SparkSession.builder.appName("aislecast")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -46,6 +46,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Make an empty file, whose name is its message."""
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
+
+
 def visible_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark's readers treat as hidden."""
     file_system, path = _locate(spark, folder)

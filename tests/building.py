@@ -18,7 +18,7 @@ from aislecast.sources.tables import TABLES, table_path
 ZONES = [
     *["TV"] * 6,
     *[None, "Audio", "Exit Gate 2"] * 2,
-    *["", "None", "tv", " TV", 'Aisle "7", left', "Café", "Café", "～", "\U0001f4fa"],
+    *["", "None", "tv", " TV", 'Aisle "7", left', "Café", "Cafe\u0301", "\uff5e", "\U0001f4fa"],
 ]
 GROUPS = ["G1", "G1", "G2", "007", "7", "", None]
 STATUSES = ["Sold", "Sold", "Sold", "Active", "Active", "Returned", "sold", "Sold ", "", None]
@@ -157,7 +157,7 @@ def _reads(rng: random.Random) -> list[dict]:
 
 def _log_lines(rng: random.Random) -> list[dict]:
     bad_times = ["02/30/16 10:00", "13/01/16 10:00", "1/4/16 24:00", "1/4/16 9:00:60", "1/4/16"]
-    bad_times += ["1/4/2016 9:00", " 1/4/16 9:00", "1/4/16 9:00 ", "1/4/16 9:٠٠", ""]
+    bad_times += ["1/4/2016 9:00", " 1/4/16 9:00", "1/4/16 9:00 ", "1/4/16 9:\u0660\u0660", ""]
     lines = ["", HEADER, "end of file", "a,1/4/16 9:00", *[log_line("x", t) for t in bad_times]]
     for _ in range(300):
         ts = _moment(rng)
@@ -166,7 +166,7 @@ def _log_lines(rng: random.Random) -> list[dict]:
         values = [rng.choice(choices) or "" for choices in (STATUSES, ZONES, GROUPS)]
         lines.append(log_line(_serial(rng), time, *values) + rng.choice(["", ",", ",a,remark"]))
     rows = []
-    for file_id, header in enumerate([HEADER, "Tag,Seen", lines[-1], ""], start=-1):
+    for file_id, header in enumerate([HEADER, "\ufeffTag,Seen", lines[-1], ""], start=-1):
         body = [header, *rng.sample(lines[:14] + rng.choices(lines, k=130) + [header] * 2, 146)]
         rows += [
             {"file_id": file_id, "line_no": 3 * place + file_id + 2, "line": line}
@@ -283,7 +283,7 @@ def _models(rng: random.Random) -> dict[str, list[dict]]:
         "week_of_month": range(1, 6),
         "day_of_month": range(1, 32),
         "day_of_week": range(7),
-        "zone": [None, "TV", "\U0001f4fa", "～", "", "Audio", "Café", "Closed", "all"],
+        "zone": [None, "TV", "\U0001f4fa", "\uff5e", "", "Audio", "Café", "Closed", "all"],
         "item_group": ["G2", "G1", None, "007", ""],
     }
     headers = [

@@ -31,6 +31,19 @@ def saved_weights(awkward):
     return {(row["field"], row["value"]): row["weight"] for row in own}
 
 
+def assert_fits(fitted, stores: dict[int, list[dict]], descent: Descent) -> None:
+    fits = {store: brute.descend(own, CONVERSION_FIELDS, descent) for store, own in stores.items()}
+    for fit in fits.values():
+        fit.weights.setdefault(brute.INTERCEPT, 0.0)
+    assert_rows(
+        fitted.drop("curve"), [(store, *row) for store, fit in fits.items() for row in fit.table()]
+    )
+    assert_rows(
+        loss_curves(fitted),
+        [(store, t, *point) for store, fit in fits.items() for t, point in enumerate(fit.curve, 1)],
+    )
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_deployed_model(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -133,6 +146,15 @@ def test_each_store_gets_its_own_model(spark, awkward_dir, examples, tmp_path):
         load_model(spark, folder, 4)
 
 
+@pytest.mark.parametrize("descent", [DEPLOYED, HOLDOUT])
+def test_small_and_large_stores_are_fitted_alike(spark, examples, descent):
+    stores = {store: [row for row in examples if row["store_id"] == store] for store in (1, 2, 3)}
+    assert len(stores[2]) < 150 < len(stores[1])
+    table = frame(spark, examples, schemas.CONVERSION_FEATURES)
+    fitted = descent.fit_each(table, CONVERSION_FIELDS, F.col("store_id"), few_rows=150)
+    assert_fits(fitted, stores, descent)
+
+
 def test_backtest(spark, awkward_dir, examples):
     expected = []
     for month in sorted({brute.month_of(row) for row in examples})[1:]:
@@ -153,18 +175,7 @@ def test_a_model_too_large_for_a_task_is_fitted_across_the_cluster(spark, exampl
     table = frame(spark, rows, schemas.CONVERSION_FEATURES)
     with preferred_settings(spark, {TASK_ROWS: "200"}):
         fitted = descent.fit(Moments.of(table, CONVERSION_FIELDS, F.col("store_id")))
-
-    fits = {store: brute.descend(own, CONVERSION_FIELDS, descent) for store, own in stores.items()}
-    assert len(fits[1].curve) < 10
-    for fit in fits.values():
-        fit.weights.setdefault(brute.INTERCEPT, 0.0)
-    assert_rows(
-        fitted.drop("curve"), [(store, *row) for store, fit in fits.items() for row in fit.table()]
-    )
-    assert_rows(
-        loss_curves(fitted),
-        [(store, t, *point) for store, fit in fits.items() for t, point in enumerate(fit.curve, 1)],
-    )
+    assert_fits(fitted, stores, descent)
 
 
 @pytest.mark.parametrize("penalty", [0.0, 0.1])

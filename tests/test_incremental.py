@@ -8,7 +8,7 @@ from aislecast.incremental.item_table import ItemLifecycles
 from aislecast.incremental.keyed_table import KeyedTable
 from aislecast.incremental.ledger import Ledger
 from aislecast.incremental.monthly_features import MonthlyFeatures
-from aislecast.jobs.zone_training import clean_zone_features
+from aislecast.jobs.zone_training import cleaning_of
 from aislecast.plans import features, feed, inputs
 from aislecast.sources.tables import read_table
 from tests.building import frame
@@ -83,7 +83,7 @@ def test_saving_a_month_again_replaces_only_that_month(spark, awkward_dir, tmp_p
     months = MonthlyFeatures(spark, str(tmp_path))
     months.save(history)
     assert months.periods == ["2014-11", "2014-12", "2015-01", "2015-02"]
-    support = clean_zone_features(spark, months.paths(), inputs.CHAIN_RULES).zone_support()
+    support = cleaning_of(spark, months.paths(), inputs.CHAIN_RULES).zone_support()
     assert_matches_sql(support, awkward_dir, features.ZONE_SUPPORT_SQL)
 
     december = history.where("month = 12 AND day_of_month < 9").withColumn("label", F.lit(7.0))

@@ -101,8 +101,11 @@ def test_chain_resumes_after_a_stop_in_the_middle_of_a_stage(spark, tmp_path, mo
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(chains, "train_conversion_model", stop_halfway)
         chains.logs_to_forecast(spark, logs, work, **days)
-    # The finished extraction is reused, so the logs are not needed again.
-    forecast = chains.logs_to_forecast(spark, f"{tmp_path}/gone", work, **days)
+    # The finished extraction is reused, so it does not matter that the logs are now empty.
+    write_logs(tmp_path / "logs", first=[], second=[])
+    forecast = chains.logs_to_forecast(spark, logs, work, **days)
+    with pytest.raises(FileExistsError, match="answers"):
+        chains.logs_to_forecast(spark, logs, work, **{**days, "last_day": date(2016, 5, 1)})
 
     examples = [dict(zip([*CONVERSION_FIELDS, "label"], row)) for row in FEATURES]
     grid = [

@@ -10,7 +10,7 @@ from tests.building import frame
 from tests.comparing import assert_rows
 
 SCHEMA = "n int, zone string, label double"
-PIECES = ['"', ",", "\\", "\n", "\r", "\0", " ", "\t", "N", "n", "0", "#", "é", "﻿", "\x85"]
+PIECES = ['"', ",", "\\", "\n", "\r", "\0", " ", "\t", "N", "n", "0", "#", "é", "\ufeff", "\x85"]
 LABELS = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324, 1.7976931348623157e308]
 
 

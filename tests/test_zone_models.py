@@ -59,6 +59,12 @@ def mean_miss(rows: list[dict], dividend: str, divisor: str) -> float | None:
     return sum(misses) / len(misses) if misses else None
 
 
+def test_cleaning_saves_the_scale_of_all_rows(spark, awkward, awkward_dir, tmp_path):
+    zone_training.clean_zone_features(spark, table_path(awkward_dir, "zone_history"), str(tmp_path))
+    scale = brute.cleaned(awkward["zone_history"])[1:]
+    assert_rows(spark.read.parquet(f"{tmp_path}/label_scale"), [scale])
+
+
 def test_training_saves_weights_and_scale_and_reports_its_error(
     spark, awkward, awkward_dir, tmp_path
 ):
@@ -87,7 +93,12 @@ def test_error_report(spark, awkward, awkward_dir):
         for key in (("all", None), ("zone", row["zone"]), ("day", day)):
             groups[key].append(row)
     expected = [
-        (*key, len(rows), mean_miss(rows, "predicted", "label"), mean_miss(rows, "label", "predicted"))
+        (
+            *key,
+            len(rows),
+            mean_miss(rows, "predicted", "label"),
+            mean_miss(rows, "label", "predicted"),
+        )
         for key, rows in groups.items()
     ]
     assert_rows(training.zone_error_report_job(spark, awkward_dir), expected)
