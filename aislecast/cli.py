@@ -40,7 +40,7 @@ _STREAMS = {
     "zone-sales": (LiveZoneSales, schemas.SNAPSHOTS),
 }
 
-_OPTIONS = {
+OPTIONS = {
     "--logs": dict(nargs="+", required=True, help="text log files, folders or patterns"),
     "--snapshots": dict(nargs="+", required=True, help="snapshot files or folders"),
     "--format": dict(help="the snapshots' file format (default: parquet)"),
@@ -73,6 +73,7 @@ _OPTIONS = {
     "--denied-zones": dict(nargs="+", help="zones to leave out"),
     "--max-z": dict(type=float, help="rows need a z-score below this"),
     "--request": dict(nargs="+", required=True, help="START END ZONE GROUP, or one feature row"),
+    "--unseen-weight": dict(type=float, help="the weight of values that the model lacks"),
     "--requests": dict(required=True, help="a table of request_id and args"),
     "--every": dict(help="keep running at this interval, such as '5 minutes'"),
     "--files-per-batch": dict(type=int, help="the most files to take in one micro-batch"),
@@ -81,7 +82,7 @@ _OPTIONS = {
 }
 _SNAPSHOTS = "--snapshots --format --start --end --group-id"
 _RULES = "--min-rows --denied-zones --max-z"
-_FORECAST = "--model-folder --model-name --output --text-output --strict"
+_FORECAST = "--model-folder --model-name --output --text-output --unseen-weight --strict"
 _STREAM = "--inbox --work-folder --every --files-per-batch"
 
 
@@ -144,7 +145,7 @@ def _stream_forecasts(
     job.start(arriving, every).awaitTermination()
 
 
-_COMMANDS: dict[str, tuple[Callable, str]] = {
+COMMANDS: dict[str, tuple[Callable, str]] = {
     "extract-conversion": (
         extraction.extract_conversion_features,
         "--logs --output --strict --single-file",
@@ -212,15 +213,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aislecast", description="Retail analytics on tag reads.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (job, options) in _COMMANDS.items():
-        summary = job.__doc__.splitlines()[0].replace("`", "")
+    for name, (job, options) in COMMANDS.items():
+        summary = (job.__doc__ or "").partition("\n")[0].replace("`", "")
         # An option that is not given is left out, so that the job's own default applies.
         command = commands.add_parser(
             name, help=summary, description=summary, argument_default=argparse.SUPPRESS
         )
         command.set_defaults(job=job)
         for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
+            command.add_argument(option, **OPTIONS[option])
     return parser
 
 

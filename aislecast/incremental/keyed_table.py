@@ -10,13 +10,15 @@ from aislecast.incremental.ledger import Ledger, Step
 from aislecast.operators.joins import join_null_safe
 from aislecast.operators.measuring import Measured, measure
 from aislecast.operators.ordering import aggregate_sorted
+from aislecast.sources.tables import empty_table, read_parquet
 
 
 class KeyedTable:
     """One row per key; the row from the latest step wins.
 
-    A row for which the SQL condition ``is_live`` does not hold deletes its key. Every
-    ``max_parts`` steps the table is rewritten in one piece, which keeps reading it cheap.
+    A row for which the SQL condition ``is_live`` does not hold deletes its key. Changes collect
+    in ``<name>_recent``, whose parts are merged whenever there are more than ``max_parts``. The
+    table itself is rewritten only once they amount to a quarter of it.
     """
 
     def __init__(
@@ -30,6 +32,7 @@ class KeyedTable:
     ):
         self._ledger = ledger
         self._name = name
+        self._recent = f"{name}_recent"
         self._keys = StructType.fromDDL(keys).names
         self._values = StructType.fromDDL(values).names
         self._schema = f"{keys}, {values}, revision int"
@@ -39,11 +42,11 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         stored = self.every_version()
-        return self._live(self._latest(stored) if self._n_parts() > 1 else stored)
+        return self._live(self._latest(stored) if len(self._parts()) > 1 else stored)
 
     def every_version(self) -> DataFrame:
         """The stored rows including outdated ones: a plain scan, into which filters are pushed."""
-        return self._ledger.read(self._name, self._schema)
+        return read_parquet(self._ledger.spark, self._parts(), self._schema)
 
     def rows_of(self, wanted: Measured, keys: Sequence[str]) -> DataFrame:
         """The current rows that match ``wanted`` on some or all key columns.
@@ -56,11 +59,9 @@ class KeyedTable:
 
     def upsert(self, step: Step, rows: DataFrame) -> DataFrame:
         """Insert, update or delete these rows, and return them as written."""
-        written = step.append(self._name, rows.withColumn("revision", F.lit(step.number)))
-        if self._n_parts() >= self._max_parts:
-            stored = self.every_version()
-            merged = self._latest(stored.unionByName(written.select(*stored.columns)))
-            step.replace(self._name, merged.where(self._is_live))
+        written = step.append(self._recent, rows.withColumn("revision", F.lit(step.number)))
+        if len(self._ledger.parts(self._recent)) >= self._max_parts:
+            self._compact(step, written)
         return written.drop("revision")
 
     def merge(
@@ -72,7 +73,7 @@ class KeyedTable:
         """
         folded = [fold(name).alias(name) for name, fold in folds.items()]
         stored = self.read()
-        if self._n_parts() > 0:
+        if self._parts():
             fresh = measure(aggregate_sorted(rows, self._keys, *folded))
             rows, stored = fresh.rows, self.rows_of(fresh, self._keys)
         stored = stored.withColumn("before", F.struct(*self._values))
@@ -84,8 +85,17 @@ class KeyedTable:
         """``merge`` for a table of sums."""
         return self.merge(step, differences, dict.fromkeys(self._values, F.sum))
 
-    def _n_parts(self) -> int:
-        return len(self._ledger.parts(self._name))
+    def _compact(self, step: Step, written: DataFrame) -> None:
+        base, recent = (self._ledger.read(t, self._schema) for t in (self._name, self._recent))
+        recent = recent.union(written.select(*recent.columns))
+        if 4 * recent.count() < base.count():
+            step.replace(self._recent, self._latest(recent))
+        else:
+            step.replace(self._name, self._latest(base.union(recent)).where(self._is_live))
+            step.replace(self._recent, empty_table(self._ledger.spark, self._schema))
+
+    def _parts(self) -> list[str]:
+        return self._ledger.parts(self._name) + self._ledger.parts(self._recent)
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._values, "revision"), "revision").alias("newest")

@@ -111,9 +111,9 @@ def conjugate_gradient(
     gain = np.divide(1, diagonal, out=np.zeros_like(diagonal), where=moving)
     weights, residual = np.zeros_like(gain), system.target
     direction = gain * residual
-    remaining = initial = residual @ direction
+    remaining = residual @ direction
     done = 0
-    while done < iterations and remaining > tolerance**2 * initial:
+    while done < iterations and remaining > tolerance**2 * system.mean_square:
         product = system.times(direction) + penalties * direction
         length = remaining / (direction @ product)
         weights, residual = weights + length * direction, residual - length * product

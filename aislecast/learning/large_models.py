@@ -96,9 +96,9 @@ def conjugate_gradient(
     vectors = system.features.withColumnRenamed("target", "residual").withColumns(
         {"weight": F.lit(0.0), "direction": scaled}
     )
-    remaining = initial = left_to_go(vectors)
+    remaining = left_to_go(vectors)
     done = 0
-    while done < iterations and remaining > tolerance**2 * initial:
+    while done < iterations and remaining > tolerance**2 * system.mean_square:
         probed = measure(system.with_product(vectors, "direction"), bend=F.sum(direction * product))
         length = remaining / probed.statistics["bend"]
         vectors = probed.rows.withColumn("weight", F.col("weight") + length * direction)

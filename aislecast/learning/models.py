@@ -17,7 +17,7 @@ from aislecast.learning.kernels import INTERCEPT
 from aislecast.learning.moments import is_intercept
 from aislecast.learning.vocabulary import FEATURE, FeatureLookup, numbered
 from aislecast.operators.joins import lookup
-from aislecast.operators.measuring import Measured, measure
+from aislecast.operators.measuring import Measured, checkpoint, measure
 from aislecast.schemas import CALENDAR_FIELDS, CONVERSION_FIELDS
 from aislecast.sources.folders import publishing
 from aislecast.sources.tables import one_row, read_table, table_path
@@ -122,6 +122,9 @@ class LinearModel:
                 ],
             )
         )
+        if not self.weights.fits_broadcast:
+            # A lookup in a large table reads its rows more than once.
+            decoded = checkpoint(decoded)
         for name in self.fields:
             value = F.col("value").try_cast("int" if name in CALENDAR_FIELDS else "string")
             values = self.weights.rows.where(F.col("field") == name).select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.learning.kernels import INTERCEPT
-from aislecast.learning.vocabulary import FEATURE, every_month, features_of_row
+from aislecast.learning.vocabulary import FEATURE, every_month
 from aislecast.operators.measuring import Measured, measure
 from aislecast.schemas import CALENDAR_FIELDS
 from aislecast.session import shuffle_partitions

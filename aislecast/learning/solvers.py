@@ -16,13 +16,11 @@ from aislecast.learning import kernels, large_models
 from aislecast.learning.moments import Moments
 from aislecast.operators.joins import lookup
 from aislecast.operators.measuring import Measured, measure
-from aislecast.session import shuffle_partitions, task_limit
+from aislecast.session import task_limit, tasks_for
 
 cloudpickle.register_pickle_by_value(kernels)
 
 _FITTED = "field string, value string, weight double, iterations int, curve array<array<double>>"
-# Fewer rows than this are not worth starting another Python worker for.
-_ROWS_PER_WORKER = 50_000
 
 
 @dataclass(frozen=True)
@@ -133,6 +131,6 @@ def _solve(
 
 
 def _one_task_each(rows: DataFrame, n_rows: int, fit: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    tasks = min(shuffle_partitions(rows.sparkSession), n_rows // _ROWS_PER_WORKER + 1)
+    tasks = tasks_for(rows.sparkSession, n_rows, rows_per_task=50_000)
     schema = f"model {rows.schema['model'].dataType.simpleString()}, {_FITTED}"
     return rows.repartition(tasks, "model").groupBy("model").applyInArrow(fit, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aislecast.learning.vocabulary import FEATURE, FeatureLookup, features_of_row
 from aislecast.operators.measuring import Measured, checkpoint, measure
 from aislecast.schemas import CALENDAR_FIELDS, CONVERSION_FIELDS
-from aislecast.session import shuffle_partitions
+from aislecast.session import tasks_for
 from aislecast.sources.folders import publishing
 from aislecast.sources.tables import read_parquet
 
@@ -62,13 +62,14 @@ def fit_tree(examples: DataFrame) -> TreeModel | None:
     merged = examples.groupBy(*CONVERSION_FIELDS).agg(
         F.count("*").alias("n"), F.avg("label").alias("label")
     )
-    # MLlib samples rows to find thresholds; a fixed layout makes that repeatable.
-    laid_out = merged.repartition(shuffle_partitions(examples.sparkSession), *CONVERSION_FIELDS)
-    cells = measure(laid_out.sortWithinPartitions(*CONVERSION_FIELDS), total=F.sum("n"))
+    cells = measure(merged, total=F.sum("n"))
     if cells.n_rows == 0:
         return None
     vocabulary = _measured(_rank_values(cells.rows, cells.statistics["total"]))
-    coded = _coded(cells.rows, vocabulary)
+    # MLlib samples rows to find thresholds; a fixed layout makes that repeatable.
+    tasks = tasks_for(examples.sparkSession, cells.n_rows, rows_per_task=10_000)
+    spread = cells.rows.repartition(tasks, *CONVERSION_FIELDS)
+    coded = _coded(spread.sortWithinPartitions(*CONVERSION_FIELDS), vocabulary)
     coded = checkpoint(coded.withColumn("zone_mean", _zone_means(vocabulary)[F.col("zone_code")]))
     if cells.n_rows == 1:
         # MLlib wants at least two rows; a second copy changes no mean.

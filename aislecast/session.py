@@ -34,6 +34,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """As many tasks as the rows are worth, for work where starting a task is dear."""
+    return min(shuffle_partitions(spark), n_rows // rows_per_task + 1)
+
+
 @contextmanager
 def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block, except those that the session already sets."""

@@ -62,14 +62,14 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A named table of a data folder as a stream of its files."""
     # As a pattern, the location may be one file; a plain location would have to be a folder.
-    return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), TABLES[name])
+    return spark.readStream.schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def stream_parquet(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first, as a stream."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that arrive in a folder or its subfolders, oldest first, as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

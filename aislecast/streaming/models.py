@@ -69,9 +69,11 @@ class MonthlyLearning(StreamJob):
         """The rows whose month had already been learned when they arrived."""
         return self.ledger.read("late_rows", schemas.CONVERSION_FEATURES)
 
-    def model(self) -> LinearModel | None:
-        """The model as saved after the latest month, if there is one."""
-        saved = self._months.parts("model")
+    def model(self, after: str | None = None) -> LinearModel | None:
+        """The model as saved after the given month or the latest one; None if there is none."""
+        if after is None and self.learned_months:
+            after = self.learned_months[-1]
+        saved = self._months.parts(f"model-{after}")
         return load_model(self.ledger.spark, saved[0], CONVERSION_MODEL) if saved else None
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ class MonthlyLearning(StreamJob):
             fitted = fitted.withColumn("iterations", F.col("iterations") + done)
             models = FittedModels(fitted, monthly.fields)
             with self._months.step(name) as month_step:
-                models.save(f"{month_step.folder}/model")
+                models.save(f"{month_step.folder}/model-{period}")
             start, done = models.table, models.most_iterations
         if late_months:
             step.append("late_rows", batch.where(month_number().isin(late_months)))

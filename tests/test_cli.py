@@ -1,8 +1,11 @@
 """The command line, from logs to a forecast."""
 
+from unittest.mock import create_autospec
+
 import pytest
 
-from aislecast.cli import main
+from aislecast import cli
+from aislecast.plans.accuracy import error_by_zone
 from aislecast.sources.tables import table_path
 from aislecast.streaming.log_ingest import LogIngest
 from tests.building import TWO_LOGS, write_logs
@@ -11,7 +14,7 @@ from tests.comparing import assert_rows
 
 @pytest.fixture
 def run(spark):
-    return lambda command: main(command.split())
+    return lambda command: cli.main(command.split())
 
 
 def test_extract_train_and_forecast(spark, run, tmp_path, capsys):
@@ -39,6 +42,29 @@ def test_snapshot_and_cleaning_options_reach_the_job(spark, run, awkward_dir, tm
     assert report.where("zone IN ('TV', 'Audio')").isEmpty()
 
 
+def test_a_plan_runs_by_its_name(spark, run, awkward_dir, tmp_path):
+    assert run(f"run error_by_zone --data-dir {awkward_dir} --output {tmp_path}/out") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), error_by_zone(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("command", cli.COMMANDS)
+def test_every_option_is_one_that_its_job_takes(run, monkeypatch, command):
+    job, options = cli.COMMANDS[command]
+    accepted = create_autospec(job)
+    monkeypatch.setitem(cli.COMMANDS, command, (accepted, options))
+    words = [command]
+    for option in options.split():
+        spec = cli.OPTIONS[option]
+        if "choices" in spec:
+            words.append(next(iter(spec["choices"])))
+        elif "action" in spec:
+            words.append(option)
+        else:
+            words += [option, "1" if spec.get("type") in (int, float) else "2016-01-01"]
+    assert run(" ".join(words)) == 0
+    accepted.assert_called_once()
+
+
 def test_a_stream_catches_up(spark, run, tmp_path):
     write_logs(tmp_path / "in", **TWO_LOGS)
     folders = f"--inbox {tmp_path}/in --work-folder {tmp_path}/w"

@@ -40,6 +40,15 @@ def test_problems_are_reported_and_stop_a_strict_run(
     assert not (tmp_path / "forecast").exists()
 
 
+def test_unseen_values_can_be_given_a_weight(spark, awkward_dir):
+    def prediction(**options) -> float | None:
+        answers = answer_requests(spark, awkward_dir, ["2017,1,1,1,1,Nowhere,G1"], **options)
+        return answers.forecast.first().prediction
+
+    assert prediction() is None
+    assert prediction(unseen_weight=1.0) == prediction(unseen_weight=0.0) + 2
+
+
 def test_text_export_is_in_order(spark, awkward_dir, tmp_path):
     requests, text = read_table(spark, awkward_dir, "forecast_requests"), tmp_path / "text"
     forecast = answer_requests(spark, awkward_dir, requests, text_output=str(text)).forecast

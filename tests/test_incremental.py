@@ -1,5 +1,7 @@
 """Stored tables: atomic steps, upserts, deliveries in any order, and replaced months."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,16 +43,26 @@ def test_only_versions_from_the_same_run_are_ever_removed(spark, tmp_path):
     assert kept == ["earlier0", "later2", "later3"]
 
 
-def test_keyed_sums_survive_deletes_and_rewrites(spark, tmp_path):
-    batches = [[("a", 1), (None, 2), ("a", 1)], [("a", -2), ("b", 1)], [(None, 1)], [("a", 5)]]
-    states = [{"a": 2, None: 2}, {None: 2, "b": 1}, {None: 3, "b": 1}, {None: 3, "b": 1, "a": 5}]
-    for number, (batch, state) in enumerate(zip(batches, states)):
+def test_keyed_sums_survive_deletes_and_compaction(spark, tmp_path):
+    batches = [
+        [("a", 1), (None, 2), ("a", 1), *[(str(n), 1) for n in range(20)]],
+        [("a", -2), ("b", 1)],
+        [(None, 1)],
+        [("a", 5), ("b", -1)],
+        [(None, -3)],
+    ]
+    expected = Counter()
+    for number, batch in enumerate(batches):
         ledger = Ledger(spark, str(tmp_path))
         table = KeyedTable(ledger, "sums", "key string", "n bigint", "n > 0", max_parts=2)
         with ledger.step(str(number)) as step:
             table.add(step, frame(spark, batch, "key string, n bigint"))
-        assert len(ledger.parts("sums")) <= 2
-        assert_rows(table.read(), list(state.items()))
+        for key, n in batch:
+            expected[key] += n
+        assert len(ledger.parts("sums_recent")) <= 2
+        assert_rows(table.read(), list((+expected).items()))
+    # The last changes were too few to be worth rewriting the table for.
+    assert [path.parent.name[-1] for path in tmp_path.glob("*/sums")] == ["2"]
 
 
 def test_deliveries_merge_in_any_order_and_only_once(spark, awkward_dir, tmp_path):

@@ -16,7 +16,7 @@ from aislecast.plans import live
 from aislecast.schemas import CONVERSION_FIELDS
 from aislecast.sources.folders import Draft
 from aislecast.sources.log_files import stream_log_files
-from aislecast.sources.tables import TABLES, stream_parquet
+from aislecast.sources.tables import TABLES, read_table, stream_parquet, table_path
 from aislecast.streaming.daily_close import DailyClose
 from aislecast.streaming.log_ingest import LogIngest
 from aislecast.streaming.models import ForecastService, MonthlyLearning
@@ -29,7 +29,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 
 
 class Inbox:
-    """A folder in which the rows of a table arrive, one file per micro-batch."""
+    """A folder in which the rows of a table arrive, one subfolder per micro-batch."""
 
     def __init__(self, spark, folder, table):
         folder.mkdir()
@@ -38,7 +38,8 @@ class Inbox:
 
     def deliver(self, rows):
         number = next(self._numbers)
-        path = self._folder / f"{number}.parquet"
+        path = self._folder / f"delivery-{number}" / "rows.parquet"
+        path.parent.mkdir()
         pq.write_table(arrow_table(rows, self._schema), path)
         os.utime(path, (number, number))
         return self.stream
@@ -92,6 +93,13 @@ def test_batching_and_restarts_do_not_change_the_result(
     assert resumed().ledger.steps == ["batch-0", "batch-1", "batch-2"]
 
 
+def test_a_table_of_many_files_can_be_streamed(spark, awkward_dir, tmp_path):
+    rows = read_table(spark, awkward_dir, "prediction_log")
+    rows.repartition(3).write.parquet(table_path(str(tmp_path), "prediction_log"))
+    monitored = live.stream_error_monitor(spark, str(tmp_path))
+    assert_matches_sql(monitored, awkward_dir, live.STREAM_ERROR_MONITOR_SQL)
+
+
 def test_log_files_are_ingested_exactly_once(spark, tmp_path, monkeypatch):
     write_logs(tmp_path / "inbox", first=TWO_LOGS["first"])
     stream, folder = stream_log_files(spark, f"{tmp_path}/inbox"), f"{tmp_path}/job"
@@ -163,4 +171,6 @@ def test_each_month_is_learned_once(spark, awkward, awkward_dir, tmp_path, monke
     job = MonthlyLearning(spark, folder)
     assert_rows(job.catch_up(inbox.stream), expected)
     assert job.learned_months == ["2014-11", "2014-12", "2015-01", "2015-02"]
+    first = brute.descend(months[0], CONVERSION_FIELDS, DEPLOYED)
+    assert_rows(job.model(after="2014-11").weight_table(), first.table())
     assert_rows(job.late_rows().select("feature_id"), [(months[0][0]["feature_id"],)])
