@@ -164,7 +164,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "train-tree": (conversion_training.train_tree_model, "--features --model-folder"),
     "retrain": (
         conversion_training.retrain_conversion_model,
-        "--features --old-folder --new-folder",
+        "--features --old-folder --new-folder --iterations --step",
     ),
     "clean-zones": (zone_training.clean_zone_features, f"--features --output {_RULES}"),
     "train-zones": (zone_training.train_zone_model, f"--features --output {_RULES}"),

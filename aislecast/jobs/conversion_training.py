@@ -10,6 +10,7 @@ from aislecast.learning.models import (
     FittedModels,
     LinearModel,
     load_model,
+    load_weights,
     read_all_weights,
 )
 from aislecast.learning.moments import Moments
@@ -53,16 +54,20 @@ def retrain_conversion_model(
     old_folder: str,
     new_folder: str,
     *,
-    descent: Descent = DEPLOYED,
+    iterations: int = DEPLOYED.iterations,
+    step: float = DEPLOYED.step,
 ) -> DataFrame:
     """Update a saved conversion model with new rows.
 
     New zones and groups join the vocabulary at weight 0. The old folder is only read. Returns
     each weight beside its old one.
     """
-    old = load_model(spark, old_folder, CONVERSION_MODEL)
-    fitted = descent.fit(_moments(spark, features), old.as_start(descent.intercept))
-    new = _saved(fitted, new_folder)
+    weights = load_weights(spark, old_folder, CONVERSION_MODEL)
+    if weights.n_rows == 0:
+        raise LookupError(f"{old_folder} has no model {CONVERSION_MODEL!r}")
+    old = LinearModel(CONVERSION_MODEL, CONVERSION_FIELDS, weights, intercept=0.0)
+    descent = replace(DEPLOYED, iterations=iterations, step=step)
+    new = _saved(descent.fit(_moments(spark, features), old.as_start()), new_folder)
     before = old.weights.rows.select(*FEATURE, F.col("weight").alias("old_weight"))
     compared = lookup(new.weight_table(), old.weights.narrowed_to(before), FEATURE)
     return compared.select(*FEATURE, "old_weight", "weight", "iterations")

@@ -141,13 +141,18 @@ class LinearModel:
             weights = weights.union(one_row(weights.sparkSession).select(*intercept))
         return weights.withColumn("iterations", F.lit(self.iterations).cast("int"))
 
-    def as_start(self, with_intercept: bool = True) -> Measured:
-        """The weights in the form from which a descent can go on, with the intercept or with 0."""
-        model = self if with_intercept else replace(self, intercept=0.0)
-        start = model.weight_table(with_intercept=True).withColumn("model", F.lit(self.name))
+    def as_start(self) -> Measured:
+        """The weights in the form from which a descent can go on."""
+        start = self.weight_table(with_intercept=True).withColumn("model", F.lit(self.name))
         return replace(self.weights, rows=start, n_rows=self.weights.n_rows + 1)
 
 
+def load_weights(spark: SparkSession, folder: str, name: str) -> Measured:
+    """Only the vocabulary and weights of a model. The statistic ``fields`` lists its fields."""
+    weights = read_table(spark, folder, "saved_weights").where(F.col("model") == name)
+    return measure(weights, fields=F.sort_array(F.collect_set("field")))
+
+
 def load_model(spark: SparkSession, folder: str, name: str | int) -> LinearModel:
     """Load a model by its name, or by its store id from a folder of per-store models.
 
@@ -158,13 +163,10 @@ def load_model(spark: SparkSession, folder: str, name: str | int) -> LinearModel
     saved = models.where(F.col("model") == name).first()
     if saved is None and not models.isEmpty():
         raise LookupError(f"{folder} has no model {name!r}")
-    weights = measure(
-        read_table(spark, folder, "saved_weights").where(F.col("model") == name),
-        fields=F.concat_ws(",", F.sort_array(F.collect_set("field"))),
-    )
+    weights = load_weights(spark, folder, name)
     if saved is None:
         return LinearModel(name, (), weights, None)
-    found = weights.statistics["fields"].split(",")
+    found = weights.statistics["fields"]
     fields = tuple(field for field in dict.fromkeys([*CONVERSION_FIELDS, *found]) if field in found)
     scale = LabelScale(saved.label_scale, saved.label_mean, saved.label_std)
     return LinearModel(name, fields, weights, saved.intercept, scale, saved.iterations)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislecast.jobs.forecasting import answer_requests
 from aislecast.learning.forecasting import request_problems
-from aislecast.learning.models import CONVERSION_MODEL, ZONE_MODEL, load_model
+from aislecast.learning.models import CONVERSION_MODEL, ZONE_MODEL, load_model, load_weights
 from aislecast.learning.vocabulary import FEATURE, unseen_features
 from aislecast.operators.evaluation import rate_errors_by_zone
 from aislecast.operators.requests import normalize, with_requested_days
@@ -132,7 +132,7 @@ FORECAST_REQUEST_PROBLEMS_SQL = f"""{WITH_FORECAST},
 def unseen_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in the conversion features that the saved model has no weight for."""
     features = read_table(spark, data_dir, "conversion_history")
-    weights = load_model(spark, data_dir, CONVERSION_MODEL).weights
+    weights = load_weights(spark, data_dir, CONVERSION_MODEL)
     unseen = unseen_features(features, weights, CONVERSION_FIELDS, ["store_id"])
     return unseen.groupBy(*FEATURE).agg(
         F.count("*").alias("n_rows"), F.count_distinct("store_id").alias("n_stores")

@@ -51,8 +51,9 @@ def test_support_and_the_outlier_cut_are_strict(spark):
     assert_rows(cleaning.kept_rows().select("zone", "label"), [("kept", -1.0)] * 10)
 
 
-@pytest.mark.parametrize("label", [0.1, 0.7])
+@pytest.mark.parametrize("label", [0.1, 0.7, 0.9])
 def test_equal_labels_leave_nothing_to_train_on(spark, label):
+    # Each partition has three rows, and 0.9 / 3 * 3 is not 0.9 in floating point.
     equal = spark.range(0, 33, numPartitions=11).selectExpr("'TV' AS zone", f"{label}D AS label")
     cleaning = ZoneCleaning(equal)
     assert cleaning.scale.std == 0 and cleaning.kept_rows().isEmpty()

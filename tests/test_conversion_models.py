@@ -16,7 +16,7 @@ from aislecast.schemas import CONVERSION_FIELDS
 from aislecast.session import TASK_ROWS, preferred_settings
 from aislecast.sources.tables import table_path
 from tests import brute_force as brute
-from tests.building import frame
+from tests.building import frame, write_tables
 from tests.comparing import assert_rows, records, rows_of
 
 
@@ -102,10 +102,13 @@ def test_saved_vocabulary_decodes_what_it_encodes(spark, awkward_dir, tmp_path):
         conversion_training.train_conversion_model(spark, history, f"{tmp_path}/model")
 
 
-def test_converged_fit(spark, awkward_dir, examples):
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
+def test_converged_fit(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    examples = brute.finite(records(data_dir, "FROM conversion_history"))
     fitted = brute.least_squares(examples, CONVERSION_FIELDS).predict(examples)
     expected = [(row["feature_id"], row["label"], p) for row, p in zip(examples, fitted.tolist())]
-    assert_rows(training.least_squares_conversion_fit(spark, awkward_dir), expected, 1e-6)
+    assert_rows(training.least_squares_conversion_fit(spark, data_dir), expected, 1e-6)
 
 
 def test_loss_curves(spark, awkward_dir, examples):
@@ -117,6 +120,12 @@ def test_loss_curves(spark, awkward_dir, examples):
     assert_rows(training.descent_loss_curves(spark, awkward_dir), expected)
 
 
+def test_warm_start_needs_a_model_to_start_from(spark, awkward, tmp_path):
+    no_models = write_tables(tmp_path, conversion_history=awkward["conversion_history"])
+    with pytest.raises(LookupError):
+        training.warm_start_retrain(spark, no_models)
+
+
 def test_warm_start(spark, awkward_dir, examples, saved_weights):
     fit = brute.descend(examples, CONVERSION_FIELDS, DEPLOYED, start=saved_weights)
     expected = [(f, v, saved_weights.get((f, v)), *rest) for f, v, *rest in fit.table()]

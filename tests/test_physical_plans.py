@@ -51,7 +51,7 @@ def test_lines_are_split_only_once(spark, sample_dir, explain):
     "plan, most_shuffles",
     [
         (logs.parse_read_log, 0),
-        (features.clean_zone_features_job, 0),
+        (lambda spark, data_dir: inputs.zone_cleaning(spark, data_dir).kept_rows(), 0),
         (features.one_hot_training_table, 0),
         (scoring.zone_prediction_report, 0),
         (scoring.decoded_prediction_report, 1),
