@@ -1,10 +1,10 @@
-"""What strict mode raises when input cannot be used."""
+"""What a job raises when its input cannot be used."""
 
 from pyspark.sql import DataFrame
 
 
 class BadInputError(ValueError):
-    """Strict mode met input that the lenient mode would have set aside."""
+    """Input that a job cannot work with, or that strict mode refuses to set aside."""
 
 
 def fail_on_any(problems: DataFrame, description: str) -> None:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislecast.errors import fail_on_any
 from aislecast.learning.models import (
     CONVERSION_MODEL,
     FittedModels,
@@ -77,7 +78,9 @@ def train_store_models(
     spark: SparkSession, features: Paths, model_folder: str, *, descent: Descent = DEPLOYED
 ) -> DataFrame:
     """Fit one conversion model per store, each saved under its store id."""
-    fitted = descent.fit_each(read_examples(spark, features), CONVERSION_FIELDS, F.col("store_id"))
+    examples = read_examples(spark, features)
+    fail_on_any(examples.where(F.col("store_id").isNull()), "some feature rows have no store_id")
+    fitted = descent.fit_each(examples, CONVERSION_FIELDS, F.col("store_id"))
     FittedModels(fitted, CONVERSION_FIELDS).save(model_folder)
     store_id = F.col("model").cast("long").alias("store_id")
     return read_all_weights(spark, model_folder).select(store_id, *FEATURE, "weight", "iterations")

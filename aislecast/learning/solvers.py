@@ -60,13 +60,14 @@ class Descent:
         """
         rows = examples.select(model.alias("model"), *fields, "label")
         sizes = measure(rows.groupBy("model").count(), total=F.sum("count"), most=F.max("count"))
+        tasks = tasks_for(rows.sparkSession, sizes.statistics["total"] or 0, rows_per_task=1000)
         settings, start = asdict(self), float(self.intercept)
 
         def fit_small(small: DataFrame) -> DataFrame:
             def fit_one(table: pa.Table) -> pa.Table:
                 return kernels.gradient_descent(kernels.from_rows(table, fields, start), **settings)
 
-            return _one_task_each(small, sizes.statistics["total"] or 0, fit_one)
+            return _one_task_each(small, tasks, fit_one)
 
         if (sizes.statistics["most"] or 0) <= few_rows:
             return fit_small(rows)
@@ -119,10 +120,11 @@ def _solve(
 ) -> DataFrame:
     """Fit every model. Those that fit into a task run side by side, the others in turn."""
     rows, limit = moments.rows, task_limit(moments.rows.sparkSession)
+    tasks = tasks_for(rows.sparkSession, moments.max_rows, rows_per_task=50_000)
     if moments.max_rows <= limit:
-        return _one_task_each(rows, moments.max_rows, in_one_task)
+        return _one_task_each(rows, tasks, in_one_task)
     large = measure(rows.groupBy("model").count().where(F.col("count") > limit))
-    fitted = _one_task_each(lookup(rows, large, ["model"], "anti"), moments.max_rows, in_one_task)
+    fitted = _one_task_each(lookup(rows, large, ["model"], "anti"), tasks, in_one_task)
     for model, _ in large.rows.toLocalIterator():
         name = F.lit(model).cast(rows.schema["model"].dataType)
         solved = across_cluster(moments.only(model).rows)
@@ -130,7 +132,6 @@ def _solve(
     return fitted
 
 
-def _one_task_each(rows: DataFrame, n_rows: int, fit: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    tasks = tasks_for(rows.sparkSession, n_rows, rows_per_task=50_000)
+def _one_task_each(rows: DataFrame, tasks: int, fit: Callable[[pa.Table], pa.Table]) -> DataFrame:
     schema = f"model {rows.schema['model'].dataType.simpleString()}, {_FITTED}"
     return rows.repartition(tasks, "model").groupBy("model").applyInArrow(fit, schema)

@@ -6,6 +6,7 @@ from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
 from pyspark.sql import functions as F
 
 from aislecast import schemas
+from aislecast.errors import BadInputError
 from aislecast.jobs import conversion_training
 from aislecast.learning.models import FittedModels, load_model
 from aislecast.learning.moments import Moments
@@ -155,6 +156,12 @@ def test_each_store_gets_its_own_model(spark, awkward_dir, examples, tmp_path):
         load_model(spark, folder, 4)
 
 
+def test_store_models_need_store_ids(spark, examples, tmp_path):
+    data_dir = write_tables(tmp_path, conversion_history=[{**examples[0], "store_id": None}])
+    with pytest.raises(BadInputError, match="store_id"):
+        training.per_store_conversion_models(spark, data_dir)
+
+
 @pytest.mark.parametrize("descent", [DEPLOYED, HOLDOUT])
 def test_small_and_large_stores_are_fitted_alike(spark, examples, descent):
     stores = {store: [row for row in examples if row["store_id"] == store] for store in (1, 2, 3)}
