@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislecast.operators.measuring import (
-    SAMPLES_PER_PORTION,
-    Measured,
-    checkpoint,
-    measure,
-    planning_sample,
-)
+from aislecast.operators.measuring import SAMPLES_PER_PORTION, Measured, measure, planning_sample
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -24,22 +18,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has each key once; ``how`` may also be inner, semi or anti.
 
-    A table that measured small is broadcast. Of a larger one, only the entries of the busy keys
-    are, and a sample of fixed size bounds their number. Their rows stay where they are, and just
-    the long tail of quiet keys is shuffled, which spreads evenly.
+    A table that measured small is broadcast. With a larger one, a sample of fixed size finds the
+    busy keys, and one salted join follows. The rows are never stored.
     """
     if table.fits_broadcast:
         return join_null_safe(rows, F.broadcast(table.rows), keys, how)
 
-    sampled = planning_sample(rows.select(*keys)).groupBy(*keys).count()
-    busy = measure(sampled.where(F.col("count") >= SAMPLES_PER_PORTION / 4).select(*keys))
+    sampled = planning_sample(rows.select(*keys)).groupBy(*keys)
+    quarter_portions = F.ceil(F.count("*") * 4 / SAMPLES_PER_PORTION)
+    busy = measure(sampled.agg(quarter_portions.alias("_ways")).where("_ways > 1"))
     if busy.n_rows == 0:
         return join_null_safe(rows, table.rows.hint("merge"), keys, how)
+    return salted_join(rows, table.rows, busy.rows, keys, how)
 
-    def part(frame: DataFrame, side: str) -> DataFrame:
-        return join_null_safe(frame, F.broadcast(busy.rows), keys, side)
 
-    in_place = join_null_safe(part(rows, "semi"), F.broadcast(part(table.rows, "semi")), keys, how)
-    tail = join_null_safe(part(rows, "anti"), table.rows.hint("merge"), keys, how)
-    # Without the checkpoint, each lookup in a chain would double the scans of the rows.
-    return in_place.union(checkpoint(tail))
+def salted_join(
+    rows: DataFrame, table: DataFrame, busy: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join rows to a table, dealing the rows of each ``busy`` key out to ``_ways`` tasks.
+
+    ``busy`` is broadcast, so the caller bounds its size. A row's share is a hash of its values,
+    which a repeated task finds again.
+    """
+
+    def with_ways(frame: DataFrame) -> DataFrame:
+        return join_null_safe(frame, F.broadcast(busy), keys, "left")
+
+    ways = F.coalesce("_ways", F.lit(1)).cast("long")
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    dealt = with_ways(rows).withColumn("_salt", F.pmod(F.xxhash64(*hashable), ways))
+    copied = with_ways(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    left, right = dealt.drop("_ways"), copied.drop("_ways").hint("merge")
+    return join_null_safe(left, right, [*keys, "_salt"], how).drop("_salt")
