@@ -125,9 +125,14 @@ def _page_shares(pages: Iterator[tuple]) -> Iterator[tuple]:
             wanted = set(article.split("\n\n"))
             blocks = {block for block, text in _block_texts(tokens) if text in wanted}
         inside = [n for n, token in enumerate(tokens) if token.n_words and token.block in blocks]
+        if not inside:
+            continue
+        # The tags that open the first paragraph and close the last belong to the article too.
+        framed = range(tokens[inside[0]].block, tokens[inside[-1]].block + 2)
         seen, in_article = Counter(), Counter()
-        for number, token in enumerate(tokens if inside else ()):
+        for number, token in enumerate(tokens):
+            frames = token.text is None and token.kind not in LAYOUT_BLOCKS and token.block in framed
             for place in filter(None, (token.zone, token.density)):
                 seen[_feature(token, place)] += 1
-                in_article[_feature(token, place)] += inside[0] <= number <= inside[-1]
+                in_article[_feature(token, place)] += frames or inside[0] <= number <= inside[-1]
         yield from ((*feature, in_article[feature] / count) for feature, count in seen.items())

@@ -19,7 +19,13 @@ _FLAT = frozenset(
     """area b base big br col em embed font head hr i img input link meta s small source strong
     track u wbr""".split()
 )
-_CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
+# The open elements that a start tag ends, innermost first.
+_ENDED_BY = {
+    **{name: [name] for name in ("a", "li", "option")},
+    **dict.fromkeys(("dd", "dt"), ["dd", "dt"]),
+    **dict.fromkeys(("td", "th"), ["td", "th"]),
+    "tr": ["td", "th", "tr"],
+}
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
@@ -32,6 +38,8 @@ _FURNITURE_HINTS = frozenset(
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_HINTS = frozenset("article entry post story".split())
+# A site's own heading comes with at most so many words.
+_MOTTO_WORDS = 30
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
@@ -134,8 +142,9 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
         else:
             if name in _BLOCKS and stack[-1].holder.name == "p":
                 close("p")
-            if name in _CLOSED_BY_SIBLING and name in (stack[-1].name, stack[-1].holder.name):
-                close(name)
+            for ended in _ENDED_BY.get(name, ()):
+                if ended in (stack[-1].name, stack[-1].holder.name):
+                    close(ended)
             elements.append(_new_element(name, attributes, stack[-1]))
             events.append((elements[-1], name, None, 0))
             if name in _BLOCKS or name == "a" or not attributes.endswith("/"):
@@ -173,7 +182,7 @@ def _find_furniture(elements: list[_Element], events: list[tuple]) -> Counter:
     page_words = sum(element.n_words for element in elements)
     for element in reversed(elements[1:]):
         # A form around the whole page, or a wrapper called "with-sidebar", only looks like it.
-        wraps_article = element.has_heading and 3 * element.n_words > page_words
+        wraps_article = element.has_heading and element.n_words > min(page_words / 3, _MOTTO_WORDS)
         element.is_furniture |= element.looks_like_furniture and not wraps_article
         if not element.is_furniture:
             element.parent.n_words += element.n_words

@@ -127,9 +127,9 @@ bsd-3-clause: (3|three) clause bsd( licen[sc]e)?
 bsd-3-clause: (new|modified|revised) bsd licen[sc]e
 bsd-4-clause: bsd (4|four) clause( licen[sc]e)?
 bsd-4-clause: original bsd licen[sc]e
-bsl-1.0: boost software licen[sc]e( <v>1 0)?
+bsl-1.0: boost software licen[sc]e
 bsl-1.0: identifier bsl 1 0
-busl-1.1: business source licen[sc]e( <v>1 1)?
+busl-1.1: business source licen[sc]e
 busl-1.1: busl 1 1
 cc-by: cc by [1-4] [05]
 cc-by-nc: cc by nc
