@@ -131,7 +131,8 @@ def _page_shares(pages: Iterator[tuple]) -> Iterator[tuple]:
         framed = range(tokens[inside[0]].block, tokens[inside[-1]].block + 2)
         seen, in_article = Counter(), Counter()
         for number, token in enumerate(tokens):
-            frames = token.text is None and token.kind not in LAYOUT_BLOCKS and token.block in framed
+            is_prose_tag = token.text is None and token.kind not in LAYOUT_BLOCKS
+            frames = is_prose_tag and token.block in framed
             for place in filter(None, (token.zone, token.density)):
                 seen[_feature(token, place)] += 1
                 in_article[_feature(token, place)] += frames or inside[0] <= number <= inside[-1]

@@ -33,7 +33,7 @@ _WORDING = """
 0bsd: distribute this software for any purpose with or without fee is hereby granted the software
 agpl: your modified version must prominently offer all users interacting with it remotely
 apache-2.0: licensed to the apache software foundation (asf )?under one or more contributor
-apache-2.0: software distributed under the license is distributed on an as is basis without warranties
+apache-2.0: software distributed under the license is distributed on an as is basis
 artistic: the copyright holder maintains some (semblance of )?artistic control
 beerware: you can buy me a beer in return
 bsd: redistribution and use in source and binary forms with or without modification are permitted
@@ -49,7 +49,7 @@ cddl: include this cddl header in each file
 commons-clause: the license does not grant to you the right to sell the software
 elastic-2.0: you may not provide the software to third parties as a hosted or managed service
 epl: the accompanying program is provided under the terms of this eclipse
-fsfap: copying and distribution of this file with or without modification are permitted in any medium
+fsfap: copying and distribution of this file with or without modification are permitted
 fsful: the free software foundation gives unlimited permission to copy
 gfdl: with no invariant sections (with )?no front cover texts
 gpl: you should have received a copy of the gnu general public licen[sc]e

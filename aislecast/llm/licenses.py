@@ -43,7 +43,8 @@ class LicenseScanner:
         words = plain_words(text)
         detections, confidence, reach = [], {}, {}
         for start, end, signature in self._matches(words):
-            suppressed = any(end <= far for rank, far in reach.items() if rank >= signature.priority)
+            rivals = (far for priority, far in reach.items() if priority >= signature.priority)
+            suppressed = end <= max(rivals, default=0)
             detections.append((signature.label, signature.pattern, start, end, suppressed))
             if not suppressed:
                 reach[signature.priority] = end

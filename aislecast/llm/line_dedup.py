@@ -147,9 +147,8 @@ def _variants(cores: DataFrame, max_edits: int) -> DataFrame:
     for _ in range(max_edits):
         cores = cores.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(core))))
         resumes = F.explode(F.sequence(at, F.least(at + 1, F.length(core))))
-        cores = cores.withColumn("resume", resumes).withColumns(
-            {"key": F.xxhash64("key", F.left(core, at)), "core": F.substr(core, F.col("resume") + 1)}
-        )
+        key, rest = F.xxhash64("key", F.left(core, at)), F.substr(core, F.col("resume") + 1)
+        cores = cores.withColumn("resume", resumes).withColumns({"key": key, "core": rest})
     return cores.select("place", F.xxhash64("key", core).alias("key"), "head", "tail")
 
 

@@ -54,7 +54,8 @@ def pack_documents(
             for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
                 data, start = ids.astype("<u4").tobytes() + ending, 0
                 for length in binary_lengths(len(ids) + 1, max_length):
-                    yield doc_id, start, length, len(ids) + 1, data[4 * start : 4 * (start + length)]
+                    piece = data[4 * start : 4 * (start + length)]
+                    yield doc_id, start, length, len(ids) + 1, piece
                     start += length
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))

@@ -32,7 +32,7 @@ _DIGIT = re.compile("[0-9]")
 _ASSIGNED = re.compile(r"""[=:] ?["']?([^\s"',;]{6,})""")
 _CAPITALISED_PAIR = re.compile(r"[A-Z][a-z]+(?= ([A-Z][a-z]+(?:-[A-Z][a-z]+)?))")
 _TITLE = re.compile(r"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Sra?|[Nn]ame is|Name:|Dear)\.? $")
-_SECRET_NAME = re.compile(r"""(?i)(?:passw(?:or)?d|pwd|secret|token|[_ -]?key)["']? ?[=:] ?["']?$""")
+_SECRET_NAME = re.compile(r"""(?i)(?:passw(?:or)?d|pwd|secret|token|key)["']? ?[=:] ?["']?$""")
 
 _STRICT_FORMS = {
     "email": re.compile(r"[A-Za-z0-9][^@]{0,63}@.+\.[A-Za-z]{2,24}"),
@@ -181,7 +181,7 @@ def _has_strict_form(candidate: Candidate) -> int:
     form = _STRICT_FORMS.get(candidate.kind)
     if candidate.kind == "secret" and candidate.value.strip(".").isalpha():
         return -1
-    return form is not None and _passes_checks(candidate) >= 0 and bool(form.fullmatch(candidate.value))
+    return bool(form and form.fullmatch(candidate.value)) and _passes_checks(candidate) >= 0
 
 
 def _has_known_part(candidate: Candidate) -> bool:

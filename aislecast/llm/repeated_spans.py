@@ -39,6 +39,7 @@ from aislecast.operators.measuring import measure
 # A run of windows travels as one number: its start times this, plus its number of windows.
 _RUN = 2**16
 _PIECES_PER_SORT = 128
+_ANCHORS = "anchor array<long>, run array<long>"
 _PIECES = "anchor long, piece binary, id long, tag long, start long"
 _RESULT = "kept_bytes binary, removed_spans array<struct<start: long, end: long>>"
 
@@ -76,7 +77,7 @@ def remove_repeated_spans(
 
 
 def _runs_of_lone_anchors(texts: DataFrame, length: int) -> DataFrame:
-    listed = per_text(partial(_anchors, length=length), "anchor array<long>, run array<long>", "text")
+    listed = per_text(partial(_anchors, length=length), _ANCHORS, "text")
     lists = texts.select(*KEY, listed.alias("listed")).select(*KEY, "listed.*")
     runs = lists.select(*KEY, F.inline(F.arrays_zip("anchor", "run")))
     sole_holder = [F.min(name).alias(name) for name in (*KEY, "run")]
@@ -131,8 +132,8 @@ def _cut_pieces(documents: Iterator[tuple], length: int) -> Iterator[tuple]:
         for first, last in zip(*stretches(_unsafe_windows(text, safe_runs, length))):
             for runs in anchored_runs(text[first : last + length], length):
                 starts = runs.starts + first
-                bounds = zip(runs.anchors.tolist(), starts.tolist(), (starts + runs.counts).tolist())
-                for anchor, start, end in bounds:
+                bounds = np.column_stack([runs.anchors, starts, starts + runs.counts])
+                for anchor, start, end in bounds.tolist():
                     for part in range(start, end, length):
                         yield anchor, text[part : min(part + length, end) + length - 1], *key, part
 
@@ -150,7 +151,7 @@ def _safe_runs(pieces: Iterator[tuple], length: int, keep_first: bool) -> Iterat
 
 
 def _unmatched_runs(pieces: list[tuple], length: int, keep_first: bool) -> Iterator[tuple]:
-    # Joined in corpus order, the pieces make one text in which a smaller position is an earlier one.
+    # Joined in corpus order, the pieces make one text in which smaller positions are earlier.
     *numbers, texts = zip(*sorted(pieces))
     ids, tags, starts, copies = map(np.array, numbers)
     sizes = np.array([len(text) for text in texts])

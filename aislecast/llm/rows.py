@@ -68,7 +68,7 @@ def lacking_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def hash_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
-    """About ``size`` rows, or all if there are fewer; the same ones however they are partitioned."""
+    """About ``size`` rows, or all if there are fewer; the same ones under any partitioning."""
     return rows.where(F.pmod(F.xxhash64(*by), F.lit(max(rows.count(), 1))) < size)
 
 

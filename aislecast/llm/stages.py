@@ -7,15 +7,15 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislecast.operators.joins import salted_join
+from aislecast.operators.joins import join_null_safe, salted_join
 from aislecast.session import preferred_settings, shuffle_partitions
 from aislecast.sources.folders import scratch_folder, temporary_folder
 from aislecast.sources.tables import write_parquet
 
 Store = Callable[[DataFrame], DataFrame]
 
-_SALTED_KEYS = 8192
-_ROWS_PER_SALT = 128
+_PORTIONS_PER_TASK = 4
+_MIN_PORTION = 128
 # Once a table is written, nothing reads the shuffles that made it.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -38,13 +38,16 @@ def join_counted(
 ) -> DataFrame:
     """Join rows to a stored table whose column ``n_rows`` says how many rows have each key.
 
-    The busiest keys are salted. Their number is fixed and so is their width, which bounds what is
-    broadcast. Any other key holds less than one row in ``_SALTED_KEYS``.
+    A key with more than a portion of the rows is salted. There are fewer such keys than portions,
+    and keys have a fixed width, which bounds what is broadcast.
     """
-    most_ways = F.lit(4 * shuffle_partitions(rows.sparkSession))
-    ways = F.least(F.ceil(F.col(n_rows) / _ROWS_PER_SALT), most_ways)
-    busiest = table.where(F.col(n_rows) > _ROWS_PER_SALT).orderBy(F.desc(n_rows), *keys)
-    busy = busiest.limit(_SALTED_KEYS).select(*keys, ways.alias("_ways"))
+    total, most = table.agg(F.sum(n_rows), F.max(n_rows)).fillna(0).first()
+    n_portions = _PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    portion = max(total / n_portions, _MIN_PORTION)
+    if most <= portion:
+        return join_null_safe(rows, table, keys, how)
+    ways = F.ceil(F.col(n_rows) / portion).alias("_ways")
+    busy = table.where(F.col(n_rows) > int(portion)).select(*keys, ways)
     return salted_join(rows, table, busy, keys, how)
 
 

@@ -16,7 +16,7 @@ from aislecast.llm.tasks import ranges
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How a byte-level BPE tokenizer splits text before it merges bytes.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that stand for themselves in a byte-level vocabulary; the others count up from 256.
 _VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 # Short words of characters that every version of Unicode classifies alike.
@@ -72,7 +72,7 @@ class Encoder:
 
 
 def _cut_before_spaces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that has a visible ASCII neighbour; also give each text's first word."""
+    """Cut before each space with a visible ASCII neighbour; also give each text's first word."""
     joined = b"".join(texts)
     data = np.frombuffer(joined, np.uint8)
     visible = (data > 32) & (data < 127)
@@ -115,6 +115,4 @@ def _as_tiktoken(model: dict) -> tiktoken.Encoding:
         for token, rank in model["vocab"].items()
         if rank < 256 + len(model["merges"])
     }
-    return tiktoken.Encoding(
-        "words", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
-    )
+    return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -59,7 +59,8 @@ def test_a_benchmark_too_large_to_broadcast(spark, nothing_broadcast):
 
 def test_worked_example(spark):
     ten = "one two three four five six seven eight nine ten"
-    benchmark = items(spark, [(1, f"{ten} eleven"), (1, ten), (2, "Été"), (None, "no id"), (3, "?")])
+    rows = [(1, f"{ten} eleven"), (1, ten), (2, "Été"), (None, "no id"), (3, "?")]
+    benchmark = items(spark, rows)
     texts = [f"x {ten.upper()}! y z Été", ten[:-4], "été", "No-ID", f"{prose(1, 60_000)} {ten}"]
     docs = documents(spark, texts)
     assert column(find_contamination(docs, benchmark), "hit_spans", "item_ids", "contaminated") == [
@@ -79,9 +80,10 @@ def test_an_empty_benchmark_flags_nothing(spark):
 
 def test_sample_corpus(spark, sample_dir):
     texts = column(corpus_table(spark, sample_dir, "documents"), "text")
+    benchmark = corpus_table(spark, sample_dir, "benchmark").collect()
     expected = [
         (n, hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest())
-        for n, hit, ids in brute_force(texts, corpus_table(spark, sample_dir, "benchmark").collect())
+        for n, hit, ids in brute_force(texts, benchmark)
     ]
     result = benchmark_overlap(spark, sample_dir)
     assert column(result, "n_words", "n_hit", "n_items", "items_sha256") == expected

@@ -34,7 +34,7 @@ LAYOUTS = {
     "nameless boxes": f"<div>{LINKS}</div><div><div>{HEADING}<div>{BODY}</div></div></div>"
     f"<div>{LINKS}<div>{prose(6, 15)}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{HEADING}{BODY}<tr><td>{prose(7, 8)}</table>",
-    "inside a form": f"<form>{LINKS}<div>{HEADING}{BODY}</div><form>Your name <input></form></form>",
+    "inside a form": f"<form>{LINKS}<div>{HEADING}{BODY}</div><form>Name <input></form></form>",
     "with teasers": f"<article><p>{prose(8, 25)}</article><article>{HEADING}{BODY}<article>"
     f"{COMMENT}</article></article><article><p>{prose(9, 25)}</article>",
 }

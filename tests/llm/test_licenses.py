@@ -62,7 +62,8 @@ def test_family_phrases_are_counted_even_if_suppressed(spark, tmp_path):
     texts = ["x CC_BY-NC é, MIT  License; cc by", None, "acc by"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     result = license_notices(spark, str(tmp_path))
-    assert column(result, "n_words", "n_base", "first_word", "last_word", "base_labels", "labels") == [
+    names = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels")
+    assert column(result, *names) == [
         (9, 3, 1, 7, "cc-by,mit", "cc-by,cc-by-nc,mit"),
         (0, 0, None, None, "", ""),
         (2, 0, None, None, "", ""),

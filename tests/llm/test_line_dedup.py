@@ -31,7 +31,9 @@ def brute_force(texts: list[str], edits: int) -> list[str]:
 def test_equals_brute_force(spark, max_edits, longest):
     rng, letters = random.Random(max_edits), list("aab é😀")
     stems = [rng.choices(letters, k=rng.randint(0, rng.choice([4, longest]))) for _ in range(90)]
-    lines = ["".join(edited(rng, rng.choice(stems), rng.randint(0, 3), letters)) for _ in range(500)]
+    lines = [
+        "".join(edited(rng, rng.choice(stems), rng.randint(0, 3), letters)) for _ in range(500)
+    ]
     texts = ["\n".join(lines[n : n + 5]) for n in range(0, len(lines), 5)]
     result = deduplicate_lines(documents(spark, texts), max_edits)
     assert column(result, "text") == brute_force(texts, max_edits)
@@ -67,4 +69,5 @@ def test_a_large_group_of_variants_keeps_its_earliest(spark):
 def test_short_lines_can_be_exempt_and_emptied_documents_go(spark):
     docs = documents(spark, ["}\nsome code\n}", "some code\n", " ", None, "}"])
     result = drop_repeated_lines(docs, max_edits=0, min_chars=2)
-    assert column(result, "doc_id", "text") == [(0, "}\nsome code\n}"), (2, " "), (3, None), (4, "}")]
+    expected = [(0, "}\nsome code\n}"), (2, " "), (3, None), (4, "}")]
+    assert column(result, "doc_id", "text") == expected

@@ -16,6 +16,7 @@ from aislecast.llm.token_ids import Encoder, read_vocabulary
 from tests.llm.corpus import column, documents, prose
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", " ", "'s", "'", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,7 @@ def encoder():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_word_by_word_changes_no_id(encoder, plain_ids, texts):
     assert [ids.tolist() for ids in encoder.encode(texts)] == list(map(plain_ids, texts))
 

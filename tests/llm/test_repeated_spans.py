@@ -61,8 +61,8 @@ def test_equals_brute_force(spark, length, keep_first, pieces_per_anchor):
 
 
 def test_the_first_copy_stays_and_matches_do_not_cross_documents(spark):
-    rows = [(7, "..0123456789é"), (2, "0123456789è"), (3, "01234"), (4, "56789"), (None, "0123456789")]
-    result = remove_repeated_spans(documents(spark, rows), length=10)
+    rows = [(7, "..0123456789é"), (2, "0123456789è"), (3, "01234"), (4, "56789")]
+    result = remove_repeated_spans(documents(spark, [*rows, (None, "0123456789")]), length=10)
     assert column(result, "kept_text") == ["0123456789è", "01234", "56789", "..�", ""]
     assert column(result, "removed_spans")[3] == [(2, 13)]
 

@@ -32,7 +32,8 @@ def test_a_site_decides_a_doubtful_text_as_far_as_its_size_warrants(spark):
     asked = ["good.example/news/2", "good.example/spam/2", "good.example/new", "bad.example/new"]
     rows += [(f"https://{url}", "0") for url in (*asked, "sparse.example/b", "unknown.example")]
     rows += [("http://bad.example/a", "8")]
-    docs = frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id bigint, url string, text string")
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    docs = frame(spark, numbered, "doc_id bigint, url string, text string")
     result = classify_quality(docs, TextIsItsLogit(), Sites.from_url("url"))
     news, spam, new_path, bad_host, sparse, unknown, clear = column(result, "quality")[-7:]
     assert spam < 0.2 < 0.8 < new_path < news
