@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aislecast.errors import fail_on_any
 from aislecast.functions.parsing import evaluated_once, log_time, sold_flag
 from aislecast.operators.joins import lookup
-from aislecast.operators.measuring import Measured, checkpoint, measure
+from aislecast.operators.measuring import Measured, measure
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,7 @@ class LogLayout:
 
 
 STANDARD_LAYOUT = LogLayout()
+READ_COLUMNS = ("file_id", "serial", "ts", "sold", "zone", "item_group", "brand", "department")
 
 
 def parse_lines(lines: DataFrame, layout: LogLayout = STANDARD_LAYOUT) -> DataFrame:
@@ -55,13 +56,25 @@ def parse_lines(lines: DataFrame, layout: LogLayout = STANDARD_LAYOUT) -> DataFr
     )
 
 
+def line_digest() -> Column:
+    """The SHA-256 digest of ``line``, which stands for its text where lines are compared."""
+    return F.unhex(F.sha2("line", 256))
+
+
+def as_rejects(lines: DataFrame) -> DataFrame:
+    """Numbered lines that did not parse, in the form of the quarantine."""
+    n_fields = F.size(F.split("line", ",")).alias("n_fields")
+    return lines.select("file_id", "line_no", "line", n_fields, "reason")
+
+
 class ReadLogs:
     """Any number of log files, given as one table of ``file_id``, ``line_no`` and ``line``."""
 
     def __init__(self, lines: DataFrame, layout: LogLayout = STANDARD_LAYOUT):
         self._lines = lines
         self._layout = layout
-        self._headers = self._find_headers()
+        first = F.min_by("line", "line_no").alias("line")
+        self._headers = measure(lines.groupBy("file_id").agg(first))
 
     def reads(self, strict: bool = False) -> DataFrame:
         """The typed reads, repeats included. ``strict`` fails if any line is rejected."""
@@ -70,51 +83,52 @@ class ReadLogs:
         # A proper header fails to parse anyway. Only files that begin with a read need the join.
         lookalikes = self._parsed(self._headers.rows, valid=True).select("file_id", "line")
         lines = self._without(self._lines, self._headers.narrowed_to(lookalikes))
-        return self._parsed(lines, valid=True).select(
-            "file_id", "serial", "ts", "sold", "zone", "item_group", "brand", "department"
-        )
+        return self._parsed(lines, valid=True).select(*READ_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """The lines that are neither a header nor a read, with their place and the reason."""
         unparsed = self._parsed(self._lines, valid=False).select(*self._lines.columns, "reason")
-        rejects = self._numbered(self._without(checkpoint(unparsed), self._headers))
-        n_fields = F.size(F.split("line", ",")).alias("n_fields")
-        return rejects.select("file_id", "line_no", "line", n_fields, "reason")
+        return as_rejects(self._without(unparsed, self._headers))
 
     def audit(self) -> DataFrame:
-        """Per file: its kinds of lines, repeats, overlap with other files and the time covered."""
-        # Equal lines are counted together first, so that each text is parsed once per file.
-        distinct = checkpoint(self._lines.groupBy("file_id", "line").count())
-        holders = distinct.groupBy("line").agg(F.count("*").alias("n_files"))
-        lines = lookup(distinct, measure(holders.where(F.col("n_files") > 1)), ["line"])
-        marks = self._headers.narrowed_to(self._headers.rows.withColumn("header", F.lit(True)))
-        parsed = parse_lines(lookup(lines, marks, ["file_id", "line"]), self._layout)
+        """Per file: its kinds of lines, repeats, overlap with other files and the time covered.
 
+        A file's shared reads are its distinct reads less those that it alone has. Those name
+        their file themselves, so nothing is joined back, and only digests are shuffled.
+        """
+        marks = self._headers.narrowed_to(self._headers.rows.withColumn("header", F.lit(True)))
+        parsed = parse_lines(lookup(self._lines, marks, ["file_id", "line"]), self._layout)
         is_header = F.col("header").isNotNull()
         is_read = ~is_header & F.col("reason").isNull()
-
-        def lines_that(condition: Column) -> Column:
-            return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-        return parsed.groupBy("file_id").agg(
-            F.sum("count").alias("n_lines"),
-            lines_that(is_header).alias("n_header"),
-            lines_that(~is_header & ~is_read).alias("n_bad"),
-            lines_that(is_read).alias("n_reads"),
-            (lines_that(is_read) - F.count_if(is_read)).alias("n_repeated"),
-            F.count_if(is_read & (F.col("n_files") > 1)).alias("n_shared"),
+        distinct = parsed.groupBy("file_id", F.when(is_read, line_digest()).alias("read")).agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(is_header).alias("n_header"),
+            F.count_if(is_read).alias("n_reads"),
             F.min(F.when(is_read, F.col("ts"))).alias("first_ts"),
-            F.max(F.when(is_read, F.col("ts"))).alias("last_ts"),
         )
-
-    def _find_headers(self) -> Measured:
-        """Each file's first ``line``."""
-        first = F.min_by("line", "line_no").alias("line")
-        return measure(self._lines.groupBy("file_id").agg(first))
-
-    def _numbered(self, lines: DataFrame) -> DataFrame:
-        """Some of the lines with their ``line_no``."""
-        return lines
+        distinct = distinct.selectExpr(
+            "*", "file_id AS holder", "first_ts AS last_ts", "int(n_reads > 0) AS n_distinct"
+        )
+        folds = dict.fromkeys(("n_lines", "n_header", "n_reads", "n_distinct"), F.sum)
+        folds |= {"first_ts": F.min, "last_ts": F.max}
+        files_and_reads = distinct.groupingSets([["file_id"], ["read"]], "file_id", "read").agg(
+            (F.grouping("read") == 1).alias("is_file"),
+            F.min("holder").alias("holder"),
+            *[fold(name).alias(name) for name, fold in folds.items()],
+        )
+        files = files_and_reads.where("is_file OR n_distinct = 1").groupBy("holder")
+        totals = [F.max(F.when(F.col("is_file"), F.col(name))).alias(name) for name in folds]
+        return files.agg(F.count_if(~F.col("is_file")).alias("n_own"), *totals).selectExpr(
+            "holder AS file_id",
+            "n_lines",
+            "n_header",
+            "n_lines - n_header - n_reads AS n_bad",
+            "n_reads",
+            "n_reads - n_distinct AS n_repeated",
+            "n_distinct - n_own AS n_shared",
+            "first_ts",
+            "last_ts",
+        )
 
     def _parsed(self, lines: DataFrame, valid: bool) -> DataFrame:
         return parse_lines(lines, self._layout).where(F.col("reason").isNull() == valid)

@@ -1,12 +1,21 @@
 """Read logs that are text files. A large file is split into blocks and read by many tasks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislecast.operators.joins import lookup
-from aislecast.operators.measuring import Measured, measure
-from aislecast.operators.read_logs import STANDARD_LAYOUT, LogLayout, ReadLogs
-from aislecast.sources.folders import Paths, as_list
+from aislecast.operators.measuring import measure
+from aislecast.operators.ordering import aggregate_sorted
+from aislecast.operators.read_logs import (
+    READ_COLUMNS,
+    STANDARD_LAYOUT,
+    LogLayout,
+    as_rejects,
+    line_digest,
+    parse_lines,
+)
+from aislecast.sources.folders import Paths, as_list, scratch_folder
+from aislecast.sources.tables import write_parquet
 
 _BLOCK = ("file_id", "block_start")
 
@@ -26,31 +35,43 @@ def stream_log_files(
     return _with_blocks(reader.text(folder))
 
 
-class TextLogs(ReadLogs):
-    """The logs of a text scan, in which ``file_id`` is the path and lines have no numbers.
+class TextLogs:
+    """The reads and rejects of a text scan, by the rules of ``ReadLogs``; ``file_id`` is the path.
 
-    A task reads a block in order, so its row ids count the block's lines. One pass sums up each
-    block, which tells how each file begins and how many lines precede each block.
+    The text is scanned and parsed once, into a narrow table in ``folder``, by default a scratch
+    folder. A read's line is kept only as a SHA-256 digest, by which it is compared with the header.
+    A task reads a block in order, so its row ids count the block's lines. A summary of each block
+    then tells how each file begins and how many lines precede each block.
     """
 
-    def __init__(self, scanned: DataFrame, layout: LogLayout = STANDARD_LAYOUT):
-        lines = scanned.withColumn("row_id", F.monotonically_increasing_id())
-        opening = F.min_by(F.when(F.col("block_start") == 0, F.col("line")), "row_id")
-        blocks = lines.groupBy(*_BLOCK).agg(
-            F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"), opening.alias("line")
-        )
-        self._blocks = measure(blocks)
-        super().__init__(lines, layout)
+    def __init__(
+        self, scanned: DataFrame, layout: LogLayout = STANDARD_LAYOUT, folder: str | None = None
+    ):
+        parsed = parse_lines(scanned.withColumn("row_id", F.monotonically_increasing_id()), layout)
+        bad_line = F.when(F.col("reason").isNotNull(), F.col("line"))
+        narrow = parsed.withColumns({"digest": line_digest(), "line": bad_line})
+        folder = folder or scratch_folder(scanned.sparkSession)
+        self._lines = write_parquet(narrow, f"{folder}/lines")
+        opening = F.min_by(F.struct("digest", "reason"), "row_id").alias("opening")
+        ends = F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"), opening
+        self._blocks = measure(aggregate_sorted(self._lines, _BLOCK, *ends))
 
-    def _find_headers(self) -> Measured:
-        first_blocks = self._blocks.rows.where(F.col("block_start") == 0)
-        return self._blocks.narrowed_to(first_blocks.select("file_id", "line"))
+    def reads(self) -> DataFrame:
+        """The typed reads, repeats included."""
+        return self._without_headers(F.col("reason").isNull()).select(*READ_COLUMNS)
 
-    def _numbered(self, lines: DataFrame) -> DataFrame:
+    def rejects(self) -> DataFrame:
+        """The lines that are neither a header nor a read, with their place and the reason."""
         so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block_start"))
         shifts = self._blocks.rows.select(*_BLOCK, (so_far - F.col("last_id")).alias("shift"))
-        shifted = lookup(lines, self._blocks.narrowed_to(shifts), _BLOCK)
-        return shifted.withColumn("line_no", F.col("row_id") + F.col("shift"))
+        bad = self._without_headers(F.col("reason").isNotNull())
+        shifted = lookup(bad, self._blocks.narrowed_to(shifts), _BLOCK)
+        return as_rejects(shifted.withColumn("line_no", F.col("row_id") + F.col("shift")))
+
+    def _without_headers(self, wanted: Column) -> DataFrame:
+        headers = self._blocks.rows.where(F.col("block_start") == 0).select("file_id", "opening.*")
+        headers = self._blocks.narrowed_to(headers.where(wanted))
+        return lookup(self._lines.where(wanted), headers, ["file_id", "digest"], "anti")
 
 
 def _with_blocks(text: DataFrame) -> DataFrame:

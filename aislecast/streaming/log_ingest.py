@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aislecast.functions.dates import store_day
 from aislecast.incremental.ledger import Step
 from aislecast.operators.read_logs import STANDARD_LAYOUT, LogLayout
+from aislecast.sources.folders import temporary_folder
 from aislecast.sources.log_files import TextLogs
 from aislecast.streaming.base import StreamJob
 
@@ -27,9 +28,10 @@ class LogIngest(StreamJob):
         self._layout = layout
 
     def update(self, step: Step, batch: DataFrame) -> None:
-        files = TextLogs(batch, self._layout)
-        step.append("reads", files.reads())
-        step.append("quarantine", files.rejects())
+        with temporary_folder(batch.sparkSession) as folder:
+            files = TextLogs(batch, self._layout, folder)
+            step.append("reads", files.reads())
+            step.append("quarantine", files.rejects())
 
     def reads(self) -> DataFrame:
         """The typed reads so far."""

@@ -90,6 +90,18 @@ def test_split_files_keep_their_headers_and_line_numbers(spark, tmp_path, reques
     assert [Path(file_id).stem for (file_id,) in repeats] == ["headed"] * 29
 
 
+def test_the_text_is_read_once_so_line_numbers_outlast_a_resized_cluster(spark, tmp_path):
+    lines = [HEADER, *[log_line(number, "1/2/16 0:00") for number in range(5)], "bad"]
+    names, parallelism = [f"log{n}" for n in range(8)], "spark.sql.leafNodeDefaultParallelism"
+    logs = write_logs(tmp_path / "logs", **dict.fromkeys(names, lines))
+    with preferred_settings(spark, {parallelism: "2"}):
+        files = TextLogs(scan_log_files(spark, logs))
+    write_logs(tmp_path / "logs", **dict.fromkeys(names, []))
+    with preferred_settings(spark, {parallelism: "8"}):
+        assert_rows(files.rejects().select("line_no", "line"), [(7, "bad")] * 8)
+        assert files.reads().count() == 40
+
+
 def test_chain_resumes_after_a_stop_in_the_middle_of_a_stage(spark, tmp_path, monkeypatch):
     logs, work = write_logs(tmp_path / "logs", **TWO_LOGS), f"{tmp_path}/work"
     days = {"first_day": date(2016, 4, 4), "last_day": date(2016, 4, 6)}
