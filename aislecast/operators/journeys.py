@@ -31,7 +31,7 @@ def stays(reads: DataFrame) -> DataFrame:
 def transitions(reads: DataFrame) -> DataFrame:
     """Per pair of zones: the moves between them, the items moving, and those finally sold."""
     window = _by_item(with_sold_flag(reads), "zone", "sold")
-    steps = window.with_key_max(window.with_next("zone"), "final", F.struct(*FEED_ORDER, "sold"))
+    steps = window.with_next("zone", final=F.struct(*FEED_ORDER, "sold"))
     per_item = (
         steps.where(_changes_zone())
         .groupBy("serial", F.col("zone").alias("from_zone"), F.col("next.zone").alias("to_zone"))
@@ -49,8 +49,7 @@ def undone_sales(reads: DataFrame) -> DataFrame:
     window = _by_item(reads, "status", "zone")
     is_sale = sold_flag(F.col("status")) == 1
     place = F.struct(*FEED_ORDER)
-    steps = window.with_next("status", "zone")
-    steps = window.with_key_max(steps, "last_sale", F.when(is_sale, place))
+    steps = window.with_next("status", "zone", last_sale=F.when(is_sale, place))
     is_undone = F.col("next").isNotNull() & (sold_flag(F.col("next.status")) == 0)
     return steps.where(is_sale & is_undone).select(
         "read_id",

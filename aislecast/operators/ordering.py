@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from aislecast.functions.parsing import evaluated_once
 from aislecast.operators.joins import join_null_safe
-from aislecast.operators.measuring import SAMPLES_PER_PORTION, planning_sample
+from aislecast.operators.measuring import SAMPLES_PER_PORTION, measure, planning_sample
 from aislecast.session import task_limit
 
 _SLICE = "_slice"
@@ -26,7 +26,7 @@ class SlicedWindow:
     A plain window sorts all rows of a key in one task. Here a sample picks cut points for the
     keys that are too busy for that. Each slice is worked on by itself, and what it needs from
     the other slices comes from a summary with one row per slice. The sample bounds the number
-    of slices, so the summary can be broadcast. Quiet keys stay whole and need no summary.
+    of slices, so the summary is small, and is stored. Quiet keys stay whole and need none.
 
     ``max_rows`` is a known bound on the rows of any key. If one task can take that many, no
     sample is drawn. The methods return ``rows`` with helper columns; select from the result.
@@ -46,17 +46,25 @@ class SlicedWindow:
         self._in_slice = Window.partitionBy(_SLICE_HASH, key, _SLICE).orderBy(*order)
         self._across_slices = Window.partitionBy(key).orderBy(_SLICE)
 
-    def with_next(self, *columns: str) -> DataFrame:
+    def with_next(self, *columns: str, **maxima: Column) -> DataFrame:
         """Add ``next``, a struct of the order and given columns of the key's following row.
 
+        Each of ``maxima`` adds a column with that expression's greatest value for the whole key.
         Rows that are equal in key and order are taken to be copies, and one of them is kept.
         """
         row = F.struct(*self._order, *columns)
+        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+        in_slice = {"next": F.lead(row).over(self._in_slice)}
+        carried = {"next": F.lead(F.min(row)).over(self._across_slices)}
+        combined = {"next": F.coalesce("next", "_carried.next")}
+        for name, value in maxima.items():
+            in_slice[name] = F.max(value).over(self._in_slice.rowsBetween(*everything))
+            carried[name] = F.max(F.max(value)).over(self._across_slices.rowsBetween(*everything))
+            combined[name] = F.greatest(name, f"_carried.{name}")
+
         # Copies cannot be cut apart. A repeated cut point shows that some fill a whole slice.
         rows = self.rows.distinct() if len(set(self._cuts)) < len(self._cuts) else self.rows
-        rows = rows.withColumn("next", F.lead(row).over(self._in_slice))
-        carried = F.lead(F.min(row)).over(self._across_slices)
-        rows = self._completed(rows, self.rows, carried, "next", F.coalesce("next", "_carried"))
+        rows = self._completed(rows.withColumns(in_slice), self.rows, carried, combined)
         next_place = F.struct(*[F.col("next")[name].alias(name) for name in self._order])
         return rows.where(F.col("next").isNull() | (next_place != F.struct(*self._order)))
 
@@ -67,37 +75,30 @@ class SlicedWindow:
         return self._completed(
             rows.withColumn(name, F.sum(value).over(up_to_row)),
             rows,
-            F.sum(F.sum(value)).over(earlier_slices),
-            name,
-            F.col(name) + F.coalesce("_carried", F.lit(0)),
+            {name: F.sum(F.sum(value)).over(earlier_slices)},
+            {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))},
         )
 
     def with_row_number(self, name: str) -> DataFrame:
         """Add each row's place within its key, from 1."""
         return self.with_running_total(self.rows, name, F.lit(1))
 
-    def with_key_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the greatest ``value`` of the whole key. ``value`` uses the original columns."""
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-        return self._completed(
-            rows.withColumn(name, F.max(value).over(self._in_slice.rowsBetween(*everything))),
-            self.rows,
-            F.max(F.max(value)).over(self._across_slices.rowsBetween(*everything)),
-            name,
-            F.greatest(name, "_carried"),
-        )
-
     def _completed(
-        self, rows: DataFrame, source: DataFrame, carried: Column, name: str, combined: Column
+        self,
+        rows: DataFrame,
+        source: DataFrame,
+        carried: dict[str, Column],
+        combined: dict[str, Column],
     ) -> DataFrame:
-        """Correct a column worked out per slice with what the key's other slices contribute."""
+        """Correct columns worked out per slice with what the key's other slices contribute."""
         if not self._cuts:
             return rows
         keys = [self._key, _SLICE]
         sliced = source.where(_is_cut_key(self._key, self._cuts))
-        summary = sliced.groupBy(*keys).agg(carried.alias("_carried"))
-        rows = join_null_safe(rows, F.broadcast(summary), keys, "left")
-        return rows.withColumn(name, combined).drop("_carried")
+        summary = sliced.groupBy(*keys).agg(*[value.alias(name) for name, value in carried.items()])
+        summary = measure(summary.select(*keys, F.struct(*carried).alias("_carried")))
+        side = F.broadcast(summary.rows) if summary.fits_broadcast else summary.rows.hint("merge")
+        return join_null_safe(rows, side, keys, "left").withColumns(combined).drop("_carried")
 
 
 def aggregate_sorted(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from aislecast.operators import measuring
 from aislecast.operators.snapshots import flatten
 from aislecast.plans import accuracy, features, feed, inputs, journeys, logs, scoring, snapshots
 
@@ -65,3 +66,25 @@ def test_plans_stay_in_the_jvm_and_shuffle_little(spark, sample_dir, explain, pl
     text = explain(plan(spark, sample_dir))
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", text)
     assert n_shuffles(text) <= most_shuffles
+
+
+@pytest.mark.parametrize(
+    "plan", [journeys.zone_stays, journeys.zone_transitions, journeys.reversed_sales]
+)
+def test_a_journey_report_ends_in_a_single_scan(spark, sample_dir, explain, plan):
+    text = explain(plan(spark, sample_dir))
+    assert "_carried" in text and text.count("ReadSchema") == 1
+
+
+@pytest.mark.parametrize("plan", [feed.reads_with_final_group, logs.read_log_file_audit])
+def test_fact_rows_are_never_stored(spark, sample_dir, nothing_broadcast, monkeypatch, plan):
+    stored, checkpoint = [], measuring.checkpoint
+
+    def recorded(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(measuring, "checkpoint", recorded)
+    result = plan(spark, sample_dir)
+    (source,) = result.inputFiles()
+    assert max(rows.count() for rows in stored) < spark.read.parquet(source).count() / 4

@@ -41,8 +41,8 @@ def many_tasks(spark):
 
 def test_sliced_window_equals_a_plain_window(skewed):
     window = SlicedWindow(skewed, "key", ["ts", "id"])
-    sliced = window.with_running_total(window.with_next("amount"), "total", F.col("amount"))
-    sliced = window.with_key_max(sliced, "highest", F.col("id"))
+    sliced = window.with_next("amount", highest=F.col("id"))
+    sliced = window.with_running_total(sliced, "total", F.col("amount"))
 
     whole = Window.partitionBy("key")
     plain = skewed.withColumns(
