@@ -1,6 +1,8 @@
 """Upserts on a ledger table, where a step writes only the rows that it changes."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,10 @@ from aislecast.operators.measuring import Measured, measure
 from aislecast.operators.ordering import aggregate_sorted
 from aislecast.sources.tables import empty_table, read_parquet
 
+_MAX_NAMED_VALUES = 400
+# Spark hands a longer list to Parquet in a form that prunes only by its least and greatest value.
+_VALUES_PER_LIST = 10
+
 
 class KeyedTable:
     """One row per key; the row from the latest step wins.
@@ -19,6 +25,9 @@ class KeyedTable:
     A row for which the SQL condition ``is_live`` does not hold deletes its key. Changes collect
     in ``<name>_recent``, whose parts are merged whenever there are more than ``max_parts``. The
     table itself is rewritten only once they amount to a quarter of it.
+
+    Files are sorted by the first key, such as the day or the serial. A lookup names the values that
+    it wants, so Parquet's own statistics skip the files and pages that hold none of them.
     """
 
     def __init__(
@@ -49,17 +58,19 @@ class KeyedTable:
         return read_parquet(self._ledger.spark, self._parts(), self._schema)
 
     def rows_of(self, wanted: Measured, keys: Sequence[str]) -> DataFrame:
-        """The current rows that match ``wanted`` on some or all key columns.
+        """The current rows that match ``wanted`` on the first key and any others.
 
         While the wanted keys are small enough to broadcast, other rows are not shuffled.
         """
         side = wanted.rows.select(*keys)
         side = F.broadcast(side) if wanted.fits_broadcast else side.hint("merge")
-        return self._live(self._latest(join_null_safe(self.every_version(), side, keys, "semi")))
+        nearby = self.every_version().where(_covering(wanted.rows, self._keys[0]))
+        return self._live(self._latest(join_null_safe(nearby, side, keys, "semi")))
 
     def upsert(self, step: Step, rows: DataFrame) -> DataFrame:
         """Insert, update or delete these rows, and return them as written."""
-        written = step.append(self._recent, rows.withColumn("revision", F.lit(step.number)))
+        revised = self._sorted(rows.withColumn("revision", F.lit(step.number)))
+        written = step.append(self._recent, revised)
         if len(self._ledger.parts(self._recent)) >= self._max_parts:
             self._compact(step, written)
         return written.drop("revision")
@@ -89,17 +100,34 @@ class KeyedTable:
         base, recent = (self._ledger.read(t, self._schema) for t in (self._name, self._recent))
         recent = recent.union(written.select(*recent.columns))
         if 4 * recent.count() < base.count():
-            step.replace(self._recent, self._latest(recent))
+            step.replace(self._recent, self._sorted(self._latest(recent)))
         else:
-            step.replace(self._name, self._latest(base.union(recent)).where(self._is_live))
+            current = self._latest(base.union(recent)).where(self._is_live)
+            step.replace(self._name, self._sorted(current))
             step.replace(self._recent, empty_table(self._ledger.spark, self._schema))
 
     def _parts(self) -> list[str]:
         return self._ledger.parts(self._name) + self._ledger.parts(self._recent)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self._keys[0])
+
     def _latest(self, stored: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._values, "revision"), "revision").alias("newest")
         return aggregate_sorted(stored, self._keys, newest).select(*self._keys, "newest.*")
 
     def _live(self, stored: DataFrame) -> DataFrame:
         return stored.where(self._is_live).drop("revision")
+
+
+def _covering(wanted: DataFrame, key: str) -> Column:
+    """A condition that a scan can prune by, and that all wanted values of the key meet."""
+    column, kind = F.col(key), wanted.schema[key].dataType
+    values = wanted.select(column.cast("string")).dropna().distinct().take(_MAX_NAMED_VALUES + 1)
+    if len(values) > _MAX_NAMED_VALUES:
+        ends = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+        return column.isNull() | column.between(*[F.lit(end).cast(kind) for end in ends])
+    named = [F.lit(value).cast(kind) for (value,) in values]
+    starts = range(0, len(named), _VALUES_PER_LIST)
+    lists = [column.isin(named[start : start + _VALUES_PER_LIST]) for start in starts]
+    return reduce(or_, lists, column.isNull())

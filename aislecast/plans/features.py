@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislecast.functions.dates import period_key
 from aislecast.incremental.monthly_features import MonthlyFeatures
 from aislecast.jobs.zone_training import clean_zone_features
 from aislecast.learning.validation import random_side
@@ -61,7 +60,9 @@ def monthly_feature_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     features = read_table(spark, data_dir, "zone_history")
     months = MonthlyFeatures(spark, scratch_folder(spark))
     months.save(features)
-    months.save(features.where(period_key().isin(months.periods[-1:])))
+    for period in months.periods[-1:]:
+        year, month = map(int, period.split("-"))
+        months.save(features.where(f"year = {year} AND month = {month}"))
     return months.load().select("feature_id", "period", "store_id", *ZONE_FIELDS, "label")
 
 

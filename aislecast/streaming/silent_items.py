@@ -61,7 +61,9 @@ class SilentItems(StreamJob):
         periods = fresh.rows
         if before is not None:
             # An item can also fall silent just because the clock moves on.
-            ran_out = self._periods.every_version().where(self._deadline().between(before, now - 1))
+            # The bound on the period lets the scan skip the files of older ones.
+            recent = self._periods.every_version().where(F.col("period") > before - 2 * self._limit)
+            ran_out = recent.where(self._deadline().between(before, now - 1))
             affected = measure(periods.select("serial").union(ran_out.select("serial")).distinct())
             periods = _merged(periods.unionByName(self._periods.rows_of(affected, ["serial"])))
         periods = self._periods.upsert(step, periods)

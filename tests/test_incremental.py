@@ -11,7 +11,9 @@ from aislecast.incremental.keyed_table import KeyedTable
 from aislecast.incremental.ledger import Ledger
 from aislecast.incremental.monthly_features import MonthlyFeatures
 from aislecast.jobs.zone_training import cleaning_of
+from aislecast.operators.measuring import measure
 from aislecast.plans import features, feed, inputs
+from aislecast.session import preferred_settings
 from aislecast.sources.tables import read_table
 from tests.building import frame
 from tests.comparing import assert_matches_sql, assert_rows
@@ -65,6 +67,24 @@ def test_keyed_sums_survive_deletes_and_compaction(spark, tmp_path):
     assert [path.parent.name[-1] for path in tmp_path.glob("*/sums")] == ["2"]
 
 
+@pytest.mark.parametrize(
+    "key, kind", [("md5(string(id))", "string"), ("date_from_unix_date(int(id))", "date")]
+)
+def test_a_small_delivery_reads_a_small_part_of_a_long_history(spark, tmp_path, key, kind):
+    ledger = Ledger(spark, str(tmp_path))
+    table = KeyedTable(ledger, "sums", f"key {kind}", "n bigint")
+    history = spark.range(0, 1_000_000, numPartitions=2).selectExpr(f"{key} AS key", "id AS n")
+    with ledger.step("history") as step:
+        table.upsert(step, history)
+
+    with preferred_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.rows_of(measure(history.where("n IN (5, 400000, 999999)")), ["key"])
+        assert sorted(row.n for row in found.collect()) == [5, 400_000, 999_999]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 150_000
+
+
 def test_deliveries_merge_in_any_order_and_only_once(spark, awkward_dir, tmp_path):
     reads = read_table(spark, awkward_dir, "tag_reads")
     for part in (2, 0, 2, 1):
