@@ -80,6 +80,12 @@ def has_settled(iteration: int, change_norm: float, weight_norm: float, toleranc
     return iteration > 1 and change_norm < tolerance * max(weight_norm, 1)
 
 
+def require_convergence(done: int, iterations: int) -> None:
+    """Stop a fit that has used up its iterations, before its weights pass for a solution."""
+    if done >= iterations:
+        raise ArithmeticError(f"least squares did not converge in {iterations} iterations")
+
+
 def gradient_descent(
     system: NormalEquations, iterations: int, step: float, intercept: bool, tolerance: float
 ) -> pa.Table:
@@ -113,7 +119,8 @@ def conjugate_gradient(
     direction = gain * residual
     remaining = residual @ direction
     done = 0
-    while done < iterations and remaining > tolerance**2 * system.mean_square:
+    while remaining > tolerance**2 * system.mean_square:
+        require_convergence(done, iterations)
         product = system.times(direction) + penalties * direction
         length = remaining / (direction @ product)
         weights, residual = weights + length * direction, residual - length * product

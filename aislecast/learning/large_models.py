@@ -1,118 +1,200 @@
-"""The solvers of ``kernels`` as joins and sums, for a model too large for one task.
+"""The solvers of ``kernels`` as joins and sums, for models too large for one task.
 
-The vectors are columns of one table with a row per feature. Each iteration multiplies one of
-them by the moments and checkpoints the table; only a few sums come back to steer the loop.
+All models step together. Their matrices are partitioned once and then stay where they are. The
+vectors are columns of one table with a row per model and feature, and only that table moves in an
+iteration. A few sums per model come back to steer the loop.
 """
 
+import json
 import math
-from dataclasses import replace
+from collections.abc import Mapping
+from contextlib import closing
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from aislecast.learning.kernels import has_settled
+from aislecast.learning.kernels import has_settled, require_convergence
 from aislecast.learning.moments import OTHER_FEATURE, is_intercept
 from aislecast.learning.vocabulary import FEATURE
 from aislecast.operators.joins import lookup
 from aislecast.operators.measuring import checkpoint, measure
+from aislecast.session import shuffle_partitions
+
+_ENTRIES_PER_SLICE = 2000
+_STEPS_PER_CHECKPOINT = 4
+_ENTRY = ["model", *FEATURE]
+_SLICE = ["model", "column", "slice"]
+
+Settings = Mapping[int, dict]
 
 
 class NormalEquationTables:
-    """X'X / n as a table, and ``features`` with their frequency, target and starting weight."""
+    """X'X / n of numbered models, and ``features`` with their frequency, target and start.
+
+    A matrix column that is too long for one task, such as the intercept's, is cut into slices.
+    """
 
     def __init__(self, moments: DataFrame):
-        moments = moments.fillna(0, ["n", "label_sum", "square_sum", "weight"])
+        sums = ("n", "label_sum", "square_sum", "weight")
+        moments = moments.fillna(0, list(sums))
         same = F.col("field") == F.col("other_field")
-        diagonal = moments.where(same).groupBy(*FEATURE)
-        self._diagonal = measure(
-            diagonal.agg(*[F.sum(c).alias(c) for c in ("n", "label_sum", "square_sum", "weight")]),
-            total=F.sum(F.when(is_intercept(), F.col("n")).otherwise(0)),
-            squares=F.sum(F.when(is_intercept(), F.col("square_sum")).otherwise(0)),
-        )
-        self.n_rows = self._diagonal.statistics["total"]
-        scale = 1 / max(self.n_rows, 1)
-        self.mean_square = self._diagonal.statistics["squares"] * scale
-        self.features = self._diagonal.rows.select(
-            *FEATURE,
+        pairs = moments.where(~same).select(*_ENTRY, *OTHER_FEATURE, "n")
+        pairs = pairs.union(pairs.select("model", *OTHER_FEATURE, *FEATURE, "n"))
+        mentions = pairs.select(*_ENTRY).unionByName(moments.where(same), allowMissingColumns=True)
+        n_slices = F.ceil(F.count("*") / _ENTRIES_PER_SLICE).alias("n_slices")
+        summed = [F.sum(name).alias(name) for name in sums]
+        diagonal = measure(mentions.groupBy(_ENTRY).agg(n_slices, *summed))
+
+        totals = diagonal.rows.where(is_intercept()).collect()
+        self.mean_squares = {row.model: row.square_sum / row.n for row in totals if row.n}
+        scale = per_model({row.model: 1 / max(row.n, 1) for row in totals})
+        self.features = diagonal.rows.select(
+            *_ENTRY,
+            "n_slices",
             (F.col("n") * scale).alias("frequency"),
             (F.col("label_sum") * scale).alias("target"),
             "weight",
         )
-        share = (F.col("n") * scale).alias("share")
-        mirrored = moments.where(~same).select(*OTHER_FEATURE, *FEATURE, share)
-        self._matrix = checkpoint(moments.select(*FEATURE, *OTHER_FEATURE, share).union(mirrored))
+
+        itself = [F.col(own).alias(other) for own, other in zip(FEATURE, OTHER_FEATURE)]
+        entries = pairs.union(diagonal.rows.select(*_ENTRY, *itself, "n"))
+        long_columns = diagonal.rows.where("n_slices > 1").select("model", *itself, "n_slices")
+        entries = lookup(entries, diagonal.narrowed_to(long_columns), ["model", *OTHER_FEATURE])
+        matrix = entries.select(
+            *_ENTRY,
+            _column_key(*OTHER_FEATURE),
+            F.pmod(F.xxhash64(*FEATURE), F.coalesce("n_slices", F.lit(1))).alias("slice"),
+            same.alias("on_diagonal"),
+            (F.col("n") * scale).alias("share"),
+        )
+        n_tasks = shuffle_partitions(moments.sparkSession)
+        self._matrix = matrix.repartition(n_tasks, *_SLICE).persist()
+        # Only a filled cache tells the planner how it is partitioned.
+        self._matrix.count()
+        self._held: DataFrame | None = None
+        self._n_steps = 0
 
     def with_product(self, vectors: DataFrame, column: str) -> DataFrame:
         """Set the column ``product`` to the matrix times another column."""
-        factors = vectors.select(*FEATURE, column).toDF(*OTHER_FEATURE, "factor")
-        # One number per feature is never larger than the diagonal, which has been measured.
-        terms = lookup(self._matrix, replace(self._diagonal, rows=factors), OTHER_FEATURE)
-        terms = terms.select(*FEATURE, (F.col("share") * F.col("factor")).alias("product"))
-        both = vectors.drop("product").unionByName(terms, allowMissingColumns=True)
-        sums = [F.sum(name).alias(name) for name in both.columns if name not in FEATURE]
-        return both.groupBy(*FEATURE).agg(*sums)
-
-
-def gradient_descent(
-    moments: DataFrame, iterations: int, step: float, intercept: bool, tolerance: float
-) -> DataFrame:
-    """Full-batch descent on the squared error, with step ``step / sqrt(t)``."""
-    system = NormalEquationTables(moments)
+        carried = [name for name in vectors.columns if name not in (*_ENTRY, "product")]
+        slices = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
+        factors = vectors.select("model", _column_key(*FEATURE), slices, *carried)
+        terms = self._matrix.join(factors.hint("shuffle_hash"), _SLICE)
+        # Each feature's other values ride along on its diagonal entry.
+        own = [F.sum(F.when(F.col("on_diagonal"), F.col(name))).alias(name) for name in carried]
+        product = F.sum(F.col("share") * F.col(column)).alias("product")
+        return terms.groupBy(_ENTRY).agg(*own, product)
+
+    def step(
+        self, vectors: DataFrame, column: str, **sums: Column
+    ) -> tuple[DataFrame, dict[int, Row]]:
+        """``with_product``, held for the next step, and the given sums over each model."""
+        self._n_steps += 1
+        moved = self.with_product(vectors, column)
+        moved = moved.persist() if self._n_steps % _STEPS_PER_CHECKPOINT else checkpoint(moved)
+        found = sums_per_model(moved, **sums)
+        self._release(then_hold=moved)
+        return moved, found
+
+    def close(self) -> None:
+        """Free the executors' memory."""
+        self._release(then_hold=None)
+        self._matrix.unpersist()
+
+    def _release(self, then_hold: DataFrame | None) -> None:
+        if self._held is not None:
+            self._held.unpersist()
+        self._held = then_hold
+
+
+def per_model(values: Mapping[int, object], kind: str = "double") -> Column:
+    """Each row's model's value."""
+    listed = F.from_json(F.lit(json.dumps(values)), f"map<string, {kind}>")
+    return F.try_element_at(listed, F.col("model").cast("string"))
+
+
+def sums_per_model(vectors: DataFrame, **sums: Column) -> dict[int, Row]:
+    """The named sums over each model's features."""
+    summed = vectors.groupBy("model").agg(*[F.sum(term).alias(name) for name, term in sums.items()])
+    return {row.model: row for row in summed.collect()}
+
+
+def gradient_descent(moments: DataFrame, settings: Settings) -> DataFrame:
+    """Full-batch descent on the squared error. A model that has stopped takes steps of 0."""
     weight, product, target = F.col("weight"), F.col("product"), F.col("target")
-    gradient = F.when(F.lit(intercept) | ~is_intercept(), product - target).otherwise(0.0)
-    vectors, curve = checkpoint(system.with_product(system.features, "weight")), []
-    for iteration in range(1, iterations + 1 if system.n_rows else 1):
-        change = step / math.sqrt(iteration) * gradient
-        moved = measure(
-            system.with_product(
-                vectors.withColumns({"change": change, "weight": weight - change}), "weight"
-            ),
-            change_norm=F.sqrt(F.sum(F.pow("change", 2))),
-            weight_norm=F.sqrt(F.sum(weight * weight)),
-            loss=system.mean_square + F.sum(weight * (product - 2 * target)),
-        )
-        vectors, sums = moved.rows, moved.statistics
-        curve.append([math.sqrt(max(sums["loss"], 0)), sums["change_norm"]])
-        if has_settled(iteration, sums["change_norm"], sums["weight_norm"], tolerance):
-            break
-    return _result(vectors, len(curve), curve)
-
-
-def conjugate_gradient(
-    moments: DataFrame, penalty: float, intercept: bool, iterations: int, tolerance: float
-) -> DataFrame:
+    gradient = F.when(_is_free(settings), product - target).otherwise(0.0)
+    curves = {model: [] for model in settings}
+    with closing(NormalEquationTables(moments)) as system:
+        vectors, iteration = system.with_product(system.features, "weight"), 0
+        moving = {model for model in system.mean_squares if settings[model]["iterations"] > 0}
+        while moving:
+            iteration += 1
+            steps = {model: own["step"] * (model in moving) for model, own in settings.items()}
+            change = per_model(steps) / math.sqrt(iteration) * gradient
+            vectors, sums = system.step(
+                vectors.withColumns({"change": change, "weight": weight - change}),
+                "weight",
+                change=F.pow("change", 2),
+                weight=weight * weight,
+                loss=weight * (product - 2 * target),
+            )
+            for model in list(moving):
+                own, found = settings[model], sums[model]
+                norms = math.sqrt(found.change), math.sqrt(found.weight)
+                loss = max(system.mean_squares[model] + found.loss, 0)
+                curves[model].append([math.sqrt(loss), norms[0]])
+                settled = has_settled(iteration, *norms, own["tolerance"])
+                if settled or iteration == own["iterations"]:
+                    moving.remove(model)
+        return _result(vectors, {model: len(curve) for model, curve in curves.items()}, curves)
+
+
+def conjugate_gradient(moments: DataFrame, settings: Settings) -> DataFrame:
     """Solve the penalized normal equations, preconditioned with their diagonal."""
-    system = NormalEquationTables(moments)
     residual, direction = F.col("residual"), F.col("direction")
-    penalties = F.when(is_intercept(), 0.0).otherwise(penalty)
-    diagonal = F.col("frequency") + penalties
-    moving = (F.lit(intercept) | ~is_intercept()) & (diagonal > 0)
-    scaled = F.when(moving, residual / diagonal).otherwise(0.0)
-    product = F.col("product") + penalties * direction
-
-    def left_to_go(table: DataFrame) -> float:
-        return table.agg(F.sum(residual * scaled)).first()[0]
-
-    vectors = system.features.withColumnRenamed("target", "residual").withColumns(
-        {"weight": F.lit(0.0), "direction": scaled}
-    )
-    remaining = left_to_go(vectors)
-    done = 0
-    while done < iterations and remaining > tolerance**2 * system.mean_square:
-        probed = measure(system.with_product(vectors, "direction"), bend=F.sum(direction * product))
-        length = remaining / probed.statistics["bend"]
-        vectors = probed.rows.withColumn("weight", F.col("weight") + length * direction)
-        vectors = vectors.withColumn("residual", residual - length * product)
-        previous, remaining = remaining, left_to_go(vectors)
-        vectors = vectors.withColumn("direction", scaled + remaining / previous * direction)
-        done += 1
-    return _result(vectors, done, [])
-
-
-def _result(vectors: DataFrame, iterations: int, curve: list[list[float]]) -> DataFrame:
-    return vectors.select(
-        *FEATURE,
-        "weight",
-        F.lit(iterations).alias("iterations"),
-        F.when(is_intercept(), F.lit(curve).cast("array<array<double>>")).alias("curve"),
-    )
+    penalty = per_model({model: own["penalty"] for model, own in settings.items()})
+    penalty = F.when(is_intercept(), 0.0).otherwise(penalty)
+    diagonal = F.col("frequency") + penalty
+    scaled = F.when(_is_free(settings) & (diagonal > 0), residual / diagonal).otherwise(0.0)
+    product = F.col("product") + penalty * direction
+    done, zeros = dict.fromkeys(settings, 0), dict.fromkeys(settings, 0.0)
+
+    def left_to_go(vectors: DataFrame) -> dict[int, float]:
+        return {
+            model: found.left
+            for model, found in sums_per_model(vectors, left=residual * scaled).items()
+            if found.left > settings[model]["tolerance"] ** 2 * system.mean_squares.get(model, 0)
+        }
+
+    with closing(NormalEquationTables(moments)) as system:
+        vectors = system.features.withColumnRenamed("target", "residual")
+        vectors = vectors.withColumns({"weight": F.lit(0.0), "direction": scaled})
+        remaining = left_to_go(vectors)
+        while remaining:
+            for model in remaining:
+                require_convergence(done[model], settings[model]["iterations"])
+                done[model] += 1
+            vectors, sums = system.step(vectors, "direction", bend=direction * product)
+            length = per_model(zeros | {m: left / sums[m].bend for m, left in remaining.items()})
+            vectors = vectors.withColumn("weight", F.col("weight") + length * direction)
+            vectors = vectors.withColumn("residual", residual - length * product)
+            previous, remaining = remaining, left_to_go(vectors)
+            turn = per_model(zeros | {m: left / previous[m] for m, left in remaining.items()})
+            vectors = vectors.withColumn("direction", scaled + turn * direction)
+        return _result(vectors, done, dict.fromkeys(settings, []))
+
+
+def _column_key(field: str, value: str) -> Column:
+    """A feature as one value that is never null, so that a plain join can use the partitioning."""
+    return F.array(field, value).alias("column")
+
+
+def _is_free(settings: Settings) -> Column:
+    has_intercept = {model: own["intercept"] for model, own in settings.items()}
+    return per_model(has_intercept, "boolean") | ~is_intercept()
+
+
+def _result(vectors: DataFrame, iterations: Mapping[int, int], curves: Mapping) -> DataFrame:
+    curve = F.when(is_intercept(), per_model(curves, "array<array<double>>"))
+    counts = per_model(iterations, "int").alias("iterations")
+    return checkpoint(vectors.select(*_ENTRY, "weight", counts, curve.alias("curve")))

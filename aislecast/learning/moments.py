@@ -88,7 +88,7 @@ class Moments:
         """Add each model's rows to every new model that the array ``models`` names for it."""
         return replace(self, rows=_summed(self.rows.withColumn("model", F.explode(models)), _PAIR))
 
-    def with_cold_start(self, intercept: float) -> "Moments":
+    def with_cold_start(self, intercept: Column | float) -> "Moments":
         """Add the weights that a new model starts from: the intercept, and 0 for every month."""
         models = self.totals().select("model")
         start = models.withColumns({"field": F.lit(INTERCEPT), "weight": F.lit(intercept)})

@@ -4,8 +4,9 @@ A fit is a table of ``model``, ``field``, ``value``, ``weight`` and ``iterations
 is one of its rows, with weight 0 if the model has none, and carries the loss ``curve``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,6 +24,17 @@ cloudpickle.register_pickle_by_value(kernels)
 _FITTED = "field string, value string, weight double, iterations int, curve array<array<double>>"
 
 
+class _Method(NamedTuple):
+    """One way of fitting, as one task does it and as the cluster does."""
+
+    in_one_task: Callable[..., pa.Table]
+    across_cluster: Callable[[DataFrame, large_models.Settings], DataFrame]
+
+
+_DESCENT = _Method(kernels.gradient_descent, large_models.gradient_descent)
+_CONJUGATE = _Method(kernels.conjugate_gradient, large_models.conjugate_gradient)
+
+
 @dataclass(frozen=True)
 class Descent:
     """Full-batch gradient descent, with the same results as MLlib's LinearRegressionWithSGD.
@@ -44,11 +56,15 @@ class Descent:
         else:
             moments = moments.with_warm_start(start)
         settings = asdict(self)
-        return _solve(
-            moments,
-            lambda table: kernels.gradient_descent(kernels.from_moments(table), **settings),
-            lambda rows: large_models.gradient_descent(rows, **settings),
-        )
+        return _solve(moments, _DESCENT, lambda model: settings)
+
+    @staticmethod
+    def fit_variants(moments: Moments, variants: Mapping[str, "Descent"]) -> DataFrame:
+        """Fit the same moments under several settings at once, as models with their names."""
+        settings = {name: asdict(descent) for name, descent in variants.items()}
+        has_intercept = F.col("model").isin([name for name in variants if variants[name].intercept])
+        copies = moments.pooled_into(F.lit(list(variants)))
+        return _solve(copies.with_cold_start(has_intercept.cast("double")), _DESCENT, settings.get)
 
     def fit_each(
         self, examples: DataFrame, fields: Sequence[str], model: Column, few_rows: int = 10_000
@@ -81,7 +97,8 @@ class LeastSquares:
     """Minimize the mean squared error plus ``penalty`` times the sum of the squared weights.
 
     The intercept is not penalized. Without a penalty the weights are not unique, because the
-    features of each field add up to one, but the fitted values are.
+    features of each field add up to one, but the fitted values are. A fit that has not reached
+    ``tolerance`` after ``iterations`` fails.
     """
 
     penalty: float = 0.0
@@ -92,11 +109,13 @@ class LeastSquares:
     def fit(self, moments: Moments) -> DataFrame:
         """Fit every model of the moments by conjugate gradients."""
         settings = asdict(self)
-        return _solve(
-            moments.with_cold_start(intercept=0.0),
-            lambda table: kernels.conjugate_gradient(kernels.from_moments(table), **settings),
-            lambda rows: large_models.conjugate_gradient(rows, **settings),
-        )
+        return _solve(moments.with_cold_start(intercept=0.0), _CONJUGATE, lambda model: settings)
+
+    def fit_penalties(self, moments: Moments, penalties: Sequence[float]) -> DataFrame:
+        """Fit the same moments under several penalties at once, each as the name of its model."""
+        settings = {penalty: asdict(self) | {"penalty": penalty} for penalty in penalties}
+        copies = moments.pooled_into(F.lit(list(settings)))
+        return _solve(copies.with_cold_start(intercept=0.0), _CONJUGATE, settings.get)
 
 
 # The settings of the conversion model in service, the zone model and its hold-out fits.
@@ -113,23 +132,26 @@ def loss_curves(fitted: DataFrame) -> DataFrame:
     )
 
 
-def _solve(
-    moments: Moments,
-    in_one_task: Callable[[pa.Table], pa.Table],
-    across_cluster: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Fit every model. Those that fit into a task run side by side, the others in turn."""
-    rows, limit = moments.rows, task_limit(moments.rows.sparkSession)
+def _solve(moments: Moments, method: _Method, settings_of: Callable[[object], dict]) -> DataFrame:
+    """Fit every model: in a task of its own if it fits into one, and all others together."""
+    rows, limit, kernel = moments.rows, task_limit(moments.rows.sparkSession), method.in_one_task
     tasks = tasks_for(rows.sparkSession, moments.max_rows, rows_per_task=50_000)
+
+    def fit_one(table: pa.Table) -> pa.Table:
+        return kernel(kernels.from_moments(table), **settings_of(table["model"][0].as_py()))
+
     if moments.max_rows <= limit:
-        return _one_task_each(rows, tasks, in_one_task)
-    large = measure(rows.groupBy("model").count().where(F.col("count") > limit))
-    fitted = _one_task_each(lookup(rows, large, ["model"], "anti"), tasks, in_one_task)
-    for model, _ in large.rows.toLocalIterator():
-        name = F.lit(model).cast(rows.schema["model"].dataType)
-        solved = across_cluster(moments.only(model).rows)
-        fitted = fitted.unionByName(solved.withColumn("model", name))
-    return fitted
+        return _one_task_each(rows, tasks, fit_one)
+    large = measure(rows.groupBy("model").count().where(F.col("count") > limit).drop("count"))
+    fitted = _one_task_each(lookup(rows, large, ["model"], "anti"), tasks, fit_one)
+    if large.n_rows == 0:
+        return fitted
+    # Each of these models has more sums than a task can take, so there are few to list.
+    numbers = large.narrowed_to(large.rows.withColumn("number", F.xxhash64("model")))
+    settings = {number: settings_of(model) for model, number in numbers.rows.collect()}
+    numbered = lookup(rows, numbers, ["model"], "inner").withColumn("model", F.col("number"))
+    solved = method.across_cluster(numbered, settings).withColumnRenamed("model", "number")
+    return fitted.unionByName(lookup(solved, numbers, ["number"]).drop("number"))
 
 
 def _one_task_each(rows: DataFrame, tasks: int, fit: Callable[[pa.Table], pa.Table]) -> DataFrame:

@@ -1,7 +1,6 @@
 """How well do the models predict rows that they were not fitted on?"""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +15,8 @@ from aislecast.operators.measuring import measure
 
 TRAIN, TEST = "train", "test"
 _DRAWS = 2**32
+# Test errors that are closer than this differ only by the solver's rounding.
+_TIE = 1e-8
 
 
 def random_side(keys: Sequence[str], seed: int, shares: tuple[float, float] = (7, 3)) -> Column:
@@ -68,9 +69,10 @@ class RepeatedHoldout:
 
     def test_errors(self) -> DataFrame:
         """Each split's mean error against the prediction, over its test side."""
-        error = losses.error_vs_predicted(F.col(self._label), F.col("predicted"))
-        on_test_side = F.when(F.col("side") == TEST, error)
-        return self.predictions().groupBy("round_no").agg(F.avg(on_test_side).alias("test_error"))
+        error = losses.error_vs_predicted(F.col(self._label), F.col("prediction"))
+        tested = self.models.predict(self._sides.where(F.col("side") == TEST))
+        by_split = tested.groupBy(F.col("model").alias("round_no"))
+        return by_split.agg(F.avg(error).alias("test_error"))
 
     def predictions_with(self, test_errors: DataFrame) -> DataFrame:
         """``predictions`` with the test error of each row's split."""
@@ -90,12 +92,8 @@ def compare_descents(
     examples: DataFrame, fields: Sequence[str], settings: Mapping[str, Descent]
 ) -> DataFrame:
     """The loss curve of each named setting. The rows are read once for all of them."""
-    moments = Moments.of(examples, fields, F.lit(0))
-    curves = [
-        loss_curves(descent.fit(moments)).withColumn("model", F.lit(name))
-        for name, descent in settings.items()
-    ]
-    return reduce(DataFrame.union, curves).withColumnRenamed("model", "setting")
+    fitted = Descent.fit_variants(Moments.of(examples, fields, F.lit(0)), settings)
+    return loss_curves(fitted).withColumnRenamed("model", "setting")
 
 
 def backtest(examples: DataFrame, fields: Sequence[str], descent: Descent = DEPLOYED) -> DataFrame:
@@ -144,16 +142,15 @@ def side_by_latest_month(examples: DataFrame) -> DataFrame:
 def search_penalties(
     examples: DataFrame, fields: Sequence[str], label: str, penalties: Sequence[float]
 ) -> DataFrame:
-    """Fit a ridge model per penalty and mark as ``best`` the least error on the latest month."""
+    """Fit a ridge model per penalty and mark as ``best`` the least error on the latest month.
+
+    A tie goes to the larger penalty.
+    """
     sides = side_by_latest_month(examples)
     is_train = F.col("side") == TRAIN
     moments = Moments.of(sides.where(is_train), fields, F.lit(0), label)
     penalties = [float(penalty) for penalty in penalties]
-    fits = [
-        LeastSquares(penalty, intercept=True).fit(moments).withColumn("model", F.lit(penalty))
-        for penalty in penalties
-    ]
-    models = FittedModels(reduce(DataFrame.union, fits), fields)
+    models = FittedModels(LeastSquares(intercept=True).fit_penalties(moments, penalties), fields)
 
     scored = models.predict(sides.withColumn("model", F.explode(F.lit(penalties))), 0.0)
     error = losses.squared_error(F.col(label), F.col("prediction"))
@@ -163,5 +160,8 @@ def search_penalties(
         F.sqrt(F.avg(F.when(is_train, error))).alias("train_rmse"),
         F.sqrt(F.avg(F.when(~is_train, error))).alias("test_rmse"),
     )
-    ranking = Window.orderBy("test_rmse", F.desc("penalty"))
-    return errors.withColumn("best", F.row_number().over(ranking) == 1)
+    every_penalty = Window.partitionBy()
+    ties = F.col("test_rmse") <= F.min("test_rmse").over(every_penalty) + _TIE
+    tied = errors.withColumn("tied", F.when(ties, F.col("penalty")))
+    is_best = F.col("penalty") == F.max("tied").over(every_penalty)
+    return tied.withColumn("best", is_best).drop("tied")

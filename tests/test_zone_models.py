@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from aislecast.jobs import zone_training
 from aislecast.learning.models import load_model
 from aislecast.learning.solvers import FULL, HOLDOUT
-from aislecast.learning.validation import random_side
+from aislecast.learning.validation import random_side, search_penalties
 from aislecast.plans import features, snapshots, training
 from aislecast.plans.inputs import CHAIN_RULES, SEED
-from aislecast.schemas import ZONE_FIELDS
+from aislecast.schemas import ZONE_FEATURES, ZONE_FIELDS
 from aislecast.sources.tables import table_path
 from tests import brute_force as brute
+from tests.building import frame
 from tests.comparing import assert_rows, records, rows_of
 
 
@@ -177,3 +178,12 @@ def test_split_depends_on_the_seed_and_not_on_the_layout(spark):
     assert len(training_ids(ids, 1, (1, 9))) / 20_000 == pytest.approx(0.1, abs=0.01)
     with pytest.raises(ValueError):
         random_side(["id"], 1, (0, 0))
+
+
+def test_a_tie_between_penalties_goes_to_the_largest(spark, kept):
+    latest = max(map(brute.month_of, kept))
+    rows = [row if brute.month_of(row) == latest else {**row, "label": 0.3} for row in kept]
+    table = frame(spark, rows, ZONE_FEATURES)
+    found = search_penalties(table, ZONE_FIELDS, "label", training.PENALTIES)
+    assert_rows(found.where("best").select("penalty"), [(0.8,)])
+    assert found.where("NOT best").count() == 3
