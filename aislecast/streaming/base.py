@@ -27,6 +27,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether a micro-batch must take all files that are waiting, and never a part of a delivery.
+    needs_whole_deliveries = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.ledger = Ledger(spark, folder)

@@ -6,10 +6,15 @@ from aislecast.incremental.ledger import Ledger, Step
 from aislecast.sources.tables import one_row
 
 
+def read_clock(ledger: Ledger) -> int | None:
+    """The clock's reading; None before it has been set."""
+    stored = ledger.read("clock", "reading bigint").first()
+    return None if stored is None else stored.reading
+
+
 def advance_clock(ledger: Ledger, step: Step, seen: int) -> tuple[int | None, int]:
     """Move the clock on to ``seen``, never back. Returns its readings before and after."""
-    stored = ledger.read("clock", "reading bigint").first()
-    before = None if stored is None else stored.reading
+    before = read_clock(ledger)
     if before is not None and before >= seen:
         return before, before
     step.replace("clock", one_row(ledger.spark).select(F.lit(seen).cast("long").alias("reading")))

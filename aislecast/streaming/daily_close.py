@@ -4,6 +4,8 @@ The exact rates of a day keep changing for as long as its items are read. These
 ones, from what was known when the day closed:
 
 - The feed's own clock is the greatest ``received_at``. A day closes ``grace`` after midnight.
+- The clock leaps more than ``max_leap_days`` only for the bulk of a batch, as after an outage. A
+  stray read that is stamped further ahead is set aside and does not move the clock.
 - A read that arrives after its day has closed is set aside and changes nothing.
 - An unsold item is taken to be present until ``memory_days`` after its latest read. Then it is
   forgotten, and a later read starts a new life.
@@ -11,6 +13,7 @@ ones, from what was known when the day closed:
 - It is sold on a day whose last read is a sale. Further sale reads do not sell it again.
 
 If the feed is delivered in order of arrival, batching and restarts do not change the result.
+Files that cover the same hours must therefore be taken in one micro-batch.
 """
 
 from datetime import timedelta
@@ -27,8 +30,10 @@ from aislecast.operators.items import FEED_ORDER, sighting_ends, with_sold_flag
 from aislecast.operators.measuring import checkpoint
 from aislecast.operators.ordering import aggregate_sorted
 from aislecast.streaming.base import StreamJob
-from aislecast.streaming.clock import advance_clock
+from aislecast.streaming.clock import advance_clock, read_clock
 
+# How many more reads than those near the clock it takes to prove a long gap in the feed.
+_READS_TO_LEAP = 100
 # A visit is what is kept of an item's reads on one day: the first and the last.
 _VISITS = (
     "serial string, day date, first struct<ts: timestamp_ntz, read_id: bigint, zone: string>, "
@@ -39,22 +44,31 @@ _VISITS = (
 class DailyClose(StreamJob):
     """Appends the rates of each day as it closes. Its state is the stock still remembered."""
 
+    needs_whole_deliveries = True
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         grace: timedelta = timedelta(hours=2),
         memory_days: int = 14,
+        max_leap_days: int = 60,
     ):
         super().__init__(spark, folder)
         self._grace = grace
         self._memory_days = memory_days
+        self._max_leap_days = max_leap_days
 
     def update(self, step: Step, batch: DataFrame) -> None:
         closed_on_arrival = F.date_sub(store_day(F.col("received_at") - self._grace), 1)
-        seen = batch.agg(F.max(F.unix_date(closed_on_arrival))).first()[0]
-        if seen is None:
+        reading = F.unix_date(closed_on_arrival)
+        arrivals = dict(batch.groupBy(reading.alias("day")).count().dropna().collect())
+        if not arrivals:
             return
+        seen = self._latest_credible(arrivals, read_clock(self.ledger))
+        if seen < max(arrivals):
+            step.append("misdated_reads", batch.where(reading > seen))
+            batch = batch.where(reading <= seen)
         before, now = advance_clock(self.ledger, step, seen)
         published, closed = (F.date_from_unix_date(F.lit(day).cast("int")) for day in (before, now))
 
@@ -77,10 +91,27 @@ class DailyClose(StreamJob):
         """The reads that came too late to count."""
         return self.ledger.read("late_reads", schemas.TAG_READS)
 
+    def misdated_reads(self) -> DataFrame:
+        """The reads whose arrival time was too far ahead to be believed."""
+        return self.ledger.read("misdated_reads", schemas.TAG_READS)
+
     def visits(self) -> DataFrame:
         """The state: visits on open days, and the latest earlier one of each remembered item."""
         return self.ledger.read("visits", _VISITS)
 
+    def _latest_credible(self, arrivals: dict[int, int], clock: int | None) -> int:
+        """The last day of the spell of arrivals that holds the clock, or of one that takes over."""
+        spells: list[list[int]] = []
+        for day in sorted({*arrivals, clock} - {None}):
+            if not spells or day - spells[-1][-1] > self._max_leap_days:
+                spells.append([])
+            spells[-1].append(day)
+
+        def weight(spell: list[int]) -> int:
+            return sum(arrivals.get(day, 0) for day in spell) + _READS_TO_LEAP * (clock in spell)
+
+        return max((own for own in spells if clock is None or own[-1] >= clock), key=weight)[-1]
+
     def _close(self, step: Step, visits: DataFrame, published: Column, closed: Column) -> None:
         """Publish the days after ``published`` up to ``closed``, and drop what is done with."""
         lives = checkpoint(self._linked(visits))

@@ -55,6 +55,8 @@ class MonthlyLearning(StreamJob):
     neither skips a month nor learns it twice. Rows that arrive after their month are set aside.
     """
 
+    needs_whole_deliveries = True
+
     def __init__(self, spark: SparkSession, folder: str, descent: Descent = DEPLOYED):
         super().__init__(spark, folder)
         self._descent = descent

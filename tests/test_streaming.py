@@ -148,6 +148,20 @@ def test_a_day_is_published_once_and_its_state_is_forgotten(spark, tmp_path):
     assert_rows(job.visits().select("serial"), [("E",)])
 
 
+def test_a_stray_arrival_time_does_not_move_the_clock_but_an_outage_does(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "in", "tag_reads"), DailyClose(spark, f"{tmp_path}/job")
+    strays = [read(n, "X", "2016-01-01 09:00", received_at="2030-01-01") for n in (1, 2)]
+    inbox.deliver([read(3, "A", "2016-01-01 09:00", "Sold"), strays[0]])
+    inbox.deliver([strays[1]])
+    inbox.deliver([read(4, "B", "2016-01-03 09:00", "Sold")])
+    assert_rows(job.catch_up(inbox.stream).select("day"), [(date(2016, 1, 1),)])
+
+    after_outage = [read(n, str(n), "2016-06-01 09:00") for n in range(10, 200)]
+    assert job.catch_up(inbox.deliver(after_outage)).count() == 2
+    assert_rows(job.misdated_reads().select("read_id"), [(1,), (2,)])
+    assert job.late_reads().isEmpty()
+
+
 def test_each_month_is_learned_once(spark, awkward, awkward_dir, tmp_path, monkeypatch):
     examples = brute.finite(awkward["conversion_history"])
     months = [
