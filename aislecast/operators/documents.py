@@ -1,12 +1,22 @@
 """Check and profile a JSON dump of snapshots, given as rows with the text ``doc``."""
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from aislecast.functions import json_members
 from aislecast.functions.json_values import json_int, json_string, json_type
 from aislecast.functions.parsing import evaluated_once, iso_instant
 from aislecast.operators.measuring import measure
 
+cloudpickle.register_pickle_by_value(json_members)
+
 OK = "ok"
 SNAPSHOT_COLUMNS = ("ts", "group_id", "serial", "zone", "item_group", "status")
 
@@ -17,7 +27,16 @@ _DOCUMENT = (
     "status: struct<value: variant>>>"
 )
 
-# Walks down nested objects. The JSON parser itself refuses more than 1000 levels.
+# The members that must be strings, by the column that they become.
+_TEXTS = {
+    "time": "time",
+    "serial": "value.serialNumber",
+    "zone": "value.zone.value.name",
+    "item_group": "value.sGroup.value",
+    "status": "value.status.value",
+}
+
+# Walks down nested objects. Deeper ones than these are beyond Spark's parser, and read apart.
 _MEMBERS = """
     WITH RECURSIVE members (shape_id, n_docs, path, member) MAX RECURSION LEVEL 1002 AS (
         SELECT shape_id, n_docs, CAST(NULL AS string), example FROM {shapes}
@@ -35,24 +54,20 @@ def check_documents(docs: DataFrame) -> DataFrame:
 
     A leaf that is missing or of the wrong type is null and does not condemn the document.
     """
-    timed = _with_parsed_object(docs, _DOCUMENT).withColumn(
-        "ts", evaluated_once(iso_instant(json_string(F.col("parsed.time"))))
-    )
+    texts = [json_string(F.col(f"parsed.{path}")).alias(name) for name, path in _TEXTS.items()]
+    has_value = F.col("parsed.value").isNotNull().alias("has_value")
+    leaves = F.struct(has_value, json_int(F.col("parsed.value.groupId")).alias("group_id"), *texts)
+    leaves = F.when(F.col("parsed").isNotNull(), leaves).otherwise(_leaves_of_refused())
+    read = _with_parsed_object(docs, _DOCUMENT).withColumn("leaves", evaluated_once(leaves))
+    timed = read.withColumn("ts", evaluated_once(iso_instant(F.col("leaves.time"))))
     judged = timed.withColumn(
         "verdict",
-        F.when(F.col("parsed").isNull(), "not_object")
+        F.when(F.col("leaves.has_value").isNull(), "not_object")
         .when(F.col("ts").isNull(), "bad_time")
-        .when(F.col("parsed.value").isNull(), "no_value")
+        .when(~F.col("leaves.has_value"), "no_value")
         .otherwise(OK),
     )
-    values = (
-        F.col("ts"),
-        json_int(F.col("parsed.value.groupId")),
-        json_string(F.col("parsed.value.serialNumber")),
-        json_string(F.col("parsed.value.zone.value.name")),
-        json_string(F.col("parsed.value.sGroup.value")),
-        json_string(F.col("parsed.value.status.value")),
-    )
+    values = [F.col("ts"), *[F.col("leaves")[name] for name in SNAPSHOT_COLUMNS[1:]]]
     is_ok = F.col("verdict") == OK
     return judged.select(
         *docs.columns,
@@ -67,17 +82,18 @@ def profile_fields(docs: DataFrame) -> DataFrame:
     Documents with the same members and types have the same shape. They are counted per shape
     first, and only one example of each shape is walked.
     """
-    objects = _with_parsed_object(docs, "variant").select("parsed").dropna()
-    counted = objects.groupBy(F.schema_of_variant("parsed")).agg(
+    objects = _with_parsed_object(docs, "variant").withColumn("listed", _members_of_refused())
+    counted = objects.groupBy(F.schema_of_variant("parsed").alias("shape"), "listed").agg(
         F.count("*").alias("n_docs"), F.any_value("parsed").alias("example")
     )
     shapes = measure(
-        counted.select(F.monotonically_increasing_id().alias("shape_id"), "n_docs", "example"),
-        total=F.sum("n_docs"),
+        counted.drop("shape").withColumn("shape_id", F.monotonically_increasing_id()),
+        total=F.expr("sum(n_docs) FILTER (WHERE example IS NOT NULL OR listed IS NOT NULL)"),
     )
     members = docs.sparkSession.sql(_MEMBERS, shapes=shapes.rows).dropna(subset="path")
+    typed = members.withColumn("json_type", json_type(F.col("member"))).drop("member")
     # A name with a dot can spell the same path as two nested names; the document counts once.
-    typed = members.withColumn("json_type", json_type(F.col("member"))).drop("member").distinct()
+    typed = typed.union(shapes.rows.select("shape_id", "n_docs", F.inline("listed"))).distinct()
     profile = typed.groupBy("path", "json_type").agg(F.sum("n_docs").alias("n_docs"))
     return profile.withColumn("share", F.col("n_docs") / F.lit(shapes.statistics["total"]))
 
@@ -91,8 +107,49 @@ def _with_parsed_object(docs: DataFrame, as_type: str) -> DataFrame:
     """
     text, mark = F.col("doc"), F.xxhash64("doc")
     wrapped = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
-    pair = F.try_parse_json(F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), wrapped))
+    pair = F.try_parse_json(F.when(_opens_object(), wrapped))
     is_whole = F.try_variant_get("pair", "$[1]", "long") == mark
     parsed = F.when(is_whole, F.try_variant_get("pair", "$[0]", as_type))
     paired = docs.withColumn("pair", evaluated_once(pair))
     return paired.select(*docs.columns, evaluated_once(parsed).alias("parsed"))
+
+
+def _opens_object() -> Column:
+    return F.ltrim("doc", F.lit(" \t\r\n")).startswith("{")
+
+
+def _leaves_of_refused() -> Column:
+    paths = [tuple(path.split(".")) for path in _TEXTS.values()]
+
+    def leaves(text: str) -> tuple | None:
+        members = json_members.members_of(text, max_depth=max(map(len, paths)))
+        if members is None:
+            return None
+        found = {(path, kind): literal for path, kind, literal in members}
+        number = found.get((("value", "groupId"), "number"), "")
+        is_int = re.fullmatch("-?[0-9]{1,10}", number) and -(2**31) <= int(number) < 2**31
+        strings = (found.get((path, "string")) for path in paths)
+        texts = [literal and json_members.unquoted(literal) for literal in strings]
+        return ((("value",), "object") in found, int(number) if is_int else None, *texts)
+
+    strings = ", ".join(f"{name}: string" for name in _TEXTS)
+    return _read_again(leaves, f"struct<has_value: boolean, group_id: int, {strings}>")
+
+
+def _members_of_refused() -> Column:
+    def listed(text: str) -> list[tuple] | None:
+        members = json_members.members_of(text)
+        return members and [(".".join(path), kind) for path, kind, _ in members]
+
+    return _read_again(listed, "array<struct<path: string, json_type: string>>")
+
+
+def _read_again(read: Callable[[str], object], as_type: str) -> Column:
+    """Apply ``read`` to the would-be objects that Spark refused. No other text leaves the JVM."""
+    kind = to_arrow_type(DataType.fromDDL(as_type))
+
+    def read_all(texts: pa.Array) -> pa.Array:
+        return pa.array([t and read(t.decode(errors="replace")) for t in texts.to_pylist()], kind)
+
+    refused = F.when(F.col("parsed").isNull() & _opens_object(), F.col("doc").cast("binary"))
+    return F.arrow_udf(read_all, as_type)(refused)
