@@ -14,13 +14,15 @@ from aislecast.incremental.conversion_table import ConversionTable
 from aislecast.incremental.item_table import ItemLifecycles
 from aislecast.incremental.ledger import Ledger
 from aislecast.jobs import chains, conversion_training, extraction, forecasting, zone_training
+from aislecast.jobs.promotion import promote_conversion_model
+from aislecast.jobs.table_training import train_table_model
 from aislecast.learning.models import CONVERSION_MODEL, load_model
 from aislecast.operators.cleaning import CleaningRules
 from aislecast.plans.catalog import PLANS
 from aislecast.session import build_session
 from aislecast.sources.log_files import stream_log_files
 from aislecast.sources.snapshots import SnapshotSource, read_dump_files
-from aislecast.sources.tables import read_parquet, stream_parquet
+from aislecast.sources.tables import read_input, stream_parquet
 from aislecast.streaming.daily_close import DailyClose
 from aislecast.streaming.log_ingest import LogIngest
 from aislecast.streaming.models import ForecastService, MonthlyLearning
@@ -43,7 +45,7 @@ _STREAMS = {
 OPTIONS = {
     "--logs": dict(nargs="+", required=True, help="text log files, folders or patterns"),
     "--snapshots": dict(nargs="+", required=True, help="snapshot files or folders"),
-    "--format": dict(help="the snapshots' file format (default: parquet)"),
+    "--format": dict(help="a file format (default: parquet), or 'dump' for what load-dump wrote"),
     "--features": dict(nargs="+", required=True, help="saved feature folders"),
     "--docs": dict(nargs="+", required=True, help="text files with one JSON document per line"),
     "--reads": dict(nargs="+", required=True, help="Parquet files of the typed feed"),
@@ -67,6 +69,12 @@ OPTIONS = {
     "--single-file": dict(action="store_true", help="write the features as one file"),
     "--iterations": dict(type=int, help="the most iterations of gradient descent"),
     "--step": dict(type=float, help="the first step size of gradient descent"),
+    "--label": dict(help="the numeric column to predict (default: the last)"),
+    "--fields": dict(nargs="+", help="the feature columns (default: all others)"),
+    "--min-share": dict(type=float, help="zones and groups with a smaller share are pooled"),
+    "--zone": dict(help="give the series of this zone only"),
+    "--days-ahead": dict(type=int, help="the number of days to forecast"),
+    "--silence-days": dict(type=int, help="an item unseen for so long is no longer stock"),
     "--seed": dict(type=int, required=True, help="the seed of the random splits"),
     "--repeats": dict(type=int, help="the number of splits"),
     "--min-rows": dict(type=int, help="a zone needs more rows than this"),
@@ -91,15 +99,20 @@ def _load_dump(spark: SparkSession, docs: list[str], output: str) -> None:
     extraction.load_snapshot_dump(read_dump_files(spark, docs), output)
 
 
+def _extract_dump(spark: SparkSession, docs: list[str], **options) -> None:
+    """Count the items sold per zone and day in a JSON dump, and set broken documents aside."""
+    extraction.extract_dump_features(read_dump_files(spark, docs), **options)
+
+
 def _merge_items(spark: SparkSession, reads: list[str], delivery: str, work_folder: str) -> None:
     """Merge a delivery of reads into the stored item table."""
-    delivered = read_parquet(spark, reads, schemas.TAG_READS)
+    delivered = read_input(spark, reads, schemas.TAG_READS)
     ItemLifecycles(spark, work_folder).merge_delivery(delivery, delivered)
 
 
 def _refresh_rates(spark: SparkSession, reads: list[str], delivery: str, work_folder: str) -> None:
     """Bring the stored conversion rates up to date with a delivery of reads."""
-    delivered = read_parquet(spark, reads, schemas.TAG_READS)
+    delivered = read_input(spark, reads, schemas.TAG_READS)
     ConversionTable(Ledger(spark, work_folder)).refresh(delivery, delivered)
 
 
@@ -115,7 +128,7 @@ def _forecast_one(spark: SparkSession, request: list[str], **options) -> None:
 
 def _forecast_table(spark: SparkSession, requests: str, **options) -> None:
     """Answer a table of forecast requests."""
-    table = read_parquet(spark, requests, schemas.FORECAST_REQUESTS)
+    table = read_input(spark, requests, schemas.FORECAST_REQUESTS)
     forecasting.answer_requests(spark, requests=table, **options)
 
 
@@ -124,6 +137,8 @@ def _stream(
 ) -> None:
     """Run a streaming job until it has caught up, or keep it running."""
     job, schema = _STREAMS[name]
+    if limit and job.needs_whole_deliveries:
+        raise BadInputError(f"{name} needs whole deliveries, so it takes no --files-per-batch")
     if schema is None:
         arriving = stream_log_files(spark, inbox, **limit)
     else:
@@ -155,13 +170,19 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
         f"{_SNAPSHOTS} --sold-only --output --text-output",
     ),
     "load-dump": (_load_dump, "--docs --output"),
+    "extract-dump": (_extract_dump, "--docs --start --end --group-id --output --text-output"),
     "train": (
         conversion_training.train_conversion_model,
         "--features --model-folder --iterations --step",
     ),
     "train-converged": (conversion_training.train_converged_model, "--features --model-folder"),
     "train-stores": (conversion_training.train_store_models, "--features --model-folder"),
-    "train-tree": (conversion_training.train_tree_model, "--features --model-folder"),
+    "train-tree": (conversion_training.train_tree_model, "--features --model-folder --min-share"),
+    "train-table": (
+        train_table_model,
+        "--features --model-folder --label --fields --iterations --step",
+    ),
+    "promote": (promote_conversion_model, "--features --model-folder --output"),
     "retrain": (
         conversion_training.retrain_conversion_model,
         "--features --old-folder --new-folder --iterations --step",
@@ -169,12 +190,17 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "clean-zones": (zone_training.clean_zone_features, f"--features --output {_RULES}"),
     "train-zones": (zone_training.train_zone_model, f"--features --output {_RULES}"),
     "report-zones": (zone_training.report_zone_errors, f"--features --output {_RULES}"),
+    "diagnose-zones": (zone_training.diagnose_zone_model, f"--features --output --zone {_RULES}"),
     "validate-zones": (
         zone_training.validate_zone_model,
         f"--features --output --seed --repeats {_RULES}",
     ),
     "forecast": (_forecast_one, f"--request {_FORECAST}"),
     "forecast-table": (_forecast_table, f"--requests {_FORECAST}"),
+    "forecast-stock": (
+        forecasting.forecast_stock_sales,
+        "--reads --model-folder --model-name --output --days-ahead --silence-days",
+    ),
     "logs-to-forecast": (
         chains.logs_to_forecast,
         "--logs --work-folder --first-day --last-day --strict",

@@ -1,6 +1,9 @@
 """What a job raises when its input cannot be used."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 class BadInputError(ValueError):
@@ -12,3 +15,10 @@ def fail_on_any(problems: DataFrame, description: str) -> None:
     example = problems.first()
     if example is not None:
         raise BadInputError(f"{description}, for example {example.asDict()}")
+
+
+def require_columns(found: StructType, names: Iterable[str], description: str) -> None:
+    """Raise unless a table has all the named columns. As in Spark, case does not matter."""
+    present = {name.lower() for name in found.names}
+    if missing := [name for name in names if name.lower() not in present]:
+        raise BadInputError(f"{description} lacks the columns {missing}; it has {found.names}")

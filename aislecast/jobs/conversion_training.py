@@ -16,19 +16,19 @@ from aislecast.learning.models import (
 )
 from aislecast.learning.moments import Moments
 from aislecast.learning.solvers import DEPLOYED, Descent, LeastSquares
-from aislecast.learning.tree import TreeModel, fit_tree
+from aislecast.learning.tree import MIN_SHARE, TreeModel, fit_tree
 from aislecast.learning.validation import TRAIN, side_by_latest_month
 from aislecast.learning.vocabulary import FEATURE
 from aislecast.operators.cleaning import labelled
 from aislecast.operators.joins import lookup
 from aislecast.schemas import CONVERSION_FEATURES, CONVERSION_FIELDS
 from aislecast.sources.folders import Paths
-from aislecast.sources.tables import read_parquet
+from aislecast.sources.tables import read_input
 
 
 def read_examples(spark: SparkSession, features: Paths) -> DataFrame:
     """The saved conversion features that have a usable label."""
-    return labelled(read_parquet(spark, features, CONVERSION_FEATURES))
+    return labelled(read_input(spark, features, CONVERSION_FEATURES))
 
 
 def train_conversion_model(
@@ -86,13 +86,15 @@ def train_store_models(
     return read_all_weights(spark, model_folder).select(store_id, *FEATURE, "weight", "iterations")
 
 
-def train_tree_model(spark: SparkSession, features: Paths, model_folder: str) -> DataFrame:
+def train_tree_model(
+    spark: SparkSession, features: Paths, model_folder: str, *, min_share: float = MIN_SHARE
+) -> DataFrame:
     """Fit a regression tree to the conversion rates of all but the latest month.
 
     Returns every row with its side and prediction. With no earlier month, nothing is saved.
     """
     sides = side_by_latest_month(read_examples(spark, features))
-    tree = fit_tree(sides.where(F.col("side") == TRAIN))
+    tree = fit_tree(sides.where(F.col("side") == TRAIN), min_share)
     if tree is None:
         return sides.limit(0).withColumn("prediction", F.lit(None).cast("double"))
     tree.save(model_folder)

@@ -7,16 +7,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislecast.errors import fail_on_any
+from aislecast.errors import fail_on_any, require_columns
 from aislecast.functions.dates import utc_day
 from aislecast.operators import documents, snapshots
 from aislecast.operators.conversion import rate_features
 from aislecast.operators.items import LOG_ORDER, fold_items
 from aislecast.operators.read_logs import STANDARD_LAYOUT, LogLayout
 from aislecast.session import preferred_settings
-from aislecast.sources.folders import Paths
+from aislecast.sources.folders import Paths, temporary_folder
 from aislecast.sources.log_files import TextLogs, scan_log_files
-from aislecast.sources.snapshots import SnapshotSource
+from aislecast.sources.snapshots import SnapshotSource, as_snapshots
 from aislecast.sources.tables import read_parquet, write_parquet
 from aislecast.sources.text_export import write_text
 
@@ -40,12 +40,13 @@ def extract_conversion_features(
     Writes ``quarantine``, the bad lines with their reasons, and ``features``, which is returned.
     With ``strict``, any bad line stops the job once the quarantine has been written.
     """
-    files = TextLogs(scan_log_files(spark, logs), layout)
-    quarantine = write_parquet(files.rejects(), f"{output}/quarantine")
-    if strict:
-        fail_on_any(quarantine, f"the logs have bad lines, listed in {output}/quarantine")
-    features = rate_features(fold_items(files.reads(), LOG_ORDER))
-    return write_parquet(features, f"{output}/features", single_file)
+    with temporary_folder(spark) as folder:
+        files = TextLogs(scan_log_files(spark, logs), layout, folder)
+        quarantine = write_parquet(files.rejects(), f"{output}/quarantine")
+        if strict:
+            fail_on_any(quarantine, f"the logs have bad lines, listed in {output}/quarantine")
+        features = rate_features(fold_items(files.reads(), LOG_ORDER))
+        return write_parquet(features, f"{output}/features", single_file)
 
 
 @dataclass(frozen=True)
@@ -75,17 +76,29 @@ def extract_zone_features(
     With ``text_output``, the features are also written there as one text file.
     """
     flat = snapshots.flatten(source.read(spark), start, end, group_id, sold_only)
-    sales = write_parquet(snapshots.zone_sales(flat, ["item_group"]), f"{output}/group_sales")
-    features = write_parquet(snapshots.sales_features(sales), f"{output}/features")
-    if text_output is not None:
-        write_text(features, text_output, single_file=True)
-
     variant = snapshots.SOLD_ONLY if sold_only else snapshots.ALL_STATUS
-    counts = snapshots.stage_counts(sales.withColumn("variant", F.lit(variant)), [variant])
-    counts = write_parquet(counts, f"{output}/stage_counts")
-    if _log.isEnabledFor(logging.INFO):
-        _log.info("rows per stage: %s", {row.stage: row.n_rows for row in counts.collect()})
-    return ZoneExtraction(features, sales, counts)
+    return _save_zone_features(flat, variant, output, text_output)
+
+
+def extract_dump_features(
+    docs: DataFrame,
+    output: str,
+    *,
+    start: date | datetime | None = None,
+    end: date | datetime | None = None,
+    group_id: int = snapshots.MERCHANDISE,
+    text_output: str | None = None,
+) -> ZoneExtraction:
+    """Count the items finally sold per zone and day, straight from a JSON dump of snapshots.
+
+    Writes ``documents`` as ``load_snapshot_dump`` does, quarantine included, and then the tables
+    of ``extract_zone_features``. The stage counts also have the documents of each verdict.
+    """
+    require_columns(docs.schema, ["doc_id", "doc"], "the dump")
+    loaded = load_snapshot_dump(docs, f"{output}/documents")
+    flat = snapshots.flatten(as_snapshots(loaded), start, end, group_id)
+    verdicts = loaded.groupBy(F.concat(F.lit("documents_"), "verdict").alias("stage")).count()
+    return _save_zone_features(flat, snapshots.ALL_STATUS, output, text_output, verdicts)
 
 
 def load_snapshot_dump(docs: DataFrame, output: str) -> DataFrame:
@@ -94,6 +107,7 @@ def load_snapshot_dump(docs: DataFrame, output: str) -> DataFrame:
     ``verdict=ok`` is the table of snapshots. It is sorted by time, so a query on a time range
     skips the rest. The other verdicts are the quarantine, and only they keep their text.
     """
+    require_columns(docs.schema, ["doc"], "the dump")
     spark = docs.sparkSession
     checked = documents.check_documents(docs).withColumns(
         {
@@ -105,3 +119,24 @@ def load_snapshot_dump(docs: DataFrame, output: str) -> DataFrame:
     with preferred_settings(spark, _PRUNABLE_INSTANTS):
         writer.partitionBy("verdict", "month").parquet(output)
     return read_parquet(spark, output, checked.schema)
+
+
+def _save_zone_features(
+    flat: DataFrame,
+    variant: str,
+    output: str,
+    text_output: str | None,
+    earlier_stages: DataFrame | None = None,
+) -> ZoneExtraction:
+    sales = write_parquet(snapshots.zone_sales(flat, ["item_group"]), f"{output}/group_sales")
+    features = write_parquet(snapshots.sales_features(sales), f"{output}/features")
+    if text_output is not None:
+        write_text(features, text_output, single_file=True)
+
+    counts = snapshots.stage_counts(sales.withColumn("variant", F.lit(variant)), [variant])
+    if earlier_stages is not None:
+        counts = counts.union(earlier_stages.select(F.lit(variant), "stage", "count"))
+    counts = write_parquet(counts, f"{output}/stage_counts")
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("rows per stage: %s", {row.stage: row.n_rows for row in counts.collect()})
+    return ZoneExtraction(features, sales, counts)

@@ -1,15 +1,21 @@
-"""Answer forecast requests with a saved conversion model."""
+"""Forecasts from a saved conversion model: rates on request, and sales of the present stock."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislecast.errors import fail_on_any
+from aislecast.functions.dates import calendar_features
 from aislecast.learning.forecasting import FORECAST_ORDER, forecast, request_problems
 from aislecast.learning.models import CONVERSION_MODEL, load_model
+from aislecast.operators.items import items_from_feed
 from aislecast.operators.requests import normalize, single_request
-from aislecast.sources.tables import write_parquet
+from aislecast.operators.stock import current_stock, sell_down
+from aislecast.schemas import TAG_READS
+from aislecast.sources.folders import Paths
+from aislecast.sources.tables import read_input, write_parquet
 from aislecast.sources.text_export import write_text
 
 
@@ -52,3 +58,29 @@ def answer_requests(
     if text_output is not None:
         write_text(rows, text_output, order_by=FORECAST_ORDER)
     return Answers(rows, problems)
+
+
+def forecast_stock_sales(
+    spark: SparkSession,
+    reads: Paths,
+    model_folder: str,
+    output: str,
+    *,
+    days_ahead: int = 7,
+    silence_days: int = 14,
+    model_name: str | int = CONVERSION_MODEL,
+) -> DataFrame:
+    """Forecast how much of today's stock will be sold, and be left, on each of the next days.
+
+    Today is the feed's last day. The model's rates are clipped to between 0 and 1, and nothing is
+    restocked. Writes ``output``, which is returned.
+    """
+    if days_ahead < 1:
+        raise ValueError("days_ahead must be at least 1")
+    model = load_model(spark, model_folder, model_name)
+    stock = current_stock(items_from_feed(read_input(spark, reads, TAG_READS)), silence_days)
+    days = F.sequence(F.date_add("today", 1), F.date_add("today", days_ahead))
+    cells = stock.withColumn("day", F.explode(days)).select("*", *calendar_features("day"))
+    prediction = F.col("prediction")
+    rate = F.when(prediction < 0, 0.0).when(prediction > 1, 1.0).otherwise(prediction)
+    return write_parquet(sell_down(model.predict(cells).withColumn("rate", rate)), output)

@@ -11,11 +11,16 @@ from aislecast.learning.moments import Moments
 from aislecast.learning.solvers import FULL, HOLDOUT, Descent
 from aislecast.learning.validation import RepeatedHoldout
 from aislecast.operators.cleaning import DEFAULT_RULES, CleaningRules, ZoneCleaning
-from aislecast.operators.evaluation import errors_by_scope, relative_summary
-from aislecast.operators.histograms import histogram
+from aislecast.operators.evaluation import (
+    EVERY_ZONE,
+    errors_by_scope,
+    prediction_series,
+    relative_summary,
+)
+from aislecast.operators.histograms import fit_charts, histogram
 from aislecast.schemas import ZONE_FEATURES, ZONE_FIELDS
 from aislecast.sources.folders import Paths
-from aislecast.sources.tables import one_row, read_parquet, write_parquet
+from aislecast.sources.tables import one_row, read_input, write_parquet
 
 _log = logging.getLogger(__name__)
 
@@ -24,7 +29,7 @@ def cleaning_of(
     spark: SparkSession, features: Paths, rules: CleaningRules = DEFAULT_RULES
 ) -> ZoneCleaning:
     """The saved features of any number of months, as one table under the cleaning rules."""
-    return ZoneCleaning(read_parquet(spark, features, ZONE_FEATURES), rules)
+    return ZoneCleaning(read_input(spark, features, ZONE_FEATURES), rules)
 
 
 def clean_zone_features(
@@ -89,6 +94,46 @@ def report_zone_errors(
     return ZoneTraining(model, predictions, errors)
 
 
+@dataclass(frozen=True)
+class ZoneDiagnostics:
+    """The tables of a diagnosis, each in the subfolder of the same name."""
+
+    predictions: DataFrame
+    charts: DataFrame
+    bin_edges: DataFrame
+
+
+def diagnose_zone_model(
+    spark: SparkSession,
+    features: Paths,
+    output: str,
+    *,
+    zone: str | None | object = EVERY_ZONE,
+    rules: CleaningRules = DEFAULT_RULES,
+    descent: Descent = FULL,
+) -> ZoneDiagnostics:
+    """Fit the zone model and chart its own predictions, to see how it misses.
+
+    Writes ``model``, ``predictions``, ``bin_edges`` and ``charts``. The charts are ``residuals``,
+    a histogram; ``scatter``, actual against predicted on a grid; and ``series``, the rows of every
+    zone, or of the one given, in date order.
+    """
+    _, predictions = _fit(cleaning_of(spark, features, rules), descent, output)
+    predictions = write_parquet(predictions, f"{output}/predictions")
+    cells, edges = fit_charts(predictions)
+    series = prediction_series(predictions, zone).selectExpr(
+        "'series' AS chart",
+        "zone",
+        "row_no AS x",
+        "int(NULL) AS y",
+        "1L AS n_rows",
+        "actual AS mean_actual",
+        "predicted AS mean_predicted",
+    )
+    charts = write_parquet(series.unionByName(cells, allowMissingColumns=True), f"{output}/charts")
+    return ZoneDiagnostics(predictions, charts, write_parquet(edges, f"{output}/bin_edges"))
+
+
 @dataclass(frozen=True)
 class ZoneValidation:
     """The hold-out splits row by row, and what they add up to."""

@@ -36,7 +36,8 @@ def add_weights(
     scored, terms = weights.attach(rows, fields)
     if unseen_weight is not None:
         terms = [F.coalesce(term, F.lit(unseen_weight)) for term in terms]
-    return scored.withColumn("prediction", sum(terms, F.col("prediction"))).select(*rows.columns)
+    scored = scored.withColumn("prediction", sum(terms, F.col("prediction")))
+    return scored.select([f"`{name}`" for name in rows.columns])
 
 
 class FittedModels:
@@ -56,7 +57,7 @@ class FittedModels:
         weights = FeatureLookup(self.table, "weight", per_model=True)
         return add_weights(rows, weights, self.fields, unseen_weight)
 
-    def save(self, folder: str, scale: LabelScale = PLAIN) -> None:
+    def save(self, folder: str, scale: LabelScale = PLAIN, label: str = "label") -> None:
         """Write a new model folder. It appears with both its tables or not at all."""
         rows = self.table.rows.withColumn("model", F.col("model").cast("string"))
         models = rows.where(is_intercept()).select(
@@ -66,6 +67,8 @@ class FittedModels:
             F.lit(float(scale.mean)).alias("label_mean"),
             F.lit(float(scale.std)).alias("label_std"),
             "iterations",
+            F.lit(label).alias("label_column"),
+            F.lit(list(self.fields)).alias("feature_columns"),
         )
         entries = self.table.narrowed_to(rows.where(~is_intercept()))
         # In sorted files, loading one model of many skips the row groups of the others.
@@ -87,6 +90,7 @@ class LinearModel:
     intercept: float | None
     scale: LabelScale = PLAIN
     iterations: int | None = None
+    label: str = "label"
 
     def predict(self, rows: DataFrame, unseen_weight: float | None = None) -> DataFrame:
         """Add ``prediction`` in model units, unclipped. By default an unseen value gives null."""
@@ -96,7 +100,7 @@ class LinearModel:
     def score(self, features: DataFrame) -> DataFrame:
         """Predict, and add ``actual`` (the label) beside ``predicted``, both in label units."""
         return self.predict(features).withColumns(
-            {"actual": F.col("label"), "predicted": self.scale.undo(F.col("prediction"))}
+            {"actual": F.col(f"`{self.label}`"), "predicted": self.scale.undo(F.col("prediction"))}
         )
 
     def score_encoded(self, points: DataFrame) -> DataFrame:
@@ -167,9 +171,18 @@ def load_model(spark: SparkSession, folder: str, name: str | int) -> LinearModel
     if saved is None:
         return LinearModel(name, (), weights, None)
     found = weights.statistics["fields"]
-    fields = tuple(field for field in dict.fromkeys([*CONVERSION_FIELDS, *found]) if field in found)
+    order = dict.fromkeys([*(saved.feature_columns or CONVERSION_FIELDS), *found])
+    fields, label = tuple(field for field in order if field in found), saved.label_column or "label"
     scale = LabelScale(saved.label_scale, saved.label_mean, saved.label_std)
-    return LinearModel(name, fields, weights, saved.intercept, scale, saved.iterations)
+    return LinearModel(name, fields, weights, saved.intercept, scale, saved.iterations, label)
+
+
+def copy_model(spark: SparkSession, folder: str, name: str, new_folder: str) -> None:
+    """Write a new model folder that holds just the named model, unchanged."""
+    with publishing(spark, new_folder) as draft:
+        for table in ("saved_models", "saved_weights"):
+            own = read_table(spark, folder, table).where(F.col("model") == name)
+            own.write.parquet(table_path(draft, table))
 
 
 def read_all_weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ same splits. Rare zones and groups share one code, which bounds the vocabulary w
 of the data and gives unseen values a place in the tree.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -18,21 +19,32 @@ from aislecast.operators.measuring import Measured, checkpoint, measure
 from aislecast.schemas import CALENDAR_FIELDS, CONVERSION_FIELDS
 from aislecast.session import tasks_for
 from aislecast.sources.folders import publishing
-from aislecast.sources.tables import read_parquet
+from aislecast.sources.tables import one_row, read_parquet
 
 MAX_DEPTH = 8
-# A value needs this share of the rows for a code of its own, so codes fit into MAX_DEPTH bits.
-_MIN_SHARE = 0.005
+MIN_SHARE = 0.005
 _CODED_FIELDS = ("zone", "item_group")
 _VOCABULARY = "field string, value string, is_pool boolean, code int, mean double"
+_GROWTH = "growth string, min_share double"
+_ZONE_BITS = [f"zone_bit_{bit}" for bit in range(MAX_DEPTH)]
+# The columns that a tree may split on, in the order in which they are tried.
+GROWTHS = {
+    "all fields": [*CALENDAR_FIELDS, "zone_code", "item_group_code"],
+    "all fields, zones by bits": [*CALENDAR_FIELDS, *_ZONE_BITS, "item_group_code"],
+    "zones only": _ZONE_BITS,
+}
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree with the codes of its zones and groups."""
+    """A fitted tree with the codes of its zones and groups, and how it was grown."""
 
     vocabulary: Measured
     stages: PipelineModel
+    growth: str
+    min_share: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``: the mean training label of the row's leaf, never null."""
@@ -40,32 +52,39 @@ class TreeModel:
         return scored.select(*rows.columns, F.col("prediction").alias("prediction", metadata={}))
 
     def save(self, folder: str) -> None:
-        """Write the tree and its vocabulary to a new folder."""
-        with publishing(self.vocabulary.rows.sparkSession, folder) as draft:
+        """Write the tree, its vocabulary and how it was grown to a new folder."""
+        spark = self.vocabulary.rows.sparkSession
+        with publishing(spark, folder) as draft:
             self.vocabulary.rows.write.parquet(f"{draft}/vocabulary")
             self.stages.save(f"{draft}/tree")
+            facts = {"growth": F.lit(self.growth), "min_share": F.lit(float(self.min_share))}
+            one_row(spark).withColumns(facts).write.parquet(f"{draft}/growth")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
         """Read a saved tree."""
         vocabulary = _measured(read_parquet(spark, f"{folder}/vocabulary", _VOCABULARY))
-        return cls(vocabulary, PipelineModel.load(f"{folder}/tree"))
+        facts = read_parquet(spark, f"{folder}/growth", _GROWTH).first()
+        return cls(vocabulary, PipelineModel.load(f"{folder}/tree"), *facts)
 
 
-def fit_tree(examples: DataFrame) -> TreeModel | None:
+def fit_tree(examples: DataFrame, min_share: float = MIN_SHARE) -> TreeModel | None:
     """Fit a tree whose training error is at most that of each zone's mean; None without rows.
 
-    Greedy splitting can use up its depth before it has told all zones apart. If that leaves it
-    worse than the zone means, the tree is grown on the bits of the zone code instead. Codes are
-    in order of the mean label, so those splits always separate zones with different means.
+    Zones and groups with under ``min_share`` of the rows are pooled. Greedy splitting can use up
+    its depth before it has told all zones apart. If that leaves it worse than the zone means, the
+    next of ``GROWTHS`` is tried, with a warning. The last cannot fail: codes are in order of the
+    mean label, so splits on their bits always separate zones with different means.
     """
+    if min_share * (2**MAX_DEPTH - 1) < 1:
+        raise ValueError(f"min_share must be at least 1/{2**MAX_DEPTH - 1}, for codes to fit")
     merged = examples.groupBy(*CONVERSION_FIELDS).agg(
         F.count("*").alias("n"), F.avg("label").alias("label")
     )
     cells = measure(merged, total=F.sum("n"))
     if cells.n_rows == 0:
         return None
-    vocabulary = _measured(_rank_values(cells.rows, cells.statistics["total"]))
+    vocabulary = _measured(_rank_values(cells.rows, min_share * cells.statistics["total"]))
     # MLlib samples rows to find thresholds; a fixed layout makes that repeatable.
     tasks = tasks_for(examples.sparkSession, cells.n_rows, rows_per_task=10_000)
     spread = cells.rows.repartition(tasks, *CONVERSION_FIELDS)
@@ -75,20 +94,22 @@ def fit_tree(examples: DataFrame) -> TreeModel | None:
         # MLlib wants at least two rows; a second copy changes no mean.
         coded = coded.union(coded)
 
-    stages = _grow(coded, [*CALENDAR_FIELDS, *[f"{name}_code" for name in _CODED_FIELDS]])
     errors = [F.expr(f"sum(n * pow(label - {guess}, 2))") for guess in ("prediction", "zone_mean")]
-    tree_error, zone_error = stages.transform(coded).agg(*errors).first()
-    if tree_error > zone_error:
-        stages = _grow(coded, [f"zone_bit_{bit}" for bit in range(MAX_DEPTH)])
-    return TreeModel(vocabulary, stages)
+    for growth, columns in GROWTHS.items():
+        stages = _grow(coded, columns)
+        tree_error, zone_error = stages.transform(coded).agg(*errors).first()
+        if tree_error <= zone_error or columns is _ZONE_BITS:
+            break
+        _log.warning("the tree on %s is worse than the zone means; growing another", growth)
+    return TreeModel(vocabulary, stages, growth, min_share)
 
 
-def _rank_values(cells: DataFrame, n_rows: int) -> DataFrame:
+def _rank_values(cells: DataFrame, min_rows: float) -> DataFrame:
     """Code the frequent values of each field, and the pool of the rest, by their mean label."""
     sums = [F.sum("n").alias("n"), F.sum("label_sum").alias("label_sum")]
     label_sum = (F.col("n") * F.col("label")).alias("label_sum")
     values = cells.select(F.inline(features_of_row(_CODED_FIELDS)), "n", label_sum)
-    is_rare = F.col("n") < _MIN_SHARE * n_rows
+    is_rare = F.col("n") < min_rows
     pooled = (
         values.groupBy(*FEATURE)
         .agg(*sums)

@@ -4,6 +4,7 @@ Values are text, with numbers in plain decimal; null and empty text are values o
 A vocabulary grows with the number of zones, so it is kept as a table and never as a dictionary.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property, reduce
@@ -11,7 +12,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from aislecast.errors import require_columns
 from aislecast.operators.joins import lookup
 from aislecast.operators.measuring import Measured, measure
 from aislecast.operators.ordering import SlicedWindow
@@ -79,13 +82,15 @@ class FeatureLookup:
 
     def attach(self, rows: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, list[Column]]:
         """The rows with helper columns, and on them each field's entry, null if it has none."""
-        entries = []
-        for field in fields:
-            if field in CALENDAR_FIELDS and field in self._calendar:
+        require_columns(rows.schema, fields, "the table of feature rows")
+        entries, kinds = [], {own.name.lower(): own.dataType for own in rows.schema}
+        for number, field in enumerate(fields):
+            kind = kinds[field.lower()]
+            if field in CALENDAR_FIELDS and kind == IntegerType() and field in self._calendar:
                 entries.append(self._calendar[field])
                 continue
-            name = f"_{field}_{self._column}"
-            value = F.col("value").try_cast(rows.schema[field].dataType).alias(field)
+            name = f"_{self._column}_{number}"
+            value = F.col("value").try_cast(kind).alias(field)
             own = self._table.rows.where(F.col("field") == field)
             own = own.select(*self._by, value, F.col(self._column).alias(name))
             rows = lookup(rows, self._table.narrowed_to(own), [*self._by, field])
@@ -101,9 +106,12 @@ class FeatureLookup:
         entries = calendar.select(model, *FEATURE, self._column).take(_MAX_LITERALS + 1)
         if len(entries) > _MAX_LITERALS:
             return {}
+        # Any table may be trained on, so a column with a calendar's name may hold other values.
+        odd = {row.field for row in entries if not re.fullmatch("[0-9]{1,4}", row.value or "")}
         literals = defaultdict(dict)
         for name, field, value, entry in entries:
-            literals[field][name, int(value)] = f"'{entry!r}'"
+            if field not in odd:
+                literals[field][name, int(value)] = f"'{entry!r}'"
 
         names = sorted({name for name, *_ in entries})
         slot = F.array_position(F.lit(names), model).cast("int") - 1

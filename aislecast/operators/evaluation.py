@@ -138,27 +138,30 @@ def rate_errors_by_zone(scored: DataFrame) -> DataFrame:
 
 
 def prediction_series(scored: DataFrame, zone: str | None | object = EVERY_ZONE) -> DataFrame:
-    """The rows of each zone, or of one, numbered from 1 by date and ``prediction_id``."""
+    """The rows of each zone, or of one, numbered from 1 by date and id."""
     if zone is not EVERY_ZONE:
         scored = scored.where(F.col("zone").eqNullSafe(zone))
-    points = scored.select(
-        "zone",
-        "prediction_id",
-        calendar_date().alias("day"),
-        *[finite_or_null(name).alias(name) for name in ("actual", "predicted")],
-    )
-    numbered = SlicedWindow(points, "zone", ["day", "prediction_id"]).with_row_number("row_no")
-    return numbered.select("zone", "row_no", "prediction_id", "day", "actual", "predicted")
+    row_id = _id_column(scored)
+    values = [finite_or_null(name).alias(name) for name in ("actual", "predicted")]
+    points = scored.select("zone", row_id, calendar_date().alias("day"), *values)
+    numbered = SlicedWindow(points, "zone", ["day", row_id]).with_row_number("row_no")
+    return numbered.select("zone", "row_no", row_id, "day", "actual", "predicted")
 
 
 def worst_misses(scored: DataFrame, count: int = 5) -> DataFrame:
-    """The largest absolute errors of each zone; the lower ``prediction_id`` wins a tie."""
-    columns = ["prediction_id", "day", "actual", "predicted", "absolute_error"]
+    """The largest absolute errors of each zone; the lower id wins a tie."""
+    row_id = _id_column(scored)
+    columns = [row_id, "day", "actual", "predicted", "absolute_error"]
     misses = usable_errors(scored).withColumn("day", calendar_date()).select("zone", *columns)
-    worst = top_per_key(misses, ["zone"], [F.desc("absolute_error"), "prediction_id"], count)
+    worst = top_per_key(misses, ["zone"], [F.desc("absolute_error"), row_id], count)
     return worst.select("zone", "place", *columns)
 
 
+def _id_column(scored: DataFrame) -> str:
+    """Logged predictions have an id of their own; those of a new fit have their feature row's."""
+    return "prediction_id" if "prediction_id" in scored.columns else "feature_id"
+
+
 def _is_scored() -> Column:
     return is_finite("actual") & is_finite("predicted")
 

@@ -1,6 +1,6 @@
 """Equal-width bins: the data behind a chart, without bringing the points to one machine."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislecast.functions.numeric import equal_width_bin
@@ -28,6 +28,17 @@ def histogram(rows: DataFrame, value: Column, bins: int = 10) -> DataFrame:
     )
 
 
+def bin_edges(spark: SparkSession, low: float | None, high: float | None, bins: int) -> DataFrame:
+    """The edges of each bin of a scale. A constant has a single bin, and no values have none."""
+    count = 0 if low is None else bins if low < high else 1
+    low, high = low or 0.0, high or 0.0
+    return spark.range(0, count, numPartitions=1).select(
+        F.col("id").cast("int").alias("bin"),
+        (low + F.col("id") * (high - low) / bins).alias("lower_edge"),
+        (low + (F.col("id") + 1) * (high - low) / bins).alias("upper_edge"),
+    )
+
+
 def scatter_grid(rows: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
     """Count points on a square grid. Both axes share one scale, so x = y is the diagonal."""
     low, high = rows.agg(F.min(F.least(x, y)), F.max(F.greatest(x, y))).first()
@@ -35,3 +46,33 @@ def scatter_grid(rows: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
     return rows.groupBy(*cell).agg(
         F.count("*").alias("n_rows"), *[F.avg(axis).alias(f"mean_{axis}") for axis in (x, y)]
     )
+
+
+def fit_charts(scored: DataFrame, bins: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The cells of the charts ``residuals`` and ``scatter`` that hold rows, and their bin edges.
+
+    One pass finds both scales, and a second fills both charts.
+    """
+    actual, predicted = F.col("actual"), F.col("predicted")
+    residual = actual - predicted
+    ends = scored.agg(
+        F.min(residual),
+        F.max(residual),
+        F.min(F.least(actual, predicted)),
+        F.max(F.greatest(actual, predicted)),
+    ).first()
+    scales = {"residuals": ends[:2], "scatter": ends[2:]}
+
+    def cell(chart: str, x: Column, y: Column | None = None) -> Column:
+        across = equal_width_bin(x, *scales[chart], bins)
+        up = F.lit(None).cast("int") if y is None else equal_width_bin(y, *scales[chart], bins)
+        return F.struct(F.lit(chart).alias("chart"), across.alias("x"), up.alias("y"))
+
+    both = F.inline(F.array(cell("residuals", residual), cell("scatter", actual, predicted)))
+    means = [F.avg(name).alias(f"mean_{name}") for name in ("actual", "predicted")]
+    cells = scored.select(both, actual, predicted).groupBy("chart", "x", "y")
+    first, second = (
+        bin_edges(scored.sparkSession, *scale, bins).select(F.lit(chart).alias("chart"), "*")
+        for chart, scale in scales.items()
+    )
+    return cells.agg(F.count("*").alias("n_rows"), *means), first.union(second)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.dates import store_day, week_start
 from aislecast.operators.items import sold_items
+from aislecast.operators.measuring import measure
 from aislecast.operators.ordering import top_per_key
 
 
@@ -54,3 +55,35 @@ def month_end_ages(items: DataFrame) -> DataFrame:
     return present.groupBy("month_end", "zone", age.alias("age_weeks")).agg(
         F.count("*").alias("n_items"), F.sum("sold").alias("n_finally_sold")
     )
+
+
+def current_stock(items: DataFrame, silence_days: int) -> DataFrame:
+    """Per zone and group, the unsold items seen under ``silence_days`` before ``today``.
+
+    Today is the last day on which any item was read. Items are counted per last day first, so
+    that they are folded only once.
+    """
+    by_last_day = items.groupBy("zone", "item_group", store_day("last_ts").alias("last_day"))
+    unsold = F.count_if(F.col("sold") == 0).alias("n_unsold")
+    counts = measure(by_last_day.agg(unsold), today=F.max("last_day"))
+    dated = counts.rows.withColumn("today", F.lit(counts.statistics["today"]).cast("date"))
+    present = dated.where(F.datediff("today", "last_day") < silence_days).where("n_unsold > 0")
+    return present.groupBy("today", "zone", "item_group").agg(F.sum("n_unsold").alias("n_stock"))
+
+
+def sell_down(days: DataFrame) -> DataFrame:
+    """Let each day's ``rate`` sell its share of what is left of ``n_stock``.
+
+    From a day without a rate on, nothing can be said, and both expectations are null.
+    """
+    so_far = Window.partitionBy("zone", "item_group").orderBy("day")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    # Inside a struct, a null rate stays in the list and makes the product null.
+    days = days.withColumn("earlier", F.collect_list(F.struct("rate")).over(before))
+    stock, rate = F.col("n_stock").cast("double"), F.col("rate")
+    opening = F.aggregate("earlier", stock, lambda left, day: left - left * day["rate"])
+    return days.select(
+        *["day", "zone", "item_group", "n_stock", "rate"],
+        (opening * rate).alias("expected_sold"),
+        (opening - opening * rate).alias("expected_left"),
+    )

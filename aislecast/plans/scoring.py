@@ -5,17 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislecast.jobs.forecasting import answer_requests
+from aislecast.jobs.forecasting import answer_requests, forecast_stock_sales
 from aislecast.learning.forecasting import request_problems
 from aislecast.learning.models import CONVERSION_MODEL, ZONE_MODEL, load_model, load_weights
 from aislecast.learning.vocabulary import FEATURE, unseen_features
 from aislecast.operators.evaluation import rate_errors_by_zone
 from aislecast.operators.requests import normalize, with_requested_days
 from aislecast.plans.features import WITH_FEATURE_VALUES, ZONE_COLUMNS
-from aislecast.plans.feed import CALENDAR_OF_DAY, CONVERSION_FEATURES_SQL, conversion_features
+from aislecast.plans.feed import (
+    CALENDAR_OF_DAY,
+    CONVERSION_FEATURES_SQL,
+    WITH_FEED,
+    conversion_features,
+)
 from aislecast.schemas import CALENDAR_FIELDS, CONVERSION_FIELDS, ZONE_FIELDS
 from aislecast.sources.folders import scratch_folder
-from aislecast.sources.tables import read_table
+from aislecast.sources.tables import read_table, table_path
 
 LOG_ZONE_MODEL = "zone_log10"
 
@@ -206,3 +211,41 @@ FORECAST_VS_OBSERVED_CONVERSION_SQL = f"""
     )
     GROUP BY zone
 """
+
+
+def stock_sales_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the saved conversion rates to today's stock: items sold and left over the next week."""
+    reads, output = table_path(data_dir, "tag_reads"), f"{scratch_folder(spark)}/forecast"
+    return forecast_stock_sales(spark, reads, data_dir, output)
+
+
+STOCK_SALES_FORECAST_JOB_SQL = f"""{WITH_FEED},
+    stock AS (
+        SELECT today, zone, item_group, count(*) AS n_stock
+        FROM items, (SELECT max(ts)::DATE AS today FROM tag_reads)
+        WHERE sold = 0 AND today - last_ts::DATE < 14 GROUP BY ALL
+    ),
+    predicted AS (
+        SELECT day, zone, item_group, n_stock,
+               {_prediction(CONVERSION_MODEL, CONVERSION_FIELDS)} AS p
+        FROM (
+            SELECT *, {CALENDAR_OF_DAY}
+            FROM (SELECT *, today + unnest(range(1, 8))::INT AS day FROM stock)
+        ) AS r
+    ),
+    rated AS (
+        SELECT * EXCLUDE (p), CASE WHEN p < 0 THEN 0 WHEN p > 1 THEN 1 ELSE p END AS rate
+        FROM predicted
+    ),
+    opened AS (
+        SELECT *, CASE WHEN count(*) OVER earlier = count(rate) OVER earlier
+                  THEN n_stock * coalesce(product(1 - rate) OVER earlier, 1) END AS opening
+        FROM rated
+        WINDOW earlier AS (
+            PARTITION BY zone, item_group ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+        )
+    )
+    SELECT * EXCLUDE (opening), opening * rate AS expected_sold,
+           opening * (1 - rate) AS expected_left
+    FROM opened
+"""

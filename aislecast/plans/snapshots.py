@@ -4,13 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislecast.jobs.extraction import extract_zone_features, load_snapshot_dump
+from aislecast.jobs.extraction import (
+    extract_dump_features,
+    extract_zone_features,
+    load_snapshot_dump,
+)
 from aislecast.operators import documents, snapshots
 from aislecast.operators.items import reconcile_items
 from aislecast.plans.feed import CALENDAR_OF_DAY, WITH_FEED
 from aislecast.plans.inputs import FIRST_TWO_DAYS, QUARTER, feed_items, snapshot_source
 from aislecast.sources.folders import scratch_folder
-from aislecast.sources.tables import read_table
+from aislecast.sources.tables import read_table, table_path
 
 _FLAT = """
     SELECT snapshot_id, value.serialnumber AS serial, make_timestamp(epoch_us(time)) AS ts,
@@ -215,6 +219,24 @@ LOAD_SNAPSHOT_DOCS_SQL = rf"""
 """
 
 
+def docs_to_zone_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the JSON dump to the quarter's finally sold items per zone and day."""
+    docs, output = spark.read.parquet(table_path(data_dir, "snapshot_docs")), scratch_folder(spark)
+    text_output = f"{output}/features_text"
+    return extract_dump_features(docs, output, text_output=text_output, **QUARTER).features
+
+
+DOCS_TO_ZONE_FEATURES_JOB_SQL = f"""
+    SELECT {CALENDAR_OF_DAY}, zone, count(*) FILTER (status = 'Sold')::DOUBLE AS label
+    FROM (
+        SELECT max(ts)::DATE AS day, first(zone ORDER BY ts, doc_id) AS zone,
+               last(status ORDER BY ts, doc_id) AS status
+        FROM ({LOAD_SNAPSHOT_DOCS_SQL}) WHERE group_id = 3 AND {_IN_QUARTER} GROUP BY serial
+    )
+    GROUP BY day, zone
+"""
+
+
 def snapshot_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields occur in the JSON dump, with which types and how often."""
     return documents.profile_fields(read_table(spark, data_dir, "snapshot_docs"))

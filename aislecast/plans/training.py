@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.jobs import conversion_training, zone_training
 from aislecast.jobs.chains import snapshots_to_zone_report
+from aislecast.jobs.promotion import promote_conversion_model
+from aislecast.jobs.table_training import train_table_model
 from aislecast.learning import validation
 from aislecast.learning.solvers import DEPLOYED, FULL, HOLDOUT
 from aislecast.plans.inputs import (
@@ -49,6 +51,19 @@ def warm_start_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_training.retrain_conversion_model(spark, features, data_dir, folder)
 
 
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the conversion model, compare it with the saved one, and publish the better."""
+    features, output = table_path(data_dir, "conversion_history"), scratch_folder(spark)
+    return promote_conversion_model(spark, features, data_dir, output)
+
+
+def train_chosen_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit logged sales by store, zone, month and weekday, save the model and list its weights."""
+    log, folder = table_path(data_dir, "prediction_log"), f"{scratch_folder(spark)}/model"
+    fields = ["store_id", "zone", "month", "day_of_week"]
+    return train_table_model(spark, log, folder, label="actual", fields=fields).weight_table()
+
+
 def per_store_conversion_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the deployed conversion model separately for every store."""
     return conversion_training.train_store_models(spark, *_conversion_locations(spark, data_dir))
@@ -93,6 +108,12 @@ def zone_error_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_training.report_zone_errors(spark, features, output, rules=CHAIN_RULES).errors
 
 
+def zone_fit_diagnostics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the zone model and chart its residuals, its scatter and each zone's series."""
+    features, output = _zone_locations(spark, data_dir)
+    return zone_training.diagnose_zone_model(spark, features, output, rules=CHAIN_RULES).charts
+
+
 def snapshots_to_zone_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From a quarter of snapshots to a fitted zone model and its actual and predicted sales."""
     source, work_folder = snapshot_source(data_dir), scratch_folder(spark)

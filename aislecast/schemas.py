@@ -6,6 +6,9 @@ CONVERSION_FIELDS = (*ZONE_FIELDS, "item_group")
 
 CALENDAR = ", ".join(f"{field} int" for field in CALENDAR_FIELDS)
 
+# Ids and attributes that an input may go without. They then read as null.
+OPTIONAL = ("feature_id", "store_id", "snapshot_id", "doc_id", "brand", "department")
+
 # The readers' typed feed. Times are store time; rows with the same read_id are copies.
 TAG_READS = (
     "read_id bigint, serial string, ts timestamp_ntz, status string, zone string, "
@@ -26,6 +29,12 @@ SNAPSHOTS = (
 # The same documents as unchecked JSON text.
 SNAPSHOT_DOCS = "doc_id bigint, doc string"
 
+# The documents of a loaded dump, flat. Only those with the verdict "ok" have values.
+LOADED_DOCS = (
+    "doc_id bigint, verdict string, ts timestamp, group_id int, serial string, zone string, "
+    "item_group string, status string"
+)
+
 # Training rows. Freshly extracted rows have no feature_id or store_id; both then read as null.
 CONVERSION_FEATURES = (
     f"feature_id bigint, store_id bigint, {CALENDAR}, zone string, item_group string, label double"
@@ -38,7 +47,7 @@ ENCODED_POINTS = "point_id bigint, label double, positions array<int>"
 # The two tables of a model folder.
 MODELS = (
     "model string, label_scale string, intercept double, label_mean double, label_std double, "
-    "iterations int"
+    "iterations int, label_column string, feature_columns array<string>"
 )
 WEIGHTS = "model string, field string, value string, position int, weight double"
 

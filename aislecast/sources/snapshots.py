@@ -2,16 +2,36 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislecast import schemas
+from aislecast.errors import require_columns
 from aislecast.sources.folders import Paths, as_list
+from aislecast.sources.tables import read_input
+
+LOADED_DUMP = "dump"
+_FORMATS_WITH_SCHEMA = ("parquet", "orc", "avro")
+
+
+def as_snapshots(loaded: DataFrame) -> DataFrame:
+    """The good documents of a loaded dump, nested. Filters still reach the flat columns."""
+    return loaded.where("verdict = 'ok'").selectExpr(
+        "doc_id AS snapshot_id",
+        "ts AS time",
+        "struct(group_id AS groupId, serial AS serialNumber,"
+        " struct(struct(zone AS name) AS value) AS zone, struct(item_group AS value) AS sGroup,"
+        " struct(status AS value) AS status) AS value",
+    )
 
 
 @dataclass(frozen=True)
 class SnapshotSource:
-    """Where snapshots are kept: files in some format, or a connector and its options."""
+    """Where snapshots are kept: files in some format, or a connector and its options.
+
+    The format ``dump`` is a table that ``load_snapshot_dump`` wrote.
+    """
 
     paths: Paths = ()
     format: str = "parquet"
@@ -19,8 +39,13 @@ class SnapshotSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The documents with the declared nested schema. Other members are never loaded."""
-        reader = spark.read.format(self.format).schema(schemas.SNAPSHOTS).options(**self.options)
-        return reader.load(as_list(self.paths) or None)
+        if self.format == LOADED_DUMP:
+            dumps = [read_input(spark, path, schemas.LOADED_DOCS) for path in as_list(self.paths)]
+            return as_snapshots(reduce(DataFrame.unionByName, dumps))
+        reader = spark.read.format(self.format).options(**self.options)
+        for path in as_list(self.paths) if self.format in _FORMATS_WITH_SCHEMA else ():
+            require_columns(reader.load(path).schema, ["time", "value"], path)
+        return reader.schema(schemas.SNAPSHOTS).load(as_list(self.paths) or None)
 
     def create_view(self, spark: SparkSession, name: str) -> None:
         """Make the documents available to SQL under ``name``."""
@@ -28,5 +53,9 @@ class SnapshotSource:
 
 
 def read_dump_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """A JSON dump with one document per line, unchecked, as ``file`` and ``doc``."""
-    return spark.read.text(as_list(paths)).selectExpr("_metadata.file_path AS file", "value AS doc")
+    """A JSON dump with one document per line, unchecked, as ``file`` and ``doc``.
+
+    Lines have no ``doc_id``, so an item's snapshots of one instant are ordered by their values.
+    """
+    lines = spark.read.text(as_list(paths))
+    return lines.selectExpr("_metadata.file_path AS file", "bigint(NULL) AS doc_id", "value AS doc")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislecast import schemas
+from aislecast.errors import require_columns
 from aislecast.sources.folders import Paths, as_list
 
 # The tables of a data folder, each stored as a file or folder called <name>.parquet.
@@ -39,6 +40,14 @@ def read_parquet(spark: SparkSession, paths: Paths, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
+def read_input(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
+    """``read_parquet`` for a job's input, where a missing column must not pass for nulls."""
+    required = [name for name in StructType.fromDDL(schema).names if name not in schemas.OPTIONAL]
+    for path in as_list(paths):
+        require_columns(spark.read.parquet(path).schema, required, path)
+    return read_parquet(spark, paths, schema)
+
+
 def write_parquet(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write rows to a new location and return them as written.
 

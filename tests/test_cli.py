@@ -71,3 +71,10 @@ def test_a_stream_catches_up(spark, run, tmp_path):
     assert run(f"stream logs {folders} --files-per-batch 1") == 0
     job = LogIngest(spark, f"{tmp_path}/w")
     assert (job.reads().count(), job.ledger.steps) == (7, ["batch-0", "batch-1"])
+
+
+@pytest.mark.parametrize("name", ["learning", "daily-close"])
+def test_jobs_that_need_whole_deliveries_refuse_a_batch_size(run, tmp_path, capsys, name):
+    folders = f"--inbox {tmp_path} --work-folder {tmp_path}/w"
+    assert run(f"stream {name} {folders} --files-per-batch 1") == 1
+    assert "--files-per-batch" in capsys.readouterr().err and not (tmp_path / "w").exists()

@@ -5,8 +5,16 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
-
-from aislecast.jobs.extraction import extract_zone_features, load_snapshot_dump
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from aislecast.errors import BadInputError
+from aislecast.functions.json_members import members_of
+from aislecast.jobs.extraction import (
+    extract_dump_features,
+    extract_zone_features,
+    load_snapshot_dump,
+)
 from aislecast.operators.documents import check_documents, profile_fields
 from aislecast.plans.inputs import snapshot_source
 from aislecast.schemas import SNAPSHOT_DOCS
@@ -26,6 +34,10 @@ SNAPSHOTS = [
     snapshot(8, "C", "2016-01-03 00:00", "Sold", "Audio", "G2"),
 ]
 TWO_DAYS = {"start": date(2016, 1, 1), "end": date(2016, 1, 3)}
+JSON_VALUES = st.recursive(
+    st.sampled_from([None, True, 0, -1.5e30, "", 'a"\n']),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text("ab", max_size=1), inner),
+)
 
 
 @pytest.fixture(params=["parquet", "json"])
@@ -98,3 +110,68 @@ def test_documents_are_read_to_their_end_and_full_depth(spark):
     assert_rows(verdicts, [("bad_time", None), ("ok", 3)])
     booleans = profile_fields(docs).where("json_type = 'boolean'")
     assert_rows(booleans, [(".".join("a" * 12), "boolean", 1, 0.5)])
+
+
+@pytest.mark.parametrize(
+    "extra, kind",
+    [
+        ('"x": ' + "9" * 5000, "number"),
+        ('"' + "x" * 60_000 + '": null', "null"),
+        ('"x": ' + "[" * 20_000 + "]" * 20_000, "array"),
+        ('"x": {' * 1100 + '"x": true' + "}" * 1100, "boolean"),
+    ],
+    ids=["number", "name", "arrays", "objects"],
+)
+def test_an_extra_member_of_any_size_does_not_matter(spark, extra, kind):
+    value = '{"groupId": 3, "serialNumber": "\\u00e9", "zone": {"value": {"name": 7}}}'
+    large = f'{{"time": "2016-01-01T01:00:00+01:00", {extra}, "value": {value}}}'
+    docs = frame(spark, list(enumerate([large, large[:-1], large + "}"])), SNAPSHOT_DOCS)
+    assert_rows(
+        check_documents(docs).select("verdict", "ts", "group_id", "serial", "zone"),
+        [("ok", datetime(2016, 1, 1), 3, "é", None), *[("not_object", *[None] * 4)] * 2],
+    )
+    profile = profile_fields(docs)
+    profile = profile.where(f"path LIKE 'x%' AND json_type = '{kind}' OR path = 'time'")
+    assert_rows(profile.drop("path"), [(kind, 1, 1.0), ("string", 1, 1.0)])
+
+
+@settings(max_examples=1000)
+@given(JSON_VALUES, st.integers(0, 60), st.integers(0, 2), st.text('{}[],:" 0-.e\\', max_size=2))
+def test_the_second_reader_agrees_with_a_plain_parser(value, at, n_cut, inserted):
+    def without_repeats(pairs: list) -> dict:
+        if len(dict(pairs)) < len(pairs):
+            raise ValueError("a repeated name")
+        return dict(pairs)
+
+    def paths(parent: tuple, own: object) -> list[tuple]:
+        names = own if isinstance(own, dict) else ()
+        return [path for n in names for path in [(*parent, n), *paths((*parent, n), own[n])]]
+
+    text = json.dumps({"a": value})
+    text = text[:at] + inserted + text[at + n_cut :]
+    try:
+        parsed = json.loads(text, object_pairs_hook=without_repeats)
+    except ValueError:
+        parsed = None
+    members = members_of(text)
+    found = members and [path for path, _, _ in members]
+    assert found == (paths((), parsed) if isinstance(parsed, dict) else None)
+
+
+def test_a_dump_feeds_the_zone_extraction(spark, tmp_path):
+    texts = [json.dumps(row, default=datetime.isoformat) for row in SNAPSHOTS] + ["{cut"]
+    docs = frame(spark, list(enumerate(texts)), SNAPSHOT_DOCS)
+    direct = extract_dump_features(docs, f"{tmp_path}/direct", **TWO_DAYS)
+    expected = [(1, None, 1.0), (2, "Audio", 0.0), (2, "TV", 1.0)]
+    assert_rows(direct.features.select("day_of_month", "zone", "label"), expected)
+    verdicts = direct.stage_counts.where("stage LIKE 'documents%'").drop("variant")
+    assert_rows(verdicts, [("documents_ok", 8), ("documents_not_object", 1)])
+
+    loaded = f"{tmp_path}/direct/documents"
+    source = SnapshotSource(loaded, "dump")
+    later = extract_zone_features(spark, source, f"{tmp_path}/later", **TWO_DAYS)
+    assert_rows(later.features, direct.features)
+    with pytest.raises(BadInputError, match="value"):
+        extract_zone_features(spark, SnapshotSource(loaded), f"{tmp_path}/wrong")
+    with pytest.raises(BadInputError, match="doc"):
+        extract_dump_features(docs.drop("doc"), f"{tmp_path}/wrong")

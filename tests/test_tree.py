@@ -7,7 +7,10 @@ from statistics import fmean
 
 import pytest
 
+from aislecast.jobs.conversion_training import train_tree_model
+from aislecast.learning.tree import GROWTHS, TreeModel
 from aislecast.plans.training import tree_conversion_model
+from aislecast.sources.tables import table_path
 from tests import brute_force as brute
 from tests.building import calendar, write_tables
 
@@ -82,3 +85,12 @@ def test_a_single_training_row_predicts_everything(spark, tmp_path):
         for month, zone in ((1, "TV"), (2, "Unseen"))
     ]
     assert predictions(spark, tmp_path, rows) == {1: 0.25, 2: 0.25}
+
+
+def test_a_saved_tree_says_how_it_was_grown(spark, tmp_path, caplog):
+    rows = history(600, 20, lambda day, zone: 0.4**zone)
+    features = table_path(write_tables(tmp_path, conversion_history=rows), "conversion_history")
+    train_tree_model(spark, features, f"{tmp_path}/tree", min_share=0.01)
+    saved = TreeModel.load(spark, f"{tmp_path}/tree")
+    assert saved.growth in list(GROWTHS)[1:] and saved.min_share == 0.01
+    assert "worse than the zone means" in caplog.text
