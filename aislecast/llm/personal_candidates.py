@@ -10,7 +10,8 @@ from string import ascii_letters, digits
 from typing import NamedTuple
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*CERTAIN_KINDS, "local_phone", "ssn", "iban", "ipv6", "secret", "address", "person")
+# A loose number is one that the strict patterns miss, or that they run together with a neighbour.
+KINDS = (*CERTAIN_KINDS, *"loose_card loose_phone ssn iban ipv6 secret address person".split())
 
 _CONTEXT_CHARS = 40
 _MAILBOX_CHARS = ascii_letters + digits + "._%+-"
@@ -21,7 +22,8 @@ _WITH_DIGITS = {
     "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9]){12,}"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
-    "local_phone": re.compile(r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
+    "loose_card": re.compile(r"\b\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}\b", re.ASCII),
+    "loose_phone": re.compile(r"(?:\+1 ?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", re.ASCII),
     "ssn": re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     "iban": re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?"),
     "ipv6": re.compile(r"(?<![\w:])[0-9A-Fa-f]{4}(?::{1,2}[0-9A-Fa-f]{1,4}){2,7}"),
@@ -39,7 +41,7 @@ _STRICT_FORMS = {
     "ip": re.compile(r"(?:(?:0|[1-9][0-9]{0,2})\.?){4}"),
     "card": re.compile(r"[0-9]{4}([ -])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?|3[47][0-9]{13}"),
     "phone": re.compile(r"\+[1-9][0-9]{0,2}(?:[ .-]?\([0-9]{1,4}\))?[ .0-9-]{6,16}"),
-    "local_phone": re.compile(r"\([2-9]..\) ?...[ -]....|[2-9]..([.-])...\1...."),
+    "loose_phone": re.compile(r"\+1.*|\([2-9]..\) ?...[ -]....|[2-9]..([.-])...\1...."),
     "secret": re.compile(r"AKIA[A-Z0-9]{16}|gh[opsu]_\w{36}|[sr]k[_-][\w-]{20,}|xox[abp]-[\w-]+"),
     "address": re.compile(r"[1-9].*"),
 }
@@ -59,13 +61,15 @@ _PLACEHOLDERS = (
     *"$ % < { *** xxx 0.0.0.0 127. 255.255. 000 123-45-6789 changeme example".split(),
     *"noreply@ no-reply@ password redacted required your".split(),
 )
+_CARD_CUES = "amex card credit mastercard payment visa"
 _PHONE_CUES = "call fax mobile phone tel telefon telephone"
 _CUES = {
     "email": "contact email mail write",
     "ip": "address client host ip login",
-    "card": "amex card credit mastercard payment visa",
+    "card": _CARD_CUES,
+    "loose_card": _CARD_CUES,
     "phone": _PHONE_CUES,
-    "local_phone": _PHONE_CUES,
+    "loose_phone": _PHONE_CUES,
     "ssn": "security social ssn",
     "iban": "account bank iban transfer",
     "ipv6": "address client host ip ipv6",
@@ -165,6 +169,7 @@ def _is_ipv6(value: str) -> bool:
 _CHECKS = {
     "ip": lambda value: all(int(part.lstrip("0")[:4] or 0) <= 255 for part in value.split(".")),
     "card": _is_card,
+    "loose_card": _is_card,
     "phone": lambda value: 8 <= len(_digits_of(value)) <= 15,
     "ssn": lambda value: not re.match(r"000|666|9|....00|.......0000", value),
     "iban": _is_iban,
@@ -188,7 +193,7 @@ def _has_known_part(candidate: Candidate) -> bool:
     kind, value = candidate.kind, candidate.value.lower()
     return _passes_checks(candidate) >= 0 and (
         (kind == "email" and value.endswith(_TOP_DOMAINS))
-        or (kind == "card" and value.startswith(_CARD_ISSUERS))
+        or (kind in ("card", "loose_card") and value.startswith(_CARD_ISSUERS))
         or (kind == "iban" and value.startswith(_IBAN_COUNTRIES))
         or (kind == "person" and value.split()[0] in _FIRST_NAMES)
     )
