@@ -102,8 +102,10 @@ def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int, store: St
     variants = store(_variants(cores, max_edits))
     earliest = variants.groupBy("key").agg(F.min("place").alias("witness"), F.count("*").alias("n"))
     matches = join_counted(variants, store(earliest.where("n > 1")), ["key"], "n")
-    pairs = matches.where("witness < place").select("place", "witness", "head", "tail").distinct()
-    return _verified(store(pairs), lines, max_edits, store)
+    # In a run of one character, the edit fits into many cores. One of them is proof enough.
+    pairs = matches.where("witness < place").groupBy("place", "witness")
+    pairs = pairs.agg(F.min(F.struct("head", "tail")).alias("ends"))
+    return _verified(store(pairs.select("place", "witness", "ends.*")), lines, max_edits, store)
 
 
 def _sharing_a_key(rows: DataFrame, store: Store) -> DataFrame:

@@ -66,6 +66,11 @@ def test_a_large_group_of_variants_keeps_its_earliest(spark):
     assert column(drop_repeated_lines(documents(spark, texts)), "doc_id") == [0]
 
 
+def test_very_long_runs_of_one_character(spark):
+    texts = ["x" * length for length in (100_000, 100_001, 100_003)]
+    assert column(deduplicate_lines(documents(spark, texts)), "n_removed") == [0, 1, 0]
+
+
 def test_short_lines_can_be_exempt_and_emptied_documents_go(spark):
     docs = documents(spark, ["}\nsome code\n}", "some code\n", " ", None, "}"])
     result = drop_repeated_lines(docs, max_edits=0, min_chars=2)
