@@ -8,7 +8,7 @@ so the vocabulary travels with the model and scoring never needs the training ro
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislecast.functions.label_scale import PLAIN, LabelScale
@@ -17,7 +17,7 @@ from aislecast.learning.kernels import INTERCEPT
 from aislecast.learning.moments import is_intercept
 from aislecast.learning.vocabulary import FEATURE, FeatureLookup, numbered
 from aislecast.operators.joins import lookup
-from aislecast.operators.measuring import Measured, checkpoint, measure
+from aislecast.operators.measuring import Measured, checkpoint, measure, measure_stored
 from aislecast.schemas import CALENDAR_FIELDS, CONVERSION_FIELDS
 from aislecast.sources.folders import publishing
 from aislecast.sources.tables import one_row, read_table, table_path
@@ -25,6 +25,8 @@ from aislecast.sources.tables import one_row, read_table, table_path
 CONVERSION_MODEL = "conversion"
 ZONE_MODEL = "zone_z"
 
+_MAX_LITERAL_BYTES = 2**18
+
 
 def add_weights(
     rows: DataFrame,
@@ -109,11 +111,44 @@ class LinearModel:
         Repeated and unknown positions are ignored. If a field has several positions set, all of
         their weights count and the highest one gives the value.
         """
-        ones = points.select(
-            "point_id",
-            self.scale.undo(finite_or_null("label")).alias("actual"),
-            F.explode_outer(F.array_distinct("positions")).alias("position"),
-        )
+        actual = self.scale.undo(finite_or_null("label")).alias("actual")
+        points = points.select("point_id", actual, F.array_distinct("positions").alias("positions"))
+        if self.weights.fits_broadcast and self.weights.n_bytes <= _MAX_LITERAL_BYTES:
+            return self._decode_in_place(points)
+        return self._decode_by_joins(points)
+
+    def weight_table(self, with_intercept: bool = False) -> DataFrame:
+        """Every feature's weight, with the number of iterations that the fit took."""
+        weights = self.weights.rows.select(*FEATURE, "weight")
+        if with_intercept and self.intercept is not None:
+            intercept = [F.lit(INTERCEPT), F.lit(None), F.lit(self.intercept)]
+            weights = weights.union(one_row(weights.sparkSession).select(*intercept))
+        return weights.withColumn("iterations", F.lit(self.iterations).cast("int"))
+
+    def as_start(self) -> Measured:
+        """The weights in the form from which a descent can go on."""
+        start = self.weight_table(with_intercept=True).withColumn("model", F.lit(self.name))
+        return replace(self.weights, rows=start, n_rows=self.weights.n_rows + 1)
+
+    def _decode_in_place(self, points: DataFrame) -> DataFrame:
+        """A small model travels in the plan, as an array in which each position finds its entry."""
+        entries = F.sort_array(F.collect_list(F.struct("position", *FEATURE, "weight")))
+        kind = "array<struct<position: int, field: string, value: string, weight: double>>"
+        table = F.from_json(F.lit(self.weights.rows.agg(F.to_json(entries)).first()[0]), kind)
+        highest_first = F.sort_array(F.coalesce("positions", F.array()), asc=False)
+        ones = F.array_compact(F.transform(highest_first, lambda position: F.get(table, position)))
+        weight_sum = F.aggregate("ones", F.lit(0.0), lambda total, one: total + one["weight"])
+
+        def value_of(name: str) -> Column:
+            own = F.filter("ones", lambda one: one["field"] == name)
+            return _typed(F.get(own, 0)["value"], name)
+
+        predicted = self.scale.undo(weight_sum + self.intercept).alias("predicted")
+        decoded = points.withColumn("ones", ones)
+        return decoded.select("point_id", *map(value_of, self.fields), "actual", predicted)
+
+    def _decode_by_joins(self, points: DataFrame) -> DataFrame:
+        ones = points.select("point_id", "actual", F.explode_outer("positions").alias("position"))
         weight_sum = F.coalesce(F.sum("weight"), F.lit(0.0))
         decoded = (
             lookup(ones, self.weights, ["position"])
@@ -130,31 +165,17 @@ class LinearModel:
             # A lookup in a large table reads its rows more than once.
             decoded = checkpoint(decoded)
         for name in self.fields:
-            value = F.col("value").try_cast("int" if name in CALENDAR_FIELDS else "string")
             values = self.weights.rows.where(F.col("field") == name).select(
-                F.col("position").alias(f"{name}_position"), value.alias(name)
+                F.col("position").alias(f"{name}_position"), _typed(F.col("value"), name)
             )
             decoded = lookup(decoded, self.weights.narrowed_to(values), [f"{name}_position"])
         return decoded.select("point_id", *self.fields, "actual", "predicted")
 
-    def weight_table(self, with_intercept: bool = False) -> DataFrame:
-        """Every feature's weight, with the number of iterations that the fit took."""
-        weights = self.weights.rows.select(*FEATURE, "weight")
-        if with_intercept and self.intercept is not None:
-            intercept = [F.lit(INTERCEPT), F.lit(None), F.lit(self.intercept)]
-            weights = weights.union(one_row(weights.sparkSession).select(*intercept))
-        return weights.withColumn("iterations", F.lit(self.iterations).cast("int"))
-
-    def as_start(self) -> Measured:
-        """The weights in the form from which a descent can go on."""
-        start = self.weight_table(with_intercept=True).withColumn("model", F.lit(self.name))
-        return replace(self.weights, rows=start, n_rows=self.weights.n_rows + 1)
-
 
 def load_weights(spark: SparkSession, folder: str, name: str) -> Measured:
     """Only the vocabulary and weights of a model. The statistic ``fields`` lists its fields."""
     weights = read_table(spark, folder, "saved_weights").where(F.col("model") == name)
-    return measure(weights, fields=F.sort_array(F.collect_set("field")))
+    return measure_stored(weights, fields=F.sort_array(F.collect_set("field")))
 
 
 def load_model(spark: SparkSession, folder: str, name: str | int) -> LinearModel:
@@ -189,3 +210,7 @@ def read_all_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The weights of every model in a folder, each with the iterations that its fit took."""
     iterations = measure(read_table(spark, folder, "saved_models").select("model", "iterations"))
     return lookup(read_table(spark, folder, "saved_weights"), iterations, ["model"])
+
+
+def _typed(value: Column, field: str) -> Column:
+    return value.try_cast("int" if field in CALENDAR_FIELDS else "string").alias(field)

@@ -44,10 +44,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame, **statistics: Column) -> Measured:
     """Checkpoint rows, then take their size and any further aggregates from the checkpoint."""
-    stored = checkpoint(rows)
+    return measure_stored(checkpoint(rows), **statistics)
+
+
+def measure_stored(stored: DataFrame, **statistics: Column) -> Measured:
+    """``measure`` for rows that are read straight from files, and so need no checkpoint."""
     summary = stored.agg(
         F.count("*").alias("n_rows"),
-        F.expr(f"coalesce(sum({_size_expression(rows.schema)}), 0) AS n_bytes"),
+        F.expr(f"coalesce(sum({_size_expression(stored.schema)}), 0) AS n_bytes"),
         *[value.alias(name) for name, value in statistics.items()],
     )
     found = summary.first().asDict()

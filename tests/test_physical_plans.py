@@ -55,7 +55,7 @@ def test_lines_are_split_only_once(spark, sample_dir, explain):
         (lambda spark, data_dir: inputs.zone_cleaning(spark, data_dir).kept_rows(), 0),
         (features.one_hot_training_table, 0),
         (scoring.zone_prediction_report, 0),
-        (scoring.decoded_prediction_report, 1),
+        (scoring.decoded_prediction_report, 0),
         (accuracy.error_summary, 2),
         (feed.rolling_week_conversion, 3),
         (snapshots.gap_filled_zone_features, 3),
