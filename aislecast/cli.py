@@ -137,8 +137,6 @@ def _stream(
 ) -> None:
     """Run a streaming job until it has caught up, or keep it running."""
     job, schema = _STREAMS[name]
-    if limit and job.needs_whole_deliveries:
-        raise BadInputError(f"{name} needs whole deliveries, so it takes no --files-per-batch")
     if schema is None:
         arriving = stream_log_files(spark, inbox, **limit)
     else:

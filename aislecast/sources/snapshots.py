@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from aislecast import schemas
-from aislecast.errors import require_columns
+from aislecast.errors import fail_on_any, require_columns
 from aislecast.sources.folders import Paths, as_list
 from aislecast.sources.tables import read_input
 
 LOADED_DUMP = "dump"
 _FORMATS_WITH_SCHEMA = ("parquet", "orc", "avro")
+_REQUIRED = ["time", "value"]
 
 
 def as_snapshots(loaded: DataFrame) -> DataFrame:
@@ -43,9 +44,13 @@ class SnapshotSource:
             dumps = [read_input(spark, path, schemas.LOADED_DOCS) for path in as_list(self.paths)]
             return as_snapshots(reduce(DataFrame.unionByName, dumps))
         reader = spark.read.format(self.format).options(**self.options)
-        for path in as_list(self.paths) if self.format in _FORMATS_WITH_SCHEMA else ():
-            require_columns(reader.load(path).schema, ["time", "value"], path)
-        return reader.schema(schemas.SNAPSHOTS).load(as_list(self.paths) or None)
+        has_schema = self.format in _FORMATS_WITH_SCHEMA
+        for path in as_list(self.paths) if has_schema else ():
+            require_columns(reader.load(path).schema, _REQUIRED, path)
+        documents = reader.schema(schemas.SNAPSHOTS).load(as_list(self.paths) or None)
+        if not has_schema and documents.dropna(subset=_REQUIRED).isEmpty():
+            fail_on_any(documents, f"no document has the members {_REQUIRED}")
+        return documents
 
     def create_view(self, spark: SparkSession, name: str) -> None:
         """Make the documents available to SQL under ``name``."""

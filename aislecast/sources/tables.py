@@ -22,6 +22,7 @@ TABLES = {
     "tag_snapshots": schemas.SNAPSHOTS,
     "zone_history": schemas.ZONE_FEATURES,
 }
+_BATCH_LIMIT = "maxFilesPerTrigger"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -79,6 +80,12 @@ def stream_parquet(
 ) -> DataFrame:
     """The Parquet files that arrive in a folder or its subfolders, oldest first, as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if files_per_batch is None:
+        return reader.parquet(folder)
+    stream = reader.option(_BATCH_LIMIT, files_per_batch).parquet(folder)
+    return stream.withMetadata(stream.columns[0], {_BATCH_LIMIT: files_per_batch})
+
+
+def cuts_deliveries(stream: DataFrame) -> bool:
+    """Whether ``stream_parquet`` may spread files that arrived together over several batches."""
+    return any(_BATCH_LIMIT in column.metadata for column in stream.schema)

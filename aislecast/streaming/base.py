@@ -5,8 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aislecast.errors import BadInputError
 from aislecast.incremental.ledger import Ledger, Step
 from aislecast.session import preferred_settings
+from aislecast.sources.tables import cuts_deliveries
 
 # State that may outgrow the heap is kept on disk, and only its changes are checkpointed.
 _STATE_SETTINGS = {
@@ -47,6 +49,8 @@ class StreamJob(ABC):
 
     def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``, or else until the present input is done."""
+        if self.needs_whole_deliveries and cuts_deliveries(arriving):
+            raise BadInputError("this job needs whole deliveries, so it takes no --files-per-batch")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(arriving)

@@ -175,3 +175,9 @@ def test_a_dump_feeds_the_zone_extraction(spark, tmp_path):
         extract_zone_features(spark, SnapshotSource(loaded), f"{tmp_path}/wrong")
     with pytest.raises(BadInputError, match="doc"):
         extract_dump_features(docs.drop("doc"), f"{tmp_path}/wrong")
+
+
+def test_json_that_holds_no_snapshots_is_refused(spark, tmp_path):
+    (tmp_path / "flat.json").write_text('{"ts": "2016-01-01T00:00:00Z", "serial": "A"}')
+    with pytest.raises(BadInputError, match="members"):
+        SnapshotSource(f"{tmp_path}/flat.json", "json").read(spark)

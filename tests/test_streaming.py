@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from aislecast.errors import BadInputError
 from aislecast.learning.models import load_model
 from aislecast.learning.solvers import DEPLOYED
 from aislecast.plans import live
@@ -24,7 +25,7 @@ from aislecast.streaming.monitors import ErrorMonitor, HourlyZoneReads
 from aislecast.streaming.sales import LiveConversion, LiveZoneSales
 from aislecast.streaming.silent_items import SilentItems
 from tests import brute_force as brute
-from tests.building import TWO_LOGS, arrow_table, read, write_logs
+from tests.building import TWO_LOGS, arrow_table, frame, read, write_logs
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -34,7 +35,9 @@ class Inbox:
     def __init__(self, spark, folder, table):
         folder.mkdir()
         self._folder, self._schema, self._numbers = folder, TABLES[table], count(1)
-        self.stream = stream_parquet(spark, str(folder), self._schema, files_per_batch=1)
+        # Each delivery is a single file, so this limit cuts none of them in two.
+        reader = spark.readStream.schema(self._schema).option("maxFilesPerTrigger", 1)
+        self.stream = reader.parquet(str(folder), recursiveFileLookup=True)
 
     def deliver(self, rows):
         number = next(self._numbers)
@@ -100,6 +103,14 @@ def test_a_table_of_many_files_can_be_streamed(spark, awkward_dir, tmp_path):
     assert_matches_sql(monitored, awkward_dir, live.STREAM_ERROR_MONITOR_SQL)
 
 
+def test_a_job_that_is_exact_in_any_batching_takes_a_batch_size(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "prediction_log").repartition(2).write.parquet(f"{tmp_path}/in")
+    stream = stream_parquet(spark, f"{tmp_path}/in", TABLES["prediction_log"], files_per_batch=1)
+    job = ErrorMonitor(spark, f"{tmp_path}/job")
+    assert_matches_sql(job.catch_up(stream), awkward_dir, live.STREAM_ERROR_MONITOR_SQL)
+    assert job.ledger.steps == ["batch-0", "batch-1"]
+
+
 def test_log_files_are_ingested_exactly_once(spark, tmp_path, monkeypatch):
     write_logs(tmp_path / "inbox", first=TWO_LOGS["first"])
     stream, folder = stream_log_files(spark, f"{tmp_path}/inbox"), f"{tmp_path}/job"
@@ -162,6 +173,17 @@ def test_a_stray_arrival_time_does_not_move_the_clock_but_an_outage_does(spark,
     assert job.late_reads().isEmpty()
 
 
+def test_a_month_in_two_files_is_learned_whole_or_not_at_all(spark, awkward, tmp_path):
+    month = [row for row in brute.finite(awkward["conversion_history"]) if row["month"] == 12]
+    schema, inbox = TABLES["conversion_history"], f"{tmp_path}/in"
+    frame(spark, month, schema).repartition(2).write.parquet(f"{inbox}/december")
+    job = MonthlyLearning(spark, f"{tmp_path}/job")
+    with pytest.raises(BadInputError, match="whole deliveries"):
+        job.catch_up(stream_parquet(spark, inbox, schema, files_per_batch=1))
+    expected = brute.descend(month, CONVERSION_FIELDS, DEPLOYED).table()
+    assert_rows(job.catch_up(stream_parquet(spark, inbox, schema)), expected)
+
+
 def test_each_month_is_learned_once(spark, awkward, awkward_dir, tmp_path, monkeypatch):
     examples = brute.finite(awkward["conversion_history"])
     months = [
