@@ -14,7 +14,7 @@ on however many documents hold it. Hashes only route the work: windows are compa
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.llm.rows import KEY, keyed_texts, with_verdicts
-from aislecast.llm.stages import stored, temporary_tables
+from aislecast.llm.stages import Store, stored, temporary_tables
 from aislecast.llm.suffix_arrays import (
     MAX_LENGTH,
     MIN_LENGTH,
     anchored_runs,
+    gram_ladder,
     longest_previous_factors,
     stretches,
     suffix_order,
@@ -40,7 +41,7 @@ from aislecast.operators.measuring import measure
 _RUN = 2**16
 _PIECES_PER_SORT = 128
 _ANCHORS = "anchor array<long>, run array<long>"
-_PIECES = "anchor long, piece binary, id long, tag long, start long"
+_PIECES = "anchor long, id long, tag long, start long, copies long, piece binary"
 _RESULT = "kept_bytes binary, removed_spans array<struct<start: long, end: long>>"
 
 
@@ -64,8 +65,7 @@ def remove_repeated_spans(
         lone = store(_runs_of_lone_anchors(texts, length))
         pending = texts.join(lone, KEY, "left").select(*KEY, F.col("text").cast("binary"), "runs")
         pieces = map_rows(pending, partial(_cut_pieces, length=length), _PIECES)
-        pieces = store(_merge_equal(pieces.withColumn("copies", F.lit(1))))
-        pieces = _split_crowded(pieces, length, pieces_per_anchor)
+        pieces = _split_crowded(store(_merge_equal(pieces)), length, pieces_per_anchor, store)
         by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
         judge = partial(_safe_runs, length=length, keep_first=keep_first)
         unmatched = _per_document(map_rows(by_anchor, judge, "id long, tag long, run long"))
@@ -97,26 +97,29 @@ def _merge_equal(pieces: DataFrame) -> DataFrame:
     return merged.select("anchor", "place.*", "copies", "piece")
 
 
-def _split_crowded(pieces: DataFrame, length: int, limit: int) -> DataFrame:
-    """Deal out the pieces of an anchor that has too many, window by window.
+def _split_crowded(pieces: DataFrame, length: int, limit: int, store: Store) -> DataFrame:
+    """Anchor the pieces of an anchor that has too many anew, by longer grams.
 
-    This happens at the edges of a common passage, which has new neighbours in each document.
+    This happens at the edges of a common passage, which has new neighbours in each document. A
+    longer gram reaches into those neighbours and so tells the documents apart.
     """
-    crowded = measure(pieces.groupBy("anchor").count().where(F.col("count") > limit).drop("count"))
-    offsets = F.explode(F.sequence(F.lit(0), F.length("piece") - length))
-    windows = lookup(pieces, crowded, ["anchor"], "semi").withColumn("offset", offsets)
-    window = F.substring("piece", F.col("offset") + 1, length)
-    windows = windows.withColumns(
-        {"anchor": F.xxhash64(window), "piece": window, "start": F.col("start") + F.col("offset")}
-    )
-    return lookup(pieces, crowded, ["anchor"], "anti").unionByName(_merge_equal(windows))
+    settled = []
+    for gram in gram_ladder(length)[1:]:
+        crowded = measure(pieces.groupBy("anchor").count().where(F.col("count") > limit))
+        if crowded.n_rows == 0:
+            break
+        settled.append(lookup(pieces, crowded, ["anchor"], "anti"))
+        recut = partial(_cut_again, length=length, gram=gram)
+        shorter = map_rows(lookup(pieces, crowded, ["anchor"], "semi"), recut, _PIECES)
+        pieces = store(_merge_equal(shorter))
+    return reduce(DataFrame.union, settled, pieces)
 
 
 def _anchors(text: bytes, length: int) -> tuple:
     """A run whose anchor recurs inside it may repeat itself, and so vouches for no window."""
     parts = [
         (runs.anchors, runs.starts * _RUN + runs.counts * ~runs.recurs)
-        for runs in anchored_runs(text, length)
+        for runs in anchored_runs(text, length, gram_ladder(length)[0])
     ]
     return tuple(map(np.concatenate, zip(*parts))) or ([], [])
 
@@ -128,14 +131,27 @@ def _unsafe_windows(text: bytes, safe_runs: list[int] | None, length: int) -> np
 
 
 def _cut_pieces(documents: Iterator[tuple], length: int) -> Iterator[tuple]:
+    gram = gram_ladder(length)[0]
     for *key, text, safe_runs in documents:
-        for first, last in zip(*stretches(_unsafe_windows(text, safe_runs, length))):
-            for runs in anchored_runs(text[first : last + length], length):
-                starts = runs.starts + first
-                bounds = np.column_stack([runs.anchors, starts, starts + runs.counts])
-                for anchor, start, end in bounds.tolist():
-                    for part in range(start, end, length):
-                        yield anchor, text[part : min(part + length, end) + length - 1], *key, part
+        firsts, lasts = stretches(_unsafe_windows(text, safe_runs, length))
+        for first, last in zip(firsts.tolist(), lasts.tolist()):
+            for anchor, offset, piece in _pieces_of(text[first : last + length], length, gram):
+                yield anchor, *key, first + offset, 1, piece
+
+
+def _cut_again(pieces: Iterator[tuple], length: int, gram: int) -> Iterator[tuple]:
+    for _, *key, start, copies, text in pieces:
+        for anchor, offset, piece in _pieces_of(text, length, gram):
+            yield anchor, *key, start + offset, copies, piece
+
+
+def _pieces_of(text: bytes, length: int, gram: int) -> Iterator[tuple[int, int, bytes]]:
+    """The anchor, start and bytes of each run. Periodic text has endless runs, which are cut."""
+    for runs in anchored_runs(text, length, gram):
+        bounds = np.column_stack([runs.anchors, runs.starts, runs.starts + runs.counts])
+        for anchor, start, end in bounds.tolist():
+            for part in range(start, end, length):
+                yield anchor, part, text[part : min(part + length, end) + length - 1]
 
 
 def _safe_runs(pieces: Iterator[tuple], length: int, keep_first: bool) -> Iterator[tuple]:

@@ -24,12 +24,19 @@ class Runs(NamedTuple):
     recurs: np.ndarray
 
 
-def anchored_runs(text: bytes, length: int) -> Iterator[Runs]:
-    """Group all windows by anchor: the least hash of the short strings inside a window.
+def gram_ladder(length: int) -> list[int]:
+    """Ever longer grams to anchor by, each giving runs an eighth as long; the last is a window."""
+    grams = [max(MIN_LENGTH, 1 << (length // 3).bit_length() - 1)]
+    while grams[-1] < length:
+        grams.append(length - (length - grams[-1]) // 8)
+    return grams
+
+
+def anchored_runs(text: bytes, length: int, gram: int) -> Iterator[Runs]:
+    """Group all windows by anchor: the least hash of the strings of ``gram`` bytes in a window.
 
     An anchor depends on nothing but the window's bytes, so equal windows have equal anchors.
     """
-    gram = max(MIN_LENGTH, 1 << (length // 3).bit_length() - 1)
     for offset in range(0, len(text) - length + 1, MAX_LENGTH):
         hashes = _gram_hashes(text[offset : offset + MAX_LENGTH + length - 1], gram)
         placed = (hashes & (-1 << _POSITION_BITS)) | np.arange(len(hashes))
@@ -96,8 +103,9 @@ def _gram_hashes(text: bytes, gram: int) -> np.ndarray:
     hashes ^= hashes >> np.uint64(29)
     width = 8
     while width < gram:
-        hashes = hashes[:-width] * np.uint64(_MIXER + 2 * width) + hashes[width:]
-        width *= 2
+        step = min(width, gram - width)
+        hashes = hashes[:-step] * np.uint64(_MIXER * (2 * width + 1) % 2**64) + hashes[step:]
+        width += step
     return hashes.view(np.int64)
 
 
