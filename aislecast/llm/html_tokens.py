@@ -38,6 +38,8 @@ _FURNITURE_HINTS = frozenset(
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_HINTS = frozenset("article entry post story".split())
+# A name such as "has-sidebar" or "tag-social" describes an element, but does not say what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|layout|no|tag|with|without)[-_]\S*")
 # A site's own heading comes with at most so many words.
 _MOTTO_WORDS = 30
 
@@ -80,6 +82,7 @@ class _Element:
     is_furniture: bool = False
     looks_like_furniture: bool = False
     has_heading: bool = False
+    has_main: bool = False
     n_words: int = 0
 
 
@@ -162,11 +165,11 @@ def _new_element(name: str, attributes: str, parent: _Element) -> _Element:
     element.is_furniture = name in _FURNITURE_TAGS or (name == "header" and not parent.in_article)
     # An article inside another is a reader's comment.
     element.looks_like_furniture = name == "form" or (name == "article" and parent.in_article)
-    element.has_heading = name in ("h1", "main")
+    element.has_heading, element.has_main = name == "h1", name == "main"
     if attributes and name not in ("html", "body", "main"):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         named = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        hints = {part.lower() for part in _NAME_PART.findall(named)}
+        hints = {part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", named))}
         heads_page = "header" in hints and not (element.in_article or hints & _ARTICLE_HINTS)
         element.looks_like_furniture |= heads_page or bool(hints & _FURNITURE_HINTS)
         element.is_marked |= values.get("role") == "main" or values.get("itemprop") == "articleBody"
@@ -181,12 +184,12 @@ def _find_furniture(elements: list[_Element], events: list[tuple]) -> Counter:
         element.n_words += 0 if element.is_link else n_words
     page_words = sum(element.n_words for element in elements)
     for element in reversed(elements[1:]):
-        # A form around the whole page, or a wrapper called "with-sidebar", only looks like it.
-        wraps_article = element.has_heading and element.n_words > min(page_words / 3, _MOTTO_WORDS)
-        element.is_furniture |= element.looks_like_furniture and not wraps_article
+        if element.looks_like_furniture and not _wraps_article(element, page_words):
+            element.is_furniture = True
         if not element.is_furniture:
             element.parent.n_words += element.n_words
             element.parent.has_heading |= element.has_heading
+            element.parent.has_main |= element.has_main
     for element in elements[1:]:
         element.is_furniture |= element.parent.is_furniture
 
@@ -198,15 +201,24 @@ def _find_furniture(elements: list[_Element], events: list[tuple]) -> Counter:
     return prose
 
 
+def _wraps_article(element: _Element, page_words: int) -> bool:
+    """Whether a form, or a box with a misleading name, is in fact around the page's content."""
+    if element.has_heading or element.has_main:
+        return element.n_words > min(page_words / 3, _MOTTO_WORDS)
+    return element.name == "form" and element.n_words > max(2 * page_words / 3, _MOTTO_WORDS)
+
+
 def _marked_article(elements: list[_Element]) -> _Element | None:
-    """The innermost marked element that holds the bulk of the page, or its heading and a part."""
+    """The innermost marked element that holds the page's heading or else the bulk of its words."""
     best = None
     for element in elements:
         if element.is_marked and element.n_words and not element.is_furniture:
-            rival = best or elements[0]
-            if (5 if element.has_heading else 2) * element.n_words > rival.n_words:
-                if best is None or element.has_heading >= best.has_heading:
-                    best = element
+            if element.has_heading == (best is not None and best.has_heading):
+                rival = best or elements[0]
+                share = 1 if rival.name == "article" and not element.parent.in_article else 0.5
+                best = element if element.n_words > share * rival.n_words else best
+            elif element.has_heading:
+                best = element
     return best
 
 

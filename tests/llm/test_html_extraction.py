@@ -35,6 +35,8 @@ LAYOUTS = {
     f"<div>{LINKS}<div>{prose(6, 15)}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{HEADING}{BODY}<tr><td>{prose(7, 8)}</table>",
     "inside a form": f"<form>{LINKS}<div>{HEADING}{BODY}</div><form>Name <input></form></form>",
+    "no main heading": f'<div class="with-sidebar"><main><article><h2>{BLOCKS[0]}</h2>{BODY}'
+    f"</article><div><p>{prose(8, 40)}</div></main></div>",
     "with teasers": f"<article><p>{prose(8, 25)}</article><article>{HEADING}{BODY}<article>"
     f"{COMMENT}</article></article><article><p>{prose(9, 25)}</article>",
 }
