@@ -12,8 +12,11 @@ from aislecast.incremental.ledger import Ledger, Step
 from aislecast.operators.joins import join_null_safe
 from aislecast.operators.measuring import Measured, measure
 from aislecast.operators.ordering import aggregate_sorted
+from aislecast.session import preferred_settings
 from aislecast.sources.tables import empty_table, read_parquet
 
+# A page is the least that a lookup reads.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 _MAX_NAMED_VALUES = 400
 # Spark hands a longer list to Parquet in a form that prunes only by its least and greatest value.
 _VALUES_PER_LIST = 10
@@ -70,9 +73,11 @@ class KeyedTable:
     def upsert(self, step: Step, rows: DataFrame) -> DataFrame:
         """Insert, update or delete these rows, and return them as written."""
         revised = self._sorted(rows.withColumn("revision", F.lit(step.number)))
-        written = step.append(self._recent, revised)
+        with preferred_settings(rows.sparkSession, _SHORT_PAGES):
+            written = step.append(self._recent, revised)
         if len(self._ledger.parts(self._recent)) >= self._max_parts:
-            self._compact(step, written)
+            with preferred_settings(self._ledger.spark, _SHORT_PAGES):
+                self._compact(step, written)
         return written.drop("revision")
 
     def merge(

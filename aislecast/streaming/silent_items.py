@@ -14,7 +14,6 @@ from aislecast.operators.ordering import aggregate_sorted
 from aislecast.streaming.base import StreamJob
 from aislecast.streaming.clock import advance_clock
 
-_KEYS = "serial string, period bigint"
 _READ = "struct<ts: timestamp_ntz, read_id: bigint, zone: string, sold: int>"
 
 
@@ -31,14 +30,18 @@ class SilentItems(StreamJob):
         super().__init__(spark, folder)
         self._limit = limit // timedelta(microseconds=1)
         self._periods = KeyedTable(
-            self.ledger, "periods", _KEYS, f"first_ts timestamp_ntz, last {_READ}"
+            self.ledger,
+            "periods",
+            "serial string, period bigint",
+            f"first_ts timestamp_ntz, last {_READ}",
         )
+        # Beside the alerts, this holds the reads that will raise one unless the item is seen again.
         self._alerts = KeyedTable(
             self.ledger,
             "alerts",
-            _KEYS,
+            "period bigint, serial string",
             f"last {_READ}, seen_again timestamp_ntz, is_silent boolean",
-            is_live="is_silent",
+            is_live="is_silent OR (seen_again IS NULL AND last.sold = 0)",
         )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -61,9 +64,10 @@ class SilentItems(StreamJob):
         periods = fresh.rows
         if before is not None:
             # An item can also fall silent just because the clock moves on.
-            # The bound on the period lets the scan skip the files of older ones.
-            recent = self._periods.every_version().where(F.col("period") > before - 2 * self._limit)
-            ran_out = recent.where(self._deadline().between(before, now - 1))
+            # The alerts are sorted by period, so the scan skips all but those that are due.
+            is_due = F.col("period").between(before - 2 * self._limit, now - self._limit)
+            due = self._alerts.every_version().where(is_due & (F.col("last.sold") == 0))
+            ran_out = due.where(self._deadline().between(before, now - 1))
             affected = measure(periods.select("serial").union(ran_out.select("serial")).distinct())
             periods = _merged(periods.unionByName(self._periods.rows_of(affected, ["serial"])))
         periods = self._periods.upsert(step, periods)
@@ -75,7 +79,8 @@ class SilentItems(StreamJob):
         self._alerts.upsert(step, alerts.drop("first_ts"))
 
     def result(self) -> DataFrame:
-        return self._alerts.read().selectExpr(
+        raised = self._alerts.read().where("is_silent")
+        return raised.selectExpr(
             "last.read_id", "serial", "last.zone", "last.ts AS silent_from", "seen_again"
         )
 

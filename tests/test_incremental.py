@@ -73,16 +73,16 @@ def test_keyed_sums_survive_deletes_and_compaction(spark, tmp_path):
 def test_a_small_delivery_reads_a_small_part_of_a_long_history(spark, tmp_path, key, kind):
     ledger = Ledger(spark, str(tmp_path))
     table = KeyedTable(ledger, "sums", f"key {kind}", "n bigint")
-    history = spark.range(0, 1_000_000, numPartitions=2).selectExpr(f"{key} AS key", "id AS n")
+    history = spark.range(0, 100_000, numPartitions=2).selectExpr(f"{key} AS key", "id AS n")
     with ledger.step("history") as step:
         table.upsert(step, history)
 
     with preferred_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = table.rows_of(measure(history.where("n IN (5, 400000, 999999)")), ["key"])
-        assert sorted(row.n for row in found.collect()) == [5, 400_000, 999_999]
+        found = table.rows_of(measure(history.where("n IN (5, 40000, 99999)")), ["key"])
+        assert sorted(row.n for row in found.collect()) == [5, 40_000, 99_999]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert "parquet" in scan.nodeName()
-    assert 0 < scan.metrics().apply("numOutputRows").value() < 150_000
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 4000
 
 
 def test_deliveries_merge_in_any_order_and_only_once(spark, awkward_dir, tmp_path):
