@@ -99,10 +99,10 @@ def apply_cascade(
     needed them. Null and empty texts have no words, so the standard rules reject them.
     """
 
-    def judge(text: bytes) -> tuple:
+    def decide(text: bytes) -> tuple:
         measures = TextMeasures(text)
         objection = next((rule.name for rule in cascade if rule.rejects(measures)), None)
         return (objection is None, objection, *(getattr(measures, name) for name in report))
 
     columns = ["kept boolean", "rejected_by string", *(f"{name} long" for name in report)]
-    return with_fields(docs, per_text(judge, ", ".join(columns), "text"))
+    return with_fields(docs, per_text(decide, ", ".join(columns), "text"))

@@ -67,8 +67,8 @@ def remove_repeated_spans(
         pieces = map_rows(pending, partial(_cut_pieces, length=length), _PIECES)
         pieces = _split_crowded(store(_merge_equal(pieces)), length, pieces_per_anchor, store)
         by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
-        judge = partial(_safe_runs, length=length, keep_first=keep_first)
-        unmatched = _per_document(map_rows(by_anchor, judge, "id long, tag long, run long"))
+        search = partial(_safe_runs, length=length, keep_first=keep_first)
+        unmatched = _per_document(map_rows(by_anchor, search, "id long, tag long, run long"))
         both = lone.unionByName(unmatched).groupBy(*KEY)
         safe = stored(both.agg(F.flatten(F.collect_list("runs")).alias("runs")))
     cut = partial(_cut_out, length=length)

@@ -1,9 +1,12 @@
 """Every operator on nulls, repeated rows, clashing column names and tables without rows."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aislecast.llm import stages
 from aislecast.llm.decontamination import find_contamination
 from aislecast.llm.jaccard_join import jaccard_join
 from aislecast.llm.licenses import scan_licenses
@@ -16,6 +19,7 @@ from aislecast.llm.site_quality import Sites, classify_quality
 from aislecast.llm.stages import join_counted, stored
 from aislecast.llm.text_classifier import fit_text_classifier
 from aislecast.session import preferred_settings
+from aislecast.sources.folders import exists
 from tests.building import frame
 from tests.llm.corpus import prose
 
@@ -70,6 +74,22 @@ def test_no_rows(odd, name):
     assert operator(odd.limit(0)).selectExpr(expression).collect() == []
 
 
+@pytest.mark.parametrize("name", ["lines", "benchmark"])
+def test_no_step_runs_python_and_only_the_last_table_remains(odd, monkeypatch, capsys, name):
+    paths, write = [], stages.write_parquet
+
+    def recorded(rows, path):
+        rows.explain()
+        paths.append(path)
+        return write(rows, path)
+
+    monkeypatch.setattr(stages, "write_parquet", recorded)
+    CASES[name][0](odd).explain()
+    plans = capsys.readouterr().out
+    assert "Generate" in plans and not re.search("Python|InArrow|InPandas|NestedLoop", plans)
+    assert [path for path in paths if exists(odd.sparkSession, path)] == paths[-1:]
+
+
 def test_packing(odd):
     ends = pack_documents(odd).where("start + length = doc_tokens").collect()
     assert [np.frombuffer(piece.ids, "<u4")[-1] for piece in ends] == [0] * len(ROWS)
