@@ -5,11 +5,12 @@ equal fingerprints, and neighbouring windows mostly share theirs, so a text has
 joined with the benchmark's, and each hit is extended to the whole windows that chose it, which are
 compared word for word. No shared window is missed, and no clash of hashes flags a document.
 
+An item that is shorter than a window is fingerprinted by its first one, two or four words. That
+number, or else the length of a window, is its *span*. One scan of the corpus serves all spans.
+
 Everything here runs on Spark's built-in functions.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,13 +52,13 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be positive")
     texts = keyed_texts(docs)
-    windows = measure(_item_windows(benchmark, window, gram), widths=F.collect_set("width"))
-    widths = sorted(windows.statistics["widths"]) or [window]
+    windows = measure(_item_windows(benchmark, window, gram), spans=F.collect_set("span"))
+    spans = sorted(windows.statistics["spans"]) or [window]
     with temporary_tables(docs.sparkSession) as store:
-        hits = store(_fingerprint_hits(texts, windows, widths, gram))
+        hits = store(_fingerprint_hits(texts, windows, spans, gram))
         extended = _extend(texts, store(hits.where(F.size("hits") > 0)), gram)
-        by_phrase = windows.narrowed_to(windows.rows.select("phrase", "item_ids"))
-        shared = lookup(extended, by_phrase, ["phrase"], "inner")
+        by_phrase = windows.narrowed_to(windows.rows.select("phrase", "width", "item_ids"))
+        shared = lookup(extended, by_phrase, ["phrase", "width"], "inner")
         return stored(_summarize(hits.drop("hits"), shared))
 
 
@@ -69,12 +70,12 @@ def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     cut = F.transform(_starts("words", width), lambda start: F.slice("words", start + 1, width))
     windows = items.select("item_id", "width", F.explode(cut).alias("words"))
     windows = windows.groupBy("words", "width").agg(F.collect_set("item_id").alias("item_ids"))
-    return windows.select(
-        F.array_join("words", " ").alias("phrase"),
-        F.array_min(_gram_hashes(F.least(width, F.lit(gram)))).alias("fingerprint"),
-        "width",
-        "item_ids",
+    span = F.when(width == window, window).when(width >= 4, 4).otherwise(F.least(width, F.lit(2)))
+    windows = windows.withColumns(
+        {"phrase": F.array_join("words", " "), "span": span, "words": F.slice("words", 1, span)}
     )
+    fingerprint = F.array_min(_gram_hashes(F.least("span", F.lit(gram))))
+    return windows.withColumn("fingerprint", fingerprint).drop("words")
 
 
 def _starts(array: str, width: Column | int) -> Column:
@@ -87,56 +88,60 @@ def _gram_hashes(gram: Column | int) -> Column:
     return F.transform(_starts("words", gram), lambda n: F.xxhash64(F.slice("words", n + 1, gram)))
 
 
-def _winnow(texts: DataFrame, width: int, gram: int) -> DataFrame:
-    """Each fingerprint with the first window that chose it; one row of nulls if a text has none."""
-    gram = min(gram, width)
-    n_grams = width - gram + 1
+def _winnow(texts: DataFrame, span: int, gram: int) -> DataFrame:
+    """Add ``chosen_<span>``: the fingerprints, each with the first window that chose it."""
+    n_grams = max(span - gram + 1, 1)
     hashes, least = F.col("hashes"), F.col("least")
 
+    def minimum(n: Column) -> Column:
+        return F.array_min(F.slice(hashes, n + 1, n_grams))
+
     def chooses_anew(n: Column) -> Column:
         return (n == 0) | (least[n] != least[n - 1]) | (least[n] == hashes[n - 1])
 
-    minima = F.transform(
-        _starts("hashes", n_grams), lambda n: F.array_min(F.slice(hashes, n + 1, n_grams))
-    )
-    chosen = F.transform(
-        F.filter(_starts("least", 1), chooses_anew),
-        lambda n: F.struct(n.alias("start"), least[n].alias("fingerprint")),
-    )
-    return (
-        texts.withColumn("words", plain_words_of(F.col("text")))
-        .select(*KEY, F.size("words").alias("n_words"), _gram_hashes(gram).alias("hashes"))
-        .withColumn("least", minima)
-        .select(*KEY, "n_words", F.lit(width).alias("width"), F.inline_outer(chosen))
-    )
+    def entry(value: Column, n: Column) -> Column:
+        return F.struct(value.alias("fingerprint"), F.lit(span).alias("span"), n.alias("start"))
+
+    texts = texts.withColumn("hashes", _gram_hashes(min(gram, span)))
+    if n_grams == 1:
+        chosen = F.transform(hashes, entry)
+    else:
+        texts = texts.withColumn("least", F.transform(_starts("hashes", n_grams), minimum))
+        starts = F.filter(_starts("least", 1), chooses_anew)
+        chosen = F.transform(starts, lambda n: entry(least[n], n))
+    return texts.withColumn(f"chosen_{span}", chosen).drop("hashes", "least")
 
 
 def _fingerprint_hits(
-    texts: DataFrame, windows: Measured, widths: list[int], gram: int
+    texts: DataFrame, windows: Measured, spans: list[int], gram: int
 ) -> DataFrame:
     """Every document's number of words, and the fingerprints that the benchmark has too."""
-    keys = ["fingerprint", "width"]
-    prints = reduce(DataFrame.union, [_winnow(texts, width, gram) for width in widths])
-    known = measure(windows.rows.select(*keys, F.lit(True).alias("known")).distinct())
+    texts = texts.withColumn("words", plain_words_of(F.col("text")))
+    texts = texts.withColumn("n_words", F.size("words"))
+    for span in spans:
+        texts = _winnow(texts, span, gram)
+    chosen = F.concat(*[f"chosen_{span}" for span in spans])
+    prints = texts.select(*KEY, "n_words", F.inline_outer(chosen))
+
+    keys = ["fingerprint", "span"]
+    known = measure(windows.rows.groupBy(*keys).agg(F.collect_set("width").alias("widths")))
     # A document's first row always passes, to bring its number of words.
-    passing = lookup(prints, known, keys).where("known OR coalesce(start, 0) = 0")
-    hits = F.collect_set(F.when(F.col("known"), F.struct("start", "width")))
+    passing = lookup(prints, known, keys).where("widths IS NOT NULL OR coalesce(start, 0) = 0")
+    hits = F.collect_set(F.when(F.col("widths").isNotNull(), F.struct("start", "span", "widths")))
     return passing.groupBy(*KEY, "n_words").agg(hits.alias("hits"))
 
 
 def _extend(texts: DataFrame, hits: DataFrame, gram: int) -> DataFrame:
     """The words of every window that may have chosen a fingerprint that hit."""
 
+    def window_at(start: Column, width: Column) -> Column:
+        phrase = F.array_join(F.slice("words", start + 1, width), " ")
+        return F.struct(start.alias("start"), width.alias("width"), phrase.alias("phrase"))
+
     def windows_of(hit: Column) -> Column:
-        first, width = hit["start"], hit["width"]
-        last = F.least(first + F.greatest(width - gram, F.lit(0)), F.size("words") - width)
-        return F.transform(
-            F.sequence(first, last),
-            lambda start: F.struct(
-                start.alias("start"),
-                width.alias("width"),
-                F.array_join(F.slice("words", start + 1, width), " ").alias("phrase"),
-            ),
+        starts = F.sequence(hit["start"], hit["start"] + F.greatest(hit["span"] - gram, F.lit(0)))
+        return F.flatten(
+            F.transform(hit["widths"], lambda w: F.transform(starts, lambda n: window_at(n, w)))
         )
 
     suspects = texts.join(hits, KEY).withColumn("words", plain_words_of(F.col("text")))

@@ -73,6 +73,14 @@ def test_worked_example(spark):
     assert column(drop_contaminated(docs, benchmark), "doc_id") == [1, 2]
 
 
+def test_items_of_every_length(spark):
+    texts = [prose(n, 300) for n in range(30)] + [prose(0, 50_000)]
+    benchmark = [(n, " ".join(texts[n].split()[-n:])) for n in range(1, 13)]
+    benchmark += [(20 + n, prose(0, n)) for n in range(2, 13)]
+    result = find_contamination(documents(spark, texts), items(spark, benchmark))
+    assert column(result, "n_words", "n_hit", "item_ids") == brute_force(texts, benchmark)
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     result = find_contamination(documents(spark, ["some text"]), items(spark, [(1, None)]))
     assert column(result, "n_words", "contaminated") == [(2, False)]
