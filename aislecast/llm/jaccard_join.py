@@ -8,14 +8,13 @@ A set of n shingles can lack at most n * (1 - threshold) of them in a partner: i
    their first allowance + 1, so a passage that is everywhere brings no documents together.
 3. The sets that have such a shingle form a list, and lists with the same leading set form a group.
    A set travels to its few groups, and not once per shingle or partner.
-4. Groups are cut into tiles of bounded size, which ``skip_join`` answers. A tile returns a count
-   and one tree edge per set, never its pairs.
+4. ``tiling`` cuts the groups into tiles of bounded size, which ``skip_join`` answers. A tile
+   returns a count and one tree edge per set, never its pairs.
 
 No step loses a link. Shingles are compared by 64-bit hashes.
 """
 
 from collections import defaultdict
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +27,9 @@ from aislecast.llm.rows import KEY, NULL_ID, having_keys, keyed_texts, with_verd
 from aislecast.llm.skip_join import similar_sets
 from aislecast.llm.stages import Store, join_counted, stored, temporary_tables
 from aislecast.llm.tasks import per_text
+from aislecast.llm.tiling import cut_into_tiles, find_cores, links_within
 
 BLOCK_SHINGLES = 400_000
-# A set weighs this much more than its shingles, which bounds the number of sets in a block.
-_SET_WEIGHT = 256
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _PROFILE = "digest binary, size long, screened array<long>"
 _ANSWERS = "first struct<id: long, tag: long>, root struct<id: long, tag: long>, n_links long"
@@ -79,23 +77,20 @@ def _verdicts(docs: DataFrame, n_words: int, percent: int, block_shingles: int)
         suspects = store(_not_cleared(sets, profiles, allowance))
         suspects = store(_with_shingles(suspects, texts, n_words))
         members = store(_group_members(store(_prefixes(suspects, allowance, store)), store))
-        tiles = _tiles(members, block_shingles, store).join(suspects, "set_id")
+        cores = find_cores(members, suspects, percent, block_shingles, store)
+        tiles = cut_into_tiles(members, cores, block_shingles, store).join(suspects, "set_id")
         by_tile = tiles.drop("size").groupBy("group", "low", "high")
-        answers = store(by_tile.applyInArrow(lambda tile: _answer(tile, percent), _ANSWERS))
+        answers = by_tile.applyInArrow(lambda tile: _answer(tile, percent), _ANSWERS)
+        answers = store(answers.union(links_within(cores, store)))
 
         roots = smallest_reachable(answers.select("first", "root"), store).toDF("first", "root")
         links = answers.groupBy("first").agg(F.sum("n_links").alias("n_links"))
         classes = store(sets.join(links, "first", "left").join(roots, "first", "left").drop("size"))
         rows = profiles.select(*KEY, "digest", "size").distinct()
-        rows = join_counted(rows, classes, ["digest"], "copies", "left")
-        return stored(
-            rows.select(
-                *KEY,
-                "size",
-                F.coalesce("root", "first", F.struct(*KEY)).alias("root"),
-                F.expr("coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links"),
-            )
-        )
+        rows = join_counted(rows, classes, ["digest"], "copies")
+        root = "if(size = 0, struct(id, tag), coalesce(root, first)) AS root"
+        n_links = "if(size = 0, 0, coalesce(n_links, 0) + copies - 1) AS n_links"
+        return stored(rows.selectExpr(*KEY, "size", root, n_links))
 
 
 def _shingles(text: bytes, n_words: int) -> np.ndarray:
@@ -128,14 +123,14 @@ def _profiles(texts: DataFrame, n_words: int, percent: int) -> DataFrame:
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
     earliest = F.min(F.struct(F.struct(*KEY).alias("first"), "set_id", "size")).alias("earliest")
-    sets = profiles.where("size > 0").groupBy("digest").agg(earliest, F.count("*").alias("copies"))
+    sets = profiles.groupBy("digest").agg(earliest, F.count("*").alias("copies"))
     return sets.select("digest", "earliest.*", "copies")
 
 
 def _not_cleared(sets: DataFrame, profiles: DataFrame, allowance: Column) -> DataFrame:
     held = profiles.select("set_id", F.explode("screened").alias("shingle")).groupBy("shingle")
     unique = held.agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).where("n = 1")
-    sets = sets.join(unique.groupBy("set_id").count(), "set_id", "left")
+    sets = sets.where("size > 0").join(unique.groupBy("set_id").count(), "set_id", "left")
     return sets.where(F.coalesce("count", F.lit(0)) <= allowance).drop("digest", "count")
 
 
@@ -167,19 +162,6 @@ def _group_members(prefixes: DataFrame, store: Store) -> DataFrame:
     return members.selectExpr("set_id", "size", "group", "slice(groups, 1, place) AS earlier")
 
 
-def _tiles(members: DataFrame, block_shingles: int, store: Store) -> DataFrame:
-    """Deal each group out to blocks. A tile is one block, or two; most groups are one tile."""
-    n_blocks = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / block_shingles)
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("n"), F.least(n_blocks, F.count("*")).alias("n_blocks")
-    )
-    dealt = join_counted(members, store(groups), ["group"], "n")
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    bounds = ["least(block, other) AS low", "greatest(block, other) AS high"]
-    return dealt.selectExpr("set_id", "group", "earlier", "block", *bounds)
-
-
 def _answer(tile: pa.Table, percent: int) -> pa.Table:
     """Each linked set of a tile, with its number of links and the earliest set that they lead to.
 

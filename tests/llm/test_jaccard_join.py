@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from aislecast.llm import jaccard_join as joining
 from aislecast.llm.components import smallest_reachable
 from aislecast.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from aislecast.llm.queries import corpus_table, near_duplicate_classes
@@ -82,6 +83,21 @@ def test_equals_brute_force(spark, n_words, percent, block_shingles):
     assert column(result, *RESULT) == brute_force(texts, n_words, percent)
 
 
+def test_a_flood_of_near_copies_takes_work_in_proportion(spark, monkeypatch):
+    n_rows, cut = [], joining.cut_into_tiles
+
+    def counted(*arguments):
+        tiles = cut(*arguments)
+        n_rows.append(tiles.count())
+        return tiles
+
+    words = prose(1, 120).split()
+    texts = [" ".join([*words[: n % 120], str(n), *words[n % 120 + 1 :]]) for n in range(6000)]
+    monkeypatch.setattr(joining, "cut_into_tiles", counted)
+    result = jaccard_join(documents(spark, texts), block_shingles=20_000)
+    assert set(column(result, *RESULT)) == {(116, 0, 5999)} and n_rows == [0]
+
+
 def test_the_threshold_is_inclusive_and_one_row_of_a_group_stays(spark):
     rows = [(3, "a b c d e f g h i"), (2, "a b c d e f g h"), (2, "a b c d e f g h")]
     rows += [(1, "a b c d e f g"), (None, "A B C D E F G"), (5, None), (6, None)]
