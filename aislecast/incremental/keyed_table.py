@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,8 @@ _SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 _MAX_NAMED_VALUES = 400
 # Spark hands a longer list to Parquet in a form that prunes only by its least and greatest value.
 _VALUES_PER_LIST = 10
+_MAX_RANGES = 64
+_MAX_PREFIX_CHARS = 24
 
 
 class KeyedTable:
@@ -30,7 +32,8 @@ class KeyedTable:
     table itself is rewritten only once they amount to a quarter of it.
 
     Files are sorted by the first key, such as the day or the serial. A lookup names the values that
-    it wants, so Parquet's own statistics skip the files and pages that hold none of them.
+    it wants, or the ranges that they fall into, so Parquet's own statistics skip the files and
+    pages that hold none of them.
     """
 
     def __init__(
@@ -130,9 +133,25 @@ def _covering(wanted: DataFrame, key: str) -> Column:
     column, kind = F.col(key), wanted.schema[key].dataType
     values = wanted.select(column.cast("string")).dropna().distinct().take(_MAX_NAMED_VALUES + 1)
     if len(values) > _MAX_NAMED_VALUES:
-        ends = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-        return column.isNull() | column.between(*[F.lit(end).cast(kind) for end in ends])
+        ranges = [[F.lit(end).cast(kind) for end in ends] for ends in _ranges(wanted, key)]
+        return reduce(or_, [column.between(*ends) for ends in ranges], column.isNull())
     named = [F.lit(value).cast(kind) for (value,) in values]
     starts = range(0, len(named), _VALUES_PER_LIST)
     lists = [column.isin(named[start : start + _VALUES_PER_LIST]) for start in starts]
     return reduce(or_, lists, column.isNull())
+
+
+def _ranges(wanted: DataFrame, key: str) -> list[Row]:
+    """The least and greatest, as text, of the values that begin alike: about ``_MAX_RANGES`` pairs.
+
+    Fresh serials and recent days share long prefixes. A few old values then get short ranges of
+    their own, and do not stretch one range over the whole history.
+    """
+    prefix = F.left(F.col("value").cast("string"), "length")
+    values = wanted.select(F.col(key).alias("value")).dropna()
+    tried = values.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(_MAX_PREFIX_CHARS))))
+    counted = tried.groupBy("length").agg(F.approx_count_distinct(prefix).alias("n_ranges"))
+    (length,) = counted.where(F.col("n_ranges") <= _MAX_RANGES).agg(F.max("length")).first()
+    alike = values.withColumn("length", F.lit(length)).groupBy(prefix.alias("prefix"))
+    ends = alike.agg(F.min("value").cast("string"), F.max("value").cast("string"))
+    return ends.drop("prefix").collect()

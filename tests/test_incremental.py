@@ -68,9 +68,15 @@ def test_keyed_sums_survive_deletes_and_compaction(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "key, kind", [("md5(string(id))", "string"), ("date_from_unix_date(int(id))", "date")]
+    "key, kind, n_new",
+    [
+        ("md5(string(id))", "string", 1),
+        ("date_from_unix_date(int(id))", "date", 1),
+        ("format_string('tag-%06d', id)", "string", 1000),
+        ("date_from_unix_date(int(id))", "date", 1000),
+    ],
 )
-def test_a_small_delivery_reads_a_small_part_of_a_long_history(spark, tmp_path, key, kind):
+def test_a_small_delivery_reads_a_small_part_of_a_long_history(spark, tmp_path, key, kind, n_new):
     ledger = Ledger(spark, str(tmp_path))
     table = KeyedTable(ledger, "sums", f"key {kind}", "n bigint")
     history = spark.range(0, 100_000, numPartitions=2).selectExpr(f"{key} AS key", "id AS n")
@@ -78,13 +84,26 @@ def test_a_small_delivery_reads_a_small_part_of_a_long_history(spark, tmp_path,
         table.upsert(step, history)
 
     with preferred_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = table.rows_of(measure(history.where("n IN (5, 40000, 99999)")), ["key"])
-        assert sorted(row.n for row in found.collect()) == [5, 40_000, 99_999]
+        delivery = history.where(f"n IN (5, 40000) OR n >= {100_000 - n_new}")
+        found = table.rows_of(measure(delivery), ["key"])
+        expected = [5, 40_000, *range(100_000 - n_new, 100_000)]
+        assert sorted(row.n for row in found.collect()) == expected
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert "parquet" in scan.nodeName()
     assert 0 < scan.metrics().apply("numOutputRows").value() < 4000
 
 
+def test_many_scattered_keys_are_all_found(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    table = KeyedTable(ledger, "sums", "key string", "n bigint")
+    keys = [None, "", *(f"{chr(0x4E00 + n % 90)}{n}" for n in range(2000))]
+    rows = [(key, n) for n, key in enumerate(keys)]
+    with ledger.step("history") as step:
+        table.upsert(step, frame(spark, rows, "key string, n bigint"))
+    wanted = measure(frame(spark, rows[:900], "key string, n bigint"))
+    assert_rows(table.rows_of(wanted, ["key"]), rows[:900])
+
+
 def test_deliveries_merge_in_any_order_and_only_once(spark, awkward_dir, tmp_path):
     reads = read_table(spark, awkward_dir, "tag_reads")
     for part in (2, 0, 2, 1):
