@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,8 @@ def as_list(paths: Paths) -> list[str]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, from ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a local session may go without the setting; it then gets a temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,6 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="aislecast-")
+        file_system, path = _locate(spark, Path(folder).as_uri())
+        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -57,6 +61,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def file_size(spark: SparkSession, location: str) -> int:
+    """The number of bytes in the file at the location; 0 for a folder, or if nothing is there."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).getLen() if file_system.isFile(path) else 0
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Make an empty file, whose name is its message."""
     file_system, path = _locate(spark, location)

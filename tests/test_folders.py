@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from aislecast.sources.folders import shared_folder
+from aislecast.sources.folders import file_size, shared_folder
 
 
 def session(master: str, setting: str | None) -> Mock:
@@ -29,3 +29,18 @@ def test_a_cluster_never_gets_a_folder_on_one_machine():
 def test_a_local_session_gets_a_temporary_folder(monkeypatch, tmp_path):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert shared_folder(session("local[8]", None)).startswith(str(tmp_path))
+
+
+@pytest.mark.parametrize("setting, n_removed", [(None, 1), ("/named/by/the/user", 0)])
+def test_only_a_folder_of_its_own_is_removed_at_the_end(monkeypatch, tmp_path, setting, n_removed):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    file_system = Mock()
+    monkeypatch.setattr("aislecast.sources.folders._locate", lambda _, path: (file_system, path))
+    shared_folder(session("local[8]", setting))
+    assert file_system.deleteOnExit.call_count == n_removed
+
+
+def test_only_a_file_has_a_size(spark, tmp_path):
+    (tmp_path / "file").write_bytes(b"12345")
+    places = (tmp_path / "file", tmp_path, tmp_path / "missing")
+    assert [file_size(spark, str(place)) for place in places] == [5, 0, 0]
