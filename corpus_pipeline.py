@@ -16,6 +16,7 @@ from aislecast.llm.packing import pack_documents
 from aislecast.llm.queries import corpus_table, labelled_classifier
 from aislecast.llm.site_quality import Sites, keep_good_documents
 from aislecast.llm.stages import stored, temporary_tables
+from aislecast.sources.folders import exists, publishing
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """``run`` for a job that may be stopped. Each stage's result stays in ``work_folder``.
+
+    A stage's folder appears only once it is whole, and the same call goes on after the last one.
+    """
+    docs = corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        folder = f"{work_folder}/{name}"
+        if not exists(spark, folder):
+            with publishing(spark, folder) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+        docs = spark.read.parquet(folder)
+    return docs

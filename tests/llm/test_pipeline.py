@@ -75,3 +75,18 @@ def test_the_packed_ids_decode_to_the_clean_documents(spark, sample_dir, planted
 def test_no_documents(spark, sample_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, [], SCHEMA), sample_dir).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, sample_dir, tmp_path, monkeypatch):
+    def run_with(first: str, second: str) -> list[int]:
+        stages = [
+            ("first", lambda spark, docs, sf_dir: docs.where(first)),
+            ("second", lambda spark, docs, sf_dir: docs.where(second)),
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return column(corpus_pipeline.run_resumably(spark, sample_dir, str(tmp_path)), "doc_id")
+
+    stop = "raise_error(concat('stopped at ', doc_id)) IS NULL"
+    with pytest.raises(Exception, match="stopped at"):
+        run_with("doc_id < 5", stop)
+    assert run_with(stop, "doc_id > 2") == [3, 4]
