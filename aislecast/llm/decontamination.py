@@ -8,6 +8,9 @@ compared word for word. No shared window is missed, and no clash of hashes flags
 An item that is shorter than a window is fingerprinted by its first one, two or four words. That
 number, or else the length of a window, is its *span*. One scan of the corpus serves all spans.
 
+A benchmark that is too large to broadcast is first sent around as a Bloom filter of fixed size, so
+that only the fingerprints which may be in it are shuffled.
+
 Everything here runs on Spark's built-in functions.
 """
 
@@ -15,11 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.llm.rows import KEY, keyed_texts, lacking_keys, whole_text, with_verdicts
-from aislecast.llm.stages import stored, temporary_tables
+from aislecast.llm.stages import Store, stored, temporary_tables
 from aislecast.llm.words import plain_words_of
 from aislecast.operators.joins import lookup
 from aislecast.operators.measuring import Measured, measure
 
+# The filter has at most 2 ** 20 rows of 64 bits. A fingerprint sets three bits in one of them.
+_FILTER_ROW = f"fingerprint & {2**20 - 1}"
+_FILTER_BITS = " | ".join(
+    f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in (20, 26, 32)
+)
+# A document's first row always passes, to bring its number of words.
+_IS_FIRST = "coalesce(start, 0) = 0"
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
@@ -55,7 +66,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     windows = measure(_item_windows(benchmark, window, gram), spans=F.collect_set("span"))
     spans = sorted(windows.statistics["spans"]) or [window]
     with temporary_tables(docs.sparkSession) as store:
-        hits = store(_fingerprint_hits(texts, windows, spans, gram))
+        hits = store(_fingerprint_hits(texts, windows, spans, gram, store))
         extended = _extend(texts, store(hits.where(F.size("hits") > 0)), gram)
         by_phrase = windows.narrowed_to(windows.rows.select("phrase", "width", "item_ids"))
         shared = lookup(extended, by_phrase, ["phrase", "width"], "inner")
@@ -113,7 +124,7 @@ def _winnow(texts: DataFrame, span: int, gram: int) -> DataFrame:
 
 
 def _fingerprint_hits(
-    texts: DataFrame, windows: Measured, spans: list[int], gram: int
+    texts: DataFrame, windows: Measured, spans: list[int], gram: int, store: Store
 ) -> DataFrame:
     """Every document's number of words, and the fingerprints that the benchmark has too."""
     texts = texts.withColumn("words", plain_words_of(F.col("text")))
@@ -125,12 +136,21 @@ def _fingerprint_hits(
 
     keys = ["fingerprint", "span"]
     known = measure(windows.rows.groupBy(*keys).agg(F.collect_set("width").alias("widths")))
-    # A document's first row always passes, to bring its number of words.
-    passing = lookup(prints, known, keys).where("widths IS NOT NULL OR coalesce(start, 0) = 0")
+    if not known.fits_broadcast:
+        prints = store(_screened(prints, known.rows))
+    passing = lookup(prints, known, keys).where(f"widths IS NOT NULL OR {_IS_FIRST}")
     hits = F.collect_set(F.when(F.col("widths").isNotNull(), F.struct("start", "span", "widths")))
     return passing.groupBy(*KEY, "n_words").agg(hits.alias("hits"))
 
 
+def _screened(prints: DataFrame, known: DataFrame) -> DataFrame:
+    """Leave out most fingerprints that are not ``known``, and none that is."""
+    row = F.expr(_FILTER_ROW).alias("filter_row")
+    bloom = known.groupBy(row).agg(F.bit_or(F.expr(_FILTER_BITS)).alias("bits"))
+    probed = prints.select("*", row).join(F.broadcast(bloom), "filter_row", "left")
+    return probed.where(f"(~bits & ({_FILTER_BITS})) = 0 OR {_IS_FIRST}").select(prints.columns)
+
+
 def _extend(texts: DataFrame, hits: DataFrame, gram: int) -> DataFrame:
     """The words of every window that may have chosen a fingerprint that hit."""
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from aislecast.llm import decontamination
 from aislecast.llm.decontamination import drop_contaminated, find_contamination
 from aislecast.llm.queries import benchmark_overlap, corpus_table
 from tests.building import frame
@@ -81,6 +82,22 @@ def test_items_of_every_length(spark):
     assert column(result, "n_words", "n_hit", "item_ids") == brute_force(texts, benchmark)
 
 
+def test_few_fingerprints_travel_to_a_large_benchmark(spark, nothing_broadcast, monkeypatch):
+    n_rows, lookup = [], decontamination.lookup
+
+    def counted(rows, *arguments):
+        n_rows.append(rows.count())
+        return lookup(rows, *arguments)
+
+    texts = [None, "short", *(prose(n, 1000) for n in range(40))]
+    benchmark = [(n, " ".join(prose(n, 1000).split()[500:520])) for n in range(30, 400)]
+    monkeypatch.setattr(decontamination, "lookup", counted)
+    result = find_contamination(documents(spark, texts), items(spark, benchmark))
+    assert column(result, "n_words", "n_hit", "item_ids") == brute_force(texts, benchmark)
+    # The texts have over 10,000 fingerprints.
+    assert n_rows[0] < 200
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     result = find_contamination(documents(spark, ["some text"]), items(spark, [(1, None)]))
     assert column(result, "n_words", "contaminated") == [(2, False)]
