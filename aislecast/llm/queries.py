@@ -21,12 +21,22 @@ from aislecast.llm.repeated_spans import remove_repeated_spans
 from aislecast.llm.rows import whole_text
 from aislecast.llm.site_quality import Sites, classify_quality
 from aislecast.llm.text_classifier import TRAITS, TextClassifier, fit_text_classifier
+from aislecast.sources.folders import file_size
 from aislecast.sources.tables import table_path
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_BYTES_WORTH_A_TASK = 2**20
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, with whatever columns it has."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of the data folder, with whatever columns it has.
+
+    A lone file that may be one row group is dealt out, or one task would do all the work on it.
+    """
+    path = table_path(data_dir, name)
+    table, size = spark.read.parquet(path), file_size(spark, path)
+    n_tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return table.repartition(n_tasks) if n_tasks > 1 and size <= _ROW_GROUP_BYTES else table
 
 
 def labelled_classifier(spark: SparkSession, data_dir: str) -> TextClassifier:
