@@ -6,9 +6,10 @@ A set of n shingles can lack at most n * (1 - threshold) of them in a partner: i
    That is counted on one part of the hash range, and settles most documents.
 2. The shingles of the remaining sets are ordered from rare to common. Similar sets share one among
    their first allowance + 1, so a passage that is everywhere brings no documents together.
-3. The sets that have such a shingle form a list, and lists with the same leading set form a group.
-   A set travels to its few groups, and not once per shingle or partner.
-4. ``tiling`` cuts the groups into tiles of bounded size, which ``skip_join`` answers. A tile
+3. ``twins`` merges the sets that differ only in shingles of their own, as pages of a template do.
+4. The sets that have an early shingle form a list, and lists with the same leading set form a
+   group. A set travels to its few groups, and not once per shingle or partner.
+5. ``tiling`` cuts the groups into tiles of bounded size, which ``skip_join`` answers. A tile
    returns a count and one tree edge per set, never its pairs.
 
 No step loses a link. Shingles are compared by 64-bit hashes.
@@ -28,6 +29,7 @@ from aislecast.llm.skip_join import similar_sets
 from aislecast.llm.stages import Store, join_counted, stored, temporary_tables
 from aislecast.llm.tasks import per_text
 from aislecast.llm.tiling import cut_into_tiles, find_cores, links_within
+from aislecast.llm.twins import likeness, links_of_twins, merge_twins
 
 BLOCK_SHINGLES = 400_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -76,16 +78,11 @@ def _verdicts(docs: DataFrame, n_words: int, percent: int, block_shingles: int)
         sets = store(_distinct_sets(profiles))
         suspects = store(_not_cleared(sets, profiles, allowance))
         suspects = store(_with_shingles(suspects, texts, n_words))
-        members = store(_group_members(store(_prefixes(suspects, allowance, store)), store))
-        cores = find_cores(members, suspects, percent, block_shingles, store)
-        tiles = cut_into_tiles(members, cores, block_shingles, store).join(suspects, "set_id")
-        by_tile = tiles.drop("size").groupBy("group", "low", "high")
-        answers = by_tile.applyInArrow(lambda tile: _answer(tile, percent), _ANSWERS)
-        answers = store(answers.union(links_within(cores, store)))
-
-        roots = smallest_reachable(answers.select("first", "root"), store).toDF("first", "root")
-        links = answers.groupBy("first").agg(F.sum("n_links").alias("n_links"))
-        classes = store(sets.join(links, "first", "left").join(roots, "first", "left").drop("size"))
+        outlines = store(_outlines(suspects, allowance, store))
+        families = _linked(store(merge_twins(outlines)), suspects, percent, block_shingles, store)
+        links = links_of_twins(outlines, families, percent, store)
+
+        classes = store(sets.join(links, "first", "left").drop("size"))
         rows = profiles.select(*KEY, "digest", "size").distinct()
         rows = join_counted(rows, classes, ["digest"], "copies")
         root = "if(size = 0, struct(id, tag), coalesce(root, first)) AS root"
@@ -93,6 +90,23 @@ def _verdicts(docs: DataFrame, n_words: int, percent: int, block_shingles: int)
         return stored(rows.selectExpr(*KEY, "size", root, n_links))
 
 
+def _linked(
+    families: DataFrame, suspects: DataFrame, percent: int, block_shingles: int, store: Store
+) -> DataFrame:
+    """Add ``n_links`` and ``root`` to each family. Both may be null if it has no link to others."""
+    sets = suspects.drop("copies").join(families.select("set_id", "copies"), "set_id")
+    members = store(_group_members(families, store))
+    cores = find_cores(members, sets, percent, block_shingles, store)
+    tiles = cut_into_tiles(members, cores, block_shingles, store).join(sets, "set_id")
+    by_tile = tiles.drop("size").groupBy("group", "low", "high")
+    answers = by_tile.applyInArrow(lambda tile: _answer(tile, percent), _ANSWERS)
+    answers = store(answers.union(links_within(cores, store)))
+
+    roots = smallest_reachable(answers.select("first", "root"), store).toDF("first", "root")
+    links = answers.groupBy("first").agg(F.sum("n_links").alias("n_links"))
+    return families.join(links, "first", "left").join(roots, "first", "left")
+
+
 def _shingles(text: bytes, n_words: int) -> np.ndarray:
     """The sorted hashes of a text's distinct shingles."""
     words = text.lower().split()
@@ -140,20 +154,28 @@ def _with_shingles(suspects: DataFrame, texts: DataFrame, n_words: int) -> DataF
     return found.select(*suspects.columns, listed["shingles"].alias("shingles"))
 
 
-def _prefixes(suspects: DataFrame, allowance: Column, store: Store) -> DataFrame:
-    """The shingles among each set's rarest that other sets have too, and how many those are."""
+def _outlines(suspects: DataFrame, allowance: Column, store: Store) -> DataFrame:
+    """The sets that have a ``prefix``: shingles among their rarest that other sets have too."""
     held = suspects.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = store(held.groupBy("shingle").count().where("count > 1"))
     by_set = join_counted(held, shared, ["shingle"], "count").groupBy("set_id", "size")
-    sets = by_set.agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
-    n_unique = F.col("size") - F.size("shared")
-    sets = sets.withColumn("reach", (allowance + 1 - n_unique).cast("int")).where("reach > 0")
-    rarest = F.slice(F.sort_array("shared"), 1, F.col("reach"))["shingle"]
-    return sets.select("set_id", "size", "reach", F.explode(rarest).alias("shingle"))
-
-
-def _group_members(prefixes: DataFrame, store: Store) -> DataFrame:
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    sets = by_set.agg(rarest_first.alias("shared"), F.count("*").alias("n_shared"))
+    reach = (allowance + 1 - F.col("size") + F.col("n_shared")).cast("int")
+    sets = sets.where(reach > 0).select(
+        "set_id",
+        "size",
+        "n_shared",
+        F.slice("shared", 1, reach).alias("prefix"),
+        likeness(F.col("size"), F.col("shared")).alias("likeness"),
+    )
+    return sets.join(suspects.select("set_id", "first", "copies"), "set_id")
+
+
+def _group_members(sets: DataFrame, store: Store) -> DataFrame:
     """Each set once per group, with its groups of smaller number."""
+    sets = sets.withColumn("reach", F.size("prefix"))
+    prefixes = sets.select("set_id", "size", "reach", F.explode("prefix").alias("shingle"))
     leader = F.max(F.struct("reach", "set_id"))["set_id"].alias("group")
     lists = store(prefixes.groupBy("shingle").agg(leader, F.count("*").alias("n")).where("n > 1"))
     by_set = join_counted(prefixes, lists, ["shingle"], "n").groupBy("set_id", "size")

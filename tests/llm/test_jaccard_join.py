@@ -83,7 +83,9 @@ def test_equals_brute_force(spark, n_words, percent, block_shingles):
     assert column(result, *RESULT) == brute_force(texts, n_words, percent)
 
 
-def test_a_flood_of_near_copies_takes_work_in_proportion(spark, monkeypatch):
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """How many rows each join has sent to its tiles."""
     n_rows, cut = [], joining.cut_into_tiles
 
     def counted(*arguments):
@@ -91,11 +93,36 @@ def test_a_flood_of_near_copies_takes_work_in_proportion(spark, monkeypatch):
         n_rows.append(tiles.count())
         return tiles
 
+    monkeypatch.setattr(joining, "cut_into_tiles", counted)
+    return n_rows
+
+
+def test_a_flood_of_near_copies_takes_work_in_proportion(spark, tiled_rows):
     words = prose(1, 120).split()
     texts = [" ".join([*words[: n % 120], str(n), *words[n % 120 + 1 :]]) for n in range(6000)]
-    monkeypatch.setattr(joining, "cut_into_tiles", counted)
     result = jaccard_join(documents(spark, texts), block_shingles=20_000)
-    assert set(column(result, *RESULT)) == {(116, 0, 5999)} and n_rows == [0]
+    assert set(column(result, *RESULT)) == {(116, 0, 5999)} and tiled_rows == [0]
+
+
+def from_template(seed: int, n_words: int, n_pages: int) -> list[str]:
+    """One text many times over, each time with a word of its own in the middle."""
+    words = prose(seed, n_words).split()
+    return [" ".join([*words[:15], f"page{n}", *words[16:]]) for n in range(n_pages)]
+
+
+def test_a_flood_of_pages_from_one_template_needs_no_comparisons(spark, tiled_rows):
+    # With 5 of 47 shingles of its own, a page is too far from the template to lie in a core.
+    texts = from_template(1, 51, 6000)
+    result = jaccard_join(documents(spark, texts), block_shingles=20_000)
+    assert set(column(result, *RESULT)) == {(47, 0, 5999)} and tiled_rows == [0]
+
+
+def test_twins_are_linked_directly_through_a_partner_or_not_at_all(spark):
+    texts = [page for n in range(44, 53) for page in from_template(n, n, 4)]
+    texts += [f"{prose(seed, 30)} {prose(100 * seed + n, 5)}" for seed in (1, 2) for n in range(4)]
+    texts += [prose(2, 30), *texts[::3]]
+    random.Random(0).shuffle(texts)
+    assert column(jaccard_join(documents(spark, texts)), *RESULT) == brute_force(texts)
 
 
 def test_the_threshold_is_inclusive_and_one_row_of_a_group_stays(spark):
