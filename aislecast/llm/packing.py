@@ -61,7 +61,9 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     pieces = map_rows(texts, cut, _PIECES)
     pieces = pieces.withColumn("draw", F.xxhash64(*pieces.columns))
-    pieces = pieces.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+    pieces = pieces.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+    # Shards go to the tasks in turn. By a hash, some tasks would get several times their share.
+    pieces = pieces.repartitionById(min(n_shards, shuffle_partitions(spark)), "shard")
     in_shard = Window.partitionBy("length", "shard").orderBy("draw")
     pieces = pieces.withColumn("position", F.row_number().over(in_shard).cast("long") - 1)
     slot = F.col("position") * max_length.bit_length() + F.bit_count(F.col("length") - 1)

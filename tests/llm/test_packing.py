@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aislecast.llm.packing import binary_lengths, pack_documents, write_buckets
@@ -75,6 +76,12 @@ def test_repeated_rows_get_sequences_of_their_own_however_partitioned(spark):
     assert one == other and len(set(one)) == 6
 
 
+def test_every_task_gets_equally_many_shards(spark):
+    pieces = pack_documents(documents(spark, [prose(1, 5000)]), max_length=8, n_shards=16)
+    tasks = pieces.select(F.spark_partition_id().alias("task"), "shard", "position").toPandas()
+    assert tasks.groupby("task")["shard"].nunique().tolist() == [4, 4, 4, 4]
+
+
 def test_sample_corpus(spark, sample_dir, plain_ids):
     texts = column(corpus_table(spark, sample_dir, "documents"), "text")
     ids = [np.array([*plain_ids(text), 0], "<u4") for text in texts]
