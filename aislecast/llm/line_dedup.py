@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from aislecast.llm.rows import KEY, keyed_texts, with_verdicts
 from aislecast.llm.stages import Store, join_counted, stored, temporary_tables
 
+# Each block costs a pass over its core, so a core of over so many characters is cut into few.
+_LONG_CORE = 2**17
+_BLOCKS_OF_LONG_CORE = 8
+
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
     """Remove each line that is within ``max_edits`` character edits of any earlier line.
@@ -97,20 +101,40 @@ def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int, store: St
     # A core is the part of a line that may hold the edit. The key hashes all that is around it.
     cores = lines.selectExpr("place", "0L AS key", "0 AS head", "0 AS tail", "line AS core")
     if max_edits == 1:
+        cores = _shortened(cores, store)
         for n_blocks in (F.cbrt, F.sqrt):
             cores = _sharing_a_key(store(_blocks(cores, n_blocks)), store)
     variants = store(_variants(cores, max_edits))
     earliest = variants.groupBy("key").agg(F.min("place").alias("witness"), F.count("*").alias("n"))
     matches = join_counted(variants, store(earliest.where("n > 1")), ["key"], "n")
-    # In a run of one character, the edit fits into many cores. One of them is proof enough.
+    # Two lines may meet under many variants. One of them is proof enough.
     pairs = matches.where("witness < place").groupBy("place", "witness")
     pairs = pairs.agg(F.min(F.struct("head", "tail")).alias("ends"))
     return _verified(store(pairs.select("place", "witness", "ends.*")), lines, max_edits, store)
 
 
 def _sharing_a_key(rows: DataFrame, store: Store) -> DataFrame:
-    shared = store(rows.groupBy("key").count().where("count > 1"))
-    return join_counted(rows, shared, ["key"], "count", "semi")
+    """The rows whose key another line has too. Of keys that have the same lines, one will do.
+
+    Equal ends do not change an edit distance, so any key that two lines share settles their case.
+    """
+    members = F.bit_xor(F.xxhash64("place")).alias("members")
+    shared = rows.groupBy("key").agg(F.count("*").alias("n"), members).where("n > 1")
+    needed = store(shared.groupBy("members", "n").agg(F.min("key").alias("key")).drop("members"))
+    return join_counted(rows, needed, ["key"], "n", "semi")
+
+
+def _shortened(cores: DataFrame, store: Store) -> DataFrame:
+    """Narrow very long cores down, in time that is linear in their length.
+
+    A core just over the limit goes both ways, as its partner may be on either side.
+    """
+    size = F.length("core")
+    short = cores.where(size <= _LONG_CORE + 1)
+    while not (long := cores.where(size > _LONG_CORE)).isEmpty():
+        cores = _sharing_a_key(store(_blocks(long, lambda _: F.lit(_BLOCKS_OF_LONG_CORE))), store)
+        short = short.unionByName(cores.where(size <= _LONG_CORE + 1))
+    return short
 
 
 def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:

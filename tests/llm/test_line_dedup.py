@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from aislecast.llm import line_dedup
 from aislecast.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tests.llm.corpus import column, documents, edited, prose
 
@@ -39,6 +40,14 @@ def test_equals_brute_force(spark, max_edits, longest):
     assert column(result, "text") == brute_force(texts, max_edits)
 
 
+def test_lines_on_either_side_of_the_limit_for_long_ones(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LONG_CORE", 12)
+    rng, letters = random.Random(7), list("aaab é")
+    stems = [rng.choices(letters, k=size) for size in [*range(10, 16), *range(94, 108)] * 3]
+    texts = ["".join(edited(rng, stem, rng.randint(0, 2), letters)) for stem in stems * 6]
+    assert column(deduplicate_lines(documents(spark, texts)), "text") == brute_force(texts, 1)
+
+
 def test_worked_example(spark):
     long_line = prose(1, 40_000)
     texts = [
@@ -67,7 +76,7 @@ def test_a_large_group_of_variants_keeps_its_earliest(spark):
 
 
 def test_very_long_runs_of_one_character(spark):
-    texts = ["x" * length for length in (100_000, 100_001, 100_003)]
+    texts = ["x" * length for length in (1_000_000, 1_000_001, 1_000_003)]
     assert column(deduplicate_lines(documents(spark, texts)), "n_removed") == [0, 1, 0]
 
 
