@@ -6,6 +6,9 @@ last return the columns that they were given. Nulls, repeated rows and empty tab
 each stage's operator says.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from aislecast.llm.packing import pack_documents
 from aislecast.llm.queries import corpus_table, labelled_classifier
 from aislecast.llm.site_quality import Sites, keep_good_documents
 from aislecast.llm.stages import stored, temporary_tables
+from aislecast.session import build_session
 from aislecast.sources.folders import exists, publishing
 
 
@@ -80,3 +84,20 @@ def run_resumably(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFra
                 stage(spark, docs, sf_dir).write.parquet(draft)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from a command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data-dir", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--work-folder", required=True, help="gets one subfolder per stage")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run_resumably(spark, options.data_dir, options.work_folder)
+    print("documents", corpus_table(spark, options.data_dir, "documents").count())
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.work_folder}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

@@ -90,3 +90,11 @@ def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, sample_dir, tmp
     with pytest.raises(Exception, match="stopped at"):
         run_with("doc_id < 5", stop)
     assert run_with(stop, "doc_id > 2") == [3, 4]
+
+
+def test_the_command_line_reports_each_stage(spark, sample_dir, tmp_path, monkeypatch, capsys):
+    stages = [("early", lambda spark, docs, sf_dir: docs.where("doc_id IN (3, 4)"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus_pipeline.main(["--data-dir", sample_dir, "--work-folder", str(tmp_path)])
+    n_documents = corpus_table(spark, sample_dir, "documents").count()
+    assert capsys.readouterr().out.splitlines() == [f"documents {n_documents}", "early 2"]
