@@ -118,7 +118,9 @@ def _sharing_a_key(rows: DataFrame, store: Store) -> DataFrame:
 
     Equal ends do not change an edit distance, so any key that two lines share settles their case.
     """
-    members = F.bit_xor(F.xxhash64("place")).alias("members")
+    # In an exact sum, a line that comes twice cannot cancel itself out.
+    member = F.xxhash64("place")
+    members = F.struct(F.min(member), F.sum(member.cast("decimal(19, 0)"))).alias("members")
     shared = rows.groupBy("key").agg(F.count("*").alias("n"), members).where("n > 1")
     needed = store(shared.groupBy("members", "n").agg(F.min("key").alias("key")).drop("members"))
     return join_counted(rows, needed, ["key"], "n", "semi")
@@ -138,11 +140,14 @@ def _shortened(cores: DataFrame, store: Store) -> DataFrame:
 
 
 def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The line at each wanted place, once however often its document's row is repeated."""
+
     def pick(lines: Column) -> Column:
         return F.transform("numbers", lambda n: F.struct(n.alias("number"), lines[n].alias("line")))
 
-    picked = F.inline(_let(F.split("text", "\n"), pick))
-    lines = texts.join(_numbers_per_document(wanted), KEY).select(*KEY, picked)
+    picked = _let(F.split("text", "\n"), pick).alias("picked")
+    found = texts.join(_numbers_per_document(wanted), KEY).select(*KEY, picked)
+    lines = found.dropDuplicates(KEY).select(*KEY, F.inline("picked"))
     return lines.select(F.struct(*KEY, "number").alias("place"), "line")
 
 

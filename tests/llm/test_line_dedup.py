@@ -6,6 +6,7 @@ import pytest
 
 from aislecast.llm import line_dedup
 from aislecast.llm.line_dedup import deduplicate_lines, drop_repeated_lines
+from aislecast.llm.stages import temporary_tables
 from tests.llm.corpus import column, documents, edited, prose
 
 
@@ -48,6 +49,25 @@ def test_lines_on_either_side_of_the_limit_for_long_ones(spark, monkeypatch):
     assert column(deduplicate_lines(documents(spark, texts)), "text") == brute_force(texts, 1)
 
 
+def test_repeated_rows_equal_brute_force(spark):
+    # The notices and the randomly edited lines are made up for the test.
+    rng, letters = random.Random(3), list("aab é")
+    stems = [rng.choices(letters, k=rng.randint(1, 60)) for _ in range(20)]
+    lines = ["".join(edited(rng, stem, rng.randint(0, 2), letters)) for stem in stems * 4]
+    texts = ["Copyright 2023 Acme\nPage 1 of 9", "Copyright 2024 Acme\nPage 2 of 9"]
+    texts += ["\n".join(lines[n : n + 4]) for n in range(0, len(lines), 4)]
+    docs = documents(spark, texts)
+    expected = [text for text in brute_force(texts, 1) for _ in range(2)]
+    assert column(deduplicate_lines(docs.union(docs)), "text") == expected
+
+
+def test_keys_of_different_lines_stay_apart_when_lines_repeat(spark):
+    rows = spark.range(4).selectExpr("id AS place", "id DIV 2 AS key")
+    with temporary_tables(spark) as store:
+        followed = line_dedup._sharing_a_key(rows.union(rows), store)
+        assert {row.key for row in followed.collect()} == {0, 1}
+
+
 def test_worked_example(spark):
     long_line = prose(1, 40_000)
     texts = [
