@@ -13,12 +13,14 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislecast.llm.html_tokens import LAYOUT_BLOCKS, PROSE_BLOCKS, Token, tokenize
+from aislecast.llm.html_tokens import DIVIDERS, LAYOUT_BLOCKS, PROSE_BLOCKS, Token, tokenize
 from aislecast.llm.rows import hash_sample, with_fields
 from aislecast.llm.tasks import map_rows, per_text
 
 # What a tag costs, in words, if it never stands in an article.
 _TAG_COST = 3.25
+# A divider sets a text off from its neighbours, so it takes more than a teaser to read past one.
+_DIVIDER_COST = 40
 # A few templates make most pages of a crawl, so the prior keeps a say however many there are.
 _PRIOR_SHARE = 0.25
 _PRIOR_PAGES = 5
@@ -36,9 +38,10 @@ class TokenWeights:
 
     def score(self, token: Token) -> float:
         """Positive for words and negative for tags."""
-        feature = _feature(token, token.zone or token.density)
+        feature = _feature(token)
         share = self.shares.get(feature) or _prior(*feature)
-        return -_TAG_COST * (1 - share) if token.text is None else token.n_words * share
+        cost = _DIVIDER_COST if token.kind in DIVIDERS else _TAG_COST
+        return -cost * (1 - share) if token.text is None else token.n_words * share
 
     def main_text(self, html: str) -> str:
         """The blocks that the best stretch touches, whole and in page order."""
@@ -54,9 +57,8 @@ def fit_token_weights(
     """Learn from about ``sample_pages`` pages, which have a column ``html``.
 
     ``article`` names a column with each page's true text, its blocks joined by blank lines. Where
-    there is none, a page that marks up its own article is labelled by that. Each page is also
-    learned as if it had no such markup, for the sake of pages that lack it. Without any labelled
-    page, the priors remain.
+    there is none, a page that marks up its own article is labelled by that, unless the markup
+    leaves out the page's densest prose. Without any labelled page, the priors remain.
     """
     label = F.col(article) if article else F.lit(None)
     labelled = pages.select(F.col("html").cast("binary"), label.cast("string").alias("article"))
@@ -94,15 +96,15 @@ def best_subsequence(scores: Sequence[float]) -> tuple[int, int]:
     return bounds
 
 
-def _feature(token: Token, place: str) -> Feature:
-    return token.text is not None, place, token.kind if token.kind in _KINDS else "other"
+def _feature(token: Token) -> Feature:
+    return token.text is not None, token.place, token.kind if token.kind in _KINDS else "other"
 
 
 def _prior(is_word: bool, place: str, kind: str) -> float:
-    if place in ("marked", "dense"):
-        return 0.3 if (place, kind) == ("dense", "link") else 0.995
-    if place == "unmarked":
-        return 0.002
+    if place == "dense":
+        return 0.3 if kind == "link" else 0.995
+    if place == "titled":
+        return {"link": 0.05, "a": 0.7}.get(kind, 0.995)
     if is_word:
         return 0.05 if kind == "link" else 0.9 if kind in PROSE_BLOCKS else 0.3
     return 0.05 if kind in LAYOUT_BLOCKS or kind in ("a", "furniture") else 0.9
@@ -120,7 +122,9 @@ def _page_shares(pages: Iterator[tuple]) -> Iterator[tuple]:
     for html, article in pages:
         tokens = tokenize(html.decode("utf-8-sig", errors="replace"))
         if article is None:
-            blocks = {token.block for token in tokens if token.zone == "marked"}
+            if not any(token.is_marked and token.place == "dense" for token in tokens):
+                continue
+            blocks = {token.block for token in tokens if token.is_marked}
         else:
             wanted = set(article.split("\n\n"))
             blocks = {block for block, text in _block_texts(tokens) if text in wanted}
@@ -133,7 +137,6 @@ def _page_shares(pages: Iterator[tuple]) -> Iterator[tuple]:
         for number, token in enumerate(tokens):
             is_prose_tag = token.text is None and token.kind not in LAYOUT_BLOCKS
             frames = is_prose_tag and token.block in framed
-            for place in filter(None, (token.zone, token.density)):
-                seen[_feature(token, place)] += 1
-                in_article[_feature(token, place)] += frames or inside[0] <= number <= inside[-1]
+            seen[_feature(token)] += 1
+            in_article[_feature(token)] += frames or inside[0] <= number <= inside[-1]
         yield from ((*feature, in_article[feature] / count) for feature, count in seen.items())

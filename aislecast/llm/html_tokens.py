@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -13,7 +14,9 @@ LAYOUT_BLOCKS = frozenset(
     """address article aside body center details dialog div fieldset footer form header html main
     menu nav section summary table tbody td tfoot th thead tr""".split()
 )
+DIVIDERS = frozenset(("article", "main"))
 _BLOCKS = PROSE_BLOCKS | LAYOUT_BLOCKS
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Void elements, and formatting that pages often leave open: neither holds other elements.
 _FLAT = frozenset(
     """area b base big br col em embed font head hr i img input link meta s small source strong
@@ -58,17 +61,18 @@ _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Token(NamedTuple):
     """A tag or a run of text.
 
-    ``kind`` is a tag's name; for text it is the block around it, or ``link``. ``zone`` is
-    ``marked`` or ``unmarked`` on a page that marks up its article. ``density`` says whether the
-    token is in the element with the most prose.
+    ``kind`` is a tag's name; for text it is the block around it, or ``link``. ``is_marked`` says
+    that the page marks the token up as article: a label to learn from, never a feature. ``place``
+    is ``dense`` in the element with the most prose, ``titled`` elsewhere under that element's
+    title, and otherwise ``sparse``.
     """
 
     kind: str
     text: str | None
     n_words: int
     block: int
-    zone: str | None
-    density: str
+    is_marked: bool
+    place: str
 
 
 @dataclass(eq=False)
@@ -90,11 +94,13 @@ def tokenize(html: str) -> list[Token]:
     """The tokens of a page. A menu, form, advert or the like is one tag, of kind ``furniture``."""
     elements, events = _parse(html)
     prose = _find_furniture(elements, events)
-    densest = _inside(elements, max(prose, key=prose.get, default=None))
+    densest = max(prose, key=prose.get, default=None)
+    dense = _inside(elements, densest)
+    titled = _under_title(events, densest, dense)
     article = _inside(elements, _marked_article(elements))
 
-    tokens, block, after_break = [], 0, False
-    for element, name, text, n_words in events:
+    tokens, block, after_break, divided = [], 0, False, False
+    for number, (element, name, text, n_words) in enumerate(events):
         is_block = name in _BLOCKS or (name == "br" and after_break)
         after_break = name == "br" or (after_break and not n_words)
         if element.is_furniture:
@@ -105,9 +111,11 @@ def tokenize(html: str) -> list[Token]:
             element = element.parent
         block += is_block
         kind = name or ("link" if element.is_link else element.holder.name)
-        zone = ("marked" if element in article else "unmarked") if article else None
-        density = "dense" if element in densest else "sparse"
-        tokens.append(Token(kind, text, n_words, block, zone, density))
+        # Dividers with no word between them are one boundary, so the later ones are plain boxes.
+        kind = "div" if divided and kind in DIVIDERS and name else kind
+        divided = name in DIVIDERS or (divided and not n_words)
+        place = "dense" if element in dense else "titled" if number in titled else "sparse"
+        tokens.append(Token(kind, text, n_words, block, element in article, place))
     return tokens
 
 
@@ -208,6 +216,35 @@ def _wraps_article(element: _Element, page_words: int) -> bool:
     return element.name == "form" and element.n_words > max(2 * page_words / 3, _MOTTO_WORDS)
 
 
+def _under_title(events: list[tuple], densest: _Element | None, dense: set[_Element]) -> range:
+    """The events from the title of the densest prose to the end of the box that holds both.
+
+    The title is the nearest of the highest headings that come before the prose ends. If only the
+    page itself holds both, the stretch ends with the prose.
+    """
+    last = max((n for n, event in enumerate(events) if event[0] in dense), default=0)
+    starts = {}
+    for number, (element, *_) in enumerate(events[:last]):
+        if element.name in _HEADINGS and not element.is_furniture:
+            starts.setdefault(element, number)
+    if not starts:
+        return range(0)
+    title = min(reversed(starts), key=lambda heading: heading.name)
+    around = set(_outwards(densest))
+    box = next(element for element in _outwards(title) if element in around)
+    if box.name not in ("#page", "html", "body"):
+        boxed = _inside([event[0] for event in events], box)
+        last = max(n for n, event in enumerate(events) if event[0] in boxed)
+    ends_with_text = events[last][1] is None
+    return range(starts[title], last + ends_with_text)
+
+
+def _outwards(element: _Element | None) -> Iterator[_Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
 def _marked_article(elements: list[_Element]) -> _Element | None:
     """The innermost marked element that holds the page's heading or else the bulk of its words."""
     best = None

@@ -78,6 +78,34 @@ def test_broken_and_odd_markup(learned, page, text):
     assert learned.main_text(page) == text
 
 
+@pytest.mark.parametrize("box", ["div", "article"])
+@pytest.mark.parametrize("lead_words", [1, 20, 150])
+def test_a_body_beside_the_marked_element_is_kept(spark, learned, box, lead_words):
+    lead = prose(10, lead_words)
+    page = (
+        f"<div>{LINKS}</div><article>{HEADING}<p>{lead}</p></article>"
+        f"<{box}>{BODY}</{box}><div>{LINKS}</div>"
+    )
+    own = fit_token_weights(frame(spark, [(page,)], "html string"))
+    for weights in (TokenWeights(), learned, own):
+        assert weights.main_text(page) == "\n\n".join([BLOCKS[0], lead, *BLOCKS[1:]])
+
+
+def test_scores_do_not_depend_on_the_marked_element(learned):
+    plain = f"<div>{HEADING}{BODY}</div><div>{LINKS}</div>"
+    marked = plain.replace("<div>", "<div role=main>", 1)
+    assert [*map(learned.score, tokenize(marked))] == [*map(learned.score, tokenize(plain))]
+
+
+def test_sections_and_a_closing_table_stay_together(learned):
+    page = (
+        f"<article><header>{HEADING}</header><section>{BODY}</section>"
+        "<section><h2>Sizes</h2><table><tr><td>S<td>M</table></section></article>"
+    )
+    for weights in (TokenWeights(), learned):
+        assert weights.main_text(page) == "\n\n".join([*BLOCKS, "Sizes", "S", "M"])
+
+
 def test_labels_change_the_weights(spark):
     def page(n: int) -> tuple[str, str]:
         return f"<div><p>{prose(n, 50)}</p><h6>{prose(-n, 4)}</h6></div>", prose(n, 50)
