@@ -12,6 +12,7 @@ from aislecast.functions.parsing import sold_flag
 from aislecast.operators.intervals import daily_totals
 from aislecast.operators.items import FEED_ORDER, with_sold_flag
 from aislecast.operators.ordering import SlicedWindow
+from aislecast.session import shuffle_partitions
 
 
 def stays(reads: DataFrame) -> DataFrame:
@@ -65,18 +66,20 @@ def undone_sales(reads: DataFrame) -> DataFrame:
 def presence_where_last_seen(reads: DataFrame) -> DataFrame:
     """Daily stock per zone, by where items were last seen and by where they were first seen.
 
-    Reads are first reduced to one row per item and day, which bounds every item's window by the
-    calendar. The serial's hash leads the keys because it is faster to sort by.
+    Reads are first reduced to one row per day and item, which bounds every item's window by the
+    calendar. They are shuffled in that order, in which neighbours are alike and compress well.
+    The serial's hash is faster to sort by but does not compress, so it is added after the shuffles.
     """
     seen = F.struct(*FEED_ORDER, "zone")
-    item = ["serial_hash", "serial"]
-    hashed = reads.withColumn("serial_hash", F.xxhash64("serial"))
-    days = hashed.groupBy(*item, store_day("ts").alias("first_day")).agg(
+    days = reads.groupBy(store_day("ts").alias("first_day"), "serial").agg(
         F.min(seen)["zone"].alias("opening"), F.max(seen)["zone"].alias("closing")
     )
-    by_day = Window.partitionBy(*item).orderBy("first_day")
+    # Spark merges partitions by their compressed size, which would give each sort more rows.
+    by_item = days.repartition(shuffle_partitions(reads.sparkSession), "serial")
+    hashed = by_item.withColumn("serial_hash", F.xxhash64("serial"))
+    by_day = Window.partitionBy("serial_hash", "serial").orderBy("first_day")
     until_next = F.coalesce(F.date_sub(F.lead("first_day").over(by_day), 1), "first_day")
-    spans = days.withColumns({"last_day": until_next, "home": F.first("opening").over(by_day)})
+    spans = hashed.withColumns({"last_day": until_next, "home": F.first("opening").over(by_day)})
     counted = spans.selectExpr(
         "first_day",
         "last_day",

@@ -38,6 +38,13 @@ def test_conversion_reads_the_feed_once_and_needs_no_join(spark, sample_dir, exp
     assert "partial_min" in plan and "Join" not in plan and n_shuffles(plan) == 3
 
 
+def test_presence_shuffles_item_days_without_their_hash(spark, sample_dir, explain):
+    plan = explain(journeys.presence_by_current_zone(spark, sample_dir))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert len(shuffled) == n_shuffles(plan) > 0
+    assert not any(re.search("hash|read_id", columns) for columns in shuffled)
+
+
 def test_worst_predictions_are_limited_before_the_shuffle(spark, sample_dir, explain):
     plan = explain(accuracy.worst_predictions_per_zone(spark, sample_dir))
     assert re.search(r"row_number\(\), 5, Partial", plan)

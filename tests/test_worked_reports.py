@@ -126,3 +126,28 @@ def data_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_report(spark, data_dir, name):
     assert_rows(PLANS[name](spark, data_dir), EXPECTED[name])
+
+
+def test_presence_with_nulls_and_repeated_ids(spark, tmp_path):
+    # Made-up damage: missing values, and an id that names two zones. The zone breaks that tie.
+    odd = [
+        (1, None, at(SAT, 9), "TV"),
+        (2, None, at(SUN, 9), None),
+        *[(3, "", at(SUN, 9), zone) for zone in ("Till", "Audio", "Till")],
+        (4, "A", None, "Exit"),
+        (None, "B", at(MON, 9), "Till"),
+        (5, "B", at(MON, 9), ""),
+    ]
+    reads = [dict(zip(("read_id", "serial", "ts", "zone"), row)) for row in odd]
+    assert_rows(
+        PLANS["presence_by_current_zone"](spark, write_tables(tmp_path, tag_reads=reads)),
+        [
+            (SAT, "TV", 1, 1),
+            (SUN, "TV", 0, 1),
+            (SUN, None, 1, 0),
+            (SUN, "Audio", 0, 1),
+            (SUN, "Till", 1, 0),
+            (MON, "Till", 0, 1),
+            (MON, "", 1, 0),
+        ],
+    )
