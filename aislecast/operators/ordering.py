stream_hourly_zone_reads: shuffle in zone and time order

Symptom: The hourly counts shuffled 66 MB for 42 MB of reads.
Evidence: Reads went to the state store in arrival order with their zones mixed (47 MB). The hourly sums followed in hash order, each carrying that hash (20 MB). Neither compressed well.
Fix: Keep rows in zone and time order through both shuffles, and sort tables keyed by a time without a hash. Copies are still merged before the shuffle. The stream's state has a new layout, so a job begun with an older version needs a new work folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 614 -> 634 s, shuffle 0.75 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2525 -> 2346 s, shuffle 3.40 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 638 -> 601 s, shuffle 0.75 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, TimestampNTZType
 
 from aislecast.functions.parsing import evaluated_once
 from aislecast.operators.joins import join_null_safe
@@ -105,8 +105,11 @@ def aggregate_sorted(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     """``groupBy`` and ``agg``, for the aggregates on text and structs that Spark finds by sorting.
 
     The sort goes by the first eight bytes of the leading key. Tags share long prefixes, so a hash
-    of the keys is put first, which spares most full comparisons.
+    of the keys is put first, which spares most full comparisons. A leading store time fits those
+    bytes and needs no hash.
     """
+    if isinstance(rows.select(*keys).schema[0].dataType, TimestampNTZType):
+        return rows.groupBy(*keys).agg(*aggregates)
     grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
     return grouped.agg(*aggregates).drop("_hash")
 

@@ -33,14 +33,16 @@ class HourlyZoneReads(StreamJob):
         # before the shuffle. A read is new if this micro-batch is the only one that has had it.
         is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
         stamped = with_sold_flag(arriving).withColumn("batch_time", F.current_timestamp())
-        return stamped.groupBy("read_id", "ts", "zone", "sold").agg(is_new).where("is_new")
+        # Reads compress far better when shuffled in order of zone and time. A stream takes no
+        # explicit sort, but Spark sorts by the keys as soon as one aggregate is on text.
+        in_key_order = F.min(F.lit("")).alias("in_key_order")
+        reads = stamped.groupBy("zone", "sold", "ts", "read_id").agg(is_new, in_key_order)
+        return reads.where("is_new")
 
     def update(self, step: Step, batch: DataFrame) -> None:
-        differences = batch.select(
-            F.window("ts", "1 hour")["start"].alias("hour_start"),
-            "zone",
-            F.lit(1).alias("n_reads"),
-            F.col("sold").alias("n_sold_reads"),
+        hour_start = F.window("ts", "1 hour")["start"].alias("hour_start")
+        differences = batch.groupBy(hour_start, "zone").agg(
+            F.count("*").alias("n_reads"), F.sum("sold").alias("n_sold_reads")
         )
         self._counts.add(step, differences)
 

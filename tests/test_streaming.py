@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from aislecast.errors import BadInputError
+from aislecast.incremental.ledger import Step
 from aislecast.learning.models import load_model
 from aislecast.learning.solvers import DEPLOYED
 from aislecast.plans import live
@@ -111,6 +112,44 @@ def test_a_job_that_is_exact_in_any_batching_takes_a_batch_size(spark, awkward_d
     assert job.ledger.steps == ["batch-0", "batch-1"]
 
 
+def test_hourly_reads_are_shuffled_in_zone_order_and_without_a_hash(
+    spark, tmp_path, monkeypatch, capsys
+):
+    append = Step.append
+
+    def explained(step, table, rows):
+        rows.explain()
+        return append(step, table, rows)
+
+    monkeypatch.setattr(Step, "append", explained)
+    stream = Inbox(spark, tmp_path / "in", "tag_reads").deliver([read(1, "A", "2016-01-01")])
+    query = HourlyZoneReads(spark, f"{tmp_path}/job").start(stream)
+    query.awaitTermination()
+    counting = capsys.readouterr().out
+    assert counting.count("Exchange") == 1 and "xxhash64" not in counting
+
+    query.explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "partial_min" in before_shuffle and "Sort [zone" in before_shuffle
+
+
+def test_hourly_reads_with_nulls_and_repeated_ids(spark, tmp_path):
+    # Made-up damage: missing values, and an id that comes back with another time, status or zone.
+    first, no_zone = read(1, "A", "2016-01-01 09:00"), read(2, "A", "2016-01-01 09:00", None, None)
+    no_id, no_time = read(None, None, "2016-01-01 09:59", "Sold", ""), {"read_id": 3, "zone": "TV"}
+    reused = [
+        read(1, "A", "2016-01-01 09:30"),
+        read(1, "A", "2016-01-01 09:00", "Sold"),
+        read(1, "A", "2016-01-01 09:00", zone=None),
+    ]
+    inbox = Inbox(spark, tmp_path / "in", "tag_reads")
+    for rows in ([first, first, no_zone, no_id, no_time], [], [*reused, first, no_zone, no_id]):
+        inbox.deliver(rows)
+    nine = datetime(2016, 1, 1, 9)
+    counts = HourlyZoneReads(spark, f"{tmp_path}/job").catch_up(inbox.stream)
+    assert_rows(counts, [(nine, "TV", 3, 1), (nine, None, 2, 0), (nine, "", 1, 1)])
+
+
 def test_log_files_are_ingested_exactly_once(spark, tmp_path, monkeypatch):
     write_logs(tmp_path / "inbox", first=TWO_LOGS["first"])
     stream, folder = stream_log_files(spark, f"{tmp_path}/inbox"), f"{tmp_path}/job"
