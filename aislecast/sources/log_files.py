@@ -14,10 +14,13 @@ from aislecast.operators.read_logs import (
     line_digest,
     parse_lines,
 )
+from aislecast.session import preferred_settings
 from aislecast.sources.folders import Paths, as_list, scratch_folder
 from aislecast.sources.tables import write_parquet
 
 _BLOCK = ("file_id", "block_start")
+# A task writes two files side by side. With no writer to spare, Spark would sort its lines first.
+_UNSORTED_WRITING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def scan_log_files(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -41,30 +44,33 @@ class TextLogs:
     The text is scanned and parsed once, into a narrow table in ``folder``, by default a scratch
     folder. A read's line is kept only as a SHA-256 digest, by which it is compared with the header.
     A task reads a block in order, so its row ids count the block's lines. A summary of each block
-    then tells how each file begins and how many lines precede each block.
+    then tells how each file begins and how many lines precede each block. Lines that parse are
+    stored apart from those that do not, so the reads and the rejects each scan only their own.
     """
 
     def __init__(
         self, scanned: DataFrame, layout: LogLayout = STANDARD_LAYOUT, folder: str | None = None
     ):
         parsed = parse_lines(scanned.withColumn("row_id", F.monotonically_increasing_id()), layout)
-        bad_line = F.when(F.col("reason").isNotNull(), F.col("line"))
-        narrow = parsed.withColumns({"digest": line_digest(), "line": bad_line})
+        is_bad = F.col("reason").isNotNull()
+        bad_line = F.when(is_bad, F.col("line"))
+        narrow = parsed.withColumns({"digest": line_digest(), "line": bad_line, "is_bad": is_bad})
         folder = folder or scratch_folder(scanned.sparkSession)
-        self._lines = write_parquet(narrow, f"{folder}/lines")
-        opening = F.min_by(F.struct("digest", "reason"), "row_id").alias("opening")
+        with preferred_settings(scanned.sparkSession, _UNSORTED_WRITING):
+            self._lines = write_parquet(narrow, f"{folder}/lines", partition_by="is_bad")
+        opening = F.min_by(F.struct("digest", "is_bad"), "row_id").alias("opening")
         ends = F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"), opening
         self._blocks = measure(aggregate_sorted(self._lines, _BLOCK, *ends))
 
     def reads(self) -> DataFrame:
         """The typed reads, repeats included."""
-        return self._without_headers(F.col("reason").isNull()).select(*READ_COLUMNS)
+        return self._without_headers(~F.col("is_bad")).select(*READ_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """The lines that are neither a header nor a read, with their place and the reason."""
         so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block_start"))
         shifts = self._blocks.rows.select(*_BLOCK, (so_far - F.col("last_id")).alias("shift"))
-        bad = self._without_headers(F.col("reason").isNotNull())
+        bad = self._without_headers(F.col("is_bad"))
         shifted = lookup(bad, self._blocks.narrowed_to(shifts), _BLOCK)
         return as_rejects(shifted.withColumn("line_no", F.col("row_id") + F.col("shift")))
 

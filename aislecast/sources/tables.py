@@ -49,12 +49,15 @@ def read_input(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
     return read_parquet(spark, paths, schema)
 
 
-def write_parquet(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, path: str, single_file: bool = False, partition_by: str | None = None
+) -> DataFrame:
     """Write rows to a new location and return them as written.
 
     ``single_file`` sends the finished rows through one writer, so it suits small results only.
+    ``partition_by`` gives each value of that column a subfolder, which filters on it can skip.
     """
-    (rows.repartition(1) if single_file else rows).write.parquet(path)
+    (rows.repartition(1) if single_file else rows).write.parquet(path, partitionBy=partition_by)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -102,6 +102,32 @@ def test_the_text_is_read_once_so_line_numbers_outlast_a_resized_cluster(spark,
         assert files.reads().count() == 40
 
 
+def test_reads_and_rejects_each_scan_only_their_own_lines(spark, tmp_path, capsys):
+    files = TextLogs(scan_log_files(spark, write_logs(tmp_path / "logs", **TWO_LOGS)))
+    for rows in (files.reads(), files.rejects()):
+        rows.explain("formatted")
+        plan = capsys.readouterr().out
+        assert plan.count("PartitionFilters") == plan.count("ReadSchema") == 1
+
+
+@pytest.mark.parametrize(
+    "lines, serials, bad",
+    [
+        ([], [], []),
+        ([HEADER, HEADER], [], []),
+        ([HEADER, "", "cut", HEADER, "cut"], [], [(2, ""), (3, "cut"), (5, "cut")]),
+        ([log_line(serial, "1/4/16 9:00") for serial in ("A", "", "A", "")], ["", ""], []),
+    ],
+    ids=["empty", "only headers", "no reads", "only reads"],
+)
+def test_a_log_that_lacks_reads_or_bad_lines(spark, tmp_path, lines, serials, bad):
+    log = tmp_path / "only.csv"
+    log.write_text("\n".join(lines))
+    files = TextLogs(scan_log_files(spark, str(log)))
+    assert_rows(files.reads().select("serial"), [(serial,) for serial in serials])
+    assert_rows(files.rejects().select("line_no", "line"), bad)
+
+
 def test_chain_resumes_after_a_stop_in_the_middle_of_a_stage(spark, tmp_path, monkeypatch):
     logs, work = write_logs(tmp_path / "logs", **TWO_LOGS), f"{tmp_path}/work"
     days = {"first_day": date(2016, 4, 4), "last_day": date(2016, 4, 6)}
